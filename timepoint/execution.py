@@ -54,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def input_bytes(rows: DataFrame) -> int:
     """The size of the sources behind ``rows``, known without a job. Unknown sizes are huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(at).computeStats().sizeInBytes()) for at in range(sources.size()))
+    return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -17,6 +17,7 @@ WHITE_SPACE = (
 FIRST_EPOCH_SECOND = -62_135_596_800
 LAST_EPOCH_SECOND = 253_402_300_799
 
+_VISIBLE_ASCII = r"\A[!-~]*+\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _UNSIGNED = r"\A[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -25,24 +26,27 @@ _CLOCK_PART = r"\p{IsWhite_Space}*+([+-]?[0-9]++)\p{IsWhite_Space}*+"
 _ANY_CLOCK = rf"\A{_CLOCK_PART}:{_CLOCK_PART}:{_CLOCK_PART}(?::|\z)"
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: str) -> Column:
     """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Most fields have none at all, and seeing that is several times faster than trimming.
+    return F.when(F.col(text).rlike(_VISIBLE_ASCII), F.col(text)).otherwise(
+        F.btrim(text, F.lit(WHITE_SPACE))
+    )
 
 
-def parse_integer(text: Column | str) -> Column:
+def parse_integer(text: str) -> Column:
     """A 32-bit integer written as an optional sign and ASCII digits."""
     stripped = strip(text)
     return F.when(stripped.rlike(_INTEGER), stripped.try_cast("int"))
 
 
-def parse_stop_sequence(text: Column | str) -> Column:
+def parse_stop_sequence(text: str) -> Column:
     """A position on a trip written in ASCII digits alone, or 0 where it is unreadable."""
     stripped = strip(text)
     return F.coalesce(F.when(stripped.rlike(_UNSIGNED), stripped.try_cast("int")), F.lit(0))
 
 
-def parse_coordinate(text: Column | str) -> Column:
+def parse_coordinate(text: str) -> Column:
     """Decimal degrees, rounded exactly to six places; null unless the result is below 10,000."""
     stripped = strip(text)
     # The double only screens out extreme exponents, which an exact conversion would spell out.

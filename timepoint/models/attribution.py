@@ -10,7 +10,10 @@ from timepoint.functions.rounding import sum_of_products, wide
 from timepoint.operators.runs import observed_hops
 from timepoint.operators.statistics import summarize
 
+# Sweeps shift delay between routes and their stops only slowly, so after every few of them the
+# last move is repeated many times at once. The next sweeps damp more than that can overshoot.
 _SWEEPS_PER_JOB = 4
+_LEAP = 13
 
 
 def route_and_stop_effects(
@@ -42,9 +45,11 @@ def route_and_stop_effects(
         for _ in range(_SWEEPS_PER_JOB):
             routes = sweep(routes)
         routes = materialize(routes)
-        moves = routes.join(sweep(routes).selectExpr("route_id", "effect AS next"), "route_id")
-        if moves.where(F.expr("abs(next - effect)") >= tolerance_secs).isEmpty():
+        swept = sweep(routes).selectExpr("route_id", "effect AS next")
+        moves = materialize(routes.join(swept, "route_id").withColumn("move", F.expr("next - effect")))
+        if moves.where(F.abs("move") >= tolerance_secs).isEmpty():
             break
+        routes = moves.selectExpr("route_id", f"effect + {_LEAP} * move AS effect")
 
     def labelled(kind: str, effects: DataFrame) -> DataFrame:
         return effects.selectExpr(

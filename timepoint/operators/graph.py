@@ -33,7 +33,8 @@ def in_blocks(edges: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
     blocks = OrderedGroups.cut(edges, [], ["place", "src", "dst", *tie_breakers], block_edges)
     if blocks.cuts is None:
         return edges
-    return materialize(blocks.sliced(edges.drop("block")).withColumnRenamed(SLICE, "block"))
+    edges = blocks.sliced(edges.drop("block")).withColumnRenamed(SLICE, "block")
+    return materialize(edges.repartition(blocks.cut_count + 1, "block").sortWithinPartitions("block"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -116,9 +117,8 @@ def shortest_paths(
             before = label.copy()
             np.minimum.at(label, dst[taken], start + costs[taken])
             improved = label < before
-        return pd.DataFrame({"node": nodes, "label": label, "found_in": block["block"].iloc[0]})[
-            label < unreached
-        ]
+        found = pd.DataFrame({"node": nodes, "label": label, "found_in": seeds["next_block"][0]})
+        return found[label < unreached]
 
     edges = blocks.select("block", "src", "dst", cost, *filter(None, [leaves_at]))
     exits = reusable(blocks.selectExpr("src AS node", "block AS next_block").distinct())
@@ -128,11 +128,13 @@ def shortest_paths(
         seeds = materialize(
             best.where("is_new").join(exits, "node").where("NOT next_block <=> found_in")
         )
-        if seeds.isEmpty():
+        active = seeds.agg(F.collect_set("next_block")).first()[0]
+        if not active:
             return best.select("node", "label")
-        active = edges.join(seeds.selectExpr("next_block AS block").distinct(), "block", "left_semi")
         found = (
-            active.groupBy("block")
+            edges.where(f"block IN ({', '.join(map(str, active))})")
+            .join(best, F.expr(f"dst = node AND {leaves_at or 0} + {cost} >= label"), "left_anti")
+            .groupBy("block")
             .cogroup(seeds.groupBy("next_block"))
             .applyInPandas(cross, "node STRING, label BIGINT, found_in INT")
         )

@@ -10,7 +10,6 @@ are: every row is processed, and results are the same for any cut points.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -44,7 +43,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: DataFrame | None = None
-    most_cuts: int = 0
+    cut_count: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -65,35 +64,31 @@ class OrderedGroups:
         if not oversized:
             return cls(keys, order)
 
-        wanted_cuts = oversized / spacing
-        thinning = min(1.0, MAX_CUTS / 2 / wanted_cuts)
-        most_cuts = min(MAX_CUTS, math.ceil(2 * wanted_cuts) + 1)
-        cuts = (
-            rows.select(*keys, F.struct(*order).alias("_cut"))
+        thinning = min(1.0, MAX_CUTS / 2 * spacing / oversized)
+        cuts = materialize(
+            rows.select(*keys, *order)
             .sample(thinning * spacing / slice_rows, seed=1)
-            .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+            .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .where(F.col("_nth") % spacing == 0)
-            .limit(most_cuts)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+            .limit(MAX_CUTS)
+            .agg(F.sort_array(F.collect_list(F.struct(*keys, *order))).alias("cuts"))
         )
-        return cls(keys, order, materialize(cuts), most_cuts)
+        cut_count = cuts.select(F.size("cuts")).first()[0]
+        return cls(keys, order, cuts, cut_count) if cut_count else cls(keys, order)
+
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """Costly ``rows``, computed once if cut groups will make the methods read them again."""
+        return rows if self.cuts is None else materialize(rows)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: the number of cut points before the row, or -1 in an uncut group."""
-        if self.cuts is None:
-            return rows.withColumn(SLICE, F.lit(-1))
-        if self.keys:
-            rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
-        else:
-            rows = rows.withColumn("_cuts", self.cuts.scalar())
-        # A binary search of the sorted cut points, one bit of the answer per step.
+        """Add ``_slice``: the number of cut points that sort before the row."""
         rows = rows.withColumn(SLICE, F.lit(0))
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col(SLICE) + 2**bit
-            passed = F.try_element_at("_cuts", further) < F.struct(*self.order)
-            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return rows.withColumn(SLICE, F.expr(f"IF(_cuts IS NULL, -1, {SLICE})")).drop("_cuts")
+        position = F.struct(*self.keys, *self.order)
+        # A binary search, one bit of the answer per step.
+        for bit in reversed(range(self.cut_count.bit_length())):
+            passed = F.try_element_at(self.cuts.scalar(), F.col(SLICE) + 2**bit) < position
+            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**bit).otherwise(0))
+        return rows
 
     def previous(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
         """Add the struct ``name`` with ``columns`` of the row just before; null on the first."""
@@ -148,7 +143,11 @@ class OrderedGroups:
         if SLICE not in rows.columns:
             rows = self.sliced(rows)
         parts = [*self.keys, SLICE]
-        carries = rows.where(F.col(SLICE) >= 0).groupBy(parts).agg(carry.alias("_carry"))
+        in_cut_groups = rows
+        if self.keys:
+            cut_points = F.broadcast(self.cuts.select(F.inline("cuts")))
+            in_cut_groups = rows.join(cut_points, list(self.keys), "left_semi")
+        carries = in_cut_groups.groupBy(parts).agg(carry.alias("_carry"))
         return rows.withColumn("_local", local).join(
             F.broadcast(materialize(carries)), parts, "left"
         )

@@ -63,11 +63,12 @@ def file_statuses(source: CsvFiles) -> DataFrame:
 
 def audit_feed_folders(source: CsvFiles) -> DataFrame:
     """The status of every folder's files, with their counts of records and of ragged records."""
-    records = reduce(
-        DataFrame.unionByName, (source.records(feed_file.file_name) for feed_file in FEED_FILES)
+    records = (
+        source.records(feed_file.file_name, feed_file.required).select("file_path", "surplus")
+        for feed_file in FEED_FILES
     )
     counts = (
-        records.selectExpr("file_path", "size(fields) - size(header) AS surplus")
+        reduce(DataFrame.union, records)
         .groupBy("file_path")
         .agg(
             F.count("*").alias("records"),

@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.execution import reusable
+from timepoint.execution import is_small, materialize, reusable
 from timepoint.functions.clock import hour_of_day
 from timepoint.functions.delays import is_delayed, severity
 from timepoint.functions.rounding import rounded_ratio, rounded_stddev
@@ -153,9 +153,9 @@ def system_summary(
     system rollup; otherwise the network is added up from all routes, unknown ones included.
     """
     per_route = summarize(facts, "route_id")
-    if network_facts is None:
-        network_facts = per_route = reusable(per_route)
-    network = summarize(network_facts).select(
+    if network_facts is None and not is_small(facts):
+        network_facts = per_route = materialize(per_route)
+    network = summarize(facts if network_facts is None else network_facts).select(
         F.struct(
             mean_delay_secs().alias("mean"),
             rounded_stddev("delay_count", "delay_sum", "delay_sum_sq").alias("spread"),

@@ -52,7 +52,7 @@ def headway_bunching(arrivals: DataFrame, trips: DataFrame) -> DataFrame:
         ("service_date", "route_id", "shape_id", "stop_id"),
         ("scheduled_time", "arrival_id"),
     )
-    calls = last_per_key(reports, EVENT_KEY, ["arrival_id"]).join(shapes, "trip_id")
+    calls = queues.prepared(last_per_key(reports, EVENT_KEY, ["arrival_id"]).join(shapes, "trip_id"))
     headways = (
         queues.previous(calls, "ahead", ("trip_id", "scheduled_time", "delay_seconds"))
         .withColumn("planned", seconds_between("ahead.scheduled_time", "scheduled_time"))
@@ -85,7 +85,8 @@ def missed_connections(
     stops = OrderedGroups.of(
         _stop_timeline(reports, change_secs), ["stop_id"], ("planned", "departs", "arrival_id")
     )
-    timeline = _stop_timeline(last_per_key(reports, EVENT_KEY, ["arrival_id"]), change_secs)
+    calls = stops.prepared(last_per_key(reports, EVENT_KEY, ["arrival_id"]).drop("trip_id"))
+    timeline = _stop_timeline(calls, change_secs)
     departure = F.when(F.col("departs"), F.struct("route_id", "planned", "actual"))
     timeline = stops.nearest_after(timeline, "next", departure)
     other_route = F.when(F.col("next.route_id") != F.col("route_id"), F.col("next"))

@@ -132,6 +132,8 @@ def _sites_in_reach(sites: DataFrame, radius_m: float, totals: Sequence[str] = (
         on_the_rim = touched.where(~covers)
         others = materialize(others.join(on_the_rim.select(_CELL).distinct(), _CELL, "left_semi"))
         seekers = on_the_rim.selectExpr("site", "at", *(f"2 * {cell} AS {cell}" for cell in _CELL))
+        # These rows multiply in the next joins, so their size understates the tasks they need.
+        seekers = seekers.repartition(int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions")), "site")
         side /= 2
     return reduce(DataFrame.union, (group.select("site", "other", *totals) for group in groups))
 

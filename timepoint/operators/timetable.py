@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.execution import reusable
+from timepoint.execution import is_small, materialize
 from timepoint.functions.delays import DELAY_BANDS, DelayBand, is_delayed, modelled_delay
 from timepoint.functions.text import parse_clock, parse_compact_date, parse_stop_sequence, time_on
 from timepoint.operators.ordered import OrderedGroups
@@ -46,12 +46,21 @@ def first_in_file_order(accepted: DataFrame, max_rows: int) -> DataFrame:
     """The first ``max_rows`` lines by ``line_no``, numbered from 1 in ``load_position``."""
     if max_rows < 0:
         raise ValueError(f"The number of rows must not be negative, but is {max_rows}")
-    lines = reusable(accepted)
+    lines = accepted if is_small(accepted) else materialize(_leading_lines(accepted, max_rows))
     numbered = OrderedGroups.of(lines, [], ["line_no"]).running_sum(lines, "load_position", F.lit(1))
     within_cap = numbered.where(F.col("load_position") <= max_rows)
     return within_cap.select(*accepted.columns, "load_position")
 
 
+def _leading_lines(accepted: DataFrame, at_least: int, parts: int = 1000) -> DataFrame:
+    """The first lines, a few more than ``at_least``, found from quantiles instead of by sorting."""
+    shares = [part / parts for part in range(parts)]
+    lines, quantiles = accepted.agg(F.count("*"), F.percentile_approx("line_no", shares, parts)).first()
+    # One part for cutting off the fraction, and one for the rank error of the quantiles.
+    enough = (at_least + 1) * parts // max(lines, 1) + 2
+    return accepted.where(F.col("line_no") <= quantiles[enough]) if enough < parts else accepted
+
+
 def modelled_arrivals(
     calls: DataFrame, seed: int, bands: Sequence[DelayBand] = DELAY_BANDS
 ) -> DataFrame:

@@ -8,12 +8,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from timepoint.execution import cached, concurrently
+from timepoint.execution import concurrently
 from timepoint.operators.keys import orphans
-from timepoint.operators.validation import CheckedLines, check_dimension, check_trips
+from timepoint.operators.validation import check_dimension, check_trips
 from timepoint.schemas import CALENDAR, DEPENDENTS, DIMENSION_FILES, ROUTES, STOPS, TRIPS, FeedFile
 from timepoint.sources.feed import read_lines
-from timepoint.sources.published import Batch
+from timepoint.sources.published import Batch, Table
 from timepoint.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -74,32 +74,28 @@ def store_dimension(
     """Check a dimension's lines, then publish its quarantine and its table."""
     routes = store.table(ROUTES.table).read() if feed_file == TRIPS else None
     checked = check_dimension(feed_file, lines, routes)
-    table, quarantine = store.table(feed_file.table), store.quarantine(feed_file.name)
-    with cached(checked.lines):
-        _, _, (lines_read, rejected) = concurrently(
-            store.spark,
-            lambda: table.replace(checked.kept(), batch=batch),
-            lambda: quarantine.replace(checked.rejected(), batch=batch),
-            partial(count_lines, checked),
-        )
-    kept = table.read().count()
+
+    def publish(table: Table, rows: DataFrame) -> int:
+        table.replace(rows, batch=batch)
+        return table.read().count()
+
+    lines_read, kept, rejected = concurrently(
+        store.spark,
+        lines.count,
+        partial(publish, store.table(feed_file.table), checked.kept()),
+        partial(publish, store.quarantine(feed_file.name), checked.rejected()),
+    )
     counts = LoadCounts(feed_file.name, lines_read, kept, rejected, lines_read - rejected - kept)
     log.info("Loaded %s", counts)
     return counts
 
 
-def count_lines(checked: CheckedLines) -> tuple[int, int]:
-    """The numbers of all lines and of the rejected ones."""
-    return tuple(checked.lines.selectExpr("count(*)", "count(reason)").first())
-
-
 def merge_new_trips(lines: DataFrame, routes: DataFrame, store: Store) -> None:
     """Append the trips that the store lacks. Stored trips stay as they are, whatever the feed says."""
     table = store.table(TRIPS.table)
     checked = check_trips(lines, routes)
-    with cached(checked.lines):
-        concurrently(
-            store.spark,
-            lambda: store.quarantine(TRIPS.name).replace(checked.rejected()),
-            lambda: table.append(orphans(checked.kept(), table.read(), [TRIPS.key])),
-        )
+    concurrently(
+        store.spark,
+        lambda: store.quarantine(TRIPS.name).replace(checked.rejected()),
+        lambda: table.append(orphans(checked.kept(), table.read(), [TRIPS.key])),
+    )

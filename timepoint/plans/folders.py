@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.execution import cached, concurrently, materialize
-from timepoint.operators import timetable
+from timepoint.execution import concurrently, materialize
+from timepoint.operators.keys import orphans
 from timepoint.operators.quality import file_statuses
+from timepoint.operators.timetable import calls_on, modelled_arrivals
 from timepoint.operators.validation import (
     CheckedLines,
-    check_calendar,
+    check_dimension,
     check_routes,
     check_stop_times,
-    check_stops,
-    check_trips,
 )
 from timepoint.schemas import CALENDAR, FEED_FILES, ROUTES, STOP_TIMES, STOPS, TRIPS, FeedFile
 from timepoint.sources.csv_files import CsvFiles
@@ -36,14 +33,13 @@ _SHARD = "shard"
 
 def load_route_catalogue(source: CsvFiles, store: Store) -> DataFrame:
     """Replace the catalogue of all folders' routes and its quarantine; return the catalogue."""
-    checked = check_routes(read_folder_lines(source, ROUTES))
+    checked = check_routes(materialize(read_folder_lines(source, ROUTES)))
     catalogue = store.table("route_catalogue")
-    with cached(checked.lines):
-        concurrently(
-            store.spark,
-            lambda: store.quarantine("route_catalogue").replace(_rejected_records(checked)),
-            lambda: catalogue.replace(checked.kept()),
-        )
+    concurrently(
+        store.spark,
+        lambda: store.quarantine("route_catalogue").replace(_rejected_records(checked)),
+        lambda: catalogue.replace(checked.kept()),
+    )
     return catalogue.read()
 
 
@@ -53,104 +49,83 @@ def load_feed_folders(source: CsvFiles, service_date: date, seed: int, store: St
     A folder with a missing file or column is refused as a whole; the table ``folder_status`` says
     why. The rows that a loaded folder had before are replaced, and those of other folders stay.
     """
-    statuses = store.table("folder_status")
-    statuses.replace(file_statuses(source))
-    complete = statuses.read().groupBy("folder").agg(F.expr("every(status = 'ok') AS complete"))
-    load = _FolderLoad(
-        source,
-        store,
-        folders=materialize(complete.where("complete").select("folder")),
-        shards=min(_MAX_SHARDS, 1 + source.size_in_bytes() // _SHARD_BYTES),
-    )
+    spark = store.spark
+    folders = _complete_folders(source, store.table("folder_status"))
+    shards = min(_MAX_SHARDS, 1 + source.size_in_bytes() // _SHARD_BYTES)
 
-    def as_arrivals(checked: CheckedLines) -> DataFrame:
-        calls = timetable.calls_on(checked.accepted(), service_date)
-        return timetable.modelled_arrivals(calls, seed)
+    def split(feed_file: FeedFile) -> DataFrame:
+        return materialize(_rows_of(folders, read_folder_lines(source, feed_file)))
 
-    def load_routes_and_trips() -> DataFrame:
-        routes = load.store_file(check_routes(load.lines(ROUTES)))
-        return load.store_file(check_trips(load.lines(TRIPS), routes))
+    def publish(checked: CheckedLines, rows: DataFrame) -> DataFrame:
+        table, quarantine = _tables(store, checked.feed_file)
+        concurrently(
+            spark,
+            partial(_replace_folders, table, rows, folders, shards),
+            partial(_replace_folders, quarantine, _rejected_records(checked), folders, shards),
+        )
+        return table.read()
 
+    def load_dimensions(*feed_files: FeedFile) -> DataFrame:
+        parent = None
+        for feed_file in feed_files:
+            checked = check_dimension(feed_file, lines[feed_file], parent)
+            parent = publish(checked, checked.kept())
+        return parent
+
+    lines = dict(zip(FEED_FILES, concurrently(spark, *(partial(split, each) for each in FEED_FILES))))
     trips, stops, _ = concurrently(
-        store.spark,
-        load_routes_and_trips,
-        lambda: load.store_file(check_stops(load.lines(STOPS))),
-        lambda: load.store_file(check_calendar(load.lines(CALENDAR))),
+        spark,
+        partial(load_dimensions, ROUTES, TRIPS),
+        partial(load_dimensions, STOPS),
+        partial(load_dimensions, CALENDAR),
     )
-    calls = check_stop_times(load.lines(STOP_TIMES), trips, stops, F.lit(service_date))
-    load.store_file(calls, as_arrivals)
-    return load.account()
-
-
-@dataclass(frozen=True)
-class _FolderLoad:
-    """The steps of one load of ``folders``."""
-
-    source: CsvFiles
-    store: Store
-    folders: DataFrame
-    shards: int
-
-    def lines(self, feed_file: FeedFile) -> DataFrame:
-        """The text lines of one kind of file."""
-        return self._own(read_folder_lines(self.source, feed_file))
-
-    def store_file(
-        self,
-        checked: CheckedLines,
-        to_rows: Callable[[CheckedLines], DataFrame] = CheckedLines.kept,
-    ) -> DataFrame:
-        """Publish one kind of file's table and quarantine, and return the table."""
-        table, quarantine = self._tables(checked.feed_file)
-        with cached(checked.lines):
-            concurrently(
-                self.store.spark,
-                lambda: self._replace_folders(table, to_rows(checked)),
-                lambda: self._replace_folders(quarantine, _rejected_records(checked)),
-            )
-        return table.read()
+    checked = check_stop_times(lines[STOP_TIMES], trips, stops, F.lit(service_date))
+    publish(checked, modelled_arrivals(calls_on(checked.accepted(), service_date), seed))
+    accounts = (_account(each, lines[each], folders, store) for each in FEED_FILES)
+    return reduce(DataFrame.union, accounts)
 
-    def account(self) -> DataFrame:
-        """The counts of each folder and file, with those of the outputs read back from them."""
-        file_names = F.explode(F.lit([feed_file.file_name for feed_file in FEED_FILES]))
-        tagged = [self.folders.select("folder", file_names.alias("file_name"), F.lit("").alias("tag"))]
-        for feed_file in FEED_FILES:
-            table, quarantine = self._tables(feed_file)
-            counted = {
-                "record": read_folder_lines(self.source, feed_file),
-                "kept": table.read(),
-                "rejected": quarantine.read(),
-            }
-            tagged += [
-                rows.select("folder", F.lit(feed_file.file_name), F.lit(tag))
-                for tag, rows in counted.items()
-            ]
-        counts = (
-            reduce(DataFrame.union, tagged)
-            .groupBy("folder", "file_name")
-            .agg(
-                F.expr("count_if(tag = 'record') AS records"),
-                F.expr("count_if(tag = 'kept') AS kept"),
-                F.expr("count_if(tag = 'rejected') AS rejected"),
-            )
-        )
-        return self._own(counts).withColumn("duplicates", F.expr("records - kept - rejected"))
 
-    def _tables(self, feed_file: FeedFile) -> tuple[Table, Table]:
-        return self.store.table(feed_file.table, _SHARD), self.store.quarantine(feed_file.name, _SHARD)
+def _complete_folders(source: CsvFiles, statuses: Table) -> DataFrame:
+    statuses.replace(file_statuses(source))
+    verdicts = statuses.read().groupBy("folder").agg(F.expr("every(status = 'ok') AS complete"))
+    return materialize(verdicts.where("complete").select("folder"))
+
+
+def _tables(store: Store, feed_file: FeedFile) -> tuple[Table, Table]:
+    return store.table(feed_file.table, _SHARD), store.quarantine(feed_file.name, _SHARD)
+
 
-    def _own(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.folders, "folder", "left_semi")
+def _rows_of(folders: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(folders, "folder", "left_semi")
 
-    def _replace_folders(self, table: Table, rows: DataFrame) -> None:
-        """Rewrite only the shards that hold earlier rows of these folders."""
-        rows = rows.withColumn(_SHARD, F.pmod(F.hash("folder"), F.lit(self.shards)))
-        outdated = table.partitions_in(self._own(table.read())) if table.exists() else set()
-        if outdated:
-            rows = rows.unionByName(table.read(outdated).join(self.folders, "folder", "left_anti"))
-        table.replace(table.gathered(rows), outdated)
+
+def _replace_folders(table: Table, rows: DataFrame, folders: DataFrame, shards: int) -> None:
+    """Publish ``rows``, and rewrite only the shards that hold earlier rows of ``folders``."""
+    rows = rows.withColumn(_SHARD, F.pmod(F.hash("folder"), F.lit(shards)))
+    outdated = table.partitions_in(_rows_of(folders, table.read())) if table.exists() else set()
+    if outdated:
+        rows = rows.unionByName(orphans(table.read(outdated), folders, ["folder"]))
+    table.replace(table.gathered(rows), outdated)
 
 
 def _rejected_records(checked: CheckedLines) -> DataFrame:
     rejected = checked.rejected().withColumnRenamed("line_no", "record_no")
     return rejected.withColumn("file_name", F.lit(checked.feed_file.file_name))
+
+
+def _account(feed_file: FeedFile, lines: DataFrame, folders: DataFrame, store: Store) -> DataFrame:
+    """One kind of file's counts per folder. Those of the outputs are read back from them."""
+    table, quarantine = _tables(store, feed_file)
+    counted = {"records": lines, "kept": table.read(), "rejected": quarantine.read()}
+    tagged = (rows.select("folder", F.lit(tag).alias("tag")) for tag, rows in counted.items())
+    counts = (
+        reduce(DataFrame.union, tagged)
+        .groupBy("folder")
+        .agg(*(F.count_if(F.col("tag") == tag).alias(tag) for tag in counted))
+    )
+    return (
+        folders.withColumn("file_name", F.lit(feed_file.file_name))
+        .join(counts, "folder", "left")
+        .fillna(0)
+        .withColumn("duplicates", F.expr("records - kept - rejected"))
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -14,6 +15,8 @@ from timepoint.sources.published import Batch
 from timepoint.sources.store import Store
 from timepoint.sources.tables import read_tables
 
+log = logging.getLogger(__name__)
+
 
 def publish_reports(tables_dir: str, store: Store, batch: Batch | None = None) -> dict[str, int]:
     """Replace each report in ``store``, and return the number of rows read back from each.
@@ -45,4 +48,6 @@ def publish_reports(tables_dir: str, store: Store, batch: Batch | None = None) -
             table.replace(build(), batch=batch)
         return name, table.read().count()
 
-    return dict(concurrently(spark, *(partial(publish, *entry) for entry in suite.items())))
+    row_counts = dict(concurrently(spark, *(partial(publish, *entry) for entry in suite.items())))
+    log.info("Published the reports: %s", row_counts)
+    return row_counts

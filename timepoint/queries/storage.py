@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from timepoint.execution import local_rows, scratch_folder
 from timepoint.functions.clock import utc
-from timepoint.functions.delays import is_delayed
 from timepoint.operators.statistics import statistic_aggregates
 from timepoint.plans import compaction, history
-from timepoint.schemas import EVENT_KEY, STORED_TABLES
+from timepoint.schemas import EVENT_KEY
 from timepoint.sources.database import Database
 from timepoint.sources.published import Batch, Table
 from timepoint.sources.store import DAY, Store
-from timepoint.sources.tables import read_table
+from timepoint.sources.tables import read_stored_tables, read_table
 
 DATABASE_URL_SETTING = "spark.timepoint.databaseUrl"
 
@@ -126,10 +125,8 @@ def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = No
     embedded Derby database in scratch space is used. Only its own process sees that database,
     so it serves for a trial in local mode and not on a cluster.
     """
-    tables = {name: read_table(spark, data_dir, name) for name in STORED_TABLES}
-    tables["bus_arrivals"] = tables["bus_arrivals"].withColumn("is_delayed", is_delayed())
     url = url or spark.conf.get(DATABASE_URL_SETTING, None) or _embedded_database_url(spark)
-    counts = Database(spark, url).publish(tables)
+    counts = Database(spark, url).publish(read_stored_tables(spark, data_dir))
     return local_rows(spark, ({"table_name": name, "row_count": counts[name]} for name in counts))
 
 

@@ -6,12 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No join in the library hints a growing table as broadcast. Spark broadcasts a side whose size it
-# has checked, and otherwise shuffles and splits the hot keys, so these two must stay switched on.
 DEFAULT_SETTINGS = {
+    # No growing table is hinted as broadcast. Spark broadcasts a side whose size it has checked,
+    # and otherwise shuffles both and splits the hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The standard reports alone generate more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

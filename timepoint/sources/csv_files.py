@@ -7,6 +7,7 @@ fields may hold line breaks. The text is therefore split here, with built-in fun
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -35,18 +36,18 @@ class CsvFiles(Protocol):
     def headers(self, file_name: str) -> DataFrame:
         """``file_path`` and the array ``header`` of the files of that name that have a header."""
 
-    def records(self, file_name: str) -> DataFrame:
-        """``file_path``, ``header``, ``record_no`` from 1, and ``fields`` for use with ``field``."""
+    def records(self, file_name: str, names: Sequence[str]) -> DataFrame:
+        """The records of the files of that name, with ``file_path`` and a ``record_no`` from 1.
+
+        Each of ``names`` is a text column, null if the header or the record lacks that field. The
+        struct ``index`` tells the two apart: it is null for a name that the header lacks.
+        ``surplus`` is the number of fields beyond the header's, and negative for a short record.
+        """
 
     def size_in_bytes(self) -> int:
         """The stored size of all files."""
 
 
-def field(name: str) -> Column:
-    """A record's field under a header name; null if the header or the record lacks it."""
-    return _unquoted(F.get("fields", F.array_position("header", name).cast("int") - 1))
-
-
 @dataclass(frozen=True)
 class TextTable:
     """CSV files held whole in the ``file_path`` and ``file_text`` columns of a table."""
@@ -59,14 +60,14 @@ class TextTable:
     def headers(self, file_name: str) -> DataFrame:
         return self._with_header(file_name).select("file_path", "header").dropna()
 
-    def records(self, file_name: str) -> DataFrame:
-        records = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0))
-        return (
+    def records(self, file_name: str, names: Sequence[str]) -> DataFrame:
+        split = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0))
+        records = (
             self._with_header(file_name)
-            .select("file_path", "header", records.alias("record_no", "record"))
-            .where("record_no > 0")
-            .select(_record_columns())
+            .select("file_path", "text", *_layout(names))
+            .select("file_path", "index", "width", split.alias("record_no", "record"))
         )
+        return _bind(records.where("record_no > 0"), names)
 
     def size_in_bytes(self) -> int:
         return input_bytes(self.texts)
@@ -99,9 +100,9 @@ class Directory:
         headers, _ = self._split(file_name)
         return headers
 
-    def records(self, file_name: str) -> DataFrame:
+    def records(self, file_name: str, names: Sequence[str]) -> DataFrame:
         headers, records = self._split(file_name)
-        return records.join(headers, "file_path").select(_record_columns())
+        return _bind(records.join(headers.select("file_path", *_layout(names)), "file_path"), names)
 
     def size_in_bytes(self) -> int:
         return input_bytes(self._read("*"))
@@ -200,9 +201,23 @@ def _without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _record_columns() -> list[Column | str]:
-    number = F.col("record_no").cast("bigint").alias("record_no")
-    return ["file_path", "header", number, _fields(F.col("record")).alias("fields")]
+def _layout(names: Sequence[str]) -> list[Column]:
+    """Where a ``header`` has each name, the last of a repeated one, and how wide it is."""
+    width = F.size("header")
+    from_the_end = {name: F.array_position(F.reverse("header"), name).cast("int") for name in names}
+    index = (F.when(back > 0, width - back).alias(name) for name, back in from_the_end.items())
+    return [F.struct(*index).alias("index"), width.alias("width")]
+
+
+def _bind(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    quoted = records.withColumn("fields", _fields(F.col("record"))).select(
+        "file_path",
+        F.expr("BIGINT(record_no) AS record_no"),
+        "index",
+        F.expr("size(fields) - width AS surplus"),
+        *(F.get("fields", f"index.{name}").alias(name) for name in names),
+    )
+    return quoted.withColumns({name: _unquoted(F.col(name)) for name in names})
 
 
 def _fields(record: Column) -> Column:
@@ -217,10 +232,4 @@ def _unquoted(text: Column) -> Column:
 
 
 def _header_names(record: Column) -> Column:
-    """The names in a header. Of a repeated name the last counts, so the others become null."""
-    names = F.transform(_fields(record), _unquoted)
-
-    def unless_repeated_later(name: Column, index: Column) -> Column:
-        return F.when(~F.array_contains(F.slice(names, index + 2, F.size(names)), name), name)
-
-    return F.transform(names, unless_repeated_later)
+    return F.transform(_fields(record), _unquoted)

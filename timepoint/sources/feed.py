@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from timepoint.schemas import FeedFile
 from timepoint.sources import files
-from timepoint.sources.csv_files import CsvFiles, Directory, TextTable, field
+from timepoint.sources.csv_files import CsvFiles, Directory, TextTable
 from timepoint.sources.tables import read_table
 
 
@@ -36,10 +36,8 @@ def read_lines(spark: SparkSession, feed_dir: str, feed_file: FeedFile) -> DataF
         directory = Directory(spark, feed_dir, recursive=False)
         found = directory.headers(feed_file.file_name).first()
         header = found.header if found else []
-        lines = directory.records(feed_file.file_name).select(
-            F.col("record_no").alias("line_no"),
-            *(field(name).alias(name) for name in feed_file.columns),
-        )
+        records = directory.records(feed_file.file_name, feed_file.columns)
+        lines = records.withColumnRenamed("record_no", "line_no")
     missing = [name for name in feed_file.required if name not in header]
     if missing:
         raise FeedError(f"{path} lacks the required column(s) {', '.join(missing)}")
@@ -56,9 +54,8 @@ def open_feed_folders(spark: SparkSession, path: str) -> CsvFiles:
 
 def read_records(source: CsvFiles, feed_file: FeedFile) -> DataFrame:
     """The untouched fields of all files of one kind, null where a file or record lacks them."""
-    return source.records(feed_file.file_name).select(
-        "file_path", "record_no", *(field(name).alias(name) for name in feed_file.columns)
-    )
+    records = source.records(feed_file.file_name, feed_file.columns)
+    return records.select("file_path", "record_no", *feed_file.columns)
 
 
 def read_folder_lines(source: CsvFiles, feed_file: FeedFile) -> DataFrame:
@@ -66,20 +63,15 @@ def read_folder_lines(source: CsvFiles, feed_file: FeedFile) -> DataFrame:
 
     A file that lacks a required column gives no lines.
     """
-
-    def field_or_default(name: str) -> Column:
-        present = F.array_contains("header", name)
-        return F.when(present, field(name)).otherwise(_default(feed_file, name)).alias(name)
-
-    usable = in_a_folder() & (F.size(missing_columns(feed_file)) == 0)
+    fields = (
+        F.when(F.isnull(f"index.{name}"), _default(feed_file, name)).otherwise(F.col(name)).alias(name)
+        for name in feed_file.columns
+    )
+    has_required = " AND ".join(f"index.{name} IS NOT NULL" for name in feed_file.required)
     return (
-        source.records(feed_file.file_name)
-        .where(usable)
-        .select(
-            folder_of_file().alias("folder"),
-            F.col("record_no").alias("line_no"),
-            *map(field_or_default, feed_file.columns),
-        )
+        source.records(feed_file.file_name, feed_file.columns)
+        .where(in_a_folder() & F.expr(has_required))
+        .select(folder_of_file().alias("folder"), F.col("record_no").alias("line_no"), *fields)
     )
 
 

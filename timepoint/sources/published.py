@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from timepoint.execution import no_rows, parquet_writer
+from timepoint.execution import parquet_writer
 from timepoint.sources import files
 
 
@@ -178,7 +178,5 @@ class Table:
         return [f"{version}/{name}" for name in names]
 
     def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.schemas import TABLE_SCHEMAS
+from timepoint.functions.delays import is_delayed
+from timepoint.schemas import STORED_TABLES, TABLE_SCHEMAS
 from timepoint.sources import files
 from timepoint.sources.published import Table
 
@@ -20,3 +21,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Read several tables of one folder, in the order named."""
     return [read_table(spark, folder, name) for name in names]
+
+
+def read_stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four dimensions and the arrivals with ``is_delayed``, by name and parents first."""
+    tables = {name: read_table(spark, folder, name) for name in STORED_TABLES}
+    tables["bus_arrivals"] = tables["bus_arrivals"].withColumn("is_delayed", is_delayed())
+    return tables

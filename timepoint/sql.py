@@ -11,10 +11,13 @@ The functions are written in SQL, so Spark inlines them and pushes their argumen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.functions.delays import is_delayed, severity_sql
 from timepoint.operators import reports
+from timepoint.plans.rollups import ROLLUP_KEYS
+from timepoint.sources.store import Store
+from timepoint.sources.tables import read_stored_tables
 
 _CLASSIFY_DELAY = f"""
     CREATE OR REPLACE TEMPORARY FUNCTION classify_delay(delay INT)
@@ -72,3 +75,12 @@ def register(arrivals: DataFrame, routes: DataFrame, stops: DataFrame, **others:
         rows.createOrReplaceTempView(name)
     for definition in (_CLASSIFY_DELAY, _TIME_BUCKET, _ROUTE_HEALTH_REPORT, _WORST_STOPS):
         arrivals.sparkSession.sql(definition)
+
+
+def register_folder(spark: SparkSession, folder: str) -> None:
+    """Offer the stored tables of a folder, those of its rollups that exist, and the functions."""
+    tables = read_stored_tables(spark, folder)
+    for rollup in map(Store(spark, folder).rollup, ROLLUP_KEYS):
+        if rollup.exists():
+            tables[rollup.path.rpartition("/")[2]] = rollup.read()
+    register(tables.pop("bus_arrivals"), **tables)

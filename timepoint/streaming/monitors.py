@@ -30,7 +30,7 @@ def keep_route_health(stream: Stream, store: Store, dimensions_dir: str) -> Stre
             scores, lambda stored, new: upsert(stored, new, ["route_id"]), batch
         )
 
-    return stream.start(summarize(stream.read(), "route_id"), store_batch)
+    return stream.start_aggregate(summarize(stream.read(), "route_id"), store_batch)
 
 
 def raise_route_alerts(stream: Stream, store: Store, more_than: int = 10) -> StreamingQuery:
@@ -64,7 +64,7 @@ def raise_route_alerts(stream: Stream, store: Store, more_than: int = 10) -> Str
             batch,
         )
 
-    return stream.start(spans, store_batch)
+    return stream.start_aggregate(spans, store_batch)
 
 
 def keep_trip_board(stream: Stream, store: Store) -> StreamingQuery:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timepoint.execution import parquet_writer, scratch_folder
+from timepoint.sources import files
 from timepoint.streaming.stream import Stream
 
 
@@ -23,12 +23,17 @@ def replay(
     """
     spark = history.sparkSession
     folder = scratch_folder(spark, "replay")
-    stream = Stream(spark, f"{folder}/landing", f"{folder}/progress")
+    stream = Stream(spark, f"{folder}/landed-*", f"{folder}/progress")
     position = F.col(order_by)
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    quantiles = history.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-    for after, up_to in pairwise([None, *sorted(set(quantiles[:-1])), None]):
-        delivery = history if after is None else history.where(position > after)
-        delivery = delivery if up_to is None else delivery.where(position <= up_to)
-        parquet_writer(delivery).mode("append").save(stream.source_dir)
+    ends = history.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
+    delivery = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
+    parquet_writer(history.withColumn("delivery", delivery)).save(
+        f"{folder}/waiting", partitionBy="delivery"
+    )
+    for number in range(deliveries):
+        waiting = f"{folder}/waiting/delivery={number}"
+        if not files.exists(spark, waiting):
+            parquet_writer(history.limit(0)).save(waiting)
+        files.rename(spark, waiting, f"{folder}/landed-{number}")
         job(stream).awaitTermination()

@@ -12,6 +12,8 @@ from timepoint.execution import cached, no_rows
 from timepoint.schemas import TABLE_SCHEMAS
 from timepoint.sources.published import Batch
 
+BatchWriter = Callable[[DataFrame, Batch], None]
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -34,22 +36,19 @@ class Stream:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.source_dir)
 
-    def start(
-        self, rows: DataFrame, store_batch: Callable[[DataFrame, Batch], None]
-    ) -> StreamingQuery:
-        """Call ``store_batch`` with the new or changed rows of each batch, and the batch's name.
+    def start(self, rows: DataFrame, store_batch: BatchWriter) -> StreamingQuery:
+        """Call ``store_batch`` with the new rows of each batch, and the batch's name.
 
         Spark repeats a batch that was interrupted. A table that is given the name ignores the
         repetition, so each of several tables takes every batch exactly once.
         """
 
-        def on_batch(changes: DataFrame, number: int) -> None:
+        def on_batch(batch_rows: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # A stream's own session turns adaptive execution off, and with it the splitting of
-            # hot keys. The union moves the batch to the main session.
-            with cached(no_rows(self.spark, changes.schema).union(changes)) as batch_rows:
-                if batch_rows.count() or number == 0:
-                    store_batch(batch_rows, Batch(f"stream-{query_id}", number))
+            # A stream's own session may turn adaptive execution off, and with it the splitting
+            # of hot keys. The union moves the batch to the main session.
+            batch_rows = no_rows(self.spark, batch_rows.schema).union(batch_rows)
+            store_batch(batch_rows, Batch(f"stream-{query_id}", number))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
@@ -59,3 +58,14 @@ class Stream:
             .foreachBatch(on_batch)
             .start()
         )
+
+    def start_aggregate(self, groups: DataFrame, store_batch: BatchWriter) -> StreamingQuery:
+        """Like ``start``, with the groups of a streaming aggregation that each batch changed."""
+
+        def store_changes(changed: DataFrame, batch: Batch) -> None:
+            # Reading a batch is what saves its state, so it is read once and in full.
+            with cached(changed):
+                if changed.count() or batch.number == 0:
+                    store_batch(changed, batch)
+
+        return self.start(groups, store_changes)
