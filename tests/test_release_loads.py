@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,10 @@ from tests import made_up
 from tests.compare import assert_matches_sql, bag, column_of, rows_of, sql_rows
 from tests.conftest import Stopped
 from timepoint.operators.timetable import first_in_file_order
-from timepoint.plans import arrivals, dimensions, release
+from timepoint.plans import arrivals, dimensions, end_to_end
 from timepoint.queries import feeds, feeds_sql, reports_sql
 from timepoint.schemas import FEED_FILES, ROUTES, STOPS, STORED_TABLES, TRIPS
-from timepoint.sources.feed import FeedError, read_lines
+from timepoint.sources.feed import FeedError, Release
 from timepoint.sources.published import Table
 
 MONDAY = date(2024, 1, 15)
@@ -40,6 +41,12 @@ def feed(tmp_path):
     return str(folder)
 
 
+@pytest.fixture
+def release(spark):
+    """Open the release in a folder afresh, as a new run would."""
+    return partial(Release, spark)
+
+
 def versions(store):
     """How often each table of a store was published."""
     tables = (path.parent for path in Path(store.path).rglob("_published"))
@@ -50,8 +57,8 @@ def sizes(store):
     return {name: store.table(name).read().count() for name in STORED_TABLES}
 
 
-def test_a_release_is_loaded_by_header_name_with_defaults(feed, store):
-    run = release.feed_to_reports(feed, MONDAY, 1, store)
+def test_a_release_is_loaded_by_header_name_with_defaults(release, feed, store):
+    run = end_to_end.feed_to_reports(release(feed), MONDAY, 1, store)
 
     assert run.dimensions == [
         ("routes", 3, 1, 1, 1),
@@ -101,39 +108,39 @@ def test_csv_files_load_like_the_tables_they_were_written_from(spark, sample, tm
 
 
 @pytest.mark.parametrize("text", ["trip_id,ROUTE_ID\nT1,R1\n", ""])
-def test_a_missing_column_fails_before_anything_is_written(feed, store, text):
+def test_a_missing_column_fails_before_anything_is_written(release, feed, store, text):
     Path(feed, "trips.txt").write_text(text)
     with pytest.raises(FeedError, match="route_id"):
-        dimensions.load_dimensions(feed, store)
+        dimensions.load_dimensions(release(feed), store)
     assert not Path(store.path).exists()
 
 
-def test_a_bad_timetable_header_keeps_the_dimensions_from_being_replaced(feed, store):
+def test_a_bad_timetable_header_keeps_the_dimensions_from_being_replaced(release, feed, store):
     Path(feed, "stop_times.txt").write_text("trip_id,stop_id\nT1,S1\n")
     with pytest.raises(FeedError, match="arrival_time"):
-        release.feed_to_reports(feed, MONDAY, 1, store)
+        end_to_end.feed_to_reports(release(feed), MONDAY, 1, store)
     assert not Path(store.path).exists()
 
 
-def test_a_missing_file_fails(tmp_path, store):
+def test_a_missing_file_fails(release, tmp_path, store):
     with pytest.raises(FeedError, match="routes.txt"):
-        dimensions.load_dimensions(str(tmp_path), store)
+        dimensions.load_dimensions(release(str(tmp_path)), store)
 
 
-def test_a_restart_skips_finished_tables_and_a_new_seed_does_not(tiny, store, stop_before_publishing):
+def test_a_restart_skips_finished_tables_and_a_new_seed_does_not(release, tiny, store, stop_before_publishing):
     stop_before_publishing("stop_performance_hourly")
     with pytest.raises(Stopped):
-        release.feed_to_reports(tiny, MONDAY, 1, store)
+        end_to_end.feed_to_reports(release(tiny), MONDAY, 1, store)
     first_draw = bag(store.arrivals().read())
 
-    release.feed_to_reports(tiny, MONDAY, 1, store)
+    end_to_end.feed_to_reports(release(tiny), MONDAY, 1, store)
     assert Counter(versions(store).values()) == {1: 21}
 
-    release.feed_to_reports(tiny, MONDAY, 2, store)
+    end_to_end.feed_to_reports(release(tiny), MONDAY, 2, store)
     assert Counter(versions(store).values()) == {2: 21}
     assert bag(store.arrivals().read()) != first_draw
 
-    release.feed_to_reports(tiny, MONDAY, 1, store)
+    end_to_end.feed_to_reports(release(tiny), MONDAY, 1, store)
     assert bag(store.arrivals().read()) == first_draw
 
 
@@ -149,9 +156,9 @@ def test_arrivals_are_the_accepted_lines_with_consistent_delays(spark, data_dir)
         assert (actual, is_delayed) == (scheduled + timedelta(seconds=delay), delay > 300)
 
 
-def test_skipped_lines_do_not_use_up_the_cap(feed, store):
-    dimensions.load_dimensions(feed, store)
-    arrivals.load_arrivals(feed, MONDAY, 1, store, max_rows=2)
+def test_skipped_lines_do_not_use_up_the_cap(release, feed, store):
+    dimensions.load_dimensions(release(feed), store)
+    arrivals.load_arrivals(release(feed), MONDAY, 1, store, max_rows=2)
     assert sorted(column_of(store.arrivals().read(), "line_no")) == [1, 6]
 
 
@@ -164,40 +171,40 @@ def test_the_cap_is_exact_however_the_lines_are_stored(spark, max_rows):
     assert sorted(rows_of(first, "load_position", "line_no")) == list(expected)
 
 
-def test_dependent_tables_are_emptied_only_in_a_cascade(tiny, store):
-    dimensions.load_dimensions(tiny, store)
-    arrivals.load_arrivals(tiny, MONDAY, 1, store)
+def test_dependent_tables_are_emptied_only_in_a_cascade(release, tiny, store):
+    dimensions.load_dimensions(release(tiny), store)
+    arrivals.load_arrivals(release(tiny), MONDAY, 1, store)
     loaded, columns = sizes(store), store.arrivals().read().dtypes
 
-    dimensions.load_dimension(STOPS, tiny, store)
+    dimensions.load_dimension(STOPS, release(tiny), store)
     assert sizes(store) == loaded
 
-    dimensions.load_dimension(ROUTES, tiny, store, cascade=True)
+    dimensions.load_dimension(ROUTES, release(tiny), store, cascade=True)
     assert sizes(store) == loaded | {"trips": 0, "bus_arrivals": 0}
     assert store.arrivals().read().dtypes == columns
 
 
-def test_merging_trips_again_or_after_a_stop_adds_each_once(spark, frame, feed, store, stop_before_publishing):
+def test_merging_trips_again_or_after_a_stop_adds_each_once(release, frame, feed, store, stop_before_publishing):
     stored = {"trip_id": "T2", "route_id": "gone", "service_id": "", "shape_id": ""}
     store.table("trips").replace(frame("trips", [stored]))
-    lines, routes = read_lines(spark, feed, TRIPS), frame("routes", map(made_up.route, ["R1", "r1"]))
+    routes = frame("routes", map(made_up.route, ["R1", "r1"]))
 
     stop_before_publishing("store/trips")
     with pytest.raises(Stopped):
-        dimensions.merge_new_trips(lines, routes, store)
+        dimensions.merge_new_trips(release(feed), routes, store)
     for _ in range(2):
-        dimensions.merge_new_trips(lines, routes, store)
+        dimensions.merge_new_trips(release(feed), routes, store)
 
     assert sorted(rows_of(store.table("trips").read(), "trip_id", "route_id")) == [("T1", "R1"), ("T2", "gone")]
     assert rows_of(store.quarantine("trips").read(), "line_no", "reason") == [(1, "unknown_route")]
 
 
-def test_expanding_a_date_again_replaces_only_that_date(feed, store):
+def test_expanding_a_date_again_replaces_only_that_date(release, feed, store):
     def calls_per_day(first, last, **options):
-        table = arrivals.expand_timetable(feed, date(2024, 1, first), date(2024, 1, last), store, **options)
+        table = arrivals.expand_timetable(release(feed), date(2024, 1, first), date(2024, 1, last), store, **options)
         return Counter(day.day for day in column_of(table.read(), "service_date"))
 
-    dimensions.load_dimensions(feed, store)
+    dimensions.load_dimensions(release(feed), store)
     assert calls_per_day(15, 21) == {15: 3, 16: 3}
     Path(feed, "stop_times.txt").write_text("trip_id,stop_id,arrival_time\nT1,S1,09:00:00\n")
     assert calls_per_day(16, 16) == {15: 3, 16: 1}

@@ -156,7 +156,7 @@ def test_rollups_give_the_same_reports_as_arrivals(spark, awkward):
 
 
 class TestSqlFunctions:
-    @pytest.fixture(autouse=True, scope="class")
+    @pytest.fixture(autouse=True)
     def registered(self, spark, sample):
         sql.register_folder(spark, sample)
 

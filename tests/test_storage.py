@@ -15,7 +15,8 @@ from tests.conftest import Stopped
 from timepoint.functions.clock import utc
 from timepoint.plans import compaction, history, rollups
 from timepoint.queries import storage, storage_sql
-from timepoint.sources.published import Batch
+from timepoint.sources import files
+from timepoint.sources.published import Batch, ConflictError
 from timepoint.sources.tables import read_table
 
 AS_OF = utc("2024-01-15 12:30")
@@ -64,11 +65,22 @@ class TestPublishedTable:
         assert present <= set(Path(table.path).rglob("*"))
         assert table.unused_folders() == [f"{table.path}/{old_folder}"]
 
-    def test_the_slower_of_two_writers_fails(self, spark, store):
-        table = store.table("numbers")
+    def test_jobs_on_different_days_do_not_get_in_each_others_way(self, stored_history, at):
+        rows = stored_history.read().count()
+
+        def overtaken(stored, new):
+            history.append_arrivals(at("14 08:00"), stored_history, Batch("live"))
+            return stored.union(new)
+
+        stored_history.merge(history.in_stored_form(at("03 08:00")), overtaken)
+        assert stored_history.read().count() == rows + 2
+        assert stored_history.has_taken(Batch("live"))
+
+    def test_a_pointer_is_never_overwritten(self, spark, tmp_path):
+        files.create_text(spark, f"{tmp_path}/1.json", "first")
         with pytest.raises(FileExistsError):
-            table.replace(spark.range(3), audit=lambda _: table.replace(spark.range(5)))
-        assert table.read().count() == 5
+            files.create_text(spark, f"{tmp_path}/1.json", "second")
+        assert files.read_text(spark, f"{tmp_path}/1.json") == "first"
 
     def test_a_merge_does_not_lose_rows_that_came_after_it_read(self, spark, store):
         table = store.table("numbers")
@@ -78,7 +90,7 @@ class TestPublishedTable:
             store.table("numbers").append(spark.range(3, 5))
             return stored.union(new)
 
-        with pytest.raises(FileExistsError):
+        with pytest.raises(ConflictError):
             table.merge(spark.range(5, 9), overtaken)
         assert store.table("numbers").read().count() == 5
 

@@ -23,18 +23,18 @@ from timepoint.plans import (
     arrivals,
     compaction,
     dimensions,
+    end_to_end,
     folders,
     history,
-    release,
     report_suite,
     rollups,
 )
 from timepoint.queries import analysis, feeds, models, network, reports, storage, streams
 from timepoint.queries import rollups as rollup_queries
-from timepoint.schemas import DIMENSION_FILES, STORED_TABLES, TRIPS
+from timepoint.schemas import DIMENSION_FILES, STORED_TABLES
 from timepoint.session import build_session
 from timepoint.sources.database import Database
-from timepoint.sources.feed import open_feed_folders, read_lines
+from timepoint.sources.feed import Release, open_feed_folders
 from timepoint.sources.published import Batch, Table
 from timepoint.sources.store import DAY, Store
 from timepoint.sources.tables import read_stored_tables, read_table
@@ -47,7 +47,7 @@ _QUERY_MODULES = (reports, feeds, storage, rollup_queries, analysis, streams, ne
 
 def load_dimensions(spark: SparkSession, feed_dir: str, store_dir: str) -> None:
     """Load a release's routes, stops, trips and calendar."""
-    dimensions.load_dimensions(feed_dir, Store(spark, store_dir))
+    dimensions.load_dimensions(Release(spark, feed_dir), Store(spark, store_dir))
 
 
 def reload(
@@ -60,13 +60,13 @@ def reload(
 ) -> None:
     """Replace one dimension; in cascade, also empty the tables that refer to it."""
     (feed_file,) = (each for each in DIMENSION_FILES if each.name == dimension)
-    dimensions.load_dimension(feed_file, feed_dir, Store(spark, store_dir), cascade)
+    dimensions.load_dimension(feed_file, Release(spark, feed_dir), Store(spark, store_dir), cascade=cascade)
 
 
 def merge_trips(spark: SparkSession, feed_dir: str, store_dir: str) -> None:
     """Add a release's new trips without touching the stored ones."""
-    lines, routes = read_lines(spark, feed_dir, TRIPS), read_table(spark, store_dir, "routes")
-    dimensions.merge_new_trips(lines, routes, Store(spark, store_dir))
+    routes = read_table(spark, store_dir, "routes")
+    dimensions.merge_new_trips(Release(spark, feed_dir), routes, Store(spark, store_dir))
 
 
 def load_arrivals(
@@ -79,14 +79,14 @@ def load_arrivals(
     max_rows: int | None = None,
 ) -> None:
     """Replace the arrivals by one service day of the timetable, with modelled delays."""
-    arrivals.load_arrivals(feed_dir, service_date, seed, Store(spark, store_dir), max_rows=max_rows)
+    arrivals.load_arrivals(Release(spark, feed_dir), service_date, seed, Store(spark, store_dir), max_rows=max_rows)
 
 
 def load_release(
     spark: SparkSession, feed_dir: str, store_dir: str, *, service_date: date, seed: int
 ) -> None:
     """Run everything from a raw release to the reports; a restart skips what is done."""
-    release.feed_to_reports(feed_dir, service_date, seed, Store(spark, store_dir))
+    end_to_end.feed_to_reports(Release(spark, feed_dir), service_date, seed, Store(spark, store_dir))
 
 
 def load_folders(
@@ -108,7 +108,7 @@ def expand_timetable(
 ) -> None:
     """Store the planned calls of each service date of a span."""
     store = Store(spark, store_dir)
-    arrivals.expand_timetable(feed_dir, first, last, store, only_missing=only_missing)
+    arrivals.expand_timetable(Release(spark, feed_dir), first, last, store, only_missing=only_missing)
 
 
 def append(spark: SparkSession, parquet_path: str, store_dir: str, *, batch: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.execution import cached, materialize
+from timepoint.execution import materialize
 from timepoint.functions.delays import SEVERITY_LIMITS, WORST_SEVERITY, severity
 from timepoint.sources.store import Store
 
@@ -38,22 +38,24 @@ def cluster_routes(
     """Cluster the profiles by k-means; publish ``route_clusters`` and ``cluster_centres``."""
     profiles = materialize(route_profiles(arrivals, routes))
     members = store.table("route_clusters")
-    route_count = profiles.count()
-    if route_count:
-        # The seeded start depends on how rows are partitioned and ordered, so both are fixed.
-        vectors = (
-            profiles.repartition(1 + route_count // _ROUTES_PER_PARTITION, "route_id")
-            .sortWithinPartitions("route_id")
-            .withColumn("features", array_to_vector(F.array(*SHARES)))
-        )
-        with cached(vectors):
-            model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4).fit(vectors)
-            assigned = model.transform(vectors)
-            members.replace(assigned.selectExpr(*profiles.columns, "prediction + 1 AS cluster_no"))
-    else:
-        members.replace(profiles.withColumn("cluster_no", F.lit(1)))
+    members.replace(_assign(profiles, clusters, seed))
     centres = (F.avg(name).alias(name) for name in SHARES)
     store.table("cluster_centres").replace(
         members.read().groupBy("cluster_no").agg(F.count("*").alias("routes"), *centres)
     )
     return members.read()
+
+
+def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add ``cluster_no``, from 1. There are never more clusters than different profiles."""
+    routes, different = profiles.agg(F.count("*"), F.count_distinct(*SHARES)).first()
+    if min(clusters, different) < 2:
+        return profiles.withColumn("cluster_no", F.lit(1))
+    # The seeded start depends on how rows are partitioned and ordered, so both are fixed.
+    vectors = (
+        profiles.repartition(1 + routes // _ROUTES_PER_PARTITION, "route_id")
+        .sortWithinPartitions("route_id")
+        .withColumn("features", array_to_vector(F.array(*SHARES)))
+    )
+    model = KMeans(k=min(clusters, different), seed=seed, maxIter=100).fit(vectors)
+    return model.transform(vectors).selectExpr(*profiles.columns, "prediction + 1 AS cluster_no")

@@ -142,15 +142,17 @@ class OrderedGroups:
         """Add the window result within the slice, and what the other slices contribute."""
         if SLICE not in rows.columns:
             rows = self.sliced(rows)
-        parts = [*self.keys, SLICE]
+        # Keys are compared as structs, in which null equals null as it does in a window.
         in_cut_groups = rows
         if self.keys:
-            cut_points = F.broadcast(self.cuts.select(F.inline("cuts")))
-            in_cut_groups = rows.join(cut_points, list(self.keys), "left_semi")
-        carries = in_cut_groups.groupBy(parts).agg(carry.alias("_carry"))
-        return rows.withColumn("_local", local).join(
-            F.broadcast(materialize(carries)), parts, "left"
-        )
+            group = F.struct(*self.keys)
+            cut_groups = self.cuts.select(F.inline("cuts")).select(group.alias("_group"))
+            in_cut_groups = rows.join(F.broadcast(cut_groups), group == F.col("_group"), "left_semi")
+        part = F.struct(*self.keys, SLICE)
+        carries = in_cut_groups.groupBy(*self.keys, SLICE).agg(carry.alias("_carry"))
+        carries = materialize(carries.select(part.alias("_part"), "_carry"))
+        rows = rows.withColumn("_local", local)
+        return rows.join(F.broadcast(carries), part == F.col("_part"), "left").drop("_part")
 
 
 def _last_known(value: Column) -> Column:

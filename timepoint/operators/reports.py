@@ -169,14 +169,14 @@ def system_summary(
         delayed_pct().alias("delay_pct"),
         mean_delay_secs().alias("avg_delay"),
     )
-    worst = _first(report, limit, F.desc_nulls_first("avg_delay"), "route_id")
-    return worst.withColumn("network", network.scalar()).selectExpr(
+    compared = report.withColumn("network", network.scalar()).selectExpr(
         *report.columns,
         """CASE WHEN avg_delay - network.mean > network.spread THEN 'Above average delay'
                 WHEN network.mean - avg_delay > network.spread THEN 'Below average delay'
                 ELSE 'Within normal range' END AS performance_vs_system""",
         "network.mean AS system_avg_delay",
     )
+    return _first(compared, limit, F.desc_nulls_first("avg_delay"), "route_id")
 
 
 def route_health(facts: DataFrame, routes: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from timepoint.operators.reports import delay_statistics
 from timepoint.operators.validation import check_stop_times
 from timepoint.plans.history import in_stored_form
 from timepoint.schemas import STOP_TIMES
-from timepoint.sources.feed import read_lines
+from timepoint.sources.feed import Release
 from timepoint.sources.published import Batch, Table
 from timepoint.sources.store import Store
 from timepoint.sources.tables import read_tables
@@ -32,7 +32,7 @@ class ArrivalLoad(NamedTuple):
 
 
 def load_arrivals(
-    feed_dir: str,
+    release: Release,
     service_date: date,
     seed: int,
     store: Store,
@@ -48,7 +48,7 @@ def load_arrivals(
     same table.
     """
     spark = store.spark
-    lines = read_lines(spark, feed_dir, STOP_TIMES)
+    lines = release.lines(STOP_TIMES)
     trips, stops = read_tables(spark, dimensions_dir or store.path, "trips", "stops")
     checked = check_stop_times(lines, trips, stops, F.lit(service_date))
     accepted = checked.accepted()
@@ -74,7 +74,7 @@ def load_arrivals(
 
 
 def expand_timetable(
-    feed_dir: str,
+    release: Release,
     first: date,
     last: date,
     store: Store,
@@ -93,7 +93,7 @@ def expand_timetable(
         trips, stops, calendar = read_tables(
             store.spark, dimensions_dir or store.path, "trips", "stops", "service_calendar"
         )
-        lines = read_lines(store.spark, feed_dir, STOP_TIMES)
+        lines = release.lines(STOP_TIMES)
         accepted = check_stop_times(lines, trips, stops).accepted()
         table.replace(timetable.dated_timetable(accepted, calendar, dates), set(map(str, dates)))
     return table

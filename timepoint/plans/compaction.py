@@ -41,11 +41,12 @@ def compact_arrivals(table: Table, as_of: datetime, older_than_days: int = 7) ->
     loose = table.partitions() - compacted_days(table)
     days = {day for day in loose if date.fromisoformat(day) < first_warm}
     if days:
-        rows = table.read(days)
+        pointer, rows = table.pointer(), table.read(days)
         order = (DAY, "route_id", F.desc("scheduled_time"), "arrival_id")
         table.replace(
             rows.repartitionByRange(*order).sortWithinPartitions(*order),
             days,
+            read_at=pointer,
             compression="zstd",
             label=_COMPACT,
             audit=partial(require_same_rows, rows),

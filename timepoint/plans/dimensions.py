@@ -12,7 +12,7 @@ from timepoint.execution import concurrently
 from timepoint.operators.keys import orphans
 from timepoint.operators.validation import check_dimension, check_trips
 from timepoint.schemas import CALENDAR, DEPENDENTS, DIMENSION_FILES, ROUTES, STOPS, TRIPS, FeedFile
-from timepoint.sources.feed import read_lines
+from timepoint.sources.feed import Release
 from timepoint.sources.published import Batch, Table
 from timepoint.sources.store import Store
 
@@ -29,21 +29,19 @@ class LoadCounts(NamedTuple):
     duplicates: int
 
 
-def load_dimensions(feed_dir: str, store: Store, batch: Batch | None = None) -> list[LoadCounts]:
-    """Replace the four dimensions by those of the release in ``feed_dir``.
+def load_dimensions(release: Release, store: Store, batch: Batch | None = None) -> list[LoadCounts]:
+    """Replace the four dimensions by those of a release.
 
     All headers are checked before anything is written. Each table changes in one step, so after
     a stop the load is simply run again; with a ``batch`` it then skips the finished tables.
     """
-    spark = store.spark
-    readers = (partial(read_lines, spark, feed_dir, feed_file) for feed_file in DIMENSION_FILES)
-    lines = dict(zip(DIMENSION_FILES, concurrently(spark, *readers)))
+    release.require(*DIMENSION_FILES)
 
     def load_in_turn(*feed_files: FeedFile) -> list[LoadCounts]:
-        return [store_dimension(each, lines[each], store, batch=batch) for each in feed_files]
+        return [load_dimension(feed_file, release, store, batch=batch) for feed_file in feed_files]
 
     (routes, trips), (stops,), (calendar,) = concurrently(
-        spark,
+        store.spark,
         partial(load_in_turn, ROUTES, TRIPS),
         partial(load_in_turn, STOPS),
         partial(load_in_turn, CALENDAR),
@@ -52,26 +50,24 @@ def load_dimensions(feed_dir: str, store: Store, batch: Batch | None = None) ->
 
 
 def load_dimension(
-    feed_file: FeedFile, feed_dir: str, store: Store, cascade: bool = False
+    feed_file: FeedFile,
+    release: Release,
+    store: Store,
+    *,
+    cascade: bool = False,
+    batch: Batch | None = None,
 ) -> LoadCounts:
-    """Replace one dimension. Trips are checked against the routes in the store.
+    """Replace one dimension and its quarantine. Trips are checked against the stored routes.
 
     With ``cascade``, the tables that refer to the dimension are emptied first, so that no
     state in between holds rows whose parent is gone.
     """
-    lines = read_lines(store.spark, feed_dir, feed_file)
+    lines = release.lines(feed_file)
     if cascade:
         for dependent in map(store.table, DEPENDENTS[feed_file.table]):
             if dependent.exists():
                 dependent.truncate()
                 log.info("Emptied %s, which refers to %s", dependent.path, feed_file.table)
-    return store_dimension(feed_file, lines, store)
-
-
-def store_dimension(
-    feed_file: FeedFile, lines: DataFrame, store: Store, batch: Batch | None = None
-) -> LoadCounts:
-    """Check a dimension's lines, then publish its quarantine and its table."""
     routes = store.table(ROUTES.table).read() if feed_file == TRIPS else None
     checked = check_dimension(feed_file, lines, routes)
 
@@ -90,10 +86,10 @@ def store_dimension(
     return counts
 
 
-def merge_new_trips(lines: DataFrame, routes: DataFrame, store: Store) -> None:
+def merge_new_trips(release: Release, routes: DataFrame, store: Store) -> None:
     """Append the trips that the store lacks. Stored trips stay as they are, whatever the feed says."""
     table = store.table(TRIPS.table)
-    checked = check_trips(lines, routes)
+    checked = check_trips(release.lines(TRIPS), routes)
     concurrently(
         store.spark,
         lambda: store.quarantine(TRIPS.name).replace(checked.rejected()),

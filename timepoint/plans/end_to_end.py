@@ -6,15 +6,13 @@ import hashlib
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
-
 from timepoint.execution import concurrently
 from timepoint.plans.arrivals import ArrivalLoad, load_arrivals
 from timepoint.plans.dimensions import LoadCounts, load_dimensions
 from timepoint.plans.report_suite import publish_reports
 from timepoint.plans.rollups import build_rollups
 from timepoint.schemas import FEED_FILES
-from timepoint.sources import feed, files
+from timepoint.sources.feed import Release
 from timepoint.sources.published import Batch
 from timepoint.sources.store import Store
 
@@ -27,24 +25,20 @@ class ReleaseRun(NamedTuple):
     report_rows: dict[str, int]
 
 
-def feed_to_reports(feed_dir: str, service_date: date, seed: int, store: Store) -> ReleaseRun:
+def feed_to_reports(release: Release, service_date: date, seed: int, store: Store) -> ReleaseRun:
     """Load the dimensions, build one day's arrivals, then write the rollups and the reports.
 
     Every table records which feed, date and seed it was built from. A restart skips the tables
     that are already built from the same ones; a changed feed or argument rebuilds them all.
     """
-    batch = _release_batch(store.spark, feed_dir, service_date, seed)
-    dimensions = load_dimensions(feed_dir, store, batch)
-    arrivals = load_arrivals(feed_dir, service_date, seed, store, batch=batch)
+    inputs = repr((release.change_stamps(), service_date, seed))
+    batch = Batch(f"release-{hashlib.sha256(inputs.encode()).hexdigest()}")
+    release.require(*FEED_FILES)
+    dimensions = load_dimensions(release, store, batch)
+    arrivals = load_arrivals(release, service_date, seed, store, batch=batch)
     _, report_rows = concurrently(
         store.spark,
         lambda: build_rollups(store.arrivals().read(), store, batch),
         lambda: publish_reports(store.path, store, batch),
     )
     return ReleaseRun(dimensions, arrivals, report_rows)
-
-
-def _release_batch(spark: SparkSession, feed_dir: str, service_date: date, seed: int) -> Batch:
-    paths = [feed.locate(spark, feed_dir, feed_file) for feed_file in FEED_FILES]
-    inputs = [service_date, seed, *((path, files.change_stamp(spark, path)) for path in paths)]
-    return Batch(f"release-{hashlib.sha256(repr(inputs).encode()).hexdigest()}")

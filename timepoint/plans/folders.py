@@ -103,9 +103,9 @@ def _replace_folders(table: Table, rows: DataFrame, folders: DataFrame, shards:
     """Publish ``rows``, and rewrite only the shards that hold earlier rows of ``folders``."""
     rows = rows.withColumn(_SHARD, F.pmod(F.hash("folder"), F.lit(shards)))
     outdated = table.partitions_in(_rows_of(folders, table.read())) if table.exists() else set()
-    if outdated:
-        rows = rows.unionByName(orphans(table.read(outdated), folders, ["folder"]))
-    table.replace(table.gathered(rows), outdated)
+    table.merge(
+        rows, lambda stored, new: new.union(orphans(stored, folders, ["folder"])), partitions=outdated
+    )
 
 
 def _rejected_records(checked: CheckedLines) -> DataFrame:

@@ -73,9 +73,8 @@ def refresh_rollup(
     rows = rollup_rows(within(facts, start, end), name)
     table = store.rollup(name)
     days = {day for day in table.partitions() if _overlaps(date.fromisoformat(day), start, end)}
-    if days:
-        rows = rows.unionByName(table.read(days).where(~in_span("hour_bucket", start, end)))
-    table.replace(table.gathered(rows), days)
+    untouched = ~in_span("hour_bucket", start, end)
+    table.merge(rows, lambda stored, new: new.union(stored.where(untouched)), partitions=days)
 
 
 def refresh_all(

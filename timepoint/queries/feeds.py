@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from timepoint.execution import concurrently, local_rows
 from timepoint.operators import quality, timetable, validation
 from timepoint.operators.keys import flag_known
-from timepoint.plans import arrivals, dimensions, folders, history, release
+from timepoint.plans import arrivals, dimensions, end_to_end, folders, history
 from timepoint.schemas import CALENDAR, ROUTES, STOP_TIMES, STOPS, STORED_TABLES, TRIPS, FeedFile
-from timepoint.sources.feed import open_feed_folders, read_lines, read_records
+from timepoint.sources.feed import Release, open_feed_folders, read_records
 from timepoint.sources.store import DAY, Store
 from timepoint.sources.tables import read_table, read_tables
 
@@ -25,7 +25,7 @@ def load_reference_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load a release's routes, stops, trips and calendar, and account for every line."""
-    counts = dimensions.load_dimensions(data_dir, Store.at(spark, output_dir))
+    counts = dimensions.load_dimensions(Release(spark, data_dir), Store.at(spark, output_dir))
     return local_rows(spark, (table._asdict() for table in counts))
 
 
@@ -57,8 +57,8 @@ def load_arrivals(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Turn the whole timetable into one service day's stored arrivals, with modelled delays."""
-    store = Store.at(spark, output_dir)
-    arrivals.load_arrivals(data_dir, service_date, seed, store, dimensions_dir=data_dir)
+    release, store = Release(spark, data_dir), Store.at(spark, output_dir)
+    arrivals.load_arrivals(release, service_date, seed, store, dimensions_dir=data_dir)
     return store.arrivals().read().drop("service_date", "loaded_at", DAY)
 
 
@@ -71,7 +71,7 @@ def feed_to_reports(
 ) -> DataFrame:
     """Run everything from the raw release to the reports, and show the stored route rollup."""
     store = Store.at(spark, output_dir)
-    release.feed_to_reports(data_dir, service_date, seed, store)
+    end_to_end.feed_to_reports(Release(spark, data_dir), service_date, seed, store)
     named = store.rollup("route").read().join(store.table("routes").read(), "route_id")
     return named.select(
         "hour_bucket", "route_id", "route_short_name", "total_arrivals", "delayed_count", "delay_sum"
@@ -82,7 +82,7 @@ def normalize_schedule(
     spark: SparkSession, data_dir: str, service_date: date = SERVICE_DATE
 ) -> DataFrame:
     """Every timetable line's clock texts as timestamps, and its stop position as a number."""
-    return timetable.normalize_schedule(read_lines(spark, data_dir, STOP_TIMES), service_date)
+    return timetable.normalize_schedule(Release(spark, data_dir).lines(STOP_TIMES), service_date)
 
 
 def timetable_rejects(
@@ -115,8 +115,8 @@ def weekly_timetable(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Expand the timetable over a week by the service calendar, and store it day by day."""
-    store = Store.at(spark, output_dir)
-    return arrivals.expand_timetable(data_dir, first, last, store, dimensions_dir=data_dir).read()
+    release, store = Release(spark, data_dir), Store.at(spark, output_dir)
+    return arrivals.expand_timetable(release, first, last, store, dimensions_dir=data_dir).read()
 
 
 def merge_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def merge_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, routes = read_tables(spark, data_dir, "trips", "routes")
     store = Store.at(spark)
     store.table("trips").replace(trips)
-    dimensions.merge_new_trips(read_lines(spark, data_dir, TRIPS), routes, store)
+    dimensions.merge_new_trips(Release(spark, data_dir), routes, store)
     merged = flag_known(store.table("trips").read(), trips, ["trip_id"], "was_stored")
     return merged.selectExpr(*TRIPS.columns, "NOT was_stored AS inserted")
 
@@ -145,7 +145,7 @@ def reload_with_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
         return stored_rows(name)
 
     before = concurrently(spark, *(partial(copy, name) for name in STORED_TABLES))
-    dimensions.load_dimension(STOPS, data_dir, store, cascade=True)
+    dimensions.load_dimension(STOPS, Release(spark, data_dir), store, cascade=True)
     after = concurrently(spark, *(partial(stored_rows, name) for name in STORED_TABLES))
     columns = ("table_name", "rows_before", "rows_after")
     return local_rows(spark, (dict(zip(columns, row)) for row in zip(STORED_TABLES, before, after)))
@@ -153,11 +153,12 @@ def reload_with_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes, stops and trips that the release adds, removes or changes, with their history."""
-    routes = validation.check_routes(read_lines(spark, data_dir, ROUTES)).kept()
+    release = Release(spark, data_dir)
+    routes = validation.check_routes(release.lines(ROUTES)).kept()
     released = {
         ROUTES: routes,
-        STOPS: validation.check_stops(read_lines(spark, data_dir, STOPS)).kept(),
-        TRIPS: validation.check_trips(read_lines(spark, data_dir, TRIPS), routes).kept(),
+        STOPS: validation.check_stops(release.lines(STOPS)).kept(),
+        TRIPS: validation.check_trips(release.lines(TRIPS), routes).kept(),
     }
     events = read_table(spark, data_dir, "bus_arrivals")
     changes = (
@@ -199,13 +200,14 @@ def load_feed_folders(
 
 def _load_in_turn(data_dir: str, store: Store, *feed_files: FeedFile) -> DataFrame:
     """Check the headers of all the files, load them, and return the table of the last."""
-    lines = [read_lines(store.spark, data_dir, feed_file) for feed_file in feed_files]
-    for feed_file, file_lines in zip(feed_files, lines):
-        dimensions.store_dimension(feed_file, file_lines, store)
+    release = Release(store.spark, data_dir)
+    release.require(*feed_files)
+    for feed_file in feed_files:
+        dimensions.load_dimension(feed_file, release, store)
     return store.table(feed_files[-1].table).read()
 
 
 def _check_timetable(spark: SparkSession, data_dir: str, service_date: date) -> validation.CheckedLines:
     trips, stops = read_tables(spark, data_dir, "trips", "stops")
-    lines = read_lines(spark, data_dir, STOP_TIMES)
+    lines = Release(spark, data_dir).lines(STOP_TIMES)
     return validation.check_stop_times(lines, trips, stops, F.lit(service_date))

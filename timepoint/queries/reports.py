@@ -114,7 +114,7 @@ def sql_worst_stops_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     _register(spark, data_dir)
     return spark.sql("""
         SELECT hours.hour_of_day, report.*
-        FROM (SELECT INT(id) AS hour_of_day FROM range(24)) AS hours,
+        FROM (SELECT INT(id) AS hour_of_day FROM range(0, 24, 1, 1)) AS hours,
              LATERAL get_worst_stops(hours.hour_of_day) AS report
         ORDER BY hour_of_day, avg_delay_mins DESC NULLS FIRST, stop_id
     """)

@@ -12,7 +12,7 @@ from timepoint.operators.statistics import summarize
 from timepoint.plans.rollups import side_by_side
 from timepoint.queries.feeds import SERVICE_DATE
 from timepoint.schemas import EVENT_KEY, RUN_KEY, STOP_TIMES
-from timepoint.sources.feed import read_lines
+from timepoint.sources.feed import Release
 from timepoint.sources.store import DAY, Store
 from timepoint.sources.tables import read_table
 from timepoint.streaming import ingest, monitors, rollups
@@ -44,7 +44,7 @@ def stream_timetable_load(
     """The timetable lines that were validated and resolved as they were delivered."""
     store = Store.at(spark)
     replay(
-        read_lines(spark, data_dir, STOP_TIMES),
+        Release(spark, data_dir).lines(STOP_TIMES),
         "line_no",
         lambda stream: ingest.load_timetable(stream, store, data_dir, service_date),
     )

@@ -108,11 +108,9 @@ class Directory:
         return input_bytes(self._read("*"))
 
     def _read(self, name_pattern: str) -> DataFrame:
+        path = self._path if self._recursive else f"{self._path}/{name_pattern}"
         return self._spark.read.text(
-            self._path,
-            lineSep="\n",
-            pathGlobFilter=name_pattern,
-            recursiveFileLookup=self._recursive,
+            path, lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True
         )
 
     def _relative(self, uri: str) -> Column:

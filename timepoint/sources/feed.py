@@ -5,10 +5,13 @@ An empty field is ``''``. A null means that the line was cut short before that f
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.schemas import FeedFile
+from timepoint.execution import concurrently
+from timepoint.schemas import FEED_FILES, FeedFile
 from timepoint.sources import files
 from timepoint.sources.csv_files import CsvFiles, Directory, TextTable
 from timepoint.sources.tables import read_table
@@ -18,31 +21,54 @@ class FeedError(ValueError):
     """A feed lacks a file or a column without which it cannot be loaded."""
 
 
-def locate(spark: SparkSession, feed_dir: str, feed_file: FeedFile) -> str:
-    """The path of a release's CSV file, such as ``routes.txt``, or of ``feed_routes.parquet``."""
-    for name in (feed_file.file_name, f"{feed_file.line_table}.parquet"):
-        if files.exists(spark, f"{feed_dir}/{name}"):
-            return f"{feed_dir}/{name}"
-    raise FeedError(f"{feed_dir} has no {feed_file.file_name}")
-
-
-def read_lines(spark: SparkSession, feed_dir: str, feed_file: FeedFile) -> DataFrame:
-    """The lines of one file of a release. Raises ``FeedError`` if a required column is missing."""
-    path = locate(spark, feed_dir, feed_file)
-    if path.endswith(".parquet"):
-        lines = spark.read.parquet(path)
-        header = lines.columns
-    else:
-        directory = Directory(spark, feed_dir, recursive=False)
-        found = directory.headers(feed_file.file_name).first()
-        header = found.header if found else []
-        records = directory.records(feed_file.file_name, feed_file.columns)
-        lines = records.withColumnRenamed("record_no", "line_no")
-    missing = [name for name in feed_file.required if name not in header]
-    if missing:
-        raise FeedError(f"{path} lacks the required column(s) {', '.join(missing)}")
-    absent = {name: _default(feed_file, name) for name in feed_file.columns if name not in header}
-    return lines.withColumns(absent).select("line_no", *feed_file.columns)
+class Release:
+    """One timetable release in a folder.
+
+    Each of its files is CSV, such as ``routes.txt``, or a table of lines that are already split
+    into fields, such as ``feed_routes.parquet``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._lines: dict[FeedFile, DataFrame] = {}
+
+    def lines(self, feed_file: FeedFile) -> DataFrame:
+        """The lines of one file. Raises ``FeedError`` if it or a required column is missing."""
+        if feed_file not in self._lines:
+            self._lines[feed_file] = self._read(feed_file)
+        return self._lines[feed_file]
+
+    def require(self, *feed_files: FeedFile) -> None:
+        """Open these files now, so that a load fails before it has written anything."""
+        concurrently(self.spark, *(partial(self.lines, feed_file) for feed_file in feed_files))
+
+    def change_stamps(self) -> dict[str, tuple[int, int]]:
+        """The size and modification time of each file."""
+        return {path: files.change_stamp(self.spark, path) for path in map(self._locate, FEED_FILES)}
+
+    def _locate(self, feed_file: FeedFile) -> str:
+        for name in (feed_file.file_name, f"{feed_file.line_table}.parquet"):
+            if files.exists(self.spark, f"{self.path}/{name}"):
+                return f"{self.path}/{name}"
+        raise FeedError(f"{self.path} has no {feed_file.file_name}")
+
+    def _read(self, feed_file: FeedFile) -> DataFrame:
+        path = self._locate(feed_file)
+        if path.endswith(".parquet"):
+            lines = self.spark.read.parquet(path)
+            header = lines.columns
+        else:
+            directory = Directory(self.spark, self.path, recursive=False)
+            found = directory.headers(feed_file.file_name).first()
+            header = found.header if found else []
+            records = directory.records(feed_file.file_name, feed_file.columns)
+            lines = records.withColumnRenamed("record_no", "line_no")
+        missing = [name for name in feed_file.required if name not in header]
+        if missing:
+            raise FeedError(f"{path} lacks the required column(s) {', '.join(missing)}")
+        absent = {name: _default(feed_file, name) for name in feed_file.columns if name not in header}
+        return lines.withColumns(absent).select("line_no", *feed_file.columns)
 
 
 def open_feed_folders(spark: SparkSession, path: str) -> CsvFiles:

@@ -9,7 +9,8 @@
 
 Spark's overwrite mode deletes before it writes, so a job that stops half-way loses data. Here a
 job that stops has published nothing, readers keep the state they started with, and no stored
-file is ever changed or removed. A table takes one writer at a time.
+file is ever changed or removed. A job that rewrites partitions fails, rather than lose rows, if
+another job changed them in the meantime.
 """
 
 from __future__ import annotations
@@ -44,6 +45,14 @@ class Pointer:
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
+    def folders_of(self, partitions: Collection[str] | None) -> list[str]:
+        """The folders of some partitions, or all folders."""
+        return [each for each in self.folders if partitions is None or partition_of(each) in partitions]
+
+
+class ConflictError(RuntimeError):
+    """Another job changed the same partitions first. Nothing was published; run this one again."""
+
 
 def partition_of(folder: str) -> str:
     """The partition value, as text, in the name of a table's folder."""
@@ -90,10 +99,7 @@ class Table:
         pointer = self.pointer()
         if pointer.schema is None:
             raise FileNotFoundError(f"No table is published at {self.path}")
-        folders = pointer.folders
-        if partitions is not None:
-            folders = [folder for folder in folders if partition_of(folder) in partitions]
-        return self._read_folders(folders, StructType.fromJson(pointer.schema))
+        return self._read_folders(pointer.folders_of(partitions), StructType.fromJson(pointer.schema))
 
     def replace(
         self,
@@ -101,34 +107,32 @@ class Table:
         partitions: Collection[str] | None = None,
         *,
         batch: Batch | None = None,
+        read_at: Pointer | None = None,
         compression: str = "snappy",
         label: str = "rows",
         audit: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Publish ``rows`` in place of the named partitions, or of the whole table.
 
-        A named partition for which there are no rows disappears. ``label`` becomes part of the
-        new folder's name. ``audit`` sees the rows read back from the new files, and stops the
-        publication by raising.
+        A named partition without rows disappears, and rows of other partitions are added. If
+        ``rows`` derive from the table, ``read_at`` is its pointer from before they were read.
+        ``label`` becomes part of the new folder's name. ``audit`` sees the rows read back from the
+        new files, and stops the publication by raising.
         """
         if self.has_taken(batch):
             return
-        before = self.pointer()
-        folders = self._write(rows, f"version={uuid.uuid4().hex}-{label}", compression)
+        written = self._write(rows, f"version={uuid.uuid4().hex}-{label}", compression)
         if audit:
-            audit(self._read_folders(folders, rows.schema))
-        batches = {}
-        if partitions is not None:
-            folders += [old for old in before.folders if partition_of(old) not in partitions]
-            batches.update(before.batches)
-        if batch:
-            batches[batch.source] = batch.number
-        self._publish(Pointer(before.number + 1, rows.schema.jsonValue(), folders, batches))
+            audit(self._read_folders(written, rows.schema))
 
-    def truncate(self) -> None:
-        """Publish the table without rows. It keeps its columns and types."""
-        before = self.pointer()
-        self._publish(Pointer(before.number + 1, before.schema))
+        now = self.pointer()
+        affected = None if partitions is None else {*partitions, *map(partition_of, written)}
+        if read_at and read_at.folders_of(affected) != now.folders_of(affected):
+            raise ConflictError(f"{self.path} was changed while its rows were being rewritten")
+        replaced = set(now.folders_of(partitions))
+        folders = [folder for folder in now.folders if folder not in replaced] + written
+        batches = ({} if partitions is None else now.batches) | dict([batch] if batch else [])
+        self._publish(Pointer(now.number + 1, rows.schema.jsonValue(), folders, batches))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``. With a ``batch``, repeating the call adds nothing."""
@@ -139,16 +143,22 @@ class Table:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch | None = None,
+        partitions: Collection[str] | None = None,
     ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(stored, changes)``."""
+        """Replace ``partitions``, by default those of the changes, by ``combine(stored, changes)``."""
         if self.has_taken(batch):
             return
-        if self.exists():
-            touched = self.partitions_in(changes) if self.partition_by else None
-            stored = self.read(touched)
-        else:
-            touched, stored = None, changes.limit(0)
-        self.replace(self.gathered(combine(stored, changes)), touched, batch=batch)
+        pointer = self.pointer()
+        if partitions is None and self.partition_by:
+            partitions = self.partitions_in(changes) if pointer.folders else ()
+        stored = self._read_folders(pointer.folders_of(partitions), changes.schema)
+        rows = self.gathered(combine(stored, changes))
+        self.replace(rows, partitions, batch=batch, read_at=pointer)
+
+    def truncate(self) -> None:
+        """Publish the table without rows. It keeps its columns and types."""
+        now = self.pointer()
+        self._publish(Pointer(now.number + 1, now.schema))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled into few, full files per partition. Large partitions are split."""
@@ -178,5 +188,7 @@ class Table:
         return [f"{version}/{name}" for name in names]
 
     def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        reader = self.spark.read.schema(schema)
+        if folders:
+            reader = reader.option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)

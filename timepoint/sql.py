@@ -37,7 +37,8 @@ _ROUTE_HEALTH_REPORT = """
     RETURN SELECT * FROM route_health WHERE route_id = route
 """
 
-# LIMIT takes only constants, so the limit is a filter on the row number.
+# LIMIT takes only constants, so the limit is a filter on the row number. The arguments are checked
+# in a branch of their own, which has no rows but runs even if there are no arrivals.
 _WORST_STOPS = """
     CREATE OR REPLACE TEMPORARY FUNCTION get_worst_stops(hour INT, max_stops INT DEFAULT 10)
     RETURNS TABLE
@@ -49,14 +50,16 @@ _WORST_STOPS = """
             ) AS place
             FROM stops_by_hour_of_day
         )
-        WHERE place <= coalesce(max_stops, place)
-          AND hour_of_day = CASE
-              WHEN hour NOT BETWEEN 0 AND 23
-                  THEN raise_error('The hour of the day must be from 0 to 23, not ' || hour)
-              WHEN max_stops < 0
-                  THEN raise_error('The limit must not be negative, but is ' || max_stops)
-              ELSE hour
-          END
+        WHERE hour_of_day = hour AND place <= coalesce(max_stops, place)
+        UNION ALL
+        SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+        WHERE CASE
+            WHEN hour < 0 OR hour > 23
+                THEN raise_error('The hour of the day must be from 0 to 23, not ' || hour)
+            WHEN max_stops < 0
+                THEN raise_error('The limit must not be negative, but is ' || max_stops)
+            ELSE false
+        END
         ORDER BY avg_delay_mins DESC NULLS FIRST, stop_id
 """
 

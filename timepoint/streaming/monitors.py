@@ -101,16 +101,16 @@ def track_delay_spells(stream: Stream, store: Store) -> StreamingQuery:
     they may still grow.
     """
     table = store.table("delay_spells", "end_date")
+    end_date = {"end_date": utc_date("spell_end")}
+
+    def unite(stored: DataFrame, pieces: DataFrame) -> DataFrame:
+        return unite_spells(stored.union(pieces)).withColumns(end_date)
 
     def store_batch(arrivals: DataFrame, batch: Batch) -> None:
         reaches_back_to = utc_date(f"min(scheduled_time) - INTERVAL {SPELL_GAP_SECS} SECONDS")
         first_day = arrivals.agg(reaches_back_to.cast("string")).first()[0]
         days = {day for day in table.partitions() if first_day and day >= first_day}
-        pieces = spell_pieces(arrivals)
-        if days:
-            pieces = pieces.unionByName(table.read(days).drop("end_date"))
-        spells = unite_spells(pieces).withColumn("end_date", utc_date("spell_end"))
-        table.replace(table.gathered(spells), days, batch=batch)
+        table.merge(spell_pieces(arrivals).withColumns(end_date), unite, batch, days)
 
     delayed = stream.read().where(within_lookback() & is_delayed())
     return stream.start(delayed.select("stop_id", "scheduled_time", "delay_seconds"), store_batch)
@@ -129,9 +129,7 @@ def track_delay_jumps(stream: Stream, store: Store) -> StreamingQuery:
         calls.append(calls.gathered(new_calls), batch)
         days, runs = calls.partitions_in(new_calls), new_calls.select(*RUN_KEY).distinct()
         found = delay_jumps(calls.read(days).join(runs, list(RUN_KEY), "left_semi"))
-        if jumps.exists():
-            found = found.unionByName(orphans(jumps.read(days), runs, RUN_KEY))
-        jumps.replace(jumps.gathered(found), days, batch=batch)
+        jumps.merge(found, lambda stored, new: new.union(orphans(stored, runs, RUN_KEY)), batch, days)
 
     landing = stream.read().select(*RUN_KEY, *RUN_ORDER, "stop_id", "delay_seconds")
     return stream.start(landing, store_batch)
