@@ -24,7 +24,7 @@ def skewed(spark):
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("slice_rows", [1, 50, 10**6])
 def test_every_function_equals_a_walk_through_the_sorted_group(skewed, keys, slice_rows):
-    groups = OrderedGroups.cut(skewed, keys, ["step", "id"], slice_rows)
+    groups = OrderedGroups.cut(skewed, keys, ["step", "id"], 3000, slice_rows)
     rows = groups.previous(skewed, "previous", ["id"])
     rows = groups.nearest_before(rows, "before", F.col("value"))
     rows = groups.nearest_after(rows, "after", F.col("value"))
@@ -47,18 +47,24 @@ def test_every_function_equals_a_walk_through_the_sorted_group(skewed, keys, sli
 
 def test_a_hot_group_is_cut_into_even_slices(spark):
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "1 AS step", "id")
-    groups = OrderedGroups.cut(rows, ["key"], ["step", "id"], slice_rows=2000)
+    groups = OrderedGroups.cut(rows, ["key"], ["step", "id"], 300_000, slice_rows=2000)
     assert max(column_of(groups.sliced(rows).groupBy("key", SLICE).count(), "count")) < 4000
 
 
 def test_ordinary_groups_are_not_cut(spark):
     rows = spark.range(300_000).selectExpr("id % 5000 AS key", "id")
-    assert OrderedGroups.cut(rows, ["key"], ["id"], slice_rows=2000).cuts is None
+    assert OrderedGroups.cut(rows, ["key"], ["id"], 300_000, slice_rows=2000).cuts is None
+
+
+@pytest.mark.parametrize(("one_row_in", "is_cut"), [(3, True), (30, False)])
+def test_by_default_only_a_group_that_outweighs_a_partition_is_cut(spark, one_row_in, is_cut):
+    rows = spark.range(30_000_000).selectExpr(f"IF(id % {one_row_in} = 0, 0, id) AS key", "id")
+    assert (OrderedGroups.of(rows, ["key"], ["id"]).cut_count > 0) == is_cut
 
 
 def test_slices_grow_once_the_cut_points_reach_their_bound(spark, monkeypatch):
     monkeypatch.setattr(ordered, "MAX_CUTS", 16)
     rows = spark.range(50_000)
-    groups = OrderedGroups.cut(rows, [], ["id"], slice_rows=100)
+    groups = OrderedGroups.cut(rows, [], ["id"], 50_000, slice_rows=100)
     assert 4 <= groups.cut_count <= 16
     assert groups.running_sum(rows, "place", F.lit(1)).where("place = id + 1").count() == 50_000

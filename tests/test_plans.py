@@ -101,6 +101,12 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in written)
 
 
+def test_writes_leave_the_settings_of_the_session_as_they_were(spark, configure):
+    configure({"spark.sql.parquet.outputTimestampType": "INT96"})
+    concurrently(spark, *[lambda: materialize(spark.range(3))] * 3)
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
 def test_concurrent_jobs_keep_the_callers_scheduling_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.job.description", "nightly")

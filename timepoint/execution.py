@@ -10,11 +10,12 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timepoint.sources import files
+from timepoint.sources.parquet import write_parquet
 
 Result = TypeVar("Result")
 
@@ -34,12 +35,6 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.new_temporary_folder(spark, root, label)
 
 
-def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A Parquet writer whose timestamps carry statistics, which Spark's default INT96 lacks."""
-    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    return rows.write.format("parquet")
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them from there.
 
@@ -47,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    parquet_writer(rows).save(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -63,6 +58,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(limit)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """``rows`` for a plan that reads them several times: materialized unless they are cheap."""
     return rows if is_small(rows) else materialize(rows)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +13,6 @@ from timepoint.functions.rounding import sum_of_products, wide
 from timepoint.operators.runs import observed_hops
 from timepoint.operators.statistics import summarize
 
-# Sweeps shift delay between routes and their stops only slowly, so after every few of them the
-# last move is repeated many times at once. The next sweeps damp more than that can overshoot.
-_SWEEPS_PER_JOB = 4
-_LEAP = 13
-
 
 def route_and_stop_effects(
     arrivals: DataFrame, penalty: float = 10, tolerance_secs: float = 0.5
@@ -22,44 +20,69 @@ def route_and_stop_effects(
     """Fit ``delay = mean + route effect + stop effect`` by ridge regression.
 
     The best stop effects for given route effects are penalized means, and the other way round.
-    The two are alternated, over one row per route and stop, until one more sweep would move no
-    route by ``tolerance_secs``. The penalty must be positive, which makes that certain to end.
+    Both are computed from one row per route and stop. The fit ends when one more sweep, from the
+    routes to the stops and back, would move no route by ``tolerance_secs``.
     """
     if penalty <= 0 or tolerance_secs <= 0:
         raise ValueError("The penalty and the tolerance must be positive")
     observed = summarize(arrivals.dropna(subset="delay_seconds"), "route_id", "stop_id")
     cells = materialize(observed.select("route_id", "stop_id", "delay_count", "delay_sum"))
     mean = cells.selectExpr("nvl(sum(delay_sum) / sum(delay_count), 0D)").first()[0]
-    unexplained = F.col("delay_sum") - F.col("delay_count") * (mean + F.col("effect"))
-    best_effect = (F.sum(unexplained) / (F.sum("delay_count") + penalty)).alias("effect")
+    excess = F.col("delay_sum") - F.col("delay_count") * mean
+
+    def best_effects(key: str, other_key: str, others: DataFrame, target: Column) -> DataFrame:
+        weight = F.sum("delay_count") + penalty
+        effect = F.sum(target - F.col("delay_count") * F.col("effect")) / weight
+        return (
+            cells.join(others.select(other_key, "effect"), other_key)
+            .groupBy(key)
+            .agg(F.sum("delay_count").alias("rows"), weight.alias("weight"), effect.alias("effect"))
+        )
 
-    def solve(key: str, other_key: str, other: DataFrame) -> DataFrame:
-        given = cells.join(other.select(other_key, "effect"), other_key)
-        return given.groupBy(key).agg(F.sum("delay_count").alias("rows"), best_effect)
+    def sweep(routes: DataFrame, target: Column) -> DataFrame:
+        stops = best_effects("stop_id", "route_id", routes, target)
+        return best_effects("route_id", "stop_id", stops, target)
 
-    def sweep(routes: DataFrame) -> DataFrame:
-        return solve("route_id", "stop_id", solve("stop_id", "route_id", routes))
+    first_move = sweep(cells.selectExpr("route_id", "0D AS effect").distinct(), excess)
+    routes = _fixed_point(first_move, partial(sweep, target=F.lit(0)), tolerance_secs)
+    effects = {"route": routes, "stop": best_effects("stop_id", "route_id", routes, excess)}
+    labelled = (rows.select(F.lit(kind), f"{kind}_id", "rows", "effect") for kind, rows in effects.items())
+    return reduce(DataFrame.union, labelled).toDF("entity_kind", "entity_id", "delay_count", "effect_secs")
 
-    routes = cells.withColumn("effect", F.lit(0.0)).groupBy("route_id").agg(best_effect)
+
+def _fixed_point(
+    first_move: DataFrame, echo: Callable[[DataFrame], DataFrame], tolerance: float
+) -> DataFrame:
+    """The route effects with ``effect = first_move + echo(effect)``, by conjugate gradients.
+
+    Plain sweeps would get there too, but shift delay between routes and their stops very slowly.
+    """
+    route = ("route_id", "rows", "weight")
+    state = first_move.selectExpr(*route, "effect AS move", "effect AS direction", "0D AS effect")
     while True:
-        for _ in range(_SWEEPS_PER_JOB):
-            routes = sweep(routes)
-        routes = materialize(routes)
-        swept = sweep(routes).selectExpr("route_id", "effect AS next")
-        moves = materialize(routes.join(swept, "route_id").withColumn("move", F.expr("next - effect")))
-        if moves.where(F.abs("move") >= tolerance_secs).isEmpty():
-            break
-        routes = moves.selectExpr("route_id", f"effect + {_LEAP} * move AS effect")
-
-    def labelled(kind: str, effects: DataFrame) -> DataFrame:
-        return effects.selectExpr(
-            f"'{kind}' AS entity_kind",
-            f"{kind}_id AS entity_id",
-            "rows AS delay_count",
-            "effect AS effect_secs",
+        echoed = echo(state.selectExpr("route_id", "direction AS effect"))
+        state = materialize(
+            state.join(echoed.selectExpr("route_id", "effect AS echo"), "route_id").withColumn(
+                "response", F.expr("direction - echo")
+            )
+        )
+        sums = state.selectExpr(
+            "nvl(max(abs(move)), 0D) AS largest_move",
+            "sum(weight * move * move) AS move_move",
+            "sum(weight * move * response) AS move_response",
+            "sum(weight * response * response) AS response_response",
+        ).first()
+        if sums.largest_move < tolerance:
+            return state
+        step = sums.move_move / sums.move_response
+        momentum = step * sums.response_response / sums.move_response - 1
+        move = F.col("move") - step * F.col("response")
+        state = state.select(
+            *route,
+            move.alias("move"),
+            (move + momentum * F.col("direction")).alias("direction"),
+            (F.col("effect") + step * F.col("direction")).alias("effect"),
         )
-
-    return labelled("route", routes).union(labelled("stop", solve("stop_id", "route_id", routes)))
 
 
 def delay_carryover(arrivals: DataFrame, more_than: int = 10) -> DataFrame:

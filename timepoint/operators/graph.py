@@ -30,7 +30,8 @@ def in_blocks(edges: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Stored edges with a ``block``. They must differ in ``src``, ``dst`` or a tie breaker."""
     block_edges = int(edges.sparkSession.conf.get(BLOCK_EDGES_SETTING, str(DEFAULT_BLOCK_EDGES)))
     edges = materialize(edges.withColumn("block", F.lit(0)))
-    blocks = OrderedGroups.cut(edges, [], ["place", "src", "dst", *tie_breakers], block_edges)
+    order = ["place", "src", "dst", *tie_breakers]
+    blocks = OrderedGroups.cut(edges, [], order, edges.count(), block_edges)
     if blocks.cuts is None:
         return edges
     edges = blocks.sliced(edges.drop("block")).withColumnRenamed(SLICE, "block")

@@ -10,17 +10,22 @@ are: every row is processed, and results are the same for any cut points.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from timepoint.execution import is_small, materialize
+from timepoint.execution import is_small, materialize, shuffle_partitions
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.timepoint.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+
+# Unless the setting fixes the size of slices, groups are cut once one of them has more rows than
+# both this and an average shuffle partition. That many rows then make several slices.
+_HARMLESS_GROUP_ROWS = 250_000
+_SLICES_PER_PARTITION = 4
 
 # Bounds the cut points and slice summaries, the only data that is broadcast by hint. Slices grow
 # beyond the wanted size rather than beyond this number.
@@ -50,24 +55,32 @@ class OrderedGroups:
         """Plan for ``rows``, or for anything distributed like them."""
         if is_small(rows):
             return cls(keys, order)
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        return cls.cut(rows, keys, order, slice_rows)
+        fixed_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, "0"))
+        rate = min(1.0, _SAMPLES_PER_SLICE / (fixed_rows or _HARMLESS_GROUP_ROWS))
+        sizes = rows.select(*keys).sample(rate, seed=1).groupBy(*keys).count()
+        total, largest = ((size or 0) / rate for size in sizes.agg(F.sum("count"), F.max("count")).first())
+        fair_share = max(_HARMLESS_GROUP_ROWS, total / shuffle_partitions(rows.sparkSession))
+        if largest <= (fixed_rows or fair_share):
+            return cls(keys, order)
+        return cls.cut(rows, keys, order, total, fixed_rows or fair_share / _SLICES_PER_PARTITION)
 
     @classmethod
     def cut(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        total_rows: float,
+        slice_rows: float,
     ) -> OrderedGroups:
-        """Plan slices of about ``slice_rows`` rows for the groups that are larger than that."""
-        spacing = min(_SAMPLES_PER_SLICE, slice_rows)
-        sizes = rows.select(*keys).sample(spacing / slice_rows, seed=1).groupBy(*keys).count()
-        oversized = sizes.where(F.col("count") > spacing).agg(F.sum("count")).first()[0]
-        if not oversized:
+        """Plan slices of about ``slice_rows``, given roughly how many rows there are in all."""
+        if total_rows <= slice_rows:
             return cls(keys, order)
-
-        thinning = min(1.0, MAX_CUTS / 2 * spacing / oversized)
+        slice_rows = math.ceil(max(slice_rows, 2 * total_rows / MAX_CUTS))
+        spacing = min(_SAMPLES_PER_SLICE, slice_rows)
         cuts = materialize(
             rows.select(*keys, *order)
-            .sample(thinning * spacing / slice_rows, seed=1)
+            .sample(spacing / slice_rows, seed=1)
             .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .where(F.col("_nth") % spacing == 0)
             .limit(MAX_CUTS)

@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.execution import materialize
+from timepoint.execution import materialize, shuffle_partitions
 from timepoint.functions.delays import DELAYED_SECS
 from timepoint.functions.geo import cartesian_position, chord_length, curve_position, is_located
 from timepoint.functions.rounding import rounded_ratio
@@ -133,7 +133,7 @@ def _sites_in_reach(sites: DataFrame, radius_m: float, totals: Sequence[str] = (
         others = materialize(others.join(on_the_rim.select(_CELL).distinct(), _CELL, "left_semi"))
         seekers = on_the_rim.selectExpr("site", "at", *(f"2 * {cell} AS {cell}" for cell in _CELL))
         # These rows multiply in the next joins, so their size understates the tasks they need.
-        seekers = seekers.repartition(int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions")), "site")
+        seekers = seekers.repartition(shuffle_partitions(sites.sparkSession), "site")
         side /= 2
     return reduce(DataFrame.union, (group.select("site", "other", *totals) for group in groups))
 

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.execution import is_small, materialize
+from timepoint.execution import materialize, shuffle_partitions
 from timepoint.functions.delays import DELAY_BANDS, DelayBand, is_delayed, modelled_delay
 from timepoint.functions.text import parse_clock, parse_compact_date, parse_stop_sequence, time_on
 from timepoint.operators.ordered import OrderedGroups
@@ -46,8 +46,10 @@ def first_in_file_order(accepted: DataFrame, max_rows: int) -> DataFrame:
     """The first ``max_rows`` lines by ``line_no``, numbered from 1 in ``load_position``."""
     if max_rows < 0:
         raise ValueError(f"The number of rows must not be negative, but is {max_rows}")
-    lines = accepted if is_small(accepted) else materialize(_leading_lines(accepted, max_rows))
-    numbered = OrderedGroups.of(lines, [], ["line_no"]).running_sum(lines, "load_position", F.lit(1))
+    lines = materialize(_leading_lines(accepted, max_rows))
+    count = lines.count()
+    in_file = OrderedGroups.cut(lines, [], ["line_no"], count, count / shuffle_partitions(lines.sparkSession))
+    numbered = in_file.running_sum(lines, "load_position", F.lit(1))
     within_cap = numbered.where(F.col("load_position") <= max_rows)
     return within_cap.select(*accepted.columns, "load_position")
 

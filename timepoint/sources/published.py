@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from timepoint.execution import parquet_writer
 from timepoint.sources import files
+from timepoint.sources.parquet import write_parquet
 
 
 class Batch(NamedTuple):
@@ -179,8 +179,7 @@ class Table:
         files.create_text(self.spark, path, json.dumps(asdict(pointer)))
 
     def _write(self, rows: DataFrame, version: str, compression: str) -> list[str]:
-        writer = parquet_writer(rows).option("compression", compression)
-        writer.save(f"{self.path}/{version}", partitionBy=self.partition_by)
+        write_parquet(rows, f"{self.path}/{version}", self.partition_by, compression)
         return self._partition_folders(version) if self.partition_by else [version]
 
     def _partition_folders(self, version: str) -> list[str]:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from timepoint.execution import parquet_writer, scratch_folder
+from timepoint.execution import scratch_folder
 from timepoint.sources import files
+from timepoint.sources.parquet import write_parquet
 from timepoint.streaming.stream import Stream
 
 
@@ -28,12 +29,10 @@ def replay(
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     ends = history.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
     delivery = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
-    parquet_writer(history.withColumn("delivery", delivery)).save(
-        f"{folder}/waiting", partitionBy="delivery"
-    )
+    write_parquet(history.withColumn("delivery", delivery), f"{folder}/waiting", "delivery")
     for number in range(deliveries):
         waiting = f"{folder}/waiting/delivery={number}"
         if not files.exists(spark, waiting):
-            parquet_writer(history.limit(0)).save(waiting)
+            write_parquet(history.limit(0), waiting)
         files.rename(spark, waiting, f"{folder}/landed-{number}")
         job(stream).awaitTermination()
