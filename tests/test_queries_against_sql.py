@@ -45,6 +45,8 @@ RESULTS = {
     reports.classify_delay: reports_sql.CLASSIFIED_DELAYS,
     reports.run_report_suite: reports_sql.REPORT_ROW_COUNTS,
     reports.sql_severity_mix: reports_sql.SEVERITY_MIX,
+    reports.sql_route_health_report: reports_sql.ROUTE_HEALTH_REPORT,
+    reports.sql_worst_stops: reports_sql.WORST_STOPS,
     reports.sql_all_route_health: reports_sql.ALL_ROUTE_HEALTH,
     feeds.load_reference_feed: feeds_sql.DIMENSION_LOAD_COUNTS,
     feeds.load_routes: feeds_sql.LOADED_ROUTES,
@@ -53,6 +55,8 @@ RESULTS = {
     feeds.load_calendar: feeds_sql.LOADED_CALENDAR,
     feeds.normalize_schedule: feeds_sql.NORMALIZED_SCHEDULE,
     feeds.timetable_rejects: feeds_sql.TIMETABLE_REJECTS,
+    feeds.timetable_order_faults: feeds_sql.TIMETABLE_ORDER_FAULTS,
+    feeds.dimension_rejects: feeds_sql.DROPPED_DIMENSION_LINES,
     feeds.first_accepted_stop_times: feeds_sql.FIRST_ACCEPTED_STOP_TIMES,
     feeds.weekly_timetable: feeds_sql.WEEKLY_TIMETABLE,
     feeds.merge_new_trips: feeds_sql.MERGED_TRIPS,
@@ -78,6 +82,7 @@ RESULTS = {
     analysis.route_delay_percentiles: analysis_sql.ROUTE_DELAY_PERCENTILES,
     analysis.consecutive_late_stops: analysis_sql.CONSECUTIVE_LATE_STOPS,
     analysis.segment_delay_gain: analysis_sql.SEGMENT_DELAY_GAIN,
+    analysis.running_time_review: analysis_sql.RUNNING_TIME_REVIEW,
     analysis.trip_run_summary: analysis_sql.TRIP_RUN_SUMMARY,
     analysis.fill_missing_delays: analysis_sql.FILLED_DELAYS,
     analysis.missed_trips: analysis_sql.MISSED_TRIPS,

@@ -8,31 +8,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.execution import reusable
+from timepoint.functions.clock import seconds_between
 from timepoint.functions.delays import is_delayed
 from timepoint.operators.ordered import OrderedGroups
+from timepoint.operators.runs import observed_hops
+
+
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+) -> DataFrame:
+    """Each group's ``observations`` of ``value``, and percentiles such as ``p50_secs``.
+
+    Each percentile is a value that occurred. They are read off a histogram with one row per
+    group and distinct value, so the rows themselves are never sorted.
+    """
+    histogram = reusable(rows.dropna(subset=value).groupBy(*keys, value).count())
+    by_value = OrderedGroups.of(histogram, keys, [value])
+    histogram = by_value.running_sum(histogram, "at_or_below", F.col("count"))
+    histogram = by_value.total(histogram, "observations", F.col("count"))
+    percentiles = (
+        f"min({value}) FILTER (WHERE 100 * at_or_below >= {share:d} * observations) AS p{share}_secs"
+        for share in percents
+    )
+    return histogram.groupBy(*keys, "observations").agg(*map(F.expr, percentiles))
 
 
 def route_delay_percentiles(
     arrivals: DataFrame, routes: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
-    """Exact percentiles of each route's delays. Each is a delay that occurred.
+    """The exact median and tail delays of each known route."""
+    report = exact_percentiles(arrivals, ["route_id"], "delay_seconds", percents)
+    known = report.join(routes, "route_id", "left_semi")
+    return known.withColumnRenamed("observations", "delay_count")
+
+
+def running_time_review(arrivals: DataFrame, more_than: int = 10) -> DataFrame:
+    """How long a route's buses really take between two stops, for each time the timetable allows.
 
-    They are read off a histogram with one row per route and distinct delay, so the arrivals
-    themselves are never sorted.
+    Planners retime a link to about the median, and size recovery time by the 85th percentile.
+    ``shortfall_secs`` is what the median exceeds the planned time by.
     """
-    observed = arrivals.dropna(subset="delay_seconds")
-    histogram = reusable(observed.groupBy("route_id", "delay_seconds").count())
-    by_delay = OrderedGroups.of(histogram, ["route_id"], ["delay_seconds"])
-    histogram = by_delay.running_sum(histogram, "at_or_below", F.col("count"))
-    histogram = by_delay.total(histogram, "delay_count", F.col("count"))
-    percentiles = (
-        F.expr(
-            f"min(delay_seconds) FILTER (WHERE 100 * at_or_below >= {percent:d} * delay_count)"
-        ).alias(f"p{percent}_secs")
-        for percent in percents
+    link = ("route_id", "from_stop_id", "to_stop_id", "planned_secs")
+    rides = observed_hops(arrivals, "scheduled_time").withColumns(
+        {
+            "from_stop_id": F.col("previous.stop_id"),
+            "to_stop_id": F.col("stop_id"),
+            "planned_secs": seconds_between("previous.scheduled_time", "scheduled_time"),
+        }
+    )
+    taken = rides.withColumn("taken", F.expr("greatest(planned_secs + delay_change, 0)"))
+    return (
+        exact_percentiles(taken, link, "taken", (50, 85))
+        .where(F.col("observations") > more_than)
+        .withColumn("shortfall_secs", F.expr("p50_secs - planned_secs"))
     )
-    report = histogram.groupBy("route_id", "delay_count").agg(*percentiles)
-    return report.join(routes, "route_id", "left_semi")
 
 
 def approx_stop_delay_percentiles(

@@ -18,6 +18,7 @@ from timepoint.functions.clock import (
 from timepoint.functions.delays import DELAY_BANDS
 from timepoint.functions.rounding import percent, rounded_ratio
 from timepoint.operators.keys import flag_known
+from timepoint.operators.ordered import OrderedGroups
 from timepoint.schemas import EVENT_KEY, FEED_FILES
 from timepoint.sources.csv_files import CsvFiles
 from timepoint.sources.feed import folder_of_file, in_a_folder, missing_columns
@@ -106,6 +107,29 @@ def release_changes(
     )
 
 
+def timetable_order_faults(accepted: DataFrame) -> DataFrame:
+    """One row per valid timetable line and way in which it contradicts the order of its trip.
+
+    Such lines load without complaint, but later show up as impossible changes in delay. Lines
+    without a readable position have no neighbours to be compared with.
+    """
+    placed = accepted.where("stop_sequence > 0")
+    trips = OrderedGroups.of(placed, ["trip_id"], ["stop_sequence", "line_no"])
+    paired = trips.previous(
+        trips.prepared(placed), "previous", ("stop_sequence", "arrival_time", "departure_time")
+    )
+    fault = F.when(F.expr("stop_sequence = previous.stop_sequence"), "repeated_position").when(
+        F.expr("arrival_time < coalesce(previous.departure_time, previous.arrival_time)"),
+        "arrives_before_previous_stop",
+    )
+    lines = paired.withColumn("in_trip", fault).unionByName(
+        accepted.where("stop_sequence = 0"), allowMissingColumns=True
+    )
+    at_stop = F.when(F.expr("departure_time < arrival_time"), "departs_before_arrival")
+    problems = F.explode(F.array("in_trip", at_stop)).alias("problem")
+    return lines.select("line_no", "trip_id", problems).dropna()
+
+
 def arrival_problems(
     arrivals: DataFrame, trips: DataFrame, stops: DataFrame, routes: DataFrame
 ) -> DataFrame:

@@ -56,8 +56,9 @@ def first_in_file_order(accepted: DataFrame, max_rows: int) -> DataFrame:
 
 def _leading_lines(accepted: DataFrame, at_least: int, parts: int = 1000) -> DataFrame:
     """The first lines, a few more than ``at_least``, found from quantiles instead of by sorting."""
-    shares = [part / parts for part in range(parts)]
-    lines, quantiles = accepted.agg(F.count("*"), F.percentile_approx("line_no", shares, parts)).first()
+    shares = ", ".join(str(part / parts) for part in range(parts))
+    sketch = f"percentile_approx(line_no, array({shares}), {parts})"
+    lines, quantiles = accepted.selectExpr("count(*)", sketch).first()
     # One part for cutting off the fraction, and one for the rank error of the quantiles.
     enough = (at_least + 1) * parts // max(lines, 1) + 2
     return accepted.where(F.col("line_no") <= quantiles[enough]) if enough < parts else accepted

@@ -49,6 +49,28 @@ class CheckedLines:
         first = first_per_key(self.accepted(), [*scope, self.feed_file.key], ["line_no"])
         return first.select(*scope, *self.feed_file.columns)
 
+    def dropped(self) -> DataFrame:
+        """The lines of a dimension that give no row, and the line kept for their key, if any.
+
+        A valid line that lost to an earlier one is a ``repeated_line`` if it says the same, and
+        otherwise a ``conflicting_line``.
+        """
+        key = [*_scope(self.lines), self.feed_file.key]
+        lines = self.lines.withColumn("content", F.struct(*self.feed_file.columns))
+        first_valid = F.min(F.struct("line_no", "content")).alias("kept")
+        kept = lines.where("reason IS NULL").groupBy(key).agg(first_valid)
+        lost = F.when(F.expr("content = kept.content"), "repeated_line").otherwise("conflicting_line")
+        return (
+            lines.join(kept, key, "left")
+            .where("NOT line_no <=> kept.line_no")
+            .select(
+                "line_no",
+                *key,
+                F.coalesce("reason", lost).alias("reason"),
+                F.col("kept.line_no").alias("kept_line_no"),
+            )
+        )
+
 
 def check_routes(lines: DataFrame) -> CheckedLines:
     """A route needs an integer ``route_type``."""

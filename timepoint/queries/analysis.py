@@ -67,6 +67,11 @@ def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.segment_delay_gain(read_table(spark, data_dir, "bus_arrivals"))
 
 
+def running_time_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned against real running times between stops, to retime the timetable."""
+    return distributions.running_time_review(read_table(spark, data_dir, "bus_arrivals"))
+
+
 def trip_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every run started and ended, and where it first became late."""
     return runs.trip_run_summary(read_table(spark, data_dir, "bus_arrivals"))

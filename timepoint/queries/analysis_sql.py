@@ -110,6 +110,20 @@ SELECT from_stop_id, stop_id AS to_stop_id, count(*) AS hops, sum(gain)::BIGINT
 FROM {HOPS} WHERE gain IS NOT NULL GROUP BY ALL HAVING count(*) > 5
 """
 
+RUNNING_TIME_REVIEW = f"""
+WITH rides AS (
+    SELECT *, (epoch_us(scheduled_time) - epoch_us(from_scheduled)) // 1000000 AS planned_secs
+    FROM {HOPS} WHERE gain IS NOT NULL
+), links AS (
+    SELECT route_id, from_stop_id, stop_id AS to_stop_id, planned_secs, count(*) AS observations,
+           list_sort(list(greatest(planned_secs + gain, 0))) AS times
+    FROM rides GROUP BY ALL HAVING count(*) > 10
+)
+SELECT * EXCLUDE (times), times[(50 * observations + 99) // 100] AS p50_secs,
+       times[(85 * observations + 99) // 100] AS p85_secs, p50_secs - planned_secs AS shortfall_secs
+FROM links
+"""
+
 TRIP_RUN_SUMMARY = f"""
 SELECT *, CASE WHEN first_delay IS NULL THEN 'unobserved' WHEN delayed_count = 0 THEN 'never late'
                WHEN last_delay <= 300 THEN 'recovered' WHEN first_delay > 300 THEN 'started late'

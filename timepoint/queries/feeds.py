@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -9,10 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.execution import concurrently, local_rows
-from timepoint.operators import quality, timetable, validation
+from timepoint.operators import quality, timetable
 from timepoint.operators.keys import flag_known
+from timepoint.operators.validation import (
+    CheckedLines,
+    check_dimension,
+    check_routes,
+    check_stop_times,
+)
 from timepoint.plans import arrivals, dimensions, end_to_end, folders, history
-from timepoint.schemas import CALENDAR, ROUTES, STOP_TIMES, STOPS, STORED_TABLES, TRIPS, FeedFile
+from timepoint.schemas import (
+    CALENDAR,
+    DIMENSION_FILES,
+    ROUTES,
+    STOP_TIMES,
+    STOPS,
+    STORED_TABLES,
+    TRIPS,
+    FeedFile,
+)
 from timepoint.sources.feed import Release, open_feed_folders, read_records
 from timepoint.sources.store import DAY, Store
 from timepoint.sources.tables import read_table, read_tables
@@ -97,6 +113,25 @@ def timetable_rejects(
     return quarantine.read().select("line_no", "reason", "trip_id", "stop_id", "arrival_time")
 
 
+def timetable_order_faults(
+    spark: SparkSession, data_dir: str, service_date: date = SERVICE_DATE
+) -> DataFrame:
+    """The valid timetable lines whose times or positions contradict the order of their trip."""
+    accepted = _check_timetable(spark, data_dir, service_date).accepted()
+    return quality.timetable_order_faults(accepted)
+
+
+def dimension_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route, stop, trip and calendar lines that a load would drop, each with the reason."""
+    dropped = (
+        checked.dropped()
+        .withColumnRenamed(feed_file.key, "entity_id")
+        .select(F.lit(feed_file.name).alias("table_name"), "*")
+        for feed_file, checked in _check_dimensions(spark, data_dir).items()
+    )
+    return reduce(DataFrame.unionByName, dropped)
+
+
 def first_accepted_stop_times(
     spark: SparkSession, data_dir: str, max_rows: int = 500_000, service_date: date = SERVICE_DATE
 ) -> DataFrame:
@@ -153,19 +188,13 @@ def reload_with_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes, stops and trips that the release adds, removes or changes, with their history."""
-    release = Release(spark, data_dir)
-    routes = validation.check_routes(release.lines(ROUTES)).kept()
-    released = {
-        ROUTES: routes,
-        STOPS: validation.check_stops(release.lines(STOPS)).kept(),
-        TRIPS: validation.check_trips(release.lines(TRIPS), routes).kept(),
-    }
+    checked = _check_dimensions(spark, data_dir, (ROUTES, STOPS, TRIPS))
     events = read_table(spark, data_dir, "bus_arrivals")
     changes = (
         quality.release_changes(
-            read_table(spark, data_dir, feed_file.table), rows, feed_file.key, events
+            read_table(spark, data_dir, feed_file.table), lines.kept(), feed_file.key, events
         ).select(F.lit(feed_file.table).alias("table_name"), "*")
-        for feed_file, rows in released.items()
+        for feed_file, lines in checked.items()
     )
     return reduce(DataFrame.unionByName, changes)
 
@@ -207,7 +236,15 @@ def _load_in_turn(data_dir: str, store: Store, *feed_files: FeedFile) -> DataFra
     return store.table(feed_files[-1].table).read()
 
 
-def _check_timetable(spark: SparkSession, data_dir: str, service_date: date) -> validation.CheckedLines:
+def _check_dimensions(
+    spark: SparkSession, data_dir: str, feed_files: Sequence[FeedFile] = DIMENSION_FILES
+) -> dict[FeedFile, CheckedLines]:
+    release = Release(spark, data_dir)
+    routes = check_routes(release.lines(ROUTES)).kept()
+    return {each: check_dimension(each, release.lines(each), routes) for each in feed_files}
+
+
+def _check_timetable(spark: SparkSession, data_dir: str, service_date: date) -> CheckedLines:
     trips, stops = read_tables(spark, data_dir, "trips", "stops")
     lines = Release(spark, data_dir).lines(STOP_TIMES)
-    return validation.check_stop_times(lines, trips, stops, F.lit(service_date))
+    return check_stop_times(lines, trips, stops, F.lit(service_date))

@@ -18,11 +18,15 @@ def _coordinate(text: str) -> str:
     return _number(text, r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", "DECIMAL(10,6)")
 
 
-def _instant(clock: str, day: str = "DATE '2024-01-15'") -> str:
+def _seconds(clock: str) -> str:
     hours, minutes, seconds = (
         _number(f"string_split({clock}, ':')[{part}]", sql_type="HUGEINT") for part in (1, 2, 3)
     )
-    epoch = f"epoch({day})::BIGINT + 3600 * {hours} + 60 * {minutes} + {seconds}"
+    return f"(3600 * {hours} + 60 * {minutes} + {seconds})"
+
+
+def _instant(clock: str, day: str = "DATE '2024-01-15'") -> str:
+    epoch = f"epoch({day})::BIGINT + {_seconds(clock)}"
     return f"""CASE WHEN {epoch} BETWEEN -62135596800 AND 253402300799
         THEN make_timestamp((({epoch}) * 1000000)::BIGINT) END"""
 
@@ -82,17 +86,39 @@ LOADED_STOPS = _first_lines(_VALID_STOPS, "stop_id")
 LOADED_TRIPS = _first_lines(_VALID_TRIPS, "trip_id")
 LOADED_CALENDAR = _first_lines(_VALID_SERVICES, "service_id")
 
+_DIMENSIONS = (
+    ("routes", "route_id", _VALID_ROUTES),
+    ("stops", "stop_id", _VALID_STOPS),
+    ("trips", "trip_id", _VALID_TRIPS),
+    ("calendar", "service_id", _VALID_SERVICES),
+)
+
 DIMENSION_LOAD_COUNTS = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM feed_{name}) AS lines_read,
                count(DISTINCT {key}) AS kept,
                (SELECT count(*) FROM feed_{name}) - count(*) AS rejected,
                count(*) - count(DISTINCT {key}) AS duplicates
         FROM ({valid})"""
-    for name, key, valid in (
-        ("routes", "route_id", _VALID_ROUTES),
-        ("stops", "stop_id", _VALID_STOPS),
-        ("trips", "trip_id", _VALID_TRIPS),
-        ("calendar", "service_id", _VALID_SERVICES),
+    for name, key, valid in _DIMENSIONS
+)
+
+DROPPED_DIMENSION_LINES = " UNION ALL ".join(
+    f"""(
+    WITH valid AS (SELECT line_no, struct_pack(*COLUMNS(* EXCLUDE line_no)) AS said FROM ({valid})),
+    winners AS (SELECT DISTINCT ON (said.{key}) * FROM valid ORDER BY line_no)
+    SELECT '{name}' AS table_name, line.line_no, entity_id,
+           CASE WHEN list_count(needed) < len(needed) THEN 'short_line'
+                WHEN valid.line_no IS NULL THEN '{fault}'
+                WHEN valid.said IS NOT DISTINCT FROM winners.said THEN 'repeated_line'
+                ELSE 'conflicting_line' END AS reason,
+           winners.line_no AS kept_line_no
+    FROM (SELECT line_no, {trimmed(key)} AS entity_id,
+                 [*COLUMNS(lambda c: c NOT IN ('line_no', 'stop_lat', 'stop_lon'))] AS needed
+          FROM feed_{name}) AS line
+    LEFT JOIN valid USING (line_no) LEFT JOIN winners ON winners.said.{key} = entity_id
+    WHERE winners.line_no IS DISTINCT FROM line.line_no)"""
+    for (name, key, valid), fault in zip(
+        _DIMENSIONS, ("bad_route_type", "bad_coordinate", "unknown_route", "bad_day_flag")
     )
 )
 
@@ -127,6 +153,22 @@ SELECT line_no, scheduled_time, known_trip AS trip_id, known_stop AS stop_id, ro
 FROM {_JUDGED_LINES} WHERE reason IS NULL
 """
 
+TIMETABLE_ORDER_FAULTS = f"""
+WITH calls AS (
+    SELECT line_no, known_trip AS trip_id, {_STOP_SEQUENCE} AS place,
+           {_seconds("arrival_time")} AS arrives, {_seconds("departure_time")} AS departs
+    FROM {_JUDGED_LINES} WHERE reason IS NULL
+)
+SELECT line_no, trip_id, 'departs_before_arrival' AS problem FROM calls WHERE departs < arrives
+UNION ALL
+SELECT line_no, trip_id,
+       CASE WHEN place = lag(place) OVER trip THEN 'repeated_position'
+            WHEN arrives < lag(coalesce(departs, arrives)) OVER trip
+                THEN 'arrives_before_previous_stop' END AS fault
+FROM calls WHERE place > 0 WINDOW trip AS (PARTITION BY trip_id ORDER BY place, line_no)
+QUALIFY fault IS NOT NULL
+"""
+
 FIRST_ACCEPTED_STOP_TIMES = f"""
 SELECT line_no, row_number() OVER (ORDER BY line_no) AS load_position, trip_id, stop_id, route_id,
        scheduled_time

@@ -101,6 +101,20 @@ def sql_severity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """)
 
 
+def sql_route_health_report(spark: SparkSession, data_dir: str, route_id: str = "R1") -> DataFrame:
+    """The health of one route, as a SQL user asks for it."""
+    _register(spark, data_dir)
+    return spark.sql("SELECT * FROM get_route_health_report(:route)", {"route": route_id})
+
+
+def sql_worst_stops(
+    spark: SparkSession, data_dir: str, hour: int = 8, limit: int = 15
+) -> DataFrame:
+    """The worst stops of one hour of the day, as a SQL user asks for them."""
+    _register(spark, data_dir)
+    return spark.sql("SELECT * FROM get_worst_stops(:hour, :stops)", {"hour": hour, "stops": limit})
+
+
 def sql_all_route_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of every route, through the SQL function ``get_route_health_report``."""
     _register(spark, data_dir)
