@@ -1,4 +1,4 @@
-"""Small tables made up for the tests, including a network that is as awkward as the schemas allow."""
+"""Tables made up for the tests, including a network that is as awkward as the schemas allow."""
 
 from __future__ import annotations
 
@@ -38,14 +38,29 @@ SERVICE_IDS = [f"V{number}" for number in range(12)] + [""]
 
 # Deliberately corrupted field texts.
 _PADDING = ["", "", "", " ", "\t", "\xa0", "\N{EM SPACE} ", "\N{IDEOGRAPHIC SPACE}\n"]
-_INTEGERS = ["3", "03", "+3", "-0", "", "bus", "3.0", "1_0", "2147483647", "2147483648", "-2147483648"]
-_INTEGERS += ["0" * 30 + "7", "\N{ARABIC-INDIC DIGIT THREE}", "- 3", "1e1"]
-_COORDINATES = ["", " ", "north", "NaN", "Infinity", "1,5", "1d", "0x1p3", ".", "1e", "5.", ".5", "+1E+2"]
-_COORDINATES += ["9999.9999994", "9999.9999995", "-0.0000005", "0.00000049999999999999999", "1e400"]
-_CLOCKS = ["8:5:30", "07:65:30", "08:05:30:x", "-1:05:00", "+8: 5 :30", "", "08:05", "ab:05:00", "::"]
-_CLOCKS += ["08:05:30.5", "90000000:00:00", "69915400:00:00", "-17733600:00:00", "25:10:00", "0:0:-1"]
-_CLOCKS += [f"{10**24}:-{60 * 10**24}:07", "0" * 50 + "8:00:00", "8:00:00 PM", "8:0 0:00"]
-_NAMES = ["Mill Lane", "", 'The "Anchor"', "Quay, Bay 2", "Two\nlines", "Gap\r\n\r\nhere", '"', "Ωmega"]
+_INTEGERS = (
+    "3|03|+3|-0||bus|3.0|1_0|2147483647|2147483648|-2147483648|"
+    f"{7:031d}|\N{ARABIC-INDIC DIGIT THREE}|- 3|1e1"
+).split("|")
+_COORDINATES = (
+    "| |north|NaN|Infinity|1,5|1d|0x1p3|.|1e|5.|.5|+1E+2|"
+    "9999.9999994|9999.9999995|-0.0000005|0.00000049999999999999999|1e400"
+).split("|")
+_CLOCKS = (
+    "8:5:30|07:65:30|08:05:30:x|-1:05:00|+8: 5 :30||08:05|ab:05:00|::|"
+    "08:05:30.5|90000000:00:00|69915400:00:00|-17733600:00:00|25:10:00|0:0:-1|"
+    f"{10**24}:-{60 * 10**24}:07|{8:051d}:00:00|8:00:00 PM|8:0 0:00"
+).split("|")
+_NAMES = [
+    "Mill Lane",
+    "",
+    'The "Anchor"',
+    "Quay, Bay 2",
+    "Two\nlines",
+    "Gap\r\n\r\nhere",
+    '"',
+    "Ωmega",
+]
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -107,7 +122,7 @@ def csv_text(records: Iterable[Sequence[str]], **dialect: object) -> str:
 
 
 def awkward_network(seed: int = 7) -> dict[str, Rows]:
-    """All tables, with ties, nulls, repeats, hot keys and extreme values wherever they may occur."""
+    """All tables, with ties, nulls, repeats, hot keys and extreme values wherever they fit."""
     dice = random.Random(seed)
     trips = [
         {
@@ -145,7 +160,12 @@ def _service(dice: random.Random, service_id: str) -> dict:
     starts = ["20231201"] * 6 + ["20240116", "20240107", "2024-01-01", "2024011", "00010101"]
     ends = ["20241231"] * 6 + ["20240118", "20240231", "", "20241231 ", "99991231"]
     flags = {day: dice.choice([1, 1, 1, 0, 2]) for day in WEEKDAYS}
-    return {"service_id": service_id, **flags, "start_date": dice.choice(starts), "end_date": dice.choice(ends)}
+    return {
+        "service_id": service_id,
+        **flags,
+        "start_date": dice.choice(starts),
+        "end_date": dice.choice(ends),
+    }
 
 
 def _history(dice: random.Random, trips: Rows) -> Rows:
@@ -176,7 +196,10 @@ def _history(dice: random.Random, trips: Rows) -> Rows:
     for call in dice.sample(calls, 900):
         scheduled = START + timedelta(days=8, hours=8, minutes=dice.randrange(4))
         calls.append(call | hot_run | {"scheduled_time": scheduled})
-    calls += [call | {"delay_seconds": dice.choice([None, 60, 61, 301])} for call in dice.sample(calls, 200)]
+    calls += [
+        call | {"delay_seconds": dice.choice([None, 60, 61, 301])}
+        for call in dice.sample(calls, 200)
+    ]
     extreme = {"trip_id": "T5", "route_id": "R5", "service_date": date(2024, 1, 3)}
     calls += [extreme | {"delay_seconds": delay} for delay in [INT_MAX, INT_MIN, None] * 4]
     calls += [
@@ -201,7 +224,12 @@ def _release(dice: random.Random, size: int) -> dict[str, Rows]:
 
     def field(name: str) -> str | None:
         clock = f"{dice.randrange(5, 27):02d}:{dice.randrange(60):02d}:00"
-        ids = {"route_id": ROUTE_IDS, "stop_id": STOP_IDS, "trip_id": TRIP_IDS, "service_id": SERVICE_IDS}
+        ids = {
+            "route_id": ROUTE_IDS,
+            "stop_id": STOP_IDS,
+            "trip_id": TRIP_IDS,
+            "service_id": SERVICE_IDS,
+        }
         if name in ids:
             text = mostly(ids[name][-size // 3 :], ["new", "NEW", *ids[name]])
         elif name in ("route_type", "stop_sequence", "monday"):
@@ -214,12 +242,16 @@ def _release(dice: random.Random, size: int) -> dict[str, Rows]:
             text = mostly([clock], _CLOCKS)
         else:
             text = dice.choice(_NAMES)
-        return None if dice.random() < 0.02 else dice.choice(_PADDING) + text + dice.choice(_PADDING)
+        if dice.random() < 0.02:
+            return None
+        return dice.choice(_PADDING) + text + dice.choice(_PADDING)
 
     return {
         feed_file.line_table: [
             {"line_no": line_no, **{name: field(name) for name in feed_file.columns}}
-            for line_no in dice.sample(range(2**34), size * (6 if feed_file is FEED_FILES[-1] else 1))
+            for line_no in dice.sample(
+                range(2**34), size * (6 if feed_file is FEED_FILES[-1] else 1)
+            )
         ]
         for feed_file in FEED_FILES
     }
@@ -234,13 +266,19 @@ def _feed_folders(dice: random.Random) -> Rows:
         "blank/trips.txt": "trip_id,route_id",
         "blank/Calendar.txt": "service_id\nV1\n",
         "blank/stop_times.txt": "TRIP_ID, stop_id,departure_time\nT1,S1,08:00:00\n",
-        "stray/routes.txt": '\n\nroute_id,"two\nlines",route_long_name\n1,,5" nail\n2,x"y,"a""b"\n \n""\n',
+        "stray/routes.txt": (
+            '\n\nroute_id,"two\nlines",route_long_name\n1,,5" nail\n2,x"y,"a""b"\n \n""\n'
+        ),
     }
     for folder in ["north", "south/east", "100% a+b", "Ωmega", "west"]:
         release = _release(dice, 24)
         for feed_file in FEED_FILES:
             optional = [name for name in feed_file.columns if name not in feed_file.required]
-            header = [*feed_file.required, *(name for name in optional if dice.random() < 0.8), "remark"]
+            header = [
+                *feed_file.required,
+                *(name for name in optional if dice.random() < 0.8),
+                "remark",
+            ]
             dice.shuffle(header)
             records = [[header[-1], *header]]
             for line in release[feed_file.line_table]:
@@ -250,7 +288,8 @@ def _feed_folders(dice: random.Random) -> Rows:
             ending = dice.choice(["\n", "\r\n"])
             quoting = dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
             text = csv_text(records, lineterminator=ending, quoting=quoting)
-            text = dice.choice(["", "\N{BYTE ORDER MARK}"]) + dice.choice([text, text.removesuffix(ending)])
+            mark = dice.choice(["", "\N{BYTE ORDER MARK}"])
+            text = mark + dice.choice([text, text.removesuffix(ending)])
             texts[f"{folder}/{feed_file.file_name}"] = text
     del texts["west/calendar.txt"]
     return [{"file_path": path, "file_text": text} for path, text in texts.items()]

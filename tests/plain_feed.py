@@ -26,7 +26,9 @@ def by_name(header: list[str], record: list[str]) -> dict[str, str | None]:
     return dict(zip(header, record + [None] * len(header)))
 
 
-def accepted_rows(feed_file: FeedFile, text: str, known: Mapping[str, Container[str]]) -> list[tuple]:
+def accepted_rows(
+    feed_file: FeedFile, text: str, known: Mapping[str, Container[str]]
+) -> list[tuple]:
     """The typed values of the valid records. ``known`` holds the ids that a column may refer to."""
     header, records = split(text)
     defaults = {"route_type": "3", **dict.fromkeys(WEEKDAYS, "0")}

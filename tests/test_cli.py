@@ -49,7 +49,9 @@ def test_a_query_takes_options_and_can_be_saved(run, spark, sample, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 3
 
 
-@pytest.mark.parametrize("line", ["", "query nothing here", "refresh-recent store", "compact store --as-of soon"])
+@pytest.mark.parametrize(
+    "line", ["", "query nothing here", "refresh-recent store", "compact store --as-of soon"]
+)
 def test_bad_command_lines_are_refused(run, line):
     with pytest.raises(SystemExit):
         run(line)

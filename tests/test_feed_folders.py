@@ -51,7 +51,11 @@ def plain_audit(texts):
             text = texts.get(f"{folder}/{feed_file.file_name}")
             header, records = plain_feed.split(text or "")
             missing = [name for name in feed_file.required if header and name not in header]
-            faults = {"missing_file": text is None, "empty_file": not header, "missing_column": missing}
+            faults = {
+                "missing_file": text is None,
+                "empty_file": not header,
+                "missing_column": missing,
+            }
             status = next((name for name, applies in faults.items() if applies), "ok")
             short = sum(len(record) < len(header) for record in records)
             long = sum(len(record) > len(header) for record in records)
@@ -74,7 +78,8 @@ def test_route_catalogue(spark, folders, store):
     for path, text in named(texts, "routes.txt").items():
         header, records = plain_feed.split(text)
         if header and "route_id" in header:
-            folder, rows = path.removesuffix("/routes.txt"), plain_feed.accepted_rows(ROUTES, text, {})
+            folder = path.removesuffix("/routes.txt")
+            rows = plain_feed.accepted_rows(ROUTES, text, {})
             catalogue.update((folder, *row) for row in plain_feed.first_of_each_key(rows).values())
             rejected[folder, "routes.txt"] = len(records) - len(rows)
     assert bag(feeds.load_route_files(spark, location, store.path)) == catalogue
@@ -101,7 +106,8 @@ def test_folders_are_loaded_and_every_record_is_accounted_for(spark, folders, st
 
     assert bag(feeds.load_feed_folders(spark, location, output_dir=store.path)) == accounts
     for feed_file in (ROUTES, STOPS, TRIPS, CALENDAR):
-        assert bag(store.table(feed_file.table).read(), "folder", *feed_file.columns) == stored[feed_file]
+        table = store.table(feed_file.table).read()
+        assert bag(table, "folder", *feed_file.columns) == stored[feed_file]
     calls = Counter((row[0], row[1], row[2], row[4]) for row in stored[STOP_TIMES].elements())
     assert bag(store.arrivals().read(), "folder", "trip_id", "scheduled_time", "stop_id") == calls
 
@@ -137,10 +143,13 @@ def test_large_files_are_read_in_blocks_even_if_quotes_span_them(spark, configur
     tangled = [noise(['"', ",", "\n", "\r\n", "x"]) for _ in range(400)] + [["a\n" * 900]]
     texts = {
         "tangled/stop_times.txt": made_up.csv_text([STOP_TIMES.columns, *tangled]),
-        "quoted/stop_times.txt": made_up.csv_text([STOP_TIMES.columns, *(noise('",é') for _ in range(400))]),
+        "quoted/stop_times.txt": made_up.csv_text(
+            [STOP_TIMES.columns, *(noise('",é') for _ in range(400))]
+        ),
         "gaps/stop_times.txt": "\N{BYTE ORDER MARK}stop_id,trip_id\n" + 'a,5" b\n\n\r\nc\n' * 300,
         "plain/stop_times.txt": "\n\nstop_id\r\n" + "".join(f"{n}\r\n" for n in range(900)) + "\n",
     }
     configure({"spark.sql.files.maxPartitionBytes": 1024, "spark.sql.files.openCostInBytes": 0})
-    records = Directory(spark, write_files(tmp_path, texts)).records("stop_times.txt", STOP_TIMES.columns)
+    directory = Directory(spark, write_files(tmp_path, texts))
+    records = directory.records("stop_times.txt", STOP_TIMES.columns)
     assert bag(records, "file_path", "record_no", *STOP_TIMES.columns) == plain_records(texts)

@@ -169,7 +169,9 @@ def test_modelled_delays_follow_the_bands(spark):
     for share_pct, low, high in DELAY_BANDS:
         chance.update(dict.fromkeys(range(low, high + 1), share_pct / 100 / (high - low + 1)))
     seen = Counter(delays)
-    chi_square = sum((seen[d] - p * len(delays)) ** 2 / (p * len(delays)) for d, p in chance.items())
+    chi_square = sum(
+        (seen[d] - p * len(delays)) ** 2 / (p * len(delays)) for d, p in chance.items()
+    )
 
     assert set(seen) == set(range(-120, 3601))
     assert abs(chi_square - len(chance)) < 5 * math.sqrt(2 * len(chance))

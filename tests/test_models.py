@@ -43,7 +43,9 @@ def test_late_probabilities(spark, data_dir, sample, store):
     assert Counter(row[:2] for row in rows) == Counter(held_out)
     assert all(0 <= row[2] <= 1 for row in rows)
     if data_dir == sample:
-        usual = np.mean([late for _, late in sql_rows(data_dir, f"{outcomes} < '{FIRST_TEST_DATE}'")])
+        usual = np.mean(
+            [late for _, late in sql_rows(data_dir, f"{outcomes} < '{FIRST_TEST_DATE}'")]
+        )
         _, late, chance = np.array(rows).T
         ratio = np.square(chance - late).mean() / np.square(usual - late).mean()
         assert ratio < 0.7
@@ -52,7 +54,8 @@ def test_late_probabilities(spark, data_dir, sample, store):
 
 def test_hourly_forecasts(spark, data_dir, sample, store):
     rows = rows_of(models.forecast_route_hourly_delay(spark, data_dir, output_dir=store.path))
-    means = f"SELECT route_id, hour_bucket, count(*), sum(delay_seconds) / count(*) FROM {OBSERVED} GROUP BY ALL"
+    means = f"""SELECT route_id, hour_bucket, count(*), sum(delay_seconds) / count(*)
+                FROM {OBSERVED} GROUP BY ALL"""
     hours, first_hour = sql_rows(data_dir, means), datetime(2024, 1, 11)
     assert Counter(row[:4] for row in rows) == Counter(row for row in hours if row[1] >= first_hour)
     assert np.isfinite([row[4] for row in rows]).all()
@@ -73,7 +76,9 @@ def test_hourly_forecasts(spark, data_dir, sample, store):
     ],
     ids=["next stop", "lateness", "forecast"],
 )
-def test_predictions_do_not_depend_on_what_they_predict(spark, tiny, store, model, split, key, prediction):
+def test_predictions_do_not_depend_on_what_they_predict(
+    spark, tiny, store, model, split, key, prediction
+):
     def predicted(arrivals):
         model.backtest(arrivals, split, store)
         return dict(rows_of(store.table("predictions").read().selectExpr(key, prediction)))
@@ -81,14 +86,21 @@ def test_predictions_do_not_depend_on_what_they_predict(spark, tiny, store, mode
     arrivals = read_table(spark, tiny, "bus_arrivals")
     calls_left = """row_number() OVER (PARTITION BY service_date, trip_id
                     ORDER BY scheduled_time DESC, stop_sequence DESC, arrival_id DESC)"""
-    held_up_at_the_end = f"delay_seconds + IF({calls_left} = 1 AND service_date >= '{FIRST_TEST_DATE}', 5000, 0)"
-    disturbed = arrivals.withColumn("delay_seconds", F.expr(held_up_at_the_end))
+    is_last_held_out = F.expr(f"{calls_left} = 1 AND service_date >= '{FIRST_TEST_DATE}'")
+    held_up = F.col("delay_seconds") + F.when(is_last_held_out, 5000).otherwise(0)
+    disturbed = arrivals.withColumn("delay_seconds", held_up)
     assert predicted(disturbed) == pytest.approx(predicted(arrivals))
 
 
-@pytest.mark.parametrize(("delays", "low", "high"), [([], 0.4, 0.6), ([0] * 50, 0, 0.1), ([900] * 50, 0.9, 1)])
-def test_a_history_with_one_outcome_or_none_still_gives_probabilities(frame, store, delays, low, high):
-    lateness.fit(frame("bus_arrivals", made_up.arrivals(*({"delay_seconds": d} for d in delays))), store)
+@pytest.mark.parametrize(
+    ("delays", "low", "high"), [([], 0.4, 0.6), ([0] * 50, 0, 0.1), ([900] * 50, 0.9, 1)]
+)
+def test_a_history_with_one_outcome_or_none_still_gives_probabilities(
+    frame, store, delays, low, high
+):
+    lateness.fit(
+        frame("bus_arrivals", made_up.arrivals(*({"delay_seconds": d} for d in delays))), store
+    )
     unseen = frame("bus_arrivals", made_up.arrivals({"route_id": "new", "delay_seconds": None}))
     (chance,) = column_of(lateness.predict(unseen, store), "late_probability")
     assert low <= chance <= high
@@ -119,7 +131,9 @@ def test_routes_are_clustered_with_their_nearest_centre(spark, sample, store, co
 
     clustered = sorted(rows_of(models.cluster_route_profiles(spark, sample, output_dir=store.path)))
 
-    assert [row[:2] for row in clustered] == [(name, len(values)) for name, values in delays.items()]
+    assert [row[:2] for row in clustered] == [
+        (name, len(values)) for name, values in delays.items()
+    ]
     own = np.array([row[2] for row in clustered]) - 1
     centres = np.array([points[own == number].mean(axis=0) for number in range(4)])
     distances = np.square(points[:, None] - centres).sum(axis=2)
@@ -135,14 +149,17 @@ def test_routes_are_clustered_with_their_nearest_centre(spark, sample, store, co
 @pytest.mark.parametrize("delays", [{}, {"a": 0}, {"a": 0, "b": 0, "c": 999}])
 def test_fewer_profiles_than_clusters(frame, store, delays):
     calls = [{"route_id": name, "delay_seconds": delay} for name, delay in delays.items()] * 11
-    arrivals, routes = frame("bus_arrivals", made_up.arrivals(*calls)), frame("routes", map(made_up.route, delays))
-    cluster = dict(rows_of(profiles.cluster_routes(arrivals, routes, store), "route_id", "cluster_no"))
+    arrivals = frame("bus_arrivals", made_up.arrivals(*calls))
+    members = profiles.cluster_routes(arrivals, frame("routes", map(made_up.route, delays)), store)
+    cluster = dict(rows_of(members, "route_id", "cluster_no"))
     assert len({(delays[name], cluster[name]) for name in delays}) == len(set(delays.values()))
     assert len(set(cluster.values())) == len(set(delays.values()))
 
 
 def test_approximate_percentiles_are_within_their_rank_error(spark, data_dir):
-    delays = dict(sql_rows(data_dir, f"SELECT stop_id, list(delay_seconds) FROM {OBSERVED} GROUP BY ALL"))
+    delays = dict(
+        sql_rows(data_dir, f"SELECT stop_id, list(delay_seconds) FROM {OBSERVED} GROUP BY ALL")
+    )
     estimates = analysis.approx_stop_delay_percentiles(spark, data_dir)
     assert bag(estimates, "stop_id", "delay_count") == Counter((s, len(delays[s])) for s in delays)
     for stop_id, count, *percentiles in rows_of(estimates):

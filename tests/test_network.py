@@ -21,7 +21,9 @@ def stop_ids(data_dir):
 def hops(data_dir, *columns):
     """The hops between known stops that have all the further columns."""
     known = set(stop_ids(data_dir))
-    rows = sql_rows(data_dir, f"SELECT {', '.join(['from_stop_id', 'stop_id', *columns])} FROM {HOPS}")
+    rows = sql_rows(
+        data_dir, f"SELECT {', '.join(['from_stop_id', 'stop_id', *columns])} FROM {HOPS}"
+    )
     return [row for row in rows if known.issuperset(row[:2]) and None not in row]
 
 
@@ -56,7 +58,9 @@ def test_components(spark, data_dir):
 def test_long_chains_without_any_locality_are_contracted(spark, configure):
     configure({graph.BLOCK_EDGES_SETTING: 300})
     dice = random.Random(1)
-    links = [(f"{n:04d}", f"{n + 1:04d}", dice.getrandbits(40)) for n in range(2999) if n % 1000 != 999]
+    links = [
+        (f"{n:04d}", f"{n + 1:04d}", dice.getrandbits(40)) for n in range(2999) if n % 1000 != 999
+    ]
     edges = spark.createDataFrame(links, "src STRING, dst STRING, place BIGINT")
     nodes = spark.range(3000).selectExpr("lpad(id, 4, '0') AS node")
     found = bag(graph.connected_components(nodes, edges), "component_id", "component_size")
@@ -79,7 +83,9 @@ def test_importance(spark, data_dir):
         for (src, dst), weight in weights.items():
             received[dst] += score[src] * weight / outgoing[src]
         score = {stop_id: 0.15 / len(stops) + 0.85 * received[stop_id] for stop_id in stops}
-    delayed = Counter(sql_rows(data_dir, "SELECT stop_id FROM bus_arrivals WHERE delay_seconds > 300"))
+    delayed = Counter(
+        sql_rows(data_dir, "SELECT stop_id FROM bus_arrivals WHERE delay_seconds > 300")
+    )
 
     assert sorted(rows_of(network.stop_importance(spark, data_dir))) == [
         (stop_id, pytest.approx(score[stop_id], rel=1e-11, abs=0), delayed[stop_id,])
@@ -108,7 +114,9 @@ def test_earliest_arrivals(spark, data_dir):
     start = datetime(2024, 1, 8, 7)
     rides = sorted(hops(data_dir, "from_actual", "actual_time"), key=lambda ride: ride[2])
     origin = {"S1": start} if stop_ids(data_dir) else {}
-    reached = spread(origin, rides, lambda ready, left, there: there if ready <= left <= there else None)
+    reached = spread(
+        origin, rides, lambda ready, left, there: there if ready <= left <= there else None
+    )
 
     expected = Counter((s, at, (at - start) // timedelta(seconds=1)) for s, at in reached.items())
     assert bag(network.earliest_arrival_from_hub(spark, data_dir)) == expected

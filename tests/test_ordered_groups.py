@@ -38,7 +38,9 @@ def test_every_function_equals_a_walk_through_the_sorted_group(skewed, keys, sli
         for at, own_id in enumerate(ids):
             before = next((value for value in reversed(values[:at]) if value is not None), None)
             after = next((value for value in values[at + 1 :] if value is not None), None)
-            expected.add((own_id, ids[at - 1] if at else None, before, after, sum(ids[: at + 1]), sum(ids)))
+            expected.add(
+                (own_id, ids[at - 1] if at else None, before, after, sum(ids[: at + 1]), sum(ids))
+            )
     rows = rows.withColumn("previous", F.col("previous.id"))
     found = rows_of(rows, "id", "previous", "before", "after", "so_far", "total")
     assert len(found) == len(expected)

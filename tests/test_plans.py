@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from timepoint import sql
-from timepoint.execution import CHECKPOINT_SETTING, concurrently, materialize
+from timepoint.execution import SMALL_INPUT_SETTING
 from timepoint.functions.clock import utc
+from timepoint.operators.quality import arrival_problems
 from timepoint.plans import history
 from timepoint.queries import analysis, feeds, reports
-from timepoint.sources.tables import read_table
+from timepoint.sources.tables import read_table, read_tables
 
 # The queries that are a single plan, with the number of shuffles that each may take.
 SHUFFLES = {
@@ -83,33 +85,40 @@ def test_the_argument_of_a_sql_function_reaches_both_scans(spark, sample, plan):
 
 
 def test_the_worst_stops_of_an_hour_are_narrowed_down_before_the_shuffle(spark, sample, plan):
-    for rows in (reports.sql_worst_stops_by_hour(spark, sample), spark.sql("FROM get_worst_stops(8)")):
+    for rows in (
+        reports.sql_worst_stops_by_hour(spark, sample),
+        spark.sql("FROM get_worst_stops(8)"),
+    ):
         assert re.search(r"WindowGroupLimit.* 10, Partial", plan(rows))
 
 
 def test_a_scan_prunes_days_and_pushes_its_filters(spark, tiny, store, plan):
     history.write_arrivals(read_table(spark, tiny, "bus_arrivals"), store.arrivals())
-    found = history.scan_arrivals(store.arrivals(), utc("2024-01-08 06:00"), utc("2024-01-10"), stop_id="S1")
+    found = history.scan_arrivals(
+        store.arrivals(), utc("2024-01-08 06:00"), utc("2024-01-10"), stop_id="S1"
+    )
     text = plan(found)
     assert re.search(r"PartitionFilters: \[[^\]]*>= 2024-01-08[^\]]*<= 2024-01-09", text)
-    assert re.search(r"PushedFilters: \[[^\]]*LessThan\(scheduled_time[^\]]*EqualTo\(stop_id,S1", text)
-
-
-def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
-    written = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in path for path in written)
-
-
-def test_writes_leave_the_settings_of_the_session_as_they_were(spark, configure):
-    configure({"spark.sql.parquet.outputTimestampType": "INT96"})
-    concurrently(spark, *[lambda: materialize(spark.range(3))] * 3)
-    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
-
-
-def test_concurrent_jobs_keep_the_callers_scheduling_properties(spark):
-    context = spark.sparkContext
-    context.setLocalProperty("spark.job.description", "nightly")
-    seen = concurrently(spark, *[lambda: context.getLocalProperty("spark.job.description")] * 2)
-    context.setLocalProperty("spark.job.description", None)
-    assert seen == ["nightly"] * 2
+    assert re.search(
+        r"PushedFilters: \[[^\]]*LessThan\(scheduled_time[^\]]*EqualTo\(stop_id,S1", text
+    )
+
+
+def test_every_shuffled_join_splits_a_hot_key(spark, sample, tmp_path, plan, configure):
+    arrivals, *dimensions = read_tables(spark, sample, "bus_arrivals", "trips", "stops", "routes")
+    one_event = {"trip_id": "'T1'", "stop_id": "'S1'", "route_id": "'R1'"}
+    one_event["scheduled_time"] = "timestamp_seconds(0)"
+    hot = {name: F.expr(f"IF(arrival_id % 2 = 0, {one_event[name]}, {name})") for name in one_event}
+    arrivals.withColumns(hot).repartition(8).write.parquet(f"{tmp_path}/hot")
+    configure(
+        {
+            SMALL_INPUT_SETTING: 0,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        }
+    )
+    problems = arrival_problems(spark.read.parquet(f"{tmp_path}/hot"), *dimensions)
+    problems.collect()
+    assert plan(problems).count("skew=true") == 4

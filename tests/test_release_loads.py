@@ -13,7 +13,7 @@ from tests.conftest import Stopped
 from timepoint.operators.timetable import first_in_file_order
 from timepoint.plans import arrivals, dimensions, end_to_end
 from timepoint.queries import feeds, feeds_sql, reports_sql
-from timepoint.schemas import FEED_FILES, ROUTES, STOPS, STORED_TABLES, TRIPS
+from timepoint.schemas import FEED_FILES, ROUTES, STOPS, STORED_TABLES
 from timepoint.sources.feed import FeedError, Release
 from timepoint.sources.published import Table
 
@@ -21,13 +21,19 @@ MONDAY = date(2024, 1, 15)
 
 # A made-up release with one fault of each kind.
 RELEASE = {
-    "routes.txt": '\N{BYTE ORDER MARK}route_long_name,route_id\r\n"Quay,\n""North""", R1 \r\nLater,R1\r\nShort\r\n',
+    "routes.txt": (
+        "\N{BYTE ORDER MARK}route_long_name,route_id\r\n"
+        '"Quay,\n""North""", R1 \r\nLater,R1\r\nShort\r\n'
+    ),
     "stops.txt": "stop_id,stop_lat\nS1, \nS1,1.5\nS2,\nS3\n",
     "trips.txt": "route_id,trip_id,service_id\nR9,T1,V\nR1,T1,V\nr1,T2,V",
-    "calendar.txt": "monday,tuesday,start_date,end_date,service_id\n1,1,20240101,20240122,V\n,1,,,W\n",
+    "calendar.txt": (
+        "monday,tuesday,start_date,end_date,service_id\n1,1,20240101,20240122,V\n,1,,,W\n"
+    ),
     "stop_times.txt": (
         "trip_id,stop_id,arrival_time\n"
-        "T1,S1,08:00:00\nT2,S9,08:01:00\nT1,S9,x\nT1,S2,x\nT1,S2\n\nT1,S2,25:10:00\nT1,S3,26:00:00\n"
+        "T1,S1,08:00:00\nT2,S9,08:01:00\nT1,S9,x\nT1,S2,x\nT1,S2\n\n"
+        "T1,S2,25:10:00\nT1,S3,26:00:00\n"
     ),
 }
 
@@ -50,7 +56,10 @@ def release(spark):
 def versions(store):
     """How often each table of a store was published."""
     tables = (path.parent for path in Path(store.path).rglob("_published"))
-    return {str(path.relative_to(store.path)): Table(store.spark, str(path)).pointer().number for path in tables}
+    return {
+        str(path.relative_to(store.path)): Table(store.spark, str(path)).pointer().number
+        for path in tables
+    }
 
 
 def sizes(store):
@@ -84,7 +93,9 @@ def test_a_release_is_loaded_by_header_name_with_defaults(release, feed, store):
 
 def test_csv_files_load_like_the_tables_they_were_written_from(spark, sample, tmp_path, store):
     for feed_file in FEED_FILES:
-        lines = sql_rows(sample, f"SELECT * EXCLUDE line_no FROM {feed_file.line_table} ORDER BY line_no")
+        lines = sql_rows(
+            sample, f"SELECT * EXCLUDE line_no FROM {feed_file.line_table} ORDER BY line_no"
+        )
         records = ([field for field in line if field is not None] for line in lines)
         text = made_up.csv_text([feed_file.columns, *records])
         (tmp_path / feed_file.file_name).write_bytes(text.encode())
@@ -99,7 +110,8 @@ def test_csv_files_load_like_the_tables_they_were_written_from(spark, sample, tm
         WITH trips AS ({feeds_sql.LOADED_TRIPS}), stops AS ({feeds_sql.LOADED_STOPS})
         SELECT date_trunc('hour', scheduled_time) AS hour_bucket, route_id, route_short_name,
                count(*) AS total_arrivals
-        FROM ({feeds_sql.PLANNED_CALLS}) JOIN ({feeds_sql.LOADED_ROUTES}) USING (route_id) GROUP BY ALL
+        FROM ({feeds_sql.PLANNED_CALLS}) JOIN ({feeds_sql.LOADED_ROUTES}) USING (route_id)
+        GROUP BY ALL
     """
     assert_matches_sql(rollup.drop("delayed_count", "delay_sum"), sample, route_hours)
     delays = column_of(store.arrivals().read(), "delay_seconds")
@@ -127,7 +139,9 @@ def test_a_missing_file_fails(release, tmp_path, store):
         dimensions.load_dimensions(release(str(tmp_path)), store)
 
 
-def test_a_restart_skips_finished_tables_and_a_new_seed_does_not(release, tiny, store, stop_before_publishing):
+def test_a_restart_skips_finished_tables_and_a_new_seed_does_not(
+    release, tiny, store, stop_before_publishing
+):
     stop_before_publishing("stop_performance_hourly")
     with pytest.raises(Stopped):
         end_to_end.feed_to_reports(release(tiny), MONDAY, 1, store)
@@ -184,7 +198,9 @@ def test_dependent_tables_are_emptied_only_in_a_cascade(release, tiny, store):
     assert store.arrivals().read().dtypes == columns
 
 
-def test_merging_trips_again_or_after_a_stop_adds_each_once(release, frame, feed, store, stop_before_publishing):
+def test_merging_trips_again_or_after_a_stop_adds_each_once(
+    release, frame, feed, store, stop_before_publishing
+):
     stored = {"trip_id": "T2", "route_id": "gone", "service_id": "", "shape_id": ""}
     store.table("trips").replace(frame("trips", [stored]))
     routes = frame("routes", map(made_up.route, ["R1", "r1"]))
@@ -195,13 +211,18 @@ def test_merging_trips_again_or_after_a_stop_adds_each_once(release, frame, feed
     for _ in range(2):
         dimensions.merge_new_trips(release(feed), routes, store)
 
-    assert sorted(rows_of(store.table("trips").read(), "trip_id", "route_id")) == [("T1", "R1"), ("T2", "gone")]
+    assert sorted(rows_of(store.table("trips").read(), "trip_id", "route_id")) == [
+        ("T1", "R1"),
+        ("T2", "gone"),
+    ]
     assert rows_of(store.quarantine("trips").read(), "line_no", "reason") == [(1, "unknown_route")]
 
 
 def test_expanding_a_date_again_replaces_only_that_date(release, feed, store):
     def calls_per_day(first, last, **options):
-        table = arrivals.expand_timetable(release(feed), date(2024, 1, first), date(2024, 1, last), store, **options)
+        table = arrivals.expand_timetable(
+            release(feed), date(2024, 1, first), date(2024, 1, last), store, **options
+        )
         return Counter(day.day for day in column_of(table.read(), "service_date"))
 
     dimensions.load_dimensions(release(feed), store)

@@ -33,7 +33,9 @@ def network(frame):
 
 
 def test_minimum_numbers_of_arrivals_are_strict(network):
-    arrivals, routes, stops = network(**{f"n{size:02d}": [400] * size for size in (3, 4, 5, 6, 10, 11)})
+    arrivals, routes, stops = network(
+        **{f"n{size:02d}": [400] * size for size in (3, 4, 5, 6, 10, 11)}
+    )
     judged = {
         "n11": [reports.worst_routes(arrivals, routes)],
         "n06": [
@@ -54,7 +56,11 @@ def test_minimum_numbers_of_arrivals_are_strict(network):
 def test_unknown_means_come_first_and_halves_go_away_from_zero(network):
     arrivals, routes, _ = network(early=[-2, -3] * 6, late=[2, 3] * 6, unseen=[None] * 12)
     report = reports.worst_routes(arrivals, routes)
-    assert rows_of(report, "route_id", "avg_delay_seconds") == [("unseen", None), ("late", 3), ("early", -3)]
+    assert rows_of(report, "route_id", "avg_delay_seconds") == [
+        ("unseen", None),
+        ("late", 3),
+        ("early", -3),
+    ]
 
 
 def test_means_that_are_equal_in_whole_seconds_share_a_rank(network):
@@ -72,7 +78,9 @@ def test_the_running_total_adds_whole_minutes(frame):
     assert column_of(report, "cumulative_delay_mins") == [None, 2, 4, 4, 6, 1]
 
 
-@pytest.mark.parametrize("quartiles", [[1], [1, 2, 3], [1, 1, 2, 2, 3, 4], [1, 1, 2, 2, 3, 3, 4, 4]])
+@pytest.mark.parametrize(
+    "quartiles", [[1], [1, 2, 3], [1, 1, 2, 2, 3, 4], [1, 1, 2, 2, 3, 3, 4, 4]]
+)
 def test_earlier_quartiles_take_the_extra_routes(network, quartiles):
     arrivals, routes, _ = network(**{f"r{place}": [-place] * 6 for place in range(len(quartiles))})
     report = reports.route_severity_quartiles(arrivals, routes)
@@ -111,7 +119,9 @@ def test_health_scores_and_labels(network):
         "unobserved": ([None], 0.0, "Critical"),
     }
     arrivals, routes, _ = network(**{name: case[0] for name, case in cases.items()})
-    health = rows_of(reports.route_health(arrivals, routes), "route_id", "health_score", "health_label")
+    health = rows_of(
+        reports.route_health(arrivals, routes), "route_id", "health_score", "health_label"
+    )
     assert set(health) == {(name, *case[1:]) for name, case in cases.items()}
 
 
@@ -165,11 +175,15 @@ class TestSqlFunctions:
         [("8", 8, 10), ("17, 3", 17, 3), ("8, NULL", 8, None), ("NULL", None, 10), ("3", 3, 10)],
     )
     def test_worst_stops_equals_the_python_form(self, spark, arguments, hour, limit):
-        expected = reports.worst_stops(spark.table("bus_arrivals"), spark.table("stops"), hour, limit)
-        assert rows_of(spark.sql(f"SELECT * FROM get_worst_stops({arguments})")) == rows_of(expected)
+        expected = reports.worst_stops(
+            spark.table("bus_arrivals"), spark.table("stops"), hour, limit
+        )
+        report = spark.sql(f"SELECT * FROM get_worst_stops({arguments})")
+        assert rows_of(report) == rows_of(expected)
 
     @pytest.mark.parametrize(
-        ("arguments", "message"), [("24", "0 to 23"), ("-1", "0 to 23"), ("8, -1", "not be negative")]
+        ("arguments", "message"),
+        [("24", "0 to 23"), ("-1", "0 to 23"), ("8, -1", "not be negative")],
     )
     def test_worst_stops_refuses_bad_arguments(self, spark, arguments, message):
         with pytest.raises(PySparkException, match=message):
@@ -188,7 +202,9 @@ class TestSqlFunctions:
         """)
         pattern = reports.hourly_delay_pattern(spark.table("bus_arrivals"))
         assert bag(hours) == bag(pattern, "hour_bucket", "delayed_count")
-        labels = spark.sql("SELECT classify_delay(delay_seconds), count(*) FROM bus_arrivals GROUP BY 1")
+        labels = spark.sql(
+            "SELECT classify_delay(delay_seconds), count(*) FROM bus_arrivals GROUP BY 1"
+        )
         assert labels.count() == 6
 
 

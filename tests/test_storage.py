@@ -23,7 +23,9 @@ AS_OF = utc("2024-01-15 12:30")
 
 
 def data_files(table, day=""):
-    folders = (Path(table.path, folder) for folder in table.pointer().folders if folder.endswith(day))
+    folders = (
+        Path(table.path, folder) for folder in table.pointer().folders if folder.endswith(day)
+    )
     return {path for folder in folders for path in folder.glob("*.parquet")}
 
 
@@ -123,10 +125,13 @@ class TestHistory:
 
     def test_a_scan_is_half_open_and_newest_first(self, at, store):
         table = store.arrivals()
-        history.write_arrivals(at("01 07:59", "01 08:00", "02 09:00", "02 09:00", "03 00:00"), table)
+        history.write_arrivals(
+            at("01 07:59", "01 08:00", "02 09:00", "02 09:00", "03 00:00"), table
+        )
         found = history.scan_arrivals(table, utc("2024-01-01 08:00"), utc("2024-01-03"))
         assert column_of(found, "arrival_id") == [3, 4, 2]
-        assert column_of(history.scan_arrivals(table, route_id="R1", stop_id="S5"), "arrival_id") == [5]
+        at_one_stop = history.scan_arrivals(table, route_id="R1", stop_id="S5")
+        assert column_of(at_one_stop, "arrival_id") == [5]
         assert history.scan_arrivals(table, trip_id="").count() == 0
 
     def test_each_lookup_comes_newest_first(self, spark, sample):
@@ -147,7 +152,9 @@ class TestCompaction:
         assert data_files(stored_history, "08") == warm
         for path in set().union(*(data_files(stored_history, day) for day in days)):
             data = pq.ParquetFile(path)
-            order = [(row["route_id"], AS_OF - row["scheduled_time"]) for row in data.read().to_pylist()]
+            order = [
+                (row["route_id"], AS_OF - row["scheduled_time"]) for row in data.read().to_pylist()
+            ]
             assert order == sorted(order)
             scheduled_time = data.metadata.row_group(0).column(1)
             assert scheduled_time.compression == "ZSTD"
@@ -182,7 +189,8 @@ class TestCompaction:
 
         before, size_before = stored_history.read(), size()
         compaction.compact_arrivals(stored_history, AS_OF)
-        day = compaction.storage_savings(before, stored_history.read()).where("day(scheduled_date) = 3")
+        savings = compaction.storage_savings(before, stored_history.read())
+        day = savings.where("day(scheduled_date) = 3")
         assert rows_of(day, "bytes_before", "bytes_after") == [(size_before, size())]
 
     def test_only_cold_days_shrink(self, spark, data_dir):
@@ -206,7 +214,9 @@ class TestRefresh:
         times = ("01 08:45", "01 09:00", "01 10:59", "01 11:10")
         rollups.build_rollups(at(*times), store)
         for _ in range(2):
-            refresh = rollups.refresh_all(at(*times * 2), store, utc("2024-01-01 08:30"), utc("2024-01-01 11:30"))
+            refresh = rollups.refresh_all(
+                at(*times * 2), store, utc("2024-01-01 08:30"), utc("2024-01-01 11:30")
+            )
         for name in rollups.ROLLUP_KEYS:
             assert self.hours(store, name) == {"01 08": 1, "01 09": 2, "01 10": 2, "01 11": 1}
         assert refresh[:2] == (utc("2024-01-01 09:00"), utc("2024-01-01 11:00"))
@@ -214,11 +224,15 @@ class TestRefresh:
 
     def test_a_span_without_a_whole_hour_changes_nothing(self, at, store):
         rollups.build_rollup(at("01 08:20"), store, "system")
-        rollups.refresh_rollup(at(), store, "system", utc("2024-01-01 08:10"), utc("2024-01-01 08:50"))
+        rollups.refresh_rollup(
+            at(), store, "system", utc("2024-01-01 08:10"), utc("2024-01-01 08:50")
+        )
         assert self.hours(store) == {"01 08": 1}
 
     def test_emptied_hours_and_days_disappear(self, at, store):
-        rollups.build_rollup(at("01 08:00", "02 08:00", "02 20:00", "03 08:00", "04 08:00"), store, "stop")
+        rollups.build_rollup(
+            at("01 08:00", "02 08:00", "02 20:00", "03 08:00", "04 08:00"), store, "stop"
+        )
         first_day = data_files(store.rollup("stop"), "01")
         rollups.refresh_rollup(at("04 09:00"), store, "stop", start=utc("2024-01-02 12:00"))
         assert self.hours(store, "stop") == {"01 08": 1, "02 08": 1, "04 09": 1}
@@ -226,7 +240,9 @@ class TestRefresh:
         assert data_files(store.rollup("stop"), "01") == first_day
 
     def test_maintenance_looks_back_three_days_and_a_full_refresh_repairs_the_rest(self, at, store):
-        loaded = at("10 12:00", "13 12:00", "15 10:59", "15 11:00", loaded_at=AS_OF - timedelta(seconds=1))
+        loaded = at(
+            "10 12:00", "13 12:00", "15 10:59", "15 11:00", loaded_at=AS_OF - timedelta(seconds=1)
+        )
         arrivals = loaded.union(at("14 08:00", loaded_at=AS_OF))
         rollups.refresh_recent(arrivals, store, AS_OF)
         assert self.hours(store) == {"13 12": 1, "15 10": 1}

@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
-from tests.compare import column_of, database, rows_of, sql_rows
+from tests.compare import assert_matches_sql, column_of, database, rows_of, sql_rows
 from timepoint.plans.rollups import side_by_side
-from timepoint.queries import feeds_sql, reports_sql, streams_sql
+from timepoint.queries import feeds_sql, reports_sql, streams, streams_sql
 from timepoint.streaming import ingest, monitors
 from timepoint.streaming.rollups import keep_rollups
 from timepoint.streaming.stream import Stream
@@ -89,7 +89,9 @@ def test_a_stream_that_is_stopped_within_a_batch_resumes_exactly(
         assert store.arrivals().read().count() == len(history)
 
 
-def test_each_arrival_is_stored_or_quarantined_once(awkward, stream, store, land, stop_before_publishing):
+def test_each_arrival_is_stored_or_quarantined_once(
+    awkward, stream, store, land, stop_before_publishing
+):
     history = pq.read_table(f"{awkward}/bus_arrivals.parquet")
     land(history)
     stop_before_publishing("quarantine/bus_arrivals")
@@ -100,7 +102,11 @@ def test_each_arrival_is_stored_or_quarantined_once(awkward, stream, store, land
     quarantined = store.quarantine("bus_arrivals").read()
     ids = column_of(store.arrivals().read(), "arrival_id") + column_of(quarantined, "arrival_id")
     assert sorted(ids) == sorted(history["arrival_id"].to_pylist())
-    assert set(column_of(quarantined, "reason")) == {"unknown_trip", "unknown_stop", "unknown_route"}
+    assert set(column_of(quarantined, "reason")) == {
+        "unknown_trip",
+        "unknown_stop",
+        "unknown_route",
+    }
 
 
 def test_a_running_stream_takes_files_one_by_one(spark, tiny, stream, store, land):
@@ -118,6 +124,20 @@ def test_a_running_stream_takes_files_one_by_one(spark, tiny, stream, store, lan
     assert calls.read().count() + store.quarantine("planned_calls").read().count() == len(lines)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (streams.stream_trip_progress, streams_sql.TRIP_PROGRESS),
+        (streams.stream_delay_jumps, streams_sql.DELAY_JUMPS),
+    ],
+    ids=["board", "jumps"],
+)
+def test_a_table_of_many_unordered_files_is_streamed_in_place(spark, awkward, tmp_path, query, sql):
+    history = spark.read.parquet(f"{awkward}/bus_arrivals.parquet")
+    history.repartition(4).write.parquet(f"{tmp_path}/bus_arrivals.parquet")
+    assert_matches_sql(query(spark, str(tmp_path)), awkward, sql)
+
+
 def test_a_row_between_two_others_withdraws_their_jump(deliver, store):
     deliver(monitors.track_delay_jumps, call(0, 0, stop_id="A"), call(10, 400, stop_id="C"))
     assert column_of(store.table("delay_jumps").read(), "delay_change") == [400]
@@ -152,5 +172,7 @@ def test_a_late_report_never_moves_a_bus_back(deliver, store):
     deliver(monitors.keep_trip_board, call(10, 100, stop_id="B"), call(20, None, stop_id="C"))
     later = EIGHT + timedelta(days=30)
     deliver(monitors.keep_trip_board, call(0, 900, stop_id="A", loaded_at=later))
-    board = rows_of(store.table("trip_board").read(), "stop_id", "delay_seconds", "reports", "peak_delay")
+    board = rows_of(
+        store.table("trip_board").read(), "stop_id", "delay_seconds", "reports", "peak_delay"
+    )
     assert board == [("B", 100, 2, 900)]

@@ -60,7 +60,8 @@ def reload(
 ) -> None:
     """Replace one dimension; in cascade, also empty the tables that refer to it."""
     (feed_file,) = (each for each in DIMENSION_FILES if each.name == dimension)
-    dimensions.load_dimension(feed_file, Release(spark, feed_dir), Store(spark, store_dir), cascade=cascade)
+    release, store = Release(spark, feed_dir), Store(spark, store_dir)
+    dimensions.load_dimension(feed_file, release, store, cascade=cascade)
 
 
 def merge_trips(spark: SparkSession, feed_dir: str, store_dir: str) -> None:
@@ -79,14 +80,16 @@ def load_arrivals(
     max_rows: int | None = None,
 ) -> None:
     """Replace the arrivals by one service day of the timetable, with modelled delays."""
-    arrivals.load_arrivals(Release(spark, feed_dir), service_date, seed, Store(spark, store_dir), max_rows=max_rows)
+    release, store = Release(spark, feed_dir), Store(spark, store_dir)
+    arrivals.load_arrivals(release, service_date, seed, store, max_rows=max_rows)
 
 
 def load_release(
     spark: SparkSession, feed_dir: str, store_dir: str, *, service_date: date, seed: int
 ) -> None:
     """Run everything from a raw release to the reports; a restart skips what is done."""
-    end_to_end.feed_to_reports(Release(spark, feed_dir), service_date, seed, Store(spark, store_dir))
+    release, store = Release(spark, feed_dir), Store(spark, store_dir)
+    end_to_end.feed_to_reports(release, service_date, seed, store)
 
 
 def load_folders(
@@ -107,8 +110,8 @@ def expand_timetable(
     only_missing: bool = False,
 ) -> None:
     """Store the planned calls of each service date of a span."""
-    store = Store(spark, store_dir)
-    arrivals.expand_timetable(Release(spark, feed_dir), first, last, store, only_missing=only_missing)
+    release, store = Release(spark, feed_dir), Store(spark, store_dir)
+    arrivals.expand_timetable(release, first, last, store, only_missing=only_missing)
 
 
 def append(spark: SparkSession, parquet_path: str, store_dir: str, *, batch: str) -> None:

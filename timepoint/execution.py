@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -23,16 +24,38 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_INPUT_SETTING = "spark.timepoint.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 16 * 2**20
 
+_scope_folders: ContextVar[list[str]] = ContextVar("scope_folders")
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder, shared by all executors, that lasts as long as the application."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not runs_locally(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="timepoint-")
         spark.sparkContext.setCheckpointDir(root)
-    return files.new_temporary_folder(spark, root, label)
+    folder = files.new_temporary_folder(spark, root, label)
+    _scope_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, for jobs that never stop."""
+    folders: list[str] = []
+    token = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for folder in folders:
+            files.remove_temporary_folder(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -65,7 +88,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` for a plan that reads them several times: materialized unless they are cheap."""
+    """``rows``, materialized unless their sources are small.
+
+    This suits rows that a plan reads several times. It also suits an aggregate that is joined back
+    on its own key: Spark splits the hot keys of a join only if it shuffles both sides itself.
+    """
     return rows if is_small(rows) else materialize(rows)
 
 
@@ -81,8 +108,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent actions side by side, so that one's last tasks do not idle the cluster."""
+    targets = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [job.result() for job in running]
 
 

@@ -13,7 +13,9 @@ _CURVE_BITS = 18
 
 def is_located() -> Column:
     """Whether a stop has usable coordinates. 0, 0 is the usual placeholder for none."""
-    return F.expr("abs(stop_lat) <= 90 AND abs(stop_lon) <= 180 AND (stop_lat != 0 OR stop_lon != 0)")
+    return F.expr(
+        "abs(stop_lat) <= 90 AND abs(stop_lon) <= 180 AND (stop_lat != 0 OR stop_lon != 0)"
+    )
 
 
 def cartesian_position() -> dict[str, Column]:

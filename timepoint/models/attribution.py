@@ -46,8 +46,16 @@ def route_and_stop_effects(
     first_move = sweep(cells.selectExpr("route_id", "0D AS effect").distinct(), excess)
     routes = _fixed_point(first_move, partial(sweep, target=F.lit(0)), tolerance_secs)
     effects = {"route": routes, "stop": best_effects("stop_id", "route_id", routes, excess)}
-    labelled = (rows.select(F.lit(kind), f"{kind}_id", "rows", "effect") for kind, rows in effects.items())
-    return reduce(DataFrame.union, labelled).toDF("entity_kind", "entity_id", "delay_count", "effect_secs")
+    labelled = (
+        rows.selectExpr(
+            f"'{kind}' AS entity_kind",
+            f"{kind}_id AS entity_id",
+            "rows AS delay_count",
+            "effect AS effect_secs",
+        )
+        for kind, rows in effects.items()
+    )
+    return reduce(DataFrame.union, labelled)
 
 
 def _fixed_point(

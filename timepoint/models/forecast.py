@@ -36,7 +36,8 @@ def fit(history: DataFrame, store: Store) -> None:
 def predict(route_hours: DataFrame, store: Store) -> DataFrame:
     """Add ``forecast_avg_delay`` to rows that have a ``route_id`` and an ``hour_bucket``."""
     forecast = (F.sinh("level") * _LINEAR_SECS).alias("forecast_avg_delay")
-    return _model(store).predict(_features(route_hours), "level").select(*route_hours.columns, forecast)
+    levels = _model(store).predict(_features(route_hours), "level")
+    return levels.select(*route_hours.columns, forecast)
 
 
 def backtest(facts: DataFrame, first_test_hour: datetime, store: Store) -> Row:

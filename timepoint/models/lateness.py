@@ -66,7 +66,9 @@ def backtest(arrivals: DataFrame, first_test_date: date, store: Store) -> Row:
     later = arrivals.where(~is_earlier).dropna(subset="delay_seconds")
     outcome = F.col("is_delayed").cast("int")
     return publish_predictions(
-        predict(later, store).select("arrival_id", is_delayed().alias("is_delayed"), "late_probability"),
+        predict(later, store).select(
+            "arrival_id", is_delayed().alias("is_delayed"), "late_probability"
+        ),
         store,
         model_loss=(outcome - F.col("late_probability")) ** 2,
         baseline_loss=(outcome - delayed_share) ** 2,

@@ -25,7 +25,9 @@ _USUAL_CHANGE_SECS = 90
 
 def fit(arrivals: DataFrame, store: Store) -> None:
     """Learn how the delay changes on each link, by route, time of the week and current delay."""
-    change = clipped("BIGINT(delay_seconds) - prev_stop_delay", -_USUAL_CHANGE_SECS, _USUAL_CHANGE_SECS)
+    change = clipped(
+        "BIGINT(delay_seconds) - prev_stop_delay", -_USUAL_CHANGE_SECS, _USUAL_CHANGE_SECS
+    )
     _model(store).fit(_features(arrivals).dropna(subset="delay_seconds"), change)
 
 
@@ -33,7 +35,10 @@ def predict(arrivals: DataFrame, store: Store) -> DataFrame:
     """The ``predicted_delay`` of each call that follows an observed one, from the saved model."""
     predicted = _model(store).predict(_features(arrivals), "change")
     return predicted.selectExpr(
-        "arrival_id", "prev_stop_delay", "delay_seconds", "prev_stop_delay + change AS predicted_delay"
+        "arrival_id",
+        "prev_stop_delay",
+        "delay_seconds",
+        "prev_stop_delay + change AS predicted_delay",
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.execution import reusable
@@ -26,11 +26,12 @@ def exact_percentiles(
     by_value = OrderedGroups.of(histogram, keys, [value])
     histogram = by_value.running_sum(histogram, "at_or_below", F.col("count"))
     histogram = by_value.total(histogram, "observations", F.col("count"))
-    percentiles = (
-        f"min({value}) FILTER (WHERE 100 * at_or_below >= {share:d} * observations) AS p{share}_secs"
-        for share in percents
-    )
-    return histogram.groupBy(*keys, "observations").agg(*map(F.expr, percentiles))
+
+    def percentile(share: int) -> Column:
+        reached = 100 * F.col("at_or_below") >= share * F.col("observations")
+        return F.min(F.when(reached, F.col(value))).alias(f"p{share}_secs")
+
+    return histogram.groupBy(*keys, "observations").agg(*map(percentile, percents))
 
 
 def route_delay_percentiles(

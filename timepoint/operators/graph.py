@@ -35,7 +35,9 @@ def in_blocks(edges: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
     if blocks.cuts is None:
         return edges
     edges = blocks.sliced(edges.drop("block")).withColumnRenamed(SLICE, "block")
-    return materialize(edges.repartition(blocks.cut_count + 1, "block").sortWithinPartitions("block"))
+    return materialize(
+        edges.repartition(blocks.cut_count + 1, "block").sortWithinPartitions("block")
+    )
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     components = members.groupBy("root").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
-    return members.join(components, "root").drop("root")
+    return members.join(reusable(components), "root").drop("root")
 
 
 def _contract(edges: DataFrame, level: int) -> DataFrame:
@@ -156,7 +158,7 @@ def page_rank(
     flowed along 0, 1, 2... edges. The waves need no global sum between steps, so several fit in
     one job, and their weights follow afterwards from the scores always adding up to 1.
     """
-    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
+    outgoing = reusable(edges.groupBy("src").agg(F.sum("weight").alias("outgoing")))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     flows = materialize(edges.join(outgoing, "src").select(F.expr("src AS node"), "dst", share))
 

@@ -28,8 +28,8 @@ def stop_components(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
 
 def stop_importance(arrivals: DataFrame, stops: DataFrame, iterations: int = 20) -> DataFrame:
     """Each stop's PageRank by bus traffic, next to its number of delayed arrivals."""
-    traffic = hops(arrivals).selectExpr(*_LINK).groupBy("src", "dst").agg(F.count("*").alias("weight"))
-    links = materialize(_between_stops(traffic, stops).drop("place"))
+    traffic = hops(arrivals).selectExpr(*_LINK).groupBy("src", "dst").count()
+    links = materialize(_between_stops(traffic, stops).selectExpr("src", "dst", "count AS weight"))
     scores = graph.page_rank(stops.selectExpr("stop_id AS node"), links, iterations)
     return (
         scores.toDF("stop_id", "importance")

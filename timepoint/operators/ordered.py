@@ -58,7 +58,9 @@ class OrderedGroups:
         fixed_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, "0"))
         rate = min(1.0, _SAMPLES_PER_SLICE / (fixed_rows or _HARMLESS_GROUP_ROWS))
         sizes = rows.select(*keys).sample(rate, seed=1).groupBy(*keys).count()
-        total, largest = ((size or 0) / rate for size in sizes.agg(F.sum("count"), F.max("count")).first())
+        total, largest = sizes.agg(F.sum("count") / rate, F.max("count") / rate).first()
+        if total is None:
+            return cls(keys, order)
         fair_share = max(_HARMLESS_GROUP_ROWS, total / shuffle_partitions(rows.sparkSession))
         if largest <= (fixed_rows or fair_share):
             return cls(keys, order)
@@ -160,7 +162,8 @@ class OrderedGroups:
         if self.keys:
             group = F.struct(*self.keys)
             cut_groups = self.cuts.select(F.inline("cuts")).select(group.alias("_group"))
-            in_cut_groups = rows.join(F.broadcast(cut_groups), group == F.col("_group"), "left_semi")
+            is_cut = group == F.col("_group")
+            in_cut_groups = rows.join(F.broadcast(cut_groups), is_cut, "left_semi")
         part = F.struct(*self.keys, SLICE)
         carries = in_cut_groups.groupBy(*self.keys, SLICE).agg(carry.alias("_carry"))
         carries = materialize(carries.select(part.alias("_part"), "_carry"))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.execution import reusable
 from timepoint.functions.clock import (
     HOUR_SECS,
     MICROS,
@@ -98,7 +99,8 @@ def release_changes(
         .when(F.isnull("new"), "removed")
         .when(differing != "", "changed")
     )
-    changes = old.join(new, key, "full").withColumn("change_kind", kind).dropna(subset="change_kind")
+    compared = old.join(new, key, "full").withColumn("change_kind", kind)
+    changes = compared.dropna(subset="change_kind")
     return changes.join(arrivals.groupBy(key).count(), key, "left").select(
         F.col(key).alias("entity_id"),
         "change_kind",
@@ -134,7 +136,8 @@ def arrival_problems(
     arrivals: DataFrame, trips: DataFrame, stops: DataFrame, routes: DataFrame
 ) -> DataFrame:
     """One row per arrival and way in which it breaks a key or contradicts itself."""
-    checked = arrivals.join(trips.selectExpr("trip_id", "route_id AS trip_route"), "trip_id", "left")
+    trip_routes = trips.selectExpr("trip_id", "route_id AS trip_route")
+    checked = arrivals.join(trip_routes, "trip_id", "left")
     checked = flag_known(checked, stops, ["stop_id"], "known_stop")
     checked = flag_known(checked, routes, ["route_id"], "known_route")
     observed_micros = F.unix_micros("actual_time") - F.unix_micros("scheduled_time")
@@ -149,7 +152,7 @@ def arrival_problems(
     problems = F.explode(F.array(*(F.when(fault, name) for name, fault in faults.items())))
     own_problems = checked.select("arrival_id", problems.alias("problem")).dropna()
 
-    resent_events = (
+    resent_events = reusable(
         arrivals.groupBy(*EVENT_KEY)
         .agg(F.min("arrival_id").alias("first_id"), F.count("*").alias("reports"))
         .where("reports > 1")

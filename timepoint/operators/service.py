@@ -23,7 +23,8 @@ def missed_trips(
 ) -> DataFrame:
     """Per route and day, the trips that the calendar planned against those that reported at all."""
     planned = on_service_days(trips, calendar, dates_between(first, last))
-    reported = arrivals.where(F.col("service_date").between(first, last)).select(*RUN_KEY).distinct()
+    in_span = F.col("service_date").between(first, last)
+    reported = arrivals.where(in_span).select(*RUN_KEY).distinct()
     days = (
         flag_known(planned, reported, RUN_KEY, "observed")
         .groupBy("service_date", "route_id")
@@ -52,7 +53,9 @@ def headway_bunching(arrivals: DataFrame, trips: DataFrame) -> DataFrame:
         ("service_date", "route_id", "shape_id", "stop_id"),
         ("scheduled_time", "arrival_id"),
     )
-    calls = queues.prepared(last_per_key(reports, EVENT_KEY, ["arrival_id"]).join(shapes, "trip_id"))
+    calls = queues.prepared(
+        last_per_key(reports, EVENT_KEY, ["arrival_id"]).join(shapes, "trip_id")
+    )
     headways = (
         queues.previous(calls, "ahead", ("trip_id", "scheduled_time", "delay_seconds"))
         .withColumn("planned", seconds_between("ahead.scheduled_time", "scheduled_time"))

@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.execution import materialize, shuffle_partitions
+from timepoint.execution import materialize, reusable, shuffle_partitions
 from timepoint.functions.delays import DELAYED_SECS
 from timepoint.functions.geo import cartesian_position, chord_length, curve_position, is_located
 from timepoint.functions.rounding import rounded_ratio
@@ -81,7 +81,7 @@ def hotspot_clusters(
     means = members.groupBy("component_id").agg(
         rounded_ratio("sum(delay_sum)", "sum(delay_count)").alias("cluster_avg_delay")
     )
-    return members.join(means, "component_id").selectExpr(
+    return members.join(reusable(means), "component_id").selectExpr(
         "node AS stop_id",
         "component_id AS cluster_id",
         "component_size AS cluster_stops",
@@ -117,7 +117,8 @@ def _sites_in_reach(sites: DataFrame, radius_m: float, totals: Sequence[str] = (
 
     is_near = in_reach("at.{0} - {0}")
     touches = in_reach("greatest(low.{0} - at.{0}, at.{0} - high.{0}, 0)")
-    covers = in_reach("greatest(at.{0} - low.{0}, high.{0} - at.{0})") & in_reach("high.{0} - low.{0}")
+    is_narrow = in_reach("high.{0} - low.{0}")
+    covers = in_reach("greatest(at.{0} - low.{0}, high.{0} - at.{0})") & is_narrow
 
     groups = []
     while True:

@@ -48,7 +48,8 @@ def first_in_file_order(accepted: DataFrame, max_rows: int) -> DataFrame:
         raise ValueError(f"The number of rows must not be negative, but is {max_rows}")
     lines = materialize(_leading_lines(accepted, max_rows))
     count = lines.count()
-    in_file = OrderedGroups.cut(lines, [], ["line_no"], count, count / shuffle_partitions(lines.sparkSession))
+    slice_rows = count / shuffle_partitions(lines.sparkSession)
+    in_file = OrderedGroups.cut(lines, [], ["line_no"], count, slice_rows)
     numbered = in_file.running_sum(lines, "load_position", F.lit(1))
     within_cap = numbered.where(F.col("load_position") <= max_rows)
     return within_cap.select(*accepted.columns, "load_position")

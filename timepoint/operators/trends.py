@@ -132,7 +132,9 @@ def route_hour_anomalies(
     in_lower_half = F.expr("IF(2 * place <= peer_count + 1, avg_delay_secs, NULL)")
     compared = (
         hours.withColumn("hour_of_day", hour_of_day("hour_bucket"))
-        .withColumns({"place": F.row_number().over(by_delay), "peer_count": F.count("*").over(peers)})
+        .withColumns(
+            {"place": F.row_number().over(by_delay), "peer_count": F.count("*").over(peers)}
+        )
         .withColumn("usual_delay_secs", F.max(in_lower_half).over(peers))
         .withColumn("excess_secs", F.expr("avg_delay_secs - usual_delay_secs"))
     )

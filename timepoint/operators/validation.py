@@ -15,6 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.execution import reusable
 from timepoint.functions.text import (
     parse_clock,
     parse_coordinate,
@@ -58,8 +59,8 @@ class CheckedLines:
         key = [*_scope(self.lines), self.feed_file.key]
         lines = self.lines.withColumn("content", F.struct(*self.feed_file.columns))
         first_valid = F.min(F.struct("line_no", "content")).alias("kept")
-        kept = lines.where("reason IS NULL").groupBy(key).agg(first_valid)
-        lost = F.when(F.expr("content = kept.content"), "repeated_line").otherwise("conflicting_line")
+        kept = reusable(lines.where("reason IS NULL").groupBy(key).agg(first_valid))
+        lost = F.expr("IF(content = kept.content, 'repeated_line', 'conflicting_line')")
         return (
             lines.join(kept, key, "left")
             .where("NOT line_no <=> kept.line_no")
@@ -82,7 +83,9 @@ def check_stops(lines: DataFrame) -> CheckedLines:
     """A stop may lack its coordinates, but those it has must be numbers."""
     coordinates = ("stop_lat", "stop_lon")
     stops = _cleaned(lines, STOPS, {name: parse_coordinate(name) for name in coordinates})
-    unreadable = reduce(or_, (F.expr(f"raw.{name} != '' AND {name} IS NULL") for name in coordinates))
+    unreadable = reduce(
+        or_, (F.expr(f"raw.{name} != '' AND {name} IS NULL") for name in coordinates)
+    )
     return _judged(stops, STOPS, {"bad_coordinate": unreadable}, may_be_null=coordinates)
 
 

@@ -87,7 +87,7 @@ def load_dimension(
 
 
 def merge_new_trips(release: Release, routes: DataFrame, store: Store) -> None:
-    """Append the trips that the store lacks. Stored trips stay as they are, whatever the feed says."""
+    """Append the trips that the store lacks. Stored trips never change, whatever the feed says."""
     table = store.table(TRIPS.table)
     checked = check_trips(release.lines(TRIPS), routes)
     concurrently(

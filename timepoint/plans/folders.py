@@ -72,7 +72,8 @@ def load_feed_folders(source: CsvFiles, service_date: date, seed: int, store: St
             parent = publish(checked, checked.kept())
         return parent
 
-    lines = dict(zip(FEED_FILES, concurrently(spark, *(partial(split, each) for each in FEED_FILES))))
+    splits = (partial(split, feed_file) for feed_file in FEED_FILES)
+    lines = dict(zip(FEED_FILES, concurrently(spark, *splits)))
     trips, stops, _ = concurrently(
         spark,
         partial(load_dimensions, ROUTES, TRIPS),
@@ -104,7 +105,9 @@ def _replace_folders(table: Table, rows: DataFrame, folders: DataFrame, shards:
     rows = rows.withColumn(_SHARD, F.pmod(F.hash("folder"), F.lit(shards)))
     outdated = table.partitions_in(_rows_of(folders, table.read())) if table.exists() else set()
     table.merge(
-        rows, lambda stored, new: new.union(orphans(stored, folders, ["folder"])), partitions=outdated
+        rows,
+        lambda stored, new: new.unionByName(orphans(stored, folders, ["folder"])),
+        partitions=outdated,
     )
 
 

@@ -41,7 +41,9 @@ def rollup_rows(facts: DataFrame, name: str) -> DataFrame:
     return summarize_hourly(facts, *ROLLUP_KEYS[name]).withColumn(DAY, utc_date("hour_bucket"))
 
 
-def build_rollup(facts: DataFrame, store: Store, name: str, batch: Batch | None = None) -> DataFrame:
+def build_rollup(
+    facts: DataFrame, store: Store, name: str, batch: Batch | None = None
+) -> DataFrame:
     """Replace the named rollup as a whole, and return it as stored."""
     table = store.rollup(name)
     table.replace(table.gathered(rollup_rows(facts, name)), batch=batch)
@@ -54,7 +56,9 @@ def build_rollups(arrivals: DataFrame, store: Store, batch: Batch | None = None)
     def route_then_system() -> None:
         build_rollup(build_rollup(arrivals, store, "route", batch), store, "system", batch)
 
-    concurrently(store.spark, route_then_system, lambda: build_rollup(arrivals, store, "stop", batch))
+    concurrently(
+        store.spark, route_then_system, lambda: build_rollup(arrivals, store, "stop", batch)
+    )
 
 
 def refresh_rollup(
@@ -85,7 +89,9 @@ def refresh_all(
     Each step is published on its own and can be repeated, so a stopped refresh is run again.
     """
     start, end = _whole_hours(start, end)
-    log.info("Refreshing the rollups from %s until %s", start or "the first hour", end or "the last")
+    log.info(
+        "Refreshing the rollups from %s until %s", start or "the first hour", end or "the last"
+    )
     step_secs = {}
     for name in ROLLUP_KEYS:
         began = time.perf_counter()

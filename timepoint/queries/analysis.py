@@ -83,7 +83,10 @@ def fill_missing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_trips(
-    spark: SparkSession, data_dir: str, first: date = date(2024, 1, 1), last: date = date(2024, 1, 14)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2024, 1, 1),
+    last: date = date(2024, 1, 14),
 ) -> DataFrame:
     """Planned trips against those that reported any arrival, per route and day."""
     tables = read_tables(spark, data_dir, "bus_arrivals", "trips", "service_calendar")

@@ -48,9 +48,8 @@ WITH means AS (
     SELECT date_trunc('week', service_date)::DATE AS week_start, route_id, {MEAN_SECS} AS avg_delay
     FROM bus_arrivals JOIN routes USING (route_id) GROUP BY ALL HAVING count(*) > 5
 ), weeks AS (
-    SELECT *, (ntile(4) OVER (PARTITION BY week_start ORDER BY avg_delay DESC NULLS FIRST, route_id))::INT
-               AS severity_quartile
-    FROM means
+    SELECT *, (ntile(4) OVER week)::INT AS severity_quartile FROM means
+    WINDOW week AS (PARTITION BY week_start ORDER BY avg_delay DESC NULLS FIRST, route_id)
 )
 SELECT weeks.*, earlier.severity_quartile AS prev_quartile,
        weeks.avg_delay - earlier.avg_delay AS delay_change
@@ -184,7 +183,8 @@ SELECT route_id, stop_id, count(*) AS headways,
        {ratio("sum(abs(deviation))", "count(*)")} AS avg_abs_deviation_secs
 FROM (
     SELECT route_id, stop_id,
-           (epoch_us(scheduled_time) - epoch_us(lag(scheduled_time) OVER queue)) // 1000000 AS planned,
+           (epoch_us(scheduled_time) - epoch_us(lag(scheduled_time) OVER queue)) // 1000000
+               AS planned,
            delay_seconds::BIGINT - lag(delay_seconds) OVER queue AS deviation
     FROM {_LATEST_OBSERVED} JOIN (SELECT trip_id, shape_id FROM trips) USING (trip_id)
     WINDOW queue AS (
@@ -220,7 +220,7 @@ UNION ALL SELECT arrival_id, 'wrong_route' FROM bus_arrivals JOIN trips USING (t
 UNION ALL SELECT arrival_id, 'delay_mismatch' FROM bus_arrivals
     WHERE actual_time IS DISTINCT FROM scheduled_time + to_seconds(delay_seconds)
 UNION ALL SELECT arrival_id, 'repeated_event' FROM bus_arrivals
-    QUALIFY row_number() OVER (PARTITION BY trip_id, stop_id, scheduled_time ORDER BY arrival_id) > 1
+    QUALIFY rank() OVER (PARTITION BY trip_id, stop_id, scheduled_time ORDER BY arrival_id) > 1
 """
 
 LATE_DATA_PROFILE = f"""
@@ -240,7 +240,8 @@ WITH banded AS (
            1 + len([top FOR top IN [0, 180, 600, 1800] IF delay_seconds > top]) AS band
     FROM {ARRIVALS} WHERE delay_seconds IS NOT NULL
 ), hours AS (
-    SELECT hour_of_day, n, unnest([1, 2, 3, 4, 5]) AS band, unnest([15, 45, 25, 10, 5]) AS assumed_pct
+    SELECT hour_of_day, n, unnest([1, 2, 3, 4, 5]) AS band,
+           unnest([15, 45, 25, 10, 5]) AS assumed_pct
     FROM (SELECT hour_of_day, count(*) AS n FROM banded GROUP BY ALL)
 )
 SELECT hour_of_day, hours.band, count(delay_seconds) AS arrivals,

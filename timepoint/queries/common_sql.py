@@ -8,7 +8,8 @@ library's code or constants, so that the tests compare two independent formulati
 def ratio(numerator: str, denominator: str, places: int = 0) -> str:
     """An integer ratio rounded half away from zero. DuckDB would divide decimals as doubles."""
     top, bottom = f"({numerator})::HUGEINT", f"nullif({denominator}, 0)::HUGEINT"
-    units = f"(sign({top}) * (({2 * 10**places} * abs({top}) + {bottom}) // (2 * {bottom})))::BIGINT"
+    size = f"({2 * 10**places} * abs({top}) + {bottom}) // (2 * {bottom})"
+    units = f"(sign({top}) * ({size}))::BIGINT"
     return f"({units} / {10**places})::DOUBLE" if places else units
 
 

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.execution import concurrently, local_rows
+from timepoint.execution import concurrently, local_rows, reusable
 from timepoint.operators import quality, timetable
 from timepoint.operators.keys import flag_known
 from timepoint.operators.validation import (
@@ -90,7 +90,12 @@ def feed_to_reports(
     end_to_end.feed_to_reports(Release(spark, data_dir), service_date, seed, store)
     named = store.rollup("route").read().join(store.table("routes").read(), "route_id")
     return named.select(
-        "hour_bucket", "route_id", "route_short_name", "total_arrivals", "delayed_count", "delay_sum"
+        "hour_bucket",
+        "route_id",
+        "route_short_name",
+        "total_arrivals",
+        "delayed_count",
+        "delay_sum",
     )
 
 
@@ -209,7 +214,9 @@ def audit_feed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_feed_folders(open_feed_folders(spark, data_dir))
 
 
-def load_route_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_route_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build one route catalogue from the route files of all feed folders."""
     source = open_feed_folders(spark, data_dir)
     return folders.load_route_catalogue(source, Store.at(spark, output_dir))
@@ -240,7 +247,7 @@ def _check_dimensions(
     spark: SparkSession, data_dir: str, feed_files: Sequence[FeedFile] = DIMENSION_FILES
 ) -> dict[FeedFile, CheckedLines]:
     release = Release(spark, data_dir)
-    routes = check_routes(release.lines(ROUTES)).kept()
+    routes = reusable(check_routes(release.lines(ROUTES)).kept())
     return {each: check_dimension(each, release.lines(each), routes) for each in feed_files}
 
 

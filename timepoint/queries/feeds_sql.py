@@ -11,7 +11,7 @@ def _texts(*names: str) -> str:
 
 def _number(text: str, pattern: str = "[+-]?[0-9]+", sql_type: str = "INT") -> str:
     clean = trimmed(text)
-    return f"CASE WHEN regexp_full_match({clean}, '{pattern}') THEN try_cast({clean} AS {sql_type}) END"
+    return f"if(regexp_full_match({clean}, '{pattern}'), try_cast({clean} AS {sql_type}), NULL)"
 
 
 def _coordinate(text: str) -> str:
@@ -43,7 +43,8 @@ def service_days(first: str, last: str) -> str:
     )
     return f"""(
         SELECT service_id, day::DATE AS service_date
-        FROM (SELECT *, unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY)) AS day
+        FROM (SELECT *,
+                     unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY)) AS day
               FROM service_calendar)
         WHERE [{", ".join(_DAYS)}][isodow(day)] = 1 AND day BETWEEN {start} AND {end}
     )"""
@@ -58,8 +59,9 @@ SELECT * FROM (
 """
 
 _VALID_STOPS = f"""
-SELECT line_no, {_texts("stop_id", "stop_code", "stop_name")}, {_coordinate("stop_lat")} AS stop_lat,
-       {_coordinate("stop_lon")} AS stop_lon, {_texts("zone_id")}
+SELECT line_no, {_texts("stop_id", "stop_code", "stop_name")},
+       {_coordinate("stop_lat")} AS stop_lat, {_coordinate("stop_lon")} AS stop_lon,
+       {_texts("zone_id")}
 FROM feed_stops AS line
 WHERE line.stop_id || line.stop_code || line.stop_name || line.zone_id IS NOT NULL
   AND (coalesce(line.stop_lat, '') = '' OR {_coordinate("line.stop_lat")} IS NOT NULL)
@@ -67,7 +69,8 @@ WHERE line.stop_id || line.stop_code || line.stop_name || line.zone_id IS NOT NU
 """
 
 _COMPLETE_TRIPS = f"""
-SELECT * FROM (SELECT line_no, {_texts("trip_id", "route_id", "service_id", "shape_id")} FROM feed_trips)
+SELECT * FROM (SELECT line_no, {_texts("trip_id", "route_id", "service_id", "shape_id")}
+               FROM feed_trips)
 WHERE trip_id || route_id || service_id || shape_id IS NOT NULL
 """
 
@@ -75,7 +78,8 @@ _VALID_TRIPS = f"{_COMPLETE_TRIPS} AND route_id IN (SELECT route_id FROM ({_VALI
 
 _VALID_SERVICES = f"""
 SELECT * FROM (
-    SELECT line_no, {_texts("service_id")}, {", ".join(f"{_number(day)} AS {day}" for day in _DAYS)},
+    SELECT line_no, {_texts("service_id")},
+           {", ".join(f"{_number(day)} AS {day}" for day in _DAYS)},
            {_texts("start_date", "end_date")}
     FROM feed_calendar
 ) WHERE COLUMNS(*) IS NOT NULL
@@ -206,7 +210,8 @@ SIZES_AROUND_STOP_RELOAD = " UNION ALL ".join(
 
 def _changes(table: str, key: str, loaded: str, *attributes: str) -> str:
     differing = ", ".join(
-        f"CASE WHEN kept.{name} IS DISTINCT FROM fed.{name} THEN '{name}' END" for name in attributes
+        f"CASE WHEN kept.{name} IS DISTINCT FROM fed.{name} THEN '{name}' END"
+        for name in attributes
     )
     return f"""
         SELECT *, (SELECT count(*) FROM bus_arrivals WHERE {key} = entity_id) AS arrivals FROM (

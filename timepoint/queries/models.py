@@ -1,4 +1,4 @@
-"""Fitted models of delay. Predictions come from a backtest: learn on early days, predict the rest."""
+"""Fitted models of delay. Predictions are backtests: learn on early days, predict the rest."""
 
 from __future__ import annotations
 

@@ -78,7 +78,9 @@ def classify_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.classify_delays(read_table(spark, data_dir, "bus_arrivals"))
 
 
-def run_report_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_report_suite(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the eight standard reports, and count the rows of each."""
     counts = publish_reports(data_dir, Store.at(spark, output_dir))
     return local_rows(spark, ({"report_name": name, "row_count": counts[name]} for name in counts))
@@ -89,14 +91,13 @@ def sql_severity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     _register(spark, data_dir)
     return spark.sql("""
         WITH mix AS (
-            SELECT route_id, severity, count(*) AS arrivals
+            SELECT route_id, severity, count(*) AS arrivals,
+                   sum(count(*)) OVER (PARTITION BY route_id) AS on_route
             FROM (SELECT route_id, classify_delay(delay_seconds) AS severity FROM bus_arrivals)
             GROUP BY route_id, severity
         )
         SELECT route_id, route_short_name, severity, arrivals,
-               DOUBLE(round(
-                   CAST(100 * arrivals AS DECIMAL(20, 0)) / sum(arrivals) OVER (PARTITION BY route_id), 1
-               )) AS share_pct
+               DOUBLE(round(CAST(100 * arrivals AS DECIMAL(20, 0)) / on_route, 1)) AS share_pct
         FROM mix JOIN routes USING (route_id)
     """)
 
@@ -124,7 +125,7 @@ def sql_all_route_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_worst_stops_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten worst stops of every hour of the day, through the SQL function ``get_worst_stops``."""
+    """The ten worst stops of every hour of the day, through ``get_worst_stops`` in SQL."""
     _register(spark, data_dir)
     return spark.sql("""
         SELECT hours.hour_of_day, report.*

@@ -145,7 +145,8 @@ SEVERITY_MIX = f"""
 WITH mix AS (
     SELECT route_id, {_SEVERITY} AS severity, count(*) AS arrivals FROM bus_arrivals GROUP BY ALL
 )
-SELECT route_id, route_short_name, severity, arrivals, {ratio("100 * arrivals", "n", 1)} AS share_pct
+SELECT route_id, route_short_name, severity, arrivals,
+       {ratio("100 * arrivals", "n", 1)} AS share_pct
 FROM {_ROUTES} JOIN mix USING (route_id)
 """
 

@@ -57,7 +57,7 @@ def refresh_recent(
     run_times: Sequence[datetime] = (utc("2024-01-11 12:30"), utc("2024-01-12 12:30")),
     built_at: datetime = utc("2024-01-09"),
 ) -> DataFrame:
-    """The three rollups as they stood at ``built_at``, after maintenance runs at the given times."""
+    """The three rollups as they stood at ``built_at``, after maintenance at ``run_times``."""
     arrivals = read_table(spark, data_dir, "bus_arrivals")
     store = _rollups_as_of(arrivals, built_at)
     for as_of in run_times:

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.execution import local_rows, scratch_folder
+from timepoint.execution import local_rows, runs_locally, scratch_folder
 from timepoint.functions.clock import utc
 from timepoint.operators.statistics import statistic_aggregates
 from timepoint.plans import compaction, history
@@ -30,7 +30,7 @@ def write_arrivals_by_date(
     appended_from: datetime = utc("2024-01-12"),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the history by date, append the rows loaded from some moment on, and sum up each day."""
+    """Store the history by date, append the rows loaded later, and sum up each day."""
     earlier, later = _split_by_load_time(spark, data_dir, appended_from)
     table = Store.at(spark, output_dir).arrivals()
     history.write_arrivals(earlier, table)
@@ -82,7 +82,9 @@ def scan_arrivals(
         "delayed": history.scan_arrivals(table, start, end, delayed_only=True),
     }
     columns = ("arrival_id", "scheduled_time", "route_id", "trip_id", "stop_id", "delay_seconds")
-    found = (rows.select(F.lit(name).alias("access_path"), *columns) for name, rows in lookups.items())
+    found = (
+        rows.select(F.lit(name).alias("access_path"), *columns) for name, rows in lookups.items()
+    )
     return reduce(DataFrame.union, found)
 
 
@@ -131,6 +133,8 @@ def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = No
 
 
 def _embedded_database_url(spark: SparkSession) -> str:
+    if not runs_locally(spark):
+        raise ValueError(f"Set {DATABASE_URL_SETTING} to a database that all executors can reach")
     folder = urlparse(scratch_folder(spark, "database")).path
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
     return f"jdbc:derby:{folder}/transit;create=true"

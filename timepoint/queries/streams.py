@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,16 +13,15 @@ from timepoint.operators.statistics import summarize
 from timepoint.plans.rollups import side_by_side
 from timepoint.queries.feeds import SERVICE_DATE
 from timepoint.schemas import EVENT_KEY, RUN_KEY, STOP_TIMES
-from timepoint.sources.feed import Release
 from timepoint.sources.store import DAY, Store
-from timepoint.sources.tables import read_table
+from timepoint.sources.tables import plain_path, read_table
 from timepoint.streaming import ingest, monitors, rollups
-from timepoint.streaming.replay import replay
+from timepoint.streaming.replay import replay_in_any_order, replay_in_order
 
 
 def stream_store_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the arrivals that were stored and those that were quarantined as they landed."""
-    store = _replay_arrivals(spark, data_dir, ingest.store_arrivals, dimensions_dir=data_dir)
+    store = _replay(spark, data_dir, partial(ingest.store_arrivals, dimensions_dir=data_dir))
     stored = summarize(store.arrivals().read(), DAY)
     quarantined = store.quarantine("bus_arrivals").read().groupBy(DAY).count()
     return stored.join(quarantined, DAY, "full").selectExpr(
@@ -35,66 +35,79 @@ def stream_store_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three hourly rollups, kept current with the rows that land within three days."""
-    return side_by_side(_replay_arrivals(spark, data_dir, rollups.keep_rollups))
+    return side_by_side(_replay_as_loaded(spark, data_dir, rollups.keep_rollups))
 
 
 def stream_timetable_load(
     spark: SparkSession, data_dir: str, service_date: date = SERVICE_DATE
 ) -> DataFrame:
     """The timetable lines that were validated and resolved as they were delivered."""
-    store = Store.at(spark)
-    replay(
-        Release(spark, data_dir).lines(STOP_TIMES),
-        "line_no",
-        lambda stream: ingest.load_timetable(stream, store, data_dir, service_date),
-    )
-    calls = store.table("planned_calls").read()
+    load = partial(ingest.load_timetable, dimensions_dir=data_dir, service_date=service_date)
+    calls = _replay(spark, data_dir, load, STOP_TIMES.line_table).table("planned_calls").read()
     return calls.select(
-        "line_no", "scheduled_time", "trip_id", "stop_id", "route_id", "stop_sequence", "departure_time"
+        "line_no",
+        "scheduled_time",
+        "trip_id",
+        "stop_id",
+        "route_id",
+        "stop_sequence",
+        "departure_time",
     )
 
 
 def stream_unique_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first report of every arrival event; reports that were sent again are dropped."""
-    store = _replay_arrivals(spark, data_dir, ingest.pass_unique_arrivals)
+    store = _replay_as_loaded(spark, data_dir, ingest.pass_unique_arrivals)
     events = store.table("unique_arrivals").read()
     return events.select(*EVENT_KEY, "arrival_id", "route_id", "delay_seconds", "loaded_at")
 
 
 def stream_route_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live health score and label of every route."""
-    store = _replay_arrivals(spark, data_dir, monitors.keep_route_health, dimensions_dir=data_dir)
+    store = _replay(spark, data_dir, partial(monitors.keep_route_health, dimensions_dir=data_dir))
     return store.table("route_health").read()
 
 
 def stream_trip_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of how far each bus has got and how late it is."""
-    store = _replay_arrivals(spark, data_dir, monitors.keep_trip_board)
+    store = _replay(spark, data_dir, monitors.keep_trip_board)
     position = ("route_id", "stop_id", "scheduled_time", "delay_seconds", "is_delayed")
     return store.table("trip_board").read().select(*RUN_KEY, *position, "reports", "peak_delay")
 
 
 def stream_route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours, checked every quarter, in which most of a route's arrivals were delayed."""
-    store = _replay_arrivals(spark, data_dir, monitors.raise_route_alerts)
+    store = _replay_as_loaded(spark, data_dir, monitors.raise_route_alerts)
     return store.table("route_alerts").read().drop("span_date")
 
 
 def stream_stop_delay_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of two or more delayed arrivals that followed each other closely at a stop."""
-    store = _replay_arrivals(spark, data_dir, monitors.track_delay_spells)
+    store = _replay_as_loaded(spark, data_dir, monitors.track_delay_spells)
     return store.table("delay_spells").read().where("delayed_count > 1").drop("end_date")
 
 
 def stream_delay_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hops on which a bus suddenly lost more than five minutes."""
-    return _replay_arrivals(spark, data_dir, monitors.track_delay_jumps).table("delay_jumps").read()
+    return _replay(spark, data_dir, monitors.track_delay_jumps).table("delay_jumps").read()
 
 
-def _replay_arrivals(
-    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], **arguments: str
+def _replay_as_loaded(
+    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]
 ) -> Store:
     store = Store.at(spark)
     arrivals = read_table(spark, data_dir, "bus_arrivals")
-    replay(arrivals, "loaded_at", lambda stream: job(stream, store, **arguments))
+    replay_in_order(arrivals, "loaded_at", partial(job, store=store))
+    return store
+
+
+def _replay(
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., StreamingQuery],
+    table: str = "bus_arrivals",
+) -> Store:
+    store = Store.at(spark)
+    history = read_table(spark, data_dir, table)
+    replay_in_any_order(history, plain_path(data_dir, table), partial(job, store=store))
     return store

@@ -40,19 +40,19 @@ QUALIFY row_number() OVER (run ORDER BY scheduled_time DESC, loaded_at DESC, arr
 ROUTE_ALERTS = f"""
 SELECT span_start, route_id, count(*) AS total_arrivals, {DELAYED} AS delayed_count,
        {DELAYED_PCT} AS delay_pct
-FROM (SELECT *, time_bucket(INTERVAL 15 MINUTE, scheduled_time) - to_minutes(unnest([0, 15, 30, 45]))
-                AS span_start
+FROM (SELECT *, time_bucket(INTERVAL 15 MINUTE, scheduled_time)
+                - to_minutes(unnest([0, 15, 30, 45])) AS span_start
       FROM {ARRIVALS} WHERE {IN_LOOKBACK})
 GROUP BY ALL HAVING total_arrivals > 10 AND delayed_count > total_arrivals / 2
 """
 
 STOP_DELAY_SPELLS = f"""
 WITH marked AS (
-    SELECT *, scheduled_time > lag(scheduled_time) OVER (PARTITION BY stop_id ORDER BY scheduled_time)
-                                   + INTERVAL 30 MINUTE AS after_pause
+    SELECT *, scheduled_time - INTERVAL 30 MINUTE
+              > lag(scheduled_time) OVER (PARTITION BY stop_id ORDER BY scheduled_time) AS paused
     FROM {ARRIVALS} WHERE {IN_LOOKBACK} AND delay_seconds > 300
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY stop_id ORDER BY scheduled_time) AS spell
+    SELECT *, count(*) FILTER (paused) OVER (PARTITION BY stop_id ORDER BY scheduled_time) AS spell
     FROM marked
 )
 SELECT stop_id, min(scheduled_time) AS spell_start, max(scheduled_time) AS spell_end,

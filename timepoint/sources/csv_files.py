@@ -81,7 +81,7 @@ class TextTable:
 
 
 class Directory:
-    """CSV files under a directory, with paths relative to it. A large file is read by many tasks."""
+    """CSV files under a directory, with paths relative to it. Large files are read in blocks."""
 
     def __init__(self, spark: SparkSession, path: str, recursive: bool = True) -> None:
         self._spark = spark

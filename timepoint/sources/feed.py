@@ -45,7 +45,9 @@ class Release:
 
     def change_stamps(self) -> dict[str, tuple[int, int]]:
         """The size and modification time of each file."""
-        return {path: files.change_stamp(self.spark, path) for path in map(self._locate, FEED_FILES)}
+        return {
+            path: files.change_stamp(self.spark, path) for path in map(self._locate, FEED_FILES)
+        }
 
     def _locate(self, feed_file: FeedFile) -> str:
         for name in (feed_file.file_name, f"{feed_file.line_table}.parquet"):
@@ -67,7 +69,9 @@ class Release:
         missing = [name for name in feed_file.required if name not in header]
         if missing:
             raise FeedError(f"{path} lacks the required column(s) {', '.join(missing)}")
-        absent = {name: _default(feed_file, name) for name in feed_file.columns if name not in header}
+        absent = {
+            name: _default(feed_file, name) for name in feed_file.columns if name not in header
+        }
         return lines.withColumns(absent).select("line_no", *feed_file.columns)
 
 
@@ -89,10 +93,12 @@ def read_folder_lines(source: CsvFiles, feed_file: FeedFile) -> DataFrame:
 
     A file that lacks a required column gives no lines.
     """
-    fields = (
-        F.when(F.isnull(f"index.{name}"), _default(feed_file, name)).otherwise(F.col(name)).alias(name)
-        for name in feed_file.columns
-    )
+
+    def field_or_default(name: str) -> Column:
+        in_header = F.isnotnull(f"index.{name}")
+        return F.when(in_header, F.col(name)).otherwise(_default(feed_file, name)).alias(name)
+
+    fields = map(field_or_default, feed_file.columns)
     has_required = " AND ".join(f"index.{name} IS NOT NULL" for name in feed_file.required)
     return (
         source.records(feed_file.file_name, feed_file.columns)

@@ -31,6 +31,12 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of files and folders that match a glob."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The greatest path that matches a glob."""
     file_system, location = _locate(spark, pattern)
@@ -84,3 +90,10 @@ def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_temporary_folder`` made in this run. Any other is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)

@@ -47,7 +47,9 @@ class Pointer:
 
     def folders_of(self, partitions: Collection[str] | None) -> list[str]:
         """The folders of some partitions, or all folders."""
-        return [each for each in self.folders if partitions is None or partition_of(each) in partitions]
+        return [
+            each for each in self.folders if partitions is None or partition_of(each) in partitions
+        ]
 
 
 class ConflictError(RuntimeError):
@@ -99,7 +101,9 @@ class Table:
         pointer = self.pointer()
         if pointer.schema is None:
             raise FileNotFoundError(f"No table is published at {self.path}")
-        return self._read_folders(pointer.folders_of(partitions), StructType.fromJson(pointer.schema))
+        return self._read_folders(
+            pointer.folders_of(partitions), StructType.fromJson(pointer.schema)
+        )
 
     def replace(
         self,
@@ -145,7 +149,10 @@ class Table:
         batch: Batch | None = None,
         partitions: Collection[str] | None = None,
     ) -> None:
-        """Replace ``partitions``, by default those of the changes, by ``combine(stored, changes)``."""
+        """Rewrite ``partitions`` as ``combine(stored, changes)``.
+
+        By default they are those that ``changes``, which has the table's columns, has rows for.
+        """
         if self.has_taken(batch):
             return
         pointer = self.pointer()

@@ -10,9 +10,14 @@ from timepoint.sources import files
 from timepoint.sources.published import Table
 
 
+def plain_path(folder: str, name: str) -> str:
+    """Where a table lies that is plain Parquet: one file, or a folder of them."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read plain Parquet at ``folder/name.parquet``, or else the table a job published there."""
-    plain = f"{folder}/{name}.parquet"
+    plain = plain_path(folder, name)
     if files.exists(spark, plain):
         return spark.read.schema(TABLE_SCHEMAS[name]).parquet(plain)
     return Table(spark, f"{folder}/{name}").read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from timepoint.execution import reusable
 from timepoint.functions.clock import utc_date
 from timepoint.functions.delays import is_delayed
 from timepoint.operators.keys import orphans, upsert
@@ -69,7 +70,14 @@ def raise_route_alerts(stream: Stream, store: Store, more_than: int = 10) -> Str
 
 def keep_trip_board(stream: Stream, store: Store) -> StreamingQuery:
     """Keep ``trip_board``: each run's furthest observed stop, by its newest report."""
-    current = ("scheduled_time", *REPORT_ORDER, "route_id", "stop_id", "delay_seconds", "is_delayed")
+    current = (
+        "scheduled_time",
+        *REPORT_ORDER,
+        "route_id",
+        "stop_id",
+        "delay_seconds",
+        "is_delayed",
+    )
 
     def advance(stored: DataFrame, new: DataFrame) -> DataFrame:
         return (
@@ -127,9 +135,12 @@ def track_delay_jumps(stream: Stream, store: Store) -> StreamingQuery:
 
     def store_batch(new_calls: DataFrame, batch: Batch) -> None:
         calls.append(calls.gathered(new_calls), batch)
-        days, runs = calls.partitions_in(new_calls), new_calls.select(*RUN_KEY).distinct()
+        runs = reusable(new_calls.select(*RUN_KEY).distinct())
+        days = calls.partitions_in(runs)
         found = delay_jumps(calls.read(days).join(runs, list(RUN_KEY), "left_semi"))
-        jumps.merge(found, lambda stored, new: new.union(orphans(stored, runs, RUN_KEY)), batch, days)
+        jumps.merge(
+            found, lambda stored, new: new.union(orphans(stored, runs, RUN_KEY)), batch, days
+        )
 
     landing = stream.read().select(*RUN_KEY, *RUN_ORDER, "stop_id", "delay_seconds")
     return stream.start(landing, store_batch)

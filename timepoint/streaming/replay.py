@@ -2,37 +2,52 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from timepoint.execution import scratch_folder
+from timepoint.execution import scratch_folder, scratch_scope
 from timepoint.sources import files
 from timepoint.sources.parquet import write_parquet
 from timepoint.streaming.stream import Stream
 
+Job = Callable[[Stream], StreamingQuery]
 
-def replay(
-    history: DataFrame, order_by: str, job: Callable[[Stream], StreamingQuery], deliveries: int = 3
-) -> None:
+
+def replay_in_order(history: DataFrame, order_by: str, job: Job, batches: int = 3) -> None:
     """Deliver all of ``history``, unchanged, in consecutive ranges of the column ``order_by``.
 
     The deliveries are of about equal size and may each be many files. The job resumes from its
     checkpoint for each, which keeps the batches in order.
     """
     spark = history.sparkSession
-    folder = scratch_folder(spark, "replay")
-    stream = Stream(spark, f"{folder}/landed-*", f"{folder}/progress")
     position = F.col(order_by)
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    shares = [number / batches for number in range(1, batches + 1)]
     ends = history.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
     delivery = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
-    write_parquet(history.withColumn("delivery", delivery), f"{folder}/waiting", "delivery")
-    for number in range(deliveries):
-        waiting = f"{folder}/waiting/delivery={number}"
-        if not files.exists(spark, waiting):
-            write_parquet(history.limit(0), waiting)
-        files.rename(spark, waiting, f"{folder}/landed-{number}")
-        job(stream).awaitTermination()
+    with scratch_scope(spark):
+        folder = scratch_folder(spark, "replay")
+        write_parquet(history.withColumn("delivery", delivery), f"{folder}/waiting", "delivery")
+        for number in range(batches):
+            waiting = f"{folder}/waiting/delivery={number}"
+            if not files.exists(spark, waiting):
+                write_parquet(history.limit(0), waiting)
+            files.rename(spark, waiting, f"{folder}/landed-{number}")
+            job(Stream(spark, f"{folder}/landed-*", f"{folder}/progress")).awaitTermination()
+
+
+def replay_in_any_order(history: DataFrame, path: str, job: Job, batches: int = 3) -> None:
+    """Stream the Parquet files of ``history`` from ``path``, where they lie.
+
+    Only a table with too few files for several batches is copied, split by its first column.
+    """
+    spark = history.sparkSession
+    data_files = files.count_matches(spark, f"{path}/*.parquet")
+    if data_files < batches:
+        replay_in_order(history, history.columns[0], job, batches)
+    else:
+        progress_dir, per_batch = scratch_folder(spark, "replay"), math.ceil(data_files / batches)
+        job(Stream(spark, path, progress_dir, files_per_batch=per_batch)).awaitTermination()

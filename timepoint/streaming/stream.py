@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from timepoint.execution import cached, no_rows
+from timepoint.execution import cached, no_rows, scratch_scope
 from timepoint.schemas import TABLE_SCHEMAS
 from timepoint.sources.published import Batch
 
@@ -48,7 +48,8 @@ class Stream:
             # A stream's own session may turn adaptive execution off, and with it the splitting
             # of hot keys. The union moves the batch to the main session.
             batch_rows = no_rows(self.spark, batch_rows.schema).union(batch_rows)
-            store_batch(batch_rows, Batch(f"stream-{query_id}", number))
+            with scratch_scope(self.spark):
+                store_batch(batch_rows, Batch(f"stream-{query_id}", number))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
