@@ -16,6 +16,12 @@ from timepoint.session import build_session
 from timepoint.sources import files
 from timepoint.sources.store import Store
 
+# Settings that make small inputs take the paths meant for large ones: cut groups and graph blocks.
+AS_IF_LARGE = {SMALL_INPUT_SETTING: 0, SLICE_ROWS_SETTING: 7, BLOCK_EDGES_SETTING: 400}
+
+# The data folders on which every query must be right, with the settings for each.
+DATA_FOLDERS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -79,16 +85,15 @@ def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, object]],
 
 @pytest.fixture
 def as_if_large(configure: Callable) -> None:
-    """Make small inputs take the paths meant for large ones: cut groups and many graph blocks."""
-    configure({SMALL_INPUT_SETTING: 0, SLICE_ROWS_SETTING: 7, BLOCK_EDGES_SETTING: 400})
+    """Treat the test's inputs as large."""
+    configure(AS_IF_LARGE)
 
 
-@pytest.fixture(params=["sample", "awkward as if large", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each data folder on which every query must be right."""
-    if request.param.endswith("as if large"):
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(request.param.split()[0])
+@pytest.fixture(params=DATA_FOLDERS)
+def data_dir(request: pytest.FixtureRequest, configure: Callable) -> str:
+    """Each of the data folders in turn."""
+    configure(DATA_FOLDERS[request.param])
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

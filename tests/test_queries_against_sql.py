@@ -1,8 +1,12 @@
 """Every query that SQL can state gives exactly the rows, columns and types of that SQL."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.conftest import DATA_FOLDERS
 from timepoint.queries import (
     analysis,
     analysis_sql,
@@ -120,9 +124,35 @@ WINDOWED = (
 )
 
 
+@pytest.fixture(scope="module", params=DATA_FOLDERS)
+def comparisons(request, spark):
+    """The selected comparisons on one folder. Tiny jobs idle most cores, so four run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["query"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+        and item.callspec.params["comparisons"] == request.param
+    ]
+    own = threading.local()
+
+    def open_session():
+        own.spark = spark.newSession()
+        for name, value in DATA_FOLDERS[request.param].items():
+            own.spark.conf.set(name, value)
+
+    def compare(query):
+        result = query(own.spark, data_dir)
+        assert_matches_sql(result, data_dir, RESULTS[query], query in SORTED_RESULTS)
+
+    pool = ThreadPoolExecutor(4, initializer=open_session)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", RESULTS)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, RESULTS[query], query in SORTED_RESULTS)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
 
 
 @pytest.mark.parametrize("query", WINDOWED)
