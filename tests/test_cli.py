@@ -55,3 +55,8 @@ def test_a_query_takes_options_and_can_be_saved(run, spark, sample, tmp_path):
 def test_bad_command_lines_are_refused(run, line):
     with pytest.raises(SystemExit):
         run(line)
+
+
+def test_a_faulty_input_ends_with_a_plain_message(run, tmp_path):
+    with pytest.raises(SystemExit, match="has no routes.txt"):
+        run(f"load-dimensions {tmp_path} {tmp_path}/store")

@@ -81,9 +81,10 @@ def test_severity_limits_are_inclusive(check):
 
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(check):
+    all_spaces = "\t\n\v\f\r" + "".join(filter(str.isspace, map(chr, range(32, 0x3001))))
     zero_width = "\N{ZERO WIDTH SPACE}a"
     expected = {"a": "a", "a\n": "a", "\t\xa0a \n b\N{EM SPACE}": "a \n b", " ": "", None: None}
-    check(text.strip("value"), expected | {zero_width: zero_width, text.WHITE_SPACE: ""})
+    check(text.strip("value"), expected | {zero_width: zero_width, all_spaces: ""})
 
 
 def test_integers(check):

@@ -127,6 +127,15 @@ def test_a_missing_column_fails_before_anything_is_written(release, feed, store,
     assert not Path(store.path).exists()
 
 
+@pytest.mark.parametrize(
+    "header", ["\N{BYTE ORDER MARK}route_id", '\N{BYTE ORDER MARK}"route_id"', "\r\n\nroute_id"]
+)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_required_column_is_found_however_the_file_begins(release, feed, header, line_end):
+    Path(feed, "routes.txt").write_bytes(f"{header}{line_end}R1{line_end}".encode())
+    assert rows_of(release(feed).lines(ROUTES)) == [(1, "R1", "", "", "", "3")]
+
+
 def test_a_bad_timetable_header_keeps_the_dimensions_from_being_replaced(release, feed, store):
     Path(feed, "stop_times.txt").write_text("trip_id,stop_id\nT1,S1\n")
     with pytest.raises(FeedError, match="arrival_time"):
@@ -148,10 +157,10 @@ def test_a_restart_skips_finished_tables_and_a_new_seed_does_not(
     first_draw = bag(store.arrivals().read())
 
     end_to_end.feed_to_reports(release(tiny), MONDAY, 1, store)
-    assert Counter(versions(store).values()) == {1: 21}
+    assert Counter(versions(store).values()) == {1: 25}
 
     end_to_end.feed_to_reports(release(tiny), MONDAY, 2, store)
-    assert Counter(versions(store).values()) == {2: 21}
+    assert Counter(versions(store).values()) == {2: 25}
     assert bag(store.arrivals().read()) != first_draw
 
     end_to_end.feed_to_reports(release(tiny), MONDAY, 1, store)

@@ -35,7 +35,7 @@ from timepoint.schemas import DIMENSION_FILES, STORED_TABLES
 from timepoint.session import build_session
 from timepoint.sources.database import Database
 from timepoint.sources.feed import Release, open_feed_folders
-from timepoint.sources.published import Batch, Table
+from timepoint.sources.published import Batch, ConflictError, Table
 from timepoint.sources.store import DAY, Store
 from timepoint.sources.tables import read_stored_tables, read_table
 from timepoint.streaming import ingest, monitors
@@ -203,7 +203,7 @@ def stream(
 ) -> None:
     """Run a streaming job over the Parquet files that land in a folder."""
     if job == "timetable" and service_date is None:
-        raise SystemExit("The timetable stream needs --service-date")
+        raise ValueError("The timetable stream needs --service-date")
     start, *arguments = {
         "arrivals": (ingest.store_arrivals, store_dir),
         "timetable": (ingest.load_timetable, store_dir, service_date),
@@ -306,7 +306,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     function, show, save = (arguments.pop(name) for name in ("function", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("timepoint").setLevel(logging.INFO)
-    result = function(SparkSession.getActiveSession() or build_session(), **arguments)
+    try:
+        result = function(SparkSession.getActiveSession() or build_session(), **arguments)
+    except (ValueError, FileNotFoundError, ConflictError) as problem:
+        raise SystemExit(f"timepoint: {problem}") from problem
     if result is not None and save:
         result.write.parquet(save)
     elif result is not None:

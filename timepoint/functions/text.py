@@ -7,52 +7,44 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.clock import DAY_SECS, HOUR_SECS
 
-# The characters that have the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
-    "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-)
-
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59, the range of a valid time.
 FIRST_EPOCH_SECOND = -62_135_596_800
 LAST_EPOCH_SECOND = 253_402_300_799
 
+_SPACE = r"\p{IsWhite_Space}"
+_PADDING = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 _VISIBLE_ASCII = r"\A[!-~]*+\z"
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_UNSIGNED = r"\A[0-9]+\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_UNSIGNED = "[0-9]++"
+_INTEGER = "[+-]?[0-9]++"
+_DECIMAL = rf"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE]{_INTEGER})?"
 _PLAIN_CLOCK = r"\A[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-_CLOCK_PART = r"\p{IsWhite_Space}*+([+-]?[0-9]++)\p{IsWhite_Space}*+"
+_CLOCK_PART = f"{_SPACE}*+({_INTEGER}){_SPACE}*+"
 _ANY_CLOCK = rf"\A{_CLOCK_PART}:{_CLOCK_PART}:{_CLOCK_PART}(?::|\z)"
 
 
 def strip(text: str) -> Column:
     """The text without Unicode white space at either end."""
-    # Most fields have none at all, and seeing that is several times faster than trimming.
-    return F.when(F.col(text).rlike(_VISIBLE_ASCII), F.col(text)).otherwise(
-        F.btrim(text, F.lit(WHITE_SPACE))
-    )
+    # Most fields have none at all, and seeing that is several times faster than replacing.
+    is_plain = F.col(text).rlike(_VISIBLE_ASCII)
+    return F.when(is_plain, F.col(text)).otherwise(F.regexp_replace(text, _PADDING, ""))
 
 
 def parse_integer(text: str) -> Column:
     """A 32-bit integer written as an optional sign and ASCII digits."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(_INTEGER), stripped.try_cast("int"))
+    return _if_written_as(text, _INTEGER).try_cast("int")
 
 
 def parse_stop_sequence(text: str) -> Column:
     """A position on a trip written in ASCII digits alone, or 0 where it is unreadable."""
-    stripped = strip(text)
-    return F.coalesce(F.when(stripped.rlike(_UNSIGNED), stripped.try_cast("int")), F.lit(0))
+    return F.coalesce(_if_written_as(text, _UNSIGNED).try_cast("int"), F.lit(0))
 
 
 def parse_coordinate(text: str) -> Column:
     """Decimal degrees, rounded exactly to six places; null unless the result is below 10,000."""
-    stripped = strip(text)
+    number = _if_written_as(text, _DECIMAL)
     # The double only screens out extreme exponents, which an exact conversion would spell out.
-    size = F.abs(F.when(stripped.rlike(_DECIMAL), stripped.try_cast("double")))
-    screened = F.when(size < 1e-8, F.lit("0")).when(size < 1e5, stripped)
-    return screened.try_cast("decimal(10,6)")
+    size = F.abs(number.try_cast("double"))
+    return F.when(size < 1e-8, "0").when(size < 1e5, number).try_cast("decimal(10,6)")
 
 
 def parse_compact_date(text: str) -> Column:
@@ -86,3 +78,9 @@ def time_on(service_date: Column, clock_secs: Column) -> Column:
     midnight = F.unix_date(service_date).cast("bigint") * DAY_SECS
     valid = clock_secs.between(FIRST_EPOCH_SECOND - midnight, LAST_EPOCH_SECOND - midnight)
     return F.when(valid, F.timestamp_seconds(midnight + clock_secs))
+
+
+def _if_written_as(text: str, pattern: str) -> Column:
+    """The text without padding if it has this form, which is stricter than a cast; else null."""
+    found = F.regexp_extract(text, rf"\A{_SPACE}*+({pattern}){_SPACE}*+\z", 1)
+    return F.nullif(found, F.lit(""))

@@ -48,26 +48,23 @@ def load_arrivals(
     same table.
     """
     spark = store.spark
-    lines = release.lines(STOP_TIMES)
-    trips, stops = read_tables(spark, dimensions_dir or store.path, "trips", "stops")
-    checked = check_stop_times(lines, trips, stops, F.lit(service_date))
-    accepted = checked.accepted()
-    if max_rows is not None:
-        accepted = timetable.first_in_file_order(accepted, max_rows)
-    arrivals = timetable.modelled_arrivals(timetable.calls_on(accepted, service_date), seed)
-
-    # A service day spans about two dates, so each task writes its own rows without a shuffle.
     table, quarantine = store.arrivals(), store.quarantine(STOP_TIMES.name)
-
-    def store_accepted() -> Row:
-        table.replace(in_stored_form(arrivals), batch=batch)
-        return delay_statistics(table.read()).first()
-
-    def store_rejected() -> int:
-        quarantine.replace(checked.rejected(), batch=batch)
-        return quarantine.read().count()
-
-    statistics, skipped = concurrently(spark, store_accepted, store_rejected)
+    if not (table.has_taken(batch) and quarantine.has_taken(batch)):
+        trips, stops = read_tables(spark, dimensions_dir or store.path, "trips", "stops")
+        checked = check_stop_times(release.lines(STOP_TIMES), trips, stops, F.lit(service_date))
+        calls = timetable.calls_on(checked.accepted(), service_date)
+        if max_rows is not None:
+            calls = timetable.first_in_file_order(calls, max_rows)
+        # A service day spans about two dates, so each task writes its rows without a shuffle.
+        arrivals = in_stored_form(timetable.modelled_arrivals(calls, seed))
+        concurrently(
+            spark,
+            lambda: table.replace(arrivals, batch=batch),
+            lambda: quarantine.replace(checked.rejected(), batch=batch),
+        )
+    statistics, skipped = concurrently(
+        spark, delay_statistics(table.read()).first, quarantine.read().count
+    )
     outcome = ArrivalLoad(statistics.total_arrivals, skipped, statistics)
     log.info("Loaded %s", outcome)
     return outcome

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from timepoint.execution import concurrently
+from timepoint.execution import concurrently, local_rows
 from timepoint.operators.keys import orphans
 from timepoint.operators.validation import check_dimension, check_trips
 from timepoint.schemas import CALENDAR, DEPENDENTS, DIMENSION_FILES, ROUTES, STOPS, TRIPS, FeedFile
@@ -60,8 +60,12 @@ def load_dimension(
     """Replace one dimension and its quarantine. Trips are checked against the stored routes.
 
     With ``cascade``, the tables that refer to the dimension are emptied first, so that no
-    state in between holds rows whose parent is gone.
+    state in between holds rows whose parent is gone. The counts are published last, in
+    ``load_counts``, and tell a restart that the ``batch`` is done.
     """
+    record = store.table(f"load_counts/{feed_file.name}")
+    if record.has_taken(batch) and store.table(feed_file.table).has_taken(batch):
+        return LoadCounts(*record.read().first())
     lines = release.lines(feed_file)
     if cascade:
         for dependent in map(store.table, DEPENDENTS[feed_file.table]):
@@ -82,6 +86,7 @@ def load_dimension(
         partial(publish, store.quarantine(feed_file.name), checked.rejected()),
     )
     counts = LoadCounts(feed_file.name, lines_read, kept, rejected, lines_read - rejected - kept)
+    record.replace(local_rows(store.spark, [counts._asdict()]), batch=batch)
     log.info("Loaded %s", counts)
     return counts
 

@@ -5,12 +5,13 @@ An empty field is ``''``. A null means that the line was cut short before that f
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.execution import concurrently
+from timepoint.execution import concurrently, materialize
 from timepoint.schemas import FEED_FILES, FeedFile
 from timepoint.sources import files
 from timepoint.sources.csv_files import CsvFiles, Directory, TextTable
@@ -21,6 +22,7 @@ class FeedError(ValueError):
     """A feed lacks a file or a column without which it cannot be loaded."""
 
 
+@dataclass(frozen=True)
 class Release:
     """One timetable release in a folder.
 
@@ -28,20 +30,28 @@ class Release:
     into fields, such as ``feed_routes.parquet``.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-        self._lines: dict[FeedFile, DataFrame] = {}
+    spark: SparkSession
+    path: str
 
     def lines(self, feed_file: FeedFile) -> DataFrame:
         """The lines of one file. Raises ``FeedError`` if it or a required column is missing."""
-        if feed_file not in self._lines:
-            self._lines[feed_file] = self._read(feed_file)
-        return self._lines[feed_file]
+        path, header = self._locate(feed_file), self._header(feed_file)
+        present = [name for name in feed_file.columns if name in header]
+        if path.endswith(".parquet"):
+            lines = self.spark.read.schema(feed_file.line_schema).parquet(path)
+        else:
+            directory = Directory(self.spark, self.path, recursive=False)
+            records = directory.records(feed_file.file_name, present)
+            lines = materialize(records.selectExpr("record_no AS line_no", *present))
+        columns = (
+            F.col(name) if name in present else _default(feed_file, name).alias(name)
+            for name in feed_file.columns
+        )
+        return lines.select("line_no", *columns)
 
     def require(self, *feed_files: FeedFile) -> None:
-        """Open these files now, so that a load fails before it has written anything."""
-        concurrently(self.spark, *(partial(self.lines, feed_file) for feed_file in feed_files))
+        """Check the headers of these files, so that a load fails before it has written anything."""
+        concurrently(self.spark, *(partial(self._header, feed_file) for feed_file in feed_files))
 
     def change_stamps(self) -> dict[str, tuple[int, int]]:
         """The size and modification time of each file."""
@@ -55,24 +65,16 @@ class Release:
                 return f"{self.path}/{name}"
         raise FeedError(f"{self.path} has no {feed_file.file_name}")
 
-    def _read(self, feed_file: FeedFile) -> DataFrame:
+    def _header(self, feed_file: FeedFile) -> list[str]:
         path = self._locate(feed_file)
         if path.endswith(".parquet"):
-            lines = self.spark.read.parquet(path)
-            header = lines.columns
+            header = self.spark.read.parquet(path).columns
         else:
-            directory = Directory(self.spark, self.path, recursive=False)
-            found = directory.headers(feed_file.file_name).first()
-            header = found.header if found else []
-            records = directory.records(feed_file.file_name, feed_file.columns)
-            lines = records.withColumnRenamed("record_no", "line_no")
+            header = list(self.spark.read.csv(path, multiLine=True, escape='"').first() or ())
         missing = [name for name in feed_file.required if name not in header]
         if missing:
             raise FeedError(f"{path} lacks the required column(s) {', '.join(missing)}")
-        absent = {
-            name: _default(feed_file, name) for name in feed_file.columns if name not in header
-        }
-        return lines.withColumns(absent).select("line_no", *feed_file.columns)
+        return header
 
 
 def open_feed_folders(spark: SparkSession, path: str) -> CsvFiles:
