@@ -138,6 +138,14 @@ def test_a_table_of_many_unordered_files_is_streamed_in_place(spark, awkward, tm
     assert_matches_sql(query(spark, str(tmp_path)), awkward, sql)
 
 
+def test_two_streams_that_feed_one_table_number_their_batches_apart(spark, tmp_path, store):
+    for depot in ("north", "south"):
+        landing = made_up.write_tables(tmp_path / depot, {"bus_arrivals": made_up.arrivals({})})
+        source = Stream(spark, f"{landing}/bus_*", f"{tmp_path}/progress/{depot}")
+        keep_rollups(source, store).awaitTermination()
+    assert column_of(store.rollup("system").read(), "total_arrivals") == [2]
+
+
 def test_a_row_between_two_others_withdraws_their_jump(deliver, store):
     deliver(monitors.track_delay_jumps, call(0, 0, stop_id="A"), call(10, 400, stop_id="C"))
     assert column_of(store.table("delay_jumps").read(), "delay_change") == [400]

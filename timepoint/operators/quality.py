@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -150,7 +151,8 @@ def arrival_problems(
         "delay_mismatch": ~observed_micros.eqNullSafe(stated_micros),
     }
     problems = F.explode(F.array(*(F.when(fault, name) for name, fault in faults.items())))
-    own_problems = checked.select("arrival_id", problems.alias("problem")).dropna()
+    faulty = checked.where(reduce(or_, faults.values()))
+    own_problems = faulty.select("arrival_id", problems.alias("problem")).dropna()
 
     resent_events = reusable(
         arrivals.groupBy(*EVENT_KEY)

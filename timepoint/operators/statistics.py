@@ -7,6 +7,9 @@ a stored rollup, and gives the same answer from both.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +65,12 @@ def summarize_hourly(facts: DataFrame, *keys: str) -> DataFrame:
     return summarize(facts, time_bucket(time_column(facts)).alias("hour_bucket"), *keys)
 
 
+def row_counts(tables: Mapping[str, DataFrame], name: str, count: str) -> DataFrame:
+    """One row per table, with its key in the column ``name`` and its size in ``count``."""
+    sizes = (rows.agg(F.lit(key), F.count("*")) for key, rows in tables.items())
+    return reduce(DataFrame.union, sizes).toDF(name, count)
+
+
 def mean_delay_secs() -> Column:
     """The mean of the known delays, in whole seconds."""
     return rounded_ratio("delay_sum", "delay_count")

@@ -63,7 +63,7 @@ def load_dimension(
     state in between holds rows whose parent is gone. The counts are published last, in
     ``load_counts``, and tell a restart that the ``batch`` is done.
     """
-    record = store.table(f"load_counts/{feed_file.name}")
+    record = store.load_counts(feed_file.name)
     if record.has_taken(batch) and store.table(feed_file.table).has_taken(batch):
         return LoadCounts(*record.read().first())
     lines = release.lines(feed_file)

@@ -9,9 +9,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.execution import concurrently, local_rows, reusable
+from timepoint.execution import concurrently, reusable
 from timepoint.operators import quality, timetable
 from timepoint.operators.keys import flag_known
+from timepoint.operators.statistics import row_counts
 from timepoint.operators.validation import (
     CheckedLines,
     check_dimension,
@@ -19,19 +20,10 @@ from timepoint.operators.validation import (
     check_stop_times,
 )
 from timepoint.plans import arrivals, dimensions, end_to_end, folders, history
-from timepoint.schemas import (
-    CALENDAR,
-    DIMENSION_FILES,
-    ROUTES,
-    STOP_TIMES,
-    STOPS,
-    STORED_TABLES,
-    TRIPS,
-    FeedFile,
-)
+from timepoint.schemas import CALENDAR, DIMENSION_FILES, ROUTES, STOP_TIMES, STOPS, TRIPS, FeedFile
 from timepoint.sources.feed import Release, open_feed_folders, read_records
 from timepoint.sources.store import DAY, Store
-from timepoint.sources.tables import read_table, read_tables
+from timepoint.sources.tables import read_stored_tables, read_table, read_tables
 
 SERVICE_DATE = date(2024, 1, 15)
 SEED = 42
@@ -41,8 +33,9 @@ def load_reference_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load a release's routes, stops, trips and calendar, and account for every line."""
-    counts = dimensions.load_dimensions(Release(spark, data_dir), Store.at(spark, output_dir))
-    return local_rows(spark, (table._asdict() for table in counts))
+    store = Store.at(spark, output_dir)
+    loaded = dimensions.load_dimensions(Release(spark, data_dir), store)
+    return reduce(DataFrame.union, (store.load_counts(each.table_name).read() for each in loaded))
 
 
 def load_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -173,22 +166,18 @@ def reload_with_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table sizes in a copy of the store before and after its stops are reloaded in cascade."""
     store = Store.at(spark)
 
-    def stored_rows(name: str) -> int:
-        return store.table(name).read().count()
-
-    def copy(name: str) -> int:
-        rows = read_table(spark, data_dir, name)
+    def copy(name: str, rows: DataFrame) -> None:
         if name == "bus_arrivals":
             history.write_arrivals(rows, store.arrivals())
         else:
             store.table(name).replace(rows)
-        return stored_rows(name)
 
-    before = concurrently(spark, *(partial(copy, name) for name in STORED_TABLES))
+    originals = read_stored_tables(spark, data_dir)
+    concurrently(spark, *(partial(copy, name, rows) for name, rows in originals.items()))
+    before = row_counts(read_stored_tables(spark, store.path), "table_name", "rows_before")
     dimensions.load_dimension(STOPS, Release(spark, data_dir), store, cascade=True)
-    after = concurrently(spark, *(partial(stored_rows, name) for name in STORED_TABLES))
-    columns = ("table_name", "rows_before", "rows_after")
-    return local_rows(spark, (dict(zip(columns, row)) for row in zip(STORED_TABLES, before, after)))
+    after = row_counts(read_stored_tables(spark, store.path), "table_name", "rows_after")
+    return before.join(after, "table_name")
 
 
 def feed_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:

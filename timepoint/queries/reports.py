@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint import sql
-from timepoint.execution import local_rows
 from timepoint.operators import reports, runs
+from timepoint.operators.statistics import row_counts
 from timepoint.plans.report_suite import publish_reports
 from timepoint.sources.store import Store
 from timepoint.sources.tables import read_table, read_tables
@@ -82,8 +82,9 @@ def run_report_suite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the eight standard reports, and count the rows of each."""
-    counts = publish_reports(data_dir, Store.at(spark, output_dir))
-    return local_rows(spark, ({"report_name": name, "row_count": counts[name]} for name in counts))
+    store = Store.at(spark, output_dir)
+    published = {name: store.report(name).read() for name in publish_reports(data_dir, store)}
+    return row_counts(published, "report_name", "row_count")
 
 
 def sql_severity_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.execution import local_rows, runs_locally, scratch_folder
+from timepoint.execution import runs_locally, scratch_folder
 from timepoint.functions.clock import utc
 from timepoint.operators.statistics import statistic_aggregates
 from timepoint.plans import compaction, history
@@ -128,8 +128,9 @@ def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = No
     so it serves for a trial in local mode and not on a cluster.
     """
     url = url or spark.conf.get(DATABASE_URL_SETTING, None) or _embedded_database_url(spark)
-    counts = Database(spark, url).publish(read_stored_tables(spark, data_dir))
-    return local_rows(spark, ({"table_name": name, "row_count": counts[name]} for name in counts))
+    database = Database(spark, url)
+    published = database.publish(read_stored_tables(spark, data_dir))
+    return reduce(DataFrame.union, map(database.row_count, published))
 
 
 def _embedded_database_url(spark: SparkSession) -> str:

@@ -44,6 +44,10 @@ class Store:
         """The rows of an input that were refused, each with a ``reason``."""
         return self.table(f"quarantine/{name}", partition_by)
 
+    def load_counts(self, name: str) -> Table:
+        """What became of the lines of a dimension in its last load."""
+        return self.table(f"load_counts/{name}")
+
     def report(self, name: str) -> Table:
         """The latest published edition of a report."""
         return self.table(f"reports/{name}")
