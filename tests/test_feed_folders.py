@@ -153,3 +153,16 @@ def test_large_files_are_read_in_blocks_even_if_quotes_span_them(spark, configur
     directory = Directory(spark, write_files(tmp_path, texts))
     records = directory.records("stop_times.txt", STOP_TIMES.columns)
     assert bag(records, "file_path", "record_no", *STOP_TIMES.columns) == plain_records(texts)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_records_of_a_large_text_are_spread_over_tasks(frame):
+    long_field = 'a""\n' * 300_000
+    text = f'trip_id\n"{long_field}"\n' + "".join(f"{number:030d}\n" for number in range(120_000))
+    texts = frame("feed_files", [{"file_path": "big/stop_times.txt", "file_text": text}])
+    records = TextTable(texts).records("stop_times.txt", ["trip_id"])
+
+    per_task = bag(records.selectExpr("spark_partition_id()"))
+    assert per_task.total() == 120_001
+    assert max(per_task.values()) < 20_000
+    assert records.where("record_no = 1").first().trip_id == 'a"\n' * 300_000

@@ -78,6 +78,12 @@ class TestPublishedTable:
         assert stored_history.read().count() == rows + 2
         assert stored_history.has_taken(Batch("live"))
 
+    def test_appending_rows_with_other_columns_loses_none(self, spark, store):
+        table = store.table("numbers")
+        table.append(spark.range(1).selectExpr("id", "'first' AS old"))
+        table.append(spark.range(1, 2).selectExpr("'second' AS new", "id"))
+        assert rows_of(table.read().orderBy("id")) == [(0, "first", None), (1, None, "second")]
+
     def test_a_pointer_is_never_overwritten(self, spark, tmp_path):
         files.create_text(spark, f"{tmp_path}/1.json", "first")
         with pytest.raises(FileExistsError):

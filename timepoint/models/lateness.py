@@ -6,6 +6,7 @@ week. A logistic regression turns that into a probability.
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -39,14 +40,7 @@ def fit(arrivals: DataFrame, store: Store) -> None:
         .groupBy(F.round("expected").alias("expected"), is_delayed().cast("double").alias("label"))
         .count()
     )
-    delayed_share = outcomes.selectExpr("nvl(sum(label * count) / sum(count), 0.5D)").first()[0]
-    slope, intercept = 0.0, 20 * (delayed_share - 0.5)
-    if 0 < delayed_share < 1 and not outcomes.isEmpty():
-        vectors = outcomes.withColumn("features", array_to_vector(F.array("expected")))
-        curve = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(vectors)
-        slope, intercept = float(curve.coefficients[0]), curve.intercept
-    parameters = {"slope": slope, "intercept": intercept, "delayed_share": delayed_share}
-    model.store.table("curve").replace(local_rows(store.spark, [parameters]))
+    model.store.table("curve").replace(local_rows(store.spark, [_fit_curve(outcomes)]))
 
 
 def predict(planned: DataFrame, store: Store) -> DataFrame:
@@ -75,6 +69,20 @@ def backtest(arrivals: DataFrame, first_test_date: date, store: Store) -> Row:
     )
 
 
+def _fit_curve(outcomes: DataFrame) -> dict[str, float]:
+    counts = dict(outcomes.groupBy("label").sum("count").collect())
+    delayed, others = counts.get(1, 0), counts.get(0, 0)
+    if delayed and others:
+        vectors = outcomes.withColumn("features", array_to_vector(F.array("expected")))
+        curve = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(vectors)
+        slope, intercept = float(curve.coefficients[0]), curve.intercept
+    else:
+        # With one outcome or none there is nothing to regress, so the odds are only smoothed.
+        slope, intercept = 0.0, math.log((delayed + 1) / (others + 1))
+    delayed_share = delayed / max(delayed + others, 1)
+    return {"slope": slope, "intercept": intercept, "delayed_share": delayed_share}
+
+
 def _model(store: Store) -> AdditiveModel:
     return AdditiveModel(store.section("model"), _GROUPINGS, prior_rows=10)
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from timepoint.execution import input_bytes, is_small, materialize
+from timepoint.execution import input_bytes, is_small, materialize, shuffle_partitions
 from timepoint.operators.ordered import OrderedGroups
 from timepoint.sources import files
 
@@ -26,6 +27,8 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
+_LARGE_TEXT_BYTES = 4 * 2**20
+
 
 class CsvFiles(Protocol):
     """A collection of CSV files. Empty lines are no records, and the first record is the header."""
@@ -50,7 +53,10 @@ class CsvFiles(Protocol):
 
 @dataclass(frozen=True)
 class TextTable:
-    """CSV files held whole in the ``file_path`` and ``file_text`` columns of a table."""
+    """CSV files held whole in the ``file_path`` and ``file_text`` columns of a table.
+
+    One task cuts a text into records. If some text is large, all tasks share the work from there.
+    """
 
     texts: DataFrame
 
@@ -67,11 +73,19 @@ class TextTable:
             .select("file_path", "text", *_layout(names))
             .select("file_path", "index", "width", split.alias("record_no", "record"))
         )
+        if self._has_large_file:
+            tasks = shuffle_partitions(records.sparkSession)
+            records = records.repartition(tasks, "file_path", "record_no")
         return _bind(records.where("record_no > 0"), names)
 
     def size_in_bytes(self) -> int:
         return input_bytes(self.texts)
 
+    @cached_property
+    def _has_large_file(self) -> bool:
+        large = self.texts.where(F.octet_length("file_text") > _LARGE_TEXT_BYTES)
+        return not is_small(self.texts) and not large.isEmpty()
+
     def _with_header(self, file_name: str) -> DataFrame:
         named = self.texts.where(F.col("file_path").endswith(f"/{file_name}"))
         first = F.regexp_extract("text", _RECORD, 0)

@@ -51,6 +51,22 @@ class Pointer:
             each for each in self.folders if partitions is None or partition_of(each) in partitions
         ]
 
+    def after(
+        self,
+        written: list[str],
+        schema: StructType,
+        replaced: Collection[str] | None,
+        batch: Batch | None,
+    ) -> Pointer:
+        """The next state. While earlier rows remain, their columns and batches remain too."""
+        taken = {batch.source: batch.number} if batch else {}
+        if replaced is None or self.schema is None:
+            return Pointer(self.number + 1, schema.jsonValue(), written, taken)
+        stored = StructType.fromJson(self.schema)
+        columns = StructType([*stored, *(new for new in schema if new.name not in stored.names)])
+        kept = [folder for folder in self.folders if partition_of(folder) not in replaced]
+        return Pointer(self.number + 1, columns.jsonValue(), kept + written, self.batches | taken)
+
 
 class ConflictError(RuntimeError):
     """Another job changed the same partitions first. Nothing was published; run this one again."""
@@ -133,10 +149,7 @@ class Table:
         affected = None if partitions is None else {*partitions, *map(partition_of, written)}
         if read_at and read_at.folders_of(affected) != now.folders_of(affected):
             raise ConflictError(f"{self.path} was changed while its rows were being rewritten")
-        replaced = set(now.folders_of(partitions))
-        folders = [folder for folder in now.folders if folder not in replaced] + written
-        batches = ({} if partitions is None else now.batches) | dict([batch] if batch else [])
-        self._publish(Pointer(now.number + 1, rows.schema.jsonValue(), folders, batches))
+        self._publish(now.after(written, rows.schema, partitions, batch))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``. With a ``batch``, repeating the call adds nothing."""

@@ -27,7 +27,7 @@ def replay_in_order(history: DataFrame, order_by: str, job: Job, batches: int =
     position = F.col(order_by)
     shares = [number / batches for number in range(1, batches + 1)]
     ends = history.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-    delivery = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
+    delivery = sum((F.when(position > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
     with scratch_scope(spark):
         folder = scratch_folder(spark, "replay")
         write_parquet(history.withColumn("delivery", delivery), f"{folder}/waiting", "delivery")
