@@ -21,6 +21,7 @@ AS_IF_LARGE = {SMALL_INPUT_SETTING: 0, SLICE_ROWS_SETTING: 7, BLOCK_EDGES_SETTIN
 
 # The data folders on which every query must be right, with the settings for each.
 DATA_FOLDERS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
+FOLDER_NAMES = ["sample", "awkward", pytest.param("empty", marks=pytest.mark.slow)]
 
 
 @pytest.fixture(scope="session")
@@ -89,7 +90,7 @@ def as_if_large(configure: Callable) -> None:
     configure(AS_IF_LARGE)
 
 
-@pytest.fixture(params=DATA_FOLDERS)
+@pytest.fixture(params=FOLDER_NAMES)
 def data_dir(request: pytest.FixtureRequest, configure: Callable) -> str:
     """Each of the data folders in turn."""
     configure(DATA_FOLDERS[request.param])

@@ -18,6 +18,7 @@ def run(spark, capsys):
     return execute
 
 
+@pytest.mark.slow
 def test_from_a_release_to_maintained_tables(run, tiny, store, tmp_path):
     out, observed = store.path, f"{tiny}/bus_arrivals.parquet"
     run(f"load-release {tiny} {out} --service-date 2024-01-15 --seed 1")

@@ -22,7 +22,14 @@ def write_files(folder: Path, texts: dict[str, str]) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["sample table", "awkward table", "awkward directory", "empty table"])
+@pytest.fixture(
+    params=[
+        "awkward table",
+        "awkward directory",
+        pytest.param("sample table", marks=pytest.mark.slow),
+        pytest.param("empty table", marks=pytest.mark.slow),
+    ]
+)
 def folders(request, tmp_path):
     """A location with feed folders, and the text of each of their files."""
     name, form = request.param.split()

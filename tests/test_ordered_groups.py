@@ -22,7 +22,7 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-@pytest.mark.parametrize("slice_rows", [1, 50, 10**6])
+@pytest.mark.parametrize("slice_rows", [pytest.param(1, marks=pytest.mark.slow), 50, 10**6])
 def test_every_function_equals_a_walk_through_the_sorted_group(skewed, keys, slice_rows):
     groups = OrderedGroups.cut(skewed, keys, ["step", "id"], 3000, slice_rows)
     rows = groups.previous(skewed, "previous", ["id"])

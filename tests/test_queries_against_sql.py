@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.conftest import DATA_FOLDERS
+from tests.conftest import DATA_FOLDERS, FOLDER_NAMES
 from timepoint.queries import (
     analysis,
     analysis_sql,
@@ -124,7 +124,7 @@ WINDOWED = (
 )
 
 
-@pytest.fixture(scope="module", params=DATA_FOLDERS)
+@pytest.fixture(scope="module", params=FOLDER_NAMES)
 def comparisons(request, spark):
     """The selected comparisons on one folder. Tiny jobs idle most cores, so four run at once."""
     data_dir = request.getfixturevalue(request.param)

@@ -91,6 +91,7 @@ def test_a_release_is_loaded_by_header_name_with_defaults(release, feed, store):
     assert run.report_rows["cumulative_delay"] == 3
 
 
+@pytest.mark.slow
 def test_csv_files_load_like_the_tables_they_were_written_from(spark, sample, tmp_path, store):
     for feed_file in FEED_FILES:
         lines = sql_rows(

@@ -51,6 +51,7 @@ def deliver(stream, store, land):
     return run
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(
     ("job", "needs_dimensions", "table", "sql"),
     [
