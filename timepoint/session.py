@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.session.timeZone": "UTC",
+    # Call sites and formatted plans cost tens of milliseconds a query, and no UI shows them.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
