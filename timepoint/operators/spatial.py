@@ -46,15 +46,14 @@ def neighbourhood_delays(
         .agg(*(F.sum(name).alias(f"area_{name}") for name in totals))
     )
     around = own.join(sites.select("site", *_POINT).join(areas, "site"), _POINT)
+    nearby_mean = rounded_ratio("area_delay_sum - delay_sum", "area_delay_count - delay_count")
     return around.select(
         "stop_id",
         F.expr("area_stops - 1 AS neighbours"),
         F.expr("total_arrivals AS own_arrivals"),
         rounded_ratio("delay_sum", "delay_count").alias("own_avg_delay"),
         F.expr("area_total_arrivals - total_arrivals AS nearby_arrivals"),
-        rounded_ratio("area_delay_sum - delay_sum", "area_delay_count - delay_count").alias(
-            "nearby_avg_delay"
-        ),
+        nearby_mean.alias("nearby_avg_delay"),
     )
 
 
@@ -107,12 +106,14 @@ def _sites_in_reach(sites: DataFrame, radius_m: float, totals: Sequence[str] = (
     are never wider than the radius, so the sites of a group also reach one another.
     """
     reach = chord_length(radius_m)
+    # With cells a little wider than the reach is across, it touches at most two along each axis.
     side = 2.001 * reach
     corner = {f"cell_{axis}": F.floor(F.col(axis) / side - 0.5) for axis in _AXES}
     seekers = sites.withColumns(corner).select("site", F.struct(*_AXES).alias("at"), *_CELL)
     others = sites.selectExpr("site AS other", *_AXES, *totals)
 
     def in_reach(offset: str) -> Column:
+        """Whether an offset, written with ``{0}`` for the axis, is no longer than the reach."""
         return F.expr(" + ".join(f"pow({offset.format(axis)}, 2)" for axis in _AXES)) <= reach**2
 
     is_near = in_reach("at.{0} - {0}")
