@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,6 +25,7 @@ SMALL_INPUT_SETTING = "spark.timepoint.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 16 * 2**20
 
 _scope_folders: ContextVar[list[str]] = ContextVar("scope_folders")
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -32,15 +33,20 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, or else the user's own on the default file system."""
+    context = spark.sparkContext
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return root
+    root = files.qualified(spark, f"/tmp/timepoint-{context.sparkUser()}")
+    if root.startswith("file:") and not runs_locally(spark):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return root
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder, shared by all executors, that lasts as long as the application."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not runs_locally(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="timepoint-")
-        spark.sparkContext.setCheckpointDir(root)
-    folder = files.new_temporary_folder(spark, root, label)
+    folder = files.new_temporary_folder(spark, scratch_root(spark), label)
     _scope_folders.get([]).append(folder)
     return folder
 
@@ -58,15 +64,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove_temporary_folder(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them from there.
 
     This cuts the lineage, survives the loss of executors, and gives later joins a true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_result(rows.sparkSession, lambda: rows, compression)
+
+
+def materialize_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], compression: str = "snappy"
+) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the scratch space that it took on the way."""
+    folder = scratch_folder(spark, "step")
+    with scratch_scope(spark):
+        rows = compute()
+        write_parquet(rows, f"{folder}/rows", compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _materialized[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free the files of a materialized result that will not be read again. Others are ignored."""
+    if folder := _materialized.pop(stored, None):
+        files.remove_temporary_folder(stored.sparkSession, folder)
 
 
 def input_bytes(rows: DataFrame) -> int:

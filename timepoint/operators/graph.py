@@ -1,56 +1,94 @@
-"""Components, shortest paths and PageRank over edges with text ``src`` and ``dst`` columns.
+"""Components, shortest paths and PageRank over edges with ``src`` and ``dst`` columns.
 
 A bus network is hundreds of hops wide, so one Spark job per hop would be far too slow. Edges are
 instead sorted by ``place``, a number that is similar for edges that lie near each other, and cut
-into blocks of bounded size. A task crosses a whole block at once, and Spark exchanges only what
-passes between blocks. The edges of a hub may fill many blocks. ``place`` affects only the speed.
+into blocks: at least one for each core, and none with more than a set number of edges. A task
+crosses a whole block at once, and Spark exchanges only what passes between blocks. The edges of a
+hub may fill many blocks. ``place`` affects only the speed.
 
 The functions that run in tasks are nested, so executors do not need this package installed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from timepoint.execution import materialize, reusable
-from timepoint.operators.ordered import SLICE, OrderedGroups
+from timepoint.execution import materialize, materialize_result, release, scratch_folder
+from timepoint.sources import files
+from timepoint.sources.parquet import write_parquet
 
 BLOCK_EDGES_SETTING = "spark.timepoint.blockEdges"
 DEFAULT_BLOCK_EDGES = 250_000
+# How many blocks' results meet in one block of the next level, where they fit.
+_FAN_IN = 16
 _STEPS_PER_JOB = 5
 
 
-def in_blocks(edges: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """Stored edges with a ``block``. They must differ in ``src``, ``dst`` or a tie breaker."""
+class Blocks(NamedTuple):
+    """Rows that are stored by their ``block``, so that any block can be read without the others."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+
+    @classmethod
+    def write(cls, rows: DataFrame) -> Blocks:
+        """Store ``rows`` in scratch space."""
+        folder = scratch_folder(rows.sparkSession, "blocks")
+        write_parquet(rows.withColumn("part", F.col("block")), f"{folder}/rows", "part")
+        return cls(rows.sparkSession, folder, rows.schema)
+
+    def path(self, block: int) -> str:
+        """Where the rows of one block lie."""
+        return f"{self.folder}/rows/part={block}"
+
+    def read(self, paths: Iterable[str] = ()) -> DataFrame:
+        """All rows, or those at the given paths."""
+        rows = self.spark.read.schema(self.schema).parquet(*[*paths] or [f"{self.folder}/rows"])
+        return rows.drop("part")
+
+
+def _with_blocks(edges: DataFrame, count: int, tasks: int, order: Sequence[str] = ()) -> DataFrame:
+    """Sort so many stored edges into at least so many tasks, and add ``block``."""
     block_edges = int(edges.sparkSession.conf.get(BLOCK_EDGES_SETTING, str(DEFAULT_BLOCK_EDGES)))
-    edges = materialize(edges.withColumn("block", F.lit(0)))
-    order = ["place", "src", "dst", *tie_breakers]
-    blocks = OrderedGroups.cut(edges, [], order, edges.count(), block_edges)
-    if blocks.cuts is None:
-        return edges
-    edges = blocks.sliced(edges.drop("block")).withColumnRenamed(SLICE, "block")
-    return materialize(
-        edges.repartition(blocks.cut_count + 1, "block").sortWithinPartitions("block")
+    order = ["place", "src", "dst", *order]
+    # Spark's row ids have the task in their high bits, and count its rows in the low 33.
+    in_task = F.col("block") % 2**33
+    return (
+        edges.repartitionByRange(max(tasks, math.ceil(1.25 * count / block_edges), 1), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("block", F.monotonically_increasing_id())
+        .withColumn("block", F.col("block") - in_task + F.floor(in_task / block_edges))
     )
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with the least node of its component, ``component_id``, and its size."""
-    roots = _contract(edges.where("src != dst").select("src", "dst", "place"), level=0)
-    members = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    spark = edges.sparkSession
+    edges = edges.where("src != dst").select("src", "dst", "place")
+
+    def with_roots() -> DataFrame:
+        roots = _contract(edges, spark.sparkContext.defaultParallelism, level=0)
+        return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    members = materialize_result(spark, with_roots)
     components = members.groupBy("root").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
-    return members.join(reusable(components), "root").drop("root")
+    return members.join(materialize(components), "root").drop("root")
 
 
-def _contract(edges: DataFrame, level: int) -> DataFrame:
+def _contract(edges: DataFrame, tasks: int, level: int) -> DataFrame:
     """Each ``node`` that has edges, with a ``root`` that its whole component shares.
 
     Every block collapses what it connects into one root. A node that several blocks hold links
@@ -60,7 +98,8 @@ def _contract(edges: DataFrame, level: int) -> DataFrame:
 
     def collapse(block: pd.DataFrame) -> pd.DataFrame:
         ends, nodes = pd.factorize(np.concatenate([block["src"], block["dst"]]), sort=True)
-        rank = pd.util.hash_array(nodes, hash_key=f"{level:016d}").view(np.int64)
+        names = nodes.astype(object)
+        rank = pd.util.hash_array(names, hash_key=f"{level:016d}", categorize=False).view(np.int64)
         by_rank = np.argsort(rank, kind="stable")
         src, dst = np.argsort(by_rank)[ends].reshape(2, -1)
         root = np.arange(len(nodes))
@@ -73,11 +112,16 @@ def _contract(edges: DataFrame, level: int) -> DataFrame:
             {"node": nodes, "root": nodes[root], "rank": rank[root], "place": block["place"].min()}
         )
 
-    local = materialize(
-        in_blocks(edges)
-        .groupBy("block")
-        .applyInPandas(collapse, "node STRING, root STRING, rank BIGINT, place BIGINT")
-    )
+    def collapse_each(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = (part for batch in batches for part in batch.groupby("block"))
+        for _, same_block in itertools.groupby(parts, key=lambda part: part[0]):
+            yield collapse(pd.concat([rows for _, rows in same_block]))
+
+    edges = materialize(edges)
+    roots = edges.selectExpr("src AS node", "dst AS root", "0L AS rank", "BIGINT(place) AS place")
+    if not (count := edges.count()):
+        return roots.select("node", "root").limit(0)
+    local = materialize(_with_blocks(edges, count, tasks).mapInPandas(collapse_each, roots.schema))
     chosen = local.groupBy("node").agg(F.min(F.struct("rank", "root"))["root"].alias("chosen"))
     between_roots = (
         local.join(chosen, "node")
@@ -85,33 +129,52 @@ def _contract(edges: DataFrame, level: int) -> DataFrame:
         .groupBy(F.expr("root AS src"), F.expr("chosen AS dst"))
         .agg(F.min("place").alias("place"))
     )
-    if between_roots.isEmpty():
-        return chosen.withColumnRenamed("chosen", "root")
-    above = _contract(between_roots, level + 1).withColumnRenamed("node", "chosen")
-    return materialize(
-        chosen.join(above, "chosen", "left").selectExpr("node", "coalesce(root, chosen) AS root")
-    )
+    above = _contract(between_roots, tasks // _FAN_IN, level + 1).toDF("chosen", "root")
+    return chosen.join(above, "chosen", "left").selectExpr("node", "coalesce(root, chosen) AS root")
+
+
+def in_blocks(edges: DataFrame, tie_breakers: Sequence[str] = ()) -> Blocks:
+    """Store the edges by block. They must differ in ``src``, ``dst`` or a tie breaker.
+
+    Each block also gets a row without ``src`` for every ``dst`` that goes on in a ``next_block``.
+    """
+    edges = materialize(edges)
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
+    cut = materialize(_with_blocks(edges, edges.count(), tasks, tie_breakers))
+    onward = cut.selectExpr("src AS dst", "block AS next_block").distinct()
+    exits = cut.select("block", "dst").distinct().join(onward, "dst").where("next_block != block")
+    blocks = Blocks.write(cut.unionByName(exits.repartition("block"), allowMissingColumns=True))
+    release(edges)
+    release(cut)
+    return blocks
 
 
 def shortest_paths(
-    blocks: DataFrame, origins: DataFrame, cost: str, leaves_at: str | None = None
+    blocks: Blocks, origins: DataFrame, cost: str, leaves_at: str | None = None
 ) -> DataFrame:
     """Each reachable ``node`` with the least integer ``label`` at which it can be reached.
 
     ``blocks`` comes from ``in_blocks``, and ``origins`` has the starting nodes and labels. An edge
     adds its ``cost``, which must not be negative. With ``leaves_at``, labels are times: an edge
     can be taken only by those who are there in time, and arrives at ``leaves_at`` plus ``cost``.
+
+    Each block keeps its own labels and offers the improved ones to the blocks that go on from
+    there. A step reads and writes only the blocks that were offered something.
     """
 
-    def cross(block: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-        ids, nodes = pd.factorize(np.concatenate([block["src"], block["dst"], seeds["node"]]))
-        src, dst, seeded = np.split(ids, [len(block), 2 * len(block)])
-        costs = block[cost].to_numpy()
-        departures = block[leaves_at].to_numpy() if leaves_at else None
+    def cross(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        edges, exits = block[block["src"].notna()], block[block["src"].isna()]
+        names = [edges["src"], edges["dst"], exits["dst"], known["node"]]
+        ids, nodes = pd.factorize(np.concatenate(names))
+        src, dst, leaving, labelled, _ = np.split(ids, np.cumsum([len(part) for part in names]))
+        costs = edges[cost].to_numpy()
+        departures = edges[leaves_at].to_numpy() if leaves_at else None
         unreached = np.iinfo(np.int64).max
-        label = np.full(len(nodes), unreached)
-        label[seeded] = seeds["label"]
-        improved = label < unreached
+        earlier, offered = np.full((2, len(nodes)), unreached)
+        is_own = ~known["is_offer"].to_numpy()
+        earlier[labelled[is_own]] = known["label"][is_own]
+        np.minimum.at(offered, labelled, known["label"].to_numpy())
+        label, improved = offered.copy(), offered < earlier
         while improved.any():
             taken = np.flatnonzero(improved[src])
             if leaves_at:
@@ -120,32 +183,33 @@ def shortest_paths(
             before = label.copy()
             np.minimum.at(label, dst[taken], start + costs[taken])
             improved = label < before
-        found = pd.DataFrame({"node": nodes, "label": label, "found_in": seeds["next_block"][0]})
-        return found[label < unreached]
-
-    edges = blocks.select("block", "src", "dst", cost, *filter(None, [leaves_at]))
-    exits = reusable(blocks.selectExpr("src AS node", "block AS next_block").distinct())
-    best = origins.selectExpr("node", "label", "true AS is_new", "INT(NULL) AS found_in")
-    while True:
-        # A new label matters only to the blocks other than the one that found it.
-        seeds = materialize(
-            best.where("is_new").join(exits, "node").where("NOT next_block <=> found_in")
-        )
-        active = seeds.agg(F.collect_set("next_block")).first()[0]
-        if not active:
-            return best.select("node", "label")
-        found = (
-            edges.where(f"block IN ({', '.join(map(str, active))})")
-            .join(best, F.expr(f"dst = node AND {leaves_at or 0} + {cost} >= label"), "left_anti")
+        own = {"block": known["block"][0], "node": nodes, "label": label, "is_offer": False}
+        offers = {"block": exits["next_block"], "node": exits["dst"], "label": label[leaving]}
+        offers = pd.DataFrame(offers | {"is_offer": True})[label[leaving] < offered[leaving]]
+        return pd.concat([pd.DataFrame(own)[label < unreached], offers])
+
+    origins = origins.select("node", "label")
+    entries = blocks.read().selectExpr("block", "src AS node").join(origins, "node").distinct()
+    step = Blocks.write(entries.selectExpr("block", "node", "label", "true AS is_offer"))
+    last_crossed: dict[int, Blocks] = {}
+    while active := step.read().where("is_offer").agg(F.collect_set("block")).first()[0]:
+        holders = [step.folder, *(holder.folder for holder in last_crossed.values())]
+        paths = {at.path(block) for block in active for at in (step, last_crossed.get(block, step))}
+        step = Blocks.write(
+            blocks.read(map(blocks.path, active))
+            .select("block", "src", "dst", "next_block", cost, *filter(None, [leaves_at]))
+            .fillna(0, ["next_block", cost, *filter(None, [leaves_at])])
+            .repartition(len(active), "block")
             .groupBy("block")
-            .cogroup(seeds.groupBy("next_block"))
-            .applyInPandas(cross, "node STRING, label BIGINT, found_in INT")
-        )
-        offers = best.withColumn("is_new", F.lit(False)).unionByName(
-            found.withColumn("is_new", F.lit(True))
+            .cogroup(step.read(paths).repartition(len(active), "block").groupBy("block"))
+            .applyInPandas(cross, step.schema)
         )
-        least = F.min(F.struct("label", "is_new", "found_in")).alias("least")
-        best = materialize(offers.groupBy("node").agg(least).select("node", "least.*"))
+        last_crossed |= dict.fromkeys(active, step)
+        for folder in set(holders).difference(holder.folder for holder in last_crossed.values()):
+            files.remove_temporary_folder(blocks.spark, folder)
+    labels = step.read(holder.path(block) for block, holder in last_crossed.items())
+    reached = labels.select("node", "label").unionByName(origins)
+    return reached.groupBy("node").agg(F.min("label").alias("label"))
 
 
 def page_rank(
@@ -158,7 +222,7 @@ def page_rank(
     flowed along 0, 1, 2... edges. The waves need no global sum between steps, so several fit in
     one job, and their weights follow afterwards from the scores always adding up to 1.
     """
-    outgoing = reusable(edges.groupBy("src").agg(F.sum("weight").alias("outgoing")))
+    outgoing = materialize(edges.groupBy("src").agg(F.sum("weight").alias("outgoing")))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     flows = materialize(edges.join(outgoing, "src").select(F.expr("src AS node"), "dst", share))
 
