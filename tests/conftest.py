@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import made_up
-from timepoint.execution import SMALL_INPUT_SETTING
 from timepoint.operators.graph import BLOCK_EDGES_SETTING
 from timepoint.operators.ordered import SLICE_ROWS_SETTING
 from timepoint.session import build_session
 from timepoint.sources import files
 from timepoint.sources.store import Store
 
-# Settings that make small inputs take the paths meant for large ones: cut groups and graph blocks.
-AS_IF_LARGE = {SMALL_INPUT_SETTING: 0, SLICE_ROWS_SETTING: 7, BLOCK_EDGES_SETTING: 400}
+# Settings that cut small groups into slices, and small graphs into many blocks.
+AS_IF_LARGE = {SLICE_ROWS_SETTING: 7, BLOCK_EDGES_SETTING: 400}
 
 # The data folders on which every query must be right, with the settings for each.
 DATA_FOLDERS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
@@ -109,6 +109,12 @@ def store(spark: SparkSession, tmp_path: os.PathLike) -> Store:
     return Store(spark, f"{tmp_path}/store")
 
 
+@pytest.fixture
+def new_run(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
+    """Go on as a later application would, which made none of the files so far."""
+    return lambda: monkeypatch.setattr(files, "_RUN_ID", uuid.uuid4().hex)
+
+
 class Stopped(RuntimeError):
     """Stands in for a job that is killed."""
 
@@ -120,7 +126,7 @@ def stop_before_publishing(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], N
     doomed: list[str] = []
 
     def create_or_stop(spark: SparkSession, path: str, text: str) -> None:
-        if doomed and f"{doomed[0]}/_published/" in path:
+        if doomed and f"{doomed[0]}/_moves." in path:
             raise Stopped(doomed.pop())
         create_text(spark, path, text)
 

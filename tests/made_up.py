@@ -144,9 +144,29 @@ def awkward_network(seed: int = 7) -> dict[str, Rows]:
         "bus_arrivals": _history(dice, trips),
         **_release(dice, 150),
         "feed_files": _feed_folders(dice),
+        "operators": [
+            {"agency_id": "A", "agency_name": "", "agency_timezone": "Australia/Lord_Howe"},
+            {"agency_id": "a", "agency_name": "", "agency_timezone": "europe/berlin"},
+            {"agency_id": "", "agency_name": "", "agency_timezone": "America/Havana"},
+        ],
+        "season_arrivals": _around_clock_changes(dice),
     }
 
 
+def _around_clock_changes(dice: random.Random) -> Rows:
+    changes = ["2024-03-10 05:00Z", "2024-04-06 15:00Z", "2024-10-05 15:30Z", "2024-11-03 05:00Z"]
+    calls = (
+        {
+            "scheduled_time": datetime.fromisoformat(change)
+            + timedelta(minutes=15 * dice.randint(-8, 8), microseconds=dice.choice([0, -1])),
+            "delay_seconds": dice.choice([None, -30, 30, 301]),
+            "route_id": dice.choice([*ROUTE_IDS, "gone"]),
+        }
+        for change in changes * 100
+    )
+    return arrivals(*calls)
+
+
 def _position(dice: random.Random) -> tuple[float | None, float | None]:
     crowd = (48 + dice.uniform(0, 0.006), 11 + dice.uniform(0, 0.009))
     date_line = (dice.uniform(0, 0.004), dice.choice([-1, 1]) * dice.uniform(179.997, 180))

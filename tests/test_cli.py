@@ -18,7 +18,6 @@ def run(spark, capsys):
     return execute
 
 
-@pytest.mark.slow
 def test_from_a_release_to_maintained_tables(run, tiny, store, tmp_path):
     out, observed = store.path, f"{tiny}/bus_arrivals.parquet"
     run(f"load-release {tiny} {out} --service-date 2024-01-15 --seed 1")
@@ -33,7 +32,11 @@ def test_from_a_release_to_maintained_tables(run, tiny, store, tmp_path):
     assert f"{total}|" in counted
 
     assert run(f"compact {out} --as-of 2024-01-15T12:30").count("2024-01-0") == 7
-    assert len(run(f"unused-folders {out}/bus_arrivals").splitlines()) == 7
+    run(f"maintain {observed} {out} --as-of 2024-01-16T12:30")
+    assert store.spark.read.parquet(f"{out}/bus_arrivals").count() == total
+    run(f"serve-reports {out} {out}/served --wanted delay_statistics")
+    assert store.section("served").report("delay_statistics").read().first()[0] == total
+    assert "Europe/Berlin" in run(f"time-zones {tiny}")
     assert "R1" in run(f"scan {out} --start 2024-01-03 --route-id R1 --delayed-only")
 
     run(f"stream health {tiny}/bus_arr*.parquet {out} {tmp_path}/progress")

@@ -3,10 +3,14 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
+from timepoint import execution
 from timepoint.execution import (
     CHECKPOINT_SETTING,
     concurrently,
     materialize,
+    release,
     scratch_folder,
     scratch_scope,
 )
@@ -15,8 +19,26 @@ from timepoint.sources import files
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     written = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in path for path in written)
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or execution.scratch_root(spark)
+    assert all(urlparse(shared).path in path for path in written)
+
+
+def test_without_that_setting_a_cluster_never_gets_a_local_folder(spark, monkeypatch):
+    monkeypatch.setattr(execution, "CHECKPOINT_SETTING", "spark.timepoint.neverSet")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert execution.scratch_root(spark).startswith(files.qualified(spark, "/tmp"))
+    monkeypatch.setattr(execution, "runs_locally", lambda spark: False)
+    with pytest.raises(RuntimeError, match="all executors share"):
+        materialize(spark.range(3))
+
+
+def test_only_a_materialized_result_is_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, stored = spark.read.parquet(f"{tmp_path}/given"), materialize(spark.range(3))
+    paths = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (given, stored)]
+    release(given)
+    release(stored)
+    assert [path.exists() for path in paths] == [True, False]
 
 
 def test_writes_leave_the_settings_of_the_session_as_they_were(spark, configure):
@@ -43,4 +65,5 @@ def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
 
 def test_a_folder_that_the_library_did_not_make_is_never_removed(spark, tmp_path):
     files.remove_temporary_folder(spark, str(tmp_path))
+    assert not files.remove_if_own(spark, str(tmp_path))
     assert tmp_path.exists()

@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 
 from tests import made_up, plain_feed
-from tests.compare import bag, rows_of, sql_rows
+from tests.compare import bag, column_of, rows_of, sql_rows
+from timepoint.operators.reports import delay_statistics
 from timepoint.plans.folders import load_feed_folders
-from timepoint.queries import feeds
+from timepoint.plans.rollups import build_rollup
+from timepoint.queries import feeds, reports
 from timepoint.schemas import CALENDAR, FEED_FILES, ROUTES, STOP_TIMES, STOPS, TRIPS
 from timepoint.sources.csv_files import Directory, TextTable
 
@@ -139,6 +141,39 @@ def test_loading_a_folder_again_replaces_only_its_rows(frame, store):
     assert rejected == [("absent", 2, "bad_route_type"), ("refused", 2, "bad_route_type")]
 
 
+def test_folders_whose_names_spark_would_hide_are_read(spark, tmp_path):
+    names = ["a", "_b", ".c", "a/_d", "_b/.e/f"]
+    texts = {f"{name}/routes.txt": "route_id\nR1\n" for name in names} | {"_g/stops.txt": ""}
+    location = write_files(tmp_path, texts | {"_SUCCESS": ""})
+    assert bag(feeds.audit_feed_folders(spark, location)) == Counter(plain_audit(texts))
+    assert sorted(column_of(feeds.load_route_files(spark, location), "folder")) == sorted(names)
+
+
+def test_operators_who_share_ids_stay_apart_in_reports(spark, frame, store):
+    def load(folder, calls):
+        texts = {
+            "routes.txt": "route_id\nR1",
+            "stops.txt": "stop_id\nS1",
+            "trips.txt": "trip_id,route_id\nT1,R1",
+            "calendar.txt": "service_id",
+            "stop_times.txt": "trip_id,stop_id,arrival_time" + "\nT1,S1,08:00:00" * calls,
+        }
+        rows = ({"file_path": f"{folder}/{name}", "file_text": texts[name]} for name in texts)
+        load_feed_folders(TextTable(frame("feed_files", rows)), date(2024, 1, 15), 1, store)
+
+    load("south", 2)
+    load("north:east", 3)
+
+    expected = {("south:R1", 2): 1, ("north%3Aeast:R1", 3): 1}
+    health = reports.sql_all_route_health(spark, store.path)
+    assert bag(health, "route_id", "total_arrivals") == expected
+    stored = store.arrivals().read()
+    assert bag(build_rollup(stored, store, "route"), "route_id", "total_arrivals") == expected
+    assert len(bag(stored, "arrival_id")) == 5
+    with pytest.raises(ValueError, match="within a feed folder"):
+        delay_statistics(stored)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_large_files_are_read_in_blocks_even_if_quotes_span_them(spark, configure, tmp_path):
     dice = random.Random(5)

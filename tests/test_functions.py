@@ -121,6 +121,14 @@ def test_compact_dates(check):
     check(text.parse_compact_date("value"), expected | dict.fromkeys(invalid))
 
 
+def test_no_partial_sum_of_products_can_overflow_in_ten_trillion_rows(spark):
+    factors = [(-1, 1), (2**31 - 1, 2**31 - 1), (-(2**31), 2**31 - 1), (-(2**31), -(2**31))]
+    as_if_repeated = sum_of_products("x", "y").replace("sum(", f"{10**13}L * max(")
+    sums = spark.createDataFrame(factors, "x INT, y INT").groupBy("x", "y")
+    found = {(x, y): total for x, y, total in sums.agg(F.expr(as_if_repeated)).collect()}
+    assert found == {(x, y): 10**13 * x * y for x, y in factors}
+
+
 def test_clock_texts(check):
     midnight = datetime(2024, 1, 15)
     last_second = int((datetime(9999, 12, 31, 23, 59, 59) - midnight).total_seconds())
@@ -133,6 +141,8 @@ def test_clock_texts(check):
         f"0:0:{last_second}": last_second,
         f"0:0:{first_second}": first_second,
         f"{10**30}:-{60 * 10**30}:7": 7,
+        f"{10**40}:-{60 * 10**40}:5": 5,
+        f"-{7**300}:+1:{3600 * 7**300 - 70}": -10,
     }
     invalid = ["", "08:05", "8::30", "ab:00:00", "08:05:30.5", "8:00:00 PM", None]
     invalid += [f"0:0:{last_second + 1}", f"0:0:{first_second - 1}", f"0:0:{2**63 - 1}"]

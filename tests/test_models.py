@@ -67,7 +67,6 @@ def test_hourly_forecasts(spark, data_dir, sample, store):
         assert reported_ratio(store, "route_hourly_delay") == pytest.approx(ratio)
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize(
     ("model", "split", "key", "prediction"),
     [

@@ -70,7 +70,26 @@ def test_long_chains_without_any_locality_are_contracted(spark, configure):
 def test_the_edges_of_a_hub_are_spread_over_blocks(spark, configure):
     configure({graph.BLOCK_EDGES_SETTING: 1000})
     star = spark.range(20_000).selectExpr("'hub' AS src", "STRING(id) AS dst", "0L AS place")
-    assert max(column_of(graph.in_blocks(star).groupBy("block").count(), "count")) < 2000
+    assert max(column_of(graph.in_blocks(star).read().groupBy("block").count(), "count")) <= 1000
+
+
+def test_a_small_graph_has_several_blocks_and_a_step_touches_only_active_ones(spark, monkeypatch):
+    ends = "STRING(id) AS src", "STRING(id + 1) AS dst"
+    chain = spark.range(400).selectExpr(*ends, "id AS place", "2 AS cost")
+    blocks, write, touched = graph.in_blocks(chain), graph.Blocks.write, []
+
+    def write_and_count(rows):
+        written = write(rows)
+        touched.append(len(bag(written.read(), "block")))
+        return written
+
+    monkeypatch.setattr(graph.Blocks, "write", write_and_count)
+    start = spark.sql("SELECT '100' AS node, 0L AS label")
+    reached = dict(rows_of(graph.shortest_paths(blocks, start, "cost")))
+
+    assert reached == {str(node): 2 * (node - 100) for node in range(100, 401)}
+    assert len(bag(blocks.read(), "block")) == spark.sparkContext.defaultParallelism
+    assert max(touched) <= 2
 
 
 def test_importance(spark, data_dir):

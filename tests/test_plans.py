@@ -6,14 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from timepoint import sql
-from timepoint.execution import SMALL_INPUT_SETTING
 from timepoint.functions.clock import utc
 from timepoint.operators.quality import arrival_problems
 from timepoint.plans import history
 from timepoint.queries import analysis, feeds, reports
 from timepoint.sources.tables import read_table, read_tables
 
-# The queries that are a single plan, with the number of shuffles that each may take.
+# The number of shuffles that the last plan of each query may take.
 SHUFFLES = {
     reports.worst_routes: 1,
     reports.hourly_delay_pattern: 2,
@@ -31,7 +30,7 @@ SHUFFLES = {
     reports.sql_all_route_health: 1,
     reports.sql_worst_stops_by_hour: 3,
     feeds.normalize_schedule: 0,
-    feeds.read_timetable_files: 0,
+    feeds.read_timetable_files: 1,
     analysis.route_health_trend: 2,
     analysis.route_hour_anomalies: 2,
     analysis.route_delay_percentiles: 2,
@@ -112,7 +111,6 @@ def test_every_shuffled_join_splits_a_hot_key(spark, sample, tmp_path, plan, con
     arrivals.withColumns(hot).repartition(8).write.parquet(f"{tmp_path}/hot")
     configure(
         {
-            SMALL_INPUT_SETTING: 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",

@@ -47,6 +47,7 @@ RESULTS = {
     reports.route_health_report: reports_sql.ROUTE_HEALTH_REPORT,
     reports.delay_statistics: reports_sql.DELAY_STATISTICS,
     reports.classify_delay: reports_sql.CLASSIFIED_DELAYS,
+    reports.local_time_reports: reports_sql.LOCAL_HOURS,
     reports.run_report_suite: reports_sql.REPORT_ROW_COUNTS,
     reports.sql_severity_mix: reports_sql.SEVERITY_MIX,
     reports.sql_route_health_report: reports_sql.ROUTE_HEALTH_REPORT,
@@ -66,11 +67,14 @@ RESULTS = {
     feeds.merge_new_trips: feeds_sql.MERGED_TRIPS,
     feeds.reload_with_cascade: feeds_sql.SIZES_AROUND_STOP_RELOAD,
     feeds.feed_release_diff: feeds_sql.RELEASE_CHANGES,
+    feeds.carry_history_to_release: feeds_sql.RENUMBERED_IDS,
     storage.write_arrivals_by_date: storage_sql.ARRIVALS_PER_DAY,
     storage.upsert_latest_arrivals: storage_sql.LATEST_REPORTS,
     storage.scan_arrivals: storage_sql.ARRIVAL_LOOKUPS,
     storage.compact_arrivals: storage_sql.ROUTE_DAYS_AFTER_COMPACTION,
     storage.publish_to_database: storage_sql.TABLE_SIZES,
+    storage.sync_keyed_database: storage_sql.SYNCED_ROWS,
+    rollups.serve_reports_from_store: reports_sql.SERVED_NUMBERS,
     rollups.route_performance_hourly: rollups_sql.ROUTE_HOURS,
     rollups.stop_performance_hourly: rollups_sql.STOP_HOURS,
     rollups.system_performance_hourly: rollups_sql.SYSTEM_HOURS,
@@ -91,6 +95,8 @@ RESULTS = {
     analysis.fill_missing_delays: analysis_sql.FILLED_DELAYS,
     analysis.missed_trips: analysis_sql.MISSED_TRIPS,
     analysis.headway_bunching: analysis_sql.HEADWAY_BUNCHING,
+    analysis.excess_wait_time: analysis_sql.EXCESS_WAIT_TIME,
+    analysis.peak_buses_in_service: analysis_sql.PEAK_BUSES,
     analysis.missed_connections: analysis_sql.MISSED_CONNECTIONS,
     analysis.arrival_integrity_audit: analysis_sql.ARRIVAL_PROBLEMS,
     analysis.late_data_profile: analysis_sql.LATE_DATA_PROFILE,
@@ -120,6 +126,7 @@ WINDOWED = (
     analysis.segment_delay_gain,
     analysis.fill_missing_delays,
     analysis.headway_bunching,
+    analysis.excess_wait_time,
     analysis.missed_connections,
 )
 

@@ -15,7 +15,7 @@ from timepoint.plans import arrivals, dimensions, end_to_end
 from timepoint.queries import feeds, feeds_sql, reports_sql
 from timepoint.schemas import FEED_FILES, ROUTES, STOPS, STORED_TABLES
 from timepoint.sources.feed import FeedError, Release
-from timepoint.sources.published import Table
+from timepoint.sources.published import ConflictError
 
 MONDAY = date(2024, 1, 15)
 
@@ -53,13 +53,9 @@ def release(spark):
     return partial(Release, spark)
 
 
-def versions(store):
-    """How often each table of a store was published."""
-    tables = (path.parent for path in Path(store.path).rglob("_published"))
-    return {
-        str(path.relative_to(store.path)): Table(store.spark, str(path)).pointer().number
-        for path in tables
-    }
+def editions(store):
+    """A file for each table of a store, whose name changes whenever the table is replaced."""
+    return set(Path(store.path).rglob("_schema.*.json"))
 
 
 def sizes(store):
@@ -91,7 +87,6 @@ def test_a_release_is_loaded_by_header_name_with_defaults(release, feed, store):
     assert run.report_rows["cumulative_delay"] == 3
 
 
-@pytest.mark.slow
 def test_csv_files_load_like_the_tables_they_were_written_from(spark, sample, tmp_path, store):
     for feed_file in FEED_FILES:
         lines = sql_rows(
@@ -155,13 +150,15 @@ def test_a_restart_skips_finished_tables_and_a_new_seed_does_not(
     stop_before_publishing("stop_performance_hourly")
     with pytest.raises(Stopped):
         end_to_end.feed_to_reports(release(tiny), MONDAY, 1, store)
-    first_draw = bag(store.arrivals().read())
+    first_draw, finished = bag(store.arrivals().read()), editions(store)
 
     end_to_end.feed_to_reports(release(tiny), MONDAY, 1, store)
-    assert Counter(versions(store).values()) == {1: 25}
+    complete = editions(store)
+    assert finished < complete
+    assert len(complete) == 25
 
     end_to_end.feed_to_reports(release(tiny), MONDAY, 2, store)
-    assert Counter(versions(store).values()) == {2: 25}
+    assert len(editions(store) - complete) == len(editions(store)) == 25
     assert bag(store.arrivals().read()) != first_draw
 
     end_to_end.feed_to_reports(release(tiny), MONDAY, 1, store)
@@ -195,6 +192,43 @@ def test_the_cap_is_exact_however_the_lines_are_stored(spark, max_rows):
     assert sorted(rows_of(first, "load_position", "line_no")) == list(expected)
 
 
+def test_the_cap_is_exact_where_doubles_cannot_tell_line_numbers_apart(spark):
+    lines = spark.range(2**60 - 30, 2**60 + 2000).toDF("line_no")
+    first = column_of(first_in_file_order(lines, 100), "line_no")
+    assert sorted(first) == list(range(2**60 - 30, 2**60 + 70))
+
+
+def test_order_faults_worked_by_hand(spark, tmp_path):
+    calls = [
+        ("backwards", "0", "08:10:00", "08:10:00"),
+        ("backwards", "1", "08:05:00", "08:05:00"),
+        ("twice", "0", "08:00:00", "08:00:00"),
+        ("twice", "00", "08:01:00", "08:01:00"),
+        ("all", "4", "08:00:00", "08:09:00"),
+        ("all", "4", "08:05:00", "08:04:00"),
+        ("unplaced", "x", "09:00:00", "09:00:00"),
+        ("unplaced", "", "08:30:00", "08:30:00"),
+        ("unplaced", "0", "08:00:00", "08:00:00"),
+    ]
+    fields = ("trip_id", "stop_sequence", "arrival_time", "departure_time")
+    tables = {
+        "stops": [made_up.stop("S1")],
+        "trips": [{"trip_id": trip, "route_id": "R1"} for trip in {call[0] for call in calls}],
+        "feed_stop_times": [
+            {"line_no": line_no, "stop_id": "S1", **dict(zip(fields, call))}
+            for line_no, call in enumerate(calls, start=1)
+        ],
+    }
+    faults = feeds.timetable_order_faults(spark, made_up.write_tables(tmp_path, tables))
+    assert sorted(rows_of(faults, "line_no", "problem")) == [
+        (2, "arrives_before_previous_stop"),
+        (4, "repeated_position"),
+        (6, "arrives_before_previous_stop"),
+        (6, "departs_before_arrival"),
+        (6, "repeated_position"),
+    ]
+
+
 def test_dependent_tables_are_emptied_only_in_a_cascade(release, tiny, store):
     dimensions.load_dimensions(release(tiny), store)
     arrivals.load_arrivals(release(tiny), MONDAY, 1, store)
@@ -228,6 +262,62 @@ def test_merging_trips_again_or_after_a_stop_adds_each_once(
     assert rows_of(store.quarantine("trips").read(), "line_no", "reason") == [(1, "unknown_route")]
 
 
+def test_two_overlapping_merges_do_not_both_insert_a_trip(release, frame, feed, store, monkeypatch):
+    trips, orphans = store.table("trips"), dimensions.orphans
+    trips.replace(frame("trips", []))
+
+    def overtaken(*arguments):
+        trips.append(frame("trips", [{"trip_id": "T1"}]))
+        return orphans(*arguments)
+
+    monkeypatch.setattr(dimensions, "orphans", overtaken)
+    with pytest.raises(ConflictError):
+        dimensions.merge_new_trips(release(feed), frame("routes", [made_up.route("R1")]), store)
+    assert column_of(trips.read(), "trip_id") == ["T1"]
+
+
+def test_history_follows_only_ids_with_one_sure_successor(
+    spark, tmp_path, store, stop_before_publishing
+):
+    def routes(**names):
+        return [made_up.route(key) | {"route_long_name": name} for key, name in names.items()]
+
+    def stops(**codes):
+        return [made_up.stop(key, None, None) | {"stop_code": code} for key, code in codes.items()]
+
+    def lines(rows):
+        texts = ({name: str(value or "") for name, value in row.items()} for row in rows)
+        return [line | {"line_no": line_no} for line_no, line in enumerate(texts)]
+
+    ids = [("R1", "S1"), ("R2", "S2"), ("R4", "S3"), ("N1", "S1")]
+    tables = {
+        "routes": routes(R1="a", R2="b", R3="b", R4="c"),
+        "feed_routes": lines(routes(N1="a", N2="b", N4="C")),
+        "stops": stops(S1="1", S2="", S3="3"),
+        "feed_stops": lines(stops(M1="1", M2="", M3="3", M4="3")),
+        "bus_arrivals": made_up.arrivals(*({"route_id": r, "stop_id": s} for r, s in ids)),
+    }
+    data_dir = made_up.write_tables(tmp_path / "old", tables)
+    carry = partial(feeds.carry_history_to_release, spark, data_dir)
+    stop_before_publishing("bus_arrivals")
+    with pytest.raises(Stopped):
+        carry(output_dir=store.path)
+
+    assert sorted(row[1:] for row in rows_of(carry(output_dir=store.path))) == [
+        ("R1", "renumbered", "N1", 1, 0),
+        ("R2", "ambiguous", None, 0, 1),
+        ("R3", "ambiguous", None, 0, 0),
+        ("R4", "dropped", None, 0, 1),
+        ("S1", "renumbered", "M1", 2, 0),
+        ("S2", "renumbered", "M2", 1, 0),
+        ("S3", "ambiguous", None, 0, 1),
+    ]
+    carried = rows_of(store.arrivals().read().orderBy("arrival_id"), "route_id", "stop_id")
+    assert carried == [("N1", "M1"), ("R2", "M2"), ("R4", "S3"), ("N1", "M1")]
+    with pytest.raises(ValueError, match="another folder"):
+        carry(output_dir=f"{data_dir}/")
+
+
 def test_expanding_a_date_again_replaces_only_that_date(release, feed, store):
     def calls_per_day(first, last, **options):
         table = arrivals.expand_timetable(

@@ -4,17 +4,20 @@ from datetime import timedelta
 from itertools import groupby
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.compare import bag, column_of, rows_of, sql_rows
+from tests.compare import assert_matches_sql, bag, column_of, rows_of, sql_rows
 from tests.conftest import Stopped
 from timepoint.functions.clock import utc
-from timepoint.plans import compaction, history, rollups
-from timepoint.queries import storage, storage_sql
+from timepoint.plans import compaction, history, maintenance, rollups
+from timepoint.plans.report_suite import serve_reports
+from timepoint.queries import reports_sql, storage, storage_sql
+from timepoint.queries.rollups import worst_routes_from_rollup
 from timepoint.sources import files
 from timepoint.sources.published import Batch, ConflictError
 from timepoint.sources.tables import read_table
@@ -23,10 +26,18 @@ AS_OF = utc("2024-01-15 12:30")
 
 
 def data_files(table, day=""):
-    folders = (
-        Path(table.path, folder) for folder in table.pointer().folders if folder.endswith(day)
-    )
-    return {path for folder in folders for path in folder.glob("*.parquet")}
+    return set(Path(table.path).glob(f"*{day}/*.parquet"))
+
+
+def assert_is_plain_parquet(table):
+    """Any reader finds each row once in the table's folder, and nothing is left beside it."""
+    stored = table.read()
+    assert bag(table.spark.read.parquet(table.path), *stored.columns) == bag(stored)
+    [(anywhere,)] = duckdb.sql(f"SELECT count(*) FROM '{table.path}/**/*.parquet'").fetchall()
+    assert anywhere == stored.count()
+    folders = {path.name for path in Path(table.path).iterdir() if path.is_dir()}
+    assert folders == {f"scheduled_date={day}" for (day,) in bag(stored, "scheduled_date")}
+    assert not list(Path(table.replaced_folder).parent.rglob("*.parquet"))
 
 
 @pytest.fixture
@@ -54,18 +65,42 @@ class TestPublishedTable:
             table.replace(spark.range(99).selectExpr("IF(id < 98, id, raise_error('lost')) AS id"))
         assert table.read().count() == 3
 
-    def test_a_reader_keeps_its_state_and_nothing_is_removed(self, spark, store):
+    def test_files_of_an_earlier_run_or_of_the_owner_are_never_removed(self, spark, store, new_run):
         table = store.table("numbers")
         table.replace(spark.range(3))
-        Path(table.path, "notes.txt").write_text("kept by the owner")
-        earlier, present = table.read(), set(Path(table.path).rglob("*"))
-        (old_folder,) = table.pointer().folders
+        notes = Path(table.path, "notes.txt")
+        notes.write_text("kept by the owner")
 
+        new_run()
+        table.replace(spark.range(4))
         table.replace(spark.range(5))
 
-        assert (earlier.count(), table.read().count()) == (3, 5)
-        assert present <= set(Path(table.path).rglob("*"))
-        assert table.unused_folders() == [f"{table.path}/{old_folder}"]
+        assert table.read().count() == 5
+        assert spark.read.parquet(table.replaced_folder).count() == 3
+        assert notes.exists()
+
+    @pytest.mark.parametrize("moves_done", [0, 1, 3, 5, 7])
+    def test_a_stop_between_two_moves_is_finished_by_the_next_use(
+        self, at, store, new_run, moves_done
+    ):
+        table, move, allowed = store.arrivals(), files.move_if_present, iter(range(moves_done))
+        history.write_arrivals(at("01 08:00", "02 08:00"), table)
+        new_run()
+
+        def move_or_stop(*arguments):
+            if next(allowed, None) is None:
+                raise Stopped
+            move(*arguments)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(files, "move_if_present", move_or_stop)
+            history.write_arrivals(at("02 09:00", "03 09:00"), table, batch=Batch("second"))
+        new_run()
+
+        assert table.has_taken(Batch("second"))
+        times = column_of(store.spark.read.parquet(table.path), "scheduled_time")
+        assert sorted(f"{time:%d %H}" for time in times) == ["02 09", "03 09"]
+        assert table.partitions() == {"2024-01-02", "2024-01-03"}
 
     def test_jobs_on_different_days_do_not_get_in_each_others_way(self, stored_history, at):
         rows = stored_history.read().count()
@@ -78,13 +113,15 @@ class TestPublishedTable:
         assert stored_history.read().count() == rows + 2
         assert stored_history.has_taken(Batch("live"))
 
-    def test_appending_rows_with_other_columns_loses_none(self, spark, store):
+    def test_appended_rows_may_lack_columns_but_bring_no_new_ones(self, spark, store):
         table = store.table("numbers")
-        table.append(spark.range(1).selectExpr("id", "'first' AS old"))
-        table.append(spark.range(1, 2).selectExpr("'second' AS new", "id"))
-        assert rows_of(table.read().orderBy("id")) == [(0, "first", None), (1, None, "second")]
+        table.append(spark.range(1).selectExpr("'first' AS old", "id"))
+        table.append(spark.range(1, 2))
+        with pytest.raises(ValueError, match="no column new"):
+            table.append(spark.range(2, 3).selectExpr("'third' AS new", "id"))
+        assert rows_of(spark.read.parquet(table.path).orderBy("id")) == [("first", 0), (None, 1)]
 
-    def test_a_pointer_is_never_overwritten(self, spark, tmp_path):
+    def test_a_note_is_never_overwritten(self, spark, tmp_path):
         files.create_text(spark, f"{tmp_path}/1.json", "first")
         with pytest.raises(FileExistsError):
             files.create_text(spark, f"{tmp_path}/1.json", "second")
@@ -108,6 +145,30 @@ class TestPublishedTable:
 
 
 class TestHistory:
+    def test_the_folder_stays_plain_parquet_through_reruns_and_upkeep(self, spark, tiny, store):
+        table = store.arrivals()
+        for _ in range(2):
+            storage.write_arrivals_by_date(spark, tiny, output_dir=store.path)
+            rollups.refresh_rollup(table.read(), store, "route")
+        assert table.read().count() == read_table(spark, tiny, "bus_arrivals").count()
+        assert_is_plain_parquet(table)
+        compaction.compact_arrivals(table, AS_OF)
+        assert_is_plain_parquet(table)
+        rollups.refresh_rollup(table.read().limit(0), store, "route", utc("2024-01-05 12:00"))
+        assert_is_plain_parquet(store.rollup("route"))
+
+    def test_a_route_lookup_skips_row_groups_of_a_warm_day(self, spark, sample, store, configure):
+        configure({"parquet.block.row.count.limit": 100, "spark.sql.adaptive.enabled": False})
+        day = history.within(read_table(spark, sample, "bus_arrivals"), None, utc("2024-01-02"))
+        history.write_arrivals(day, store.arrivals())
+
+        found = store.arrivals().read().where("route_id = 'R1'")
+        matches = len(found.collect())
+
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 0 < matches <= scan.metrics().apply("numOutputRows").value() <= matches + 200
+        assert matches + 200 < day.count() / 4
+
     def test_an_append_counts_once_also_after_a_stop(self, at, store, stop_before_publishing):
         table = store.arrivals()
         history.write_arrivals(at("01 08:00", "02 23:59"), table)
@@ -193,9 +254,9 @@ class TestCompaction:
         def size():
             return sum(path.stat().st_size for path in data_files(stored_history, "03"))
 
-        before, size_before = stored_history.read(), size()
+        before, size_before = compaction.day_sizes(stored_history), size()
         compaction.compact_arrivals(stored_history, AS_OF)
-        savings = compaction.storage_savings(before, stored_history.read())
+        savings = compaction.storage_savings(before, compaction.day_sizes(stored_history))
         day = savings.where("day(scheduled_date) = 3")
         assert rows_of(day, "bytes_before", "bytes_after") == [(size_before, size())]
 
@@ -210,6 +271,48 @@ class TestCompaction:
             assert saved_pct == pytest.approx(100 - 100 * after / before, abs=0.0501)
 
 
+class TestUpkeep:
+    def test_three_runs_leave_the_expected_days(self, spark, data_dir, store):
+        days = storage.maintain_store(spark, data_dir, output_dir=store.path)
+        assert_matches_sql(days.drop("live_bytes"), data_dir, storage_sql.DAYS_AFTER_UPKEEP)
+        for day, size in rows_of(days, "scheduled_date", "live_bytes"):
+            assert size == sum(path.stat().st_size for path in data_files(store.arrivals(), day))
+
+    def test_a_run_can_be_stopped_repeated_and_given_old_rows_again(
+        self, at, store, stop_before_publishing, new_run
+    ):
+        times = ["01 08:00", "02 08:00", "14 08:00"]
+        stop_before_publishing("system_performance_hourly")
+        with pytest.raises(Stopped):
+            maintenance.maintain_store(at(*times), store, AS_OF)
+        first = maintenance.maintain_store(at(*times), store, AS_OF)
+        assert (first.compacted_days, first.replaced_bytes) == (["2024-01-01", "2024-01-02"], 0)
+        assert store.rollup("system").read().count() == 3
+        assert_is_plain_parquet(store.arrivals())
+
+        new_run()
+        later = maintenance.maintain_store(at(*times, "02 09:00"), store, AS_OF)
+        assert later.compacted_days == ["2024-01-02"]
+        assert later.bytes_before > later.bytes_after > later.replaced_bytes > 0
+        assert store.spark.read.parquet(store.arrivals().path).count() == 4
+
+
+class TestServing:
+    def test_reports_come_from_a_store_that_has_no_arrivals(self, spark, tiny, store):
+        store.table("routes").replace(read_table(spark, tiny, "routes"))
+        rollups.build_rollup(read_table(spark, tiny, "bus_arrivals"), store, "route")
+        stored = data_files(store.rollup("route"))
+
+        with pytest.raises(FileNotFoundError, match="system_performance_hourly"):
+            serve_reports(store, store.path, ["worst_routes", "cumulative_delay"], {}, store)
+        assert not store.report("worst_routes").exists()
+        served = serve_reports(store, store.path, ["worst_routes"], {}, store)["worst_routes"]
+
+        for report in (served, worst_routes_from_rollup(spark, store.path, store.path)):
+            assert_matches_sql(report, tiny, reports_sql.WORST_ROUTES)
+        assert data_files(store.rollup("route")) == stored
+
+
 class TestRefresh:
     @staticmethod
     def hours(store, name="system"):

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date, timedelta
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.compare import assert_matches_sql, column_of, database, rows_of, sql_rows
-from timepoint.plans.rollups import side_by_side
+from timepoint.plans.rollups import refresh_all, side_by_side
 from timepoint.queries import feeds_sql, reports_sql, streams, streams_sql
 from timepoint.streaming import ingest, monitors
 from timepoint.streaming.rollups import keep_rollups
@@ -51,7 +52,6 @@ def deliver(stream, store, land):
     return run
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize(
     ("job", "needs_dimensions", "table", "sql"),
     [
@@ -120,7 +120,7 @@ def test_a_running_stream_takes_files_one_by_one(spark, tiny, stream, store, lan
     query.stop()
 
     calls = store.table("planned_calls")
-    assert calls.pointer().number == 2
+    assert sum(batch.numInputRows > 0 for batch in query.recentProgress) == 2
     assert calls.read().count() == len(sql_rows(tiny, feeds_sql.PLANNED_CALLS))
     assert calls.read().count() + store.quarantine("planned_calls").read().count() == len(lines)
 
@@ -133,7 +133,7 @@ def test_a_running_stream_takes_files_one_by_one(spark, tiny, stream, store, lan
     ],
     ids=["board", "jumps"],
 )
-def test_a_table_of_many_unordered_files_is_streamed_in_place(spark, awkward, tmp_path, query, sql):
+def test_a_table_of_many_unordered_files_is_replayed(spark, awkward, tmp_path, query, sql):
     history = spark.read.parquet(f"{awkward}/bus_arrivals.parquet")
     history.repartition(4).write.parquet(f"{tmp_path}/bus_arrivals.parquet")
     assert_matches_sql(query(spark, str(tmp_path)), awkward, sql)
@@ -147,6 +147,83 @@ def test_two_streams_that_feed_one_table_number_their_batches_apart(spark, tmp_p
     assert column_of(store.rollup("system").read(), "total_arrivals") == [2]
 
 
+def rollup_totals(store):
+    return set(column_of(side_by_side(store).groupBy("rollup_name").sum(), "sum(total_arrivals)"))
+
+
+def test_a_refresh_between_a_stop_and_a_resume_doubles_nothing(
+    deliver, store, stop_before_publishing
+):
+    deliver(keep_rollups, call(0, 10))
+    stop_before_publishing("route_performance_hourly")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        too_late = call(2, 30, loaded_at=EIGHT + timedelta(days=9))
+        deliver(keep_rollups, call(1, 20), too_late, call(90, 40))
+    refresh_all(store.arrivals().read(), store)
+    deliver(keep_rollups, call(91, 50))
+    assert rollup_totals(store) == {store.arrivals().read().count()} == {5}
+
+
+def test_two_streams_on_one_folder_store_each_row_once(spark, tiny, stream, store, land, tmp_path):
+    history = pq.read_table(f"{tiny}/bus_arrivals.parquet")
+    land(history[:1000])
+    land(history[1000:])
+    file_by_file = Stream(spark, stream.source_dir, f"{tmp_path}/other", files_per_batch=1)
+    for query in (ingest.store_arrivals(stream, store, tiny), keep_rollups(file_by_file, store)):
+        query.awaitTermination()
+    ids = column_of(spark.read.parquet(store.arrivals().path), "arrival_id")
+    assert sorted(ids) == sorted(history["arrival_id"].to_pylist())
+    assert_matches_sql(side_by_side(store), tiny, streams_sql.ROLLUPS_WITHIN_LOOKBACK)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (keep_rollups, "stop_performance_hourly"),
+        (monitors.keep_trip_board, "trip_board"),
+        pytest.param(monitors.track_delay_spells, "delay_spells", marks=pytest.mark.slow),
+        pytest.param(monitors.track_delay_jumps, "delay_jumps", marks=pytest.mark.slow),
+        pytest.param(ingest.pass_unique_arrivals, "unique_arrivals", marks=pytest.mark.slow),
+    ],
+    ids=["rollups", "board", "spells", "jumps", "unique"],
+)
+def test_after_twenty_batches_a_small_one_neither_rewrites_nor_shuffles_the_day(
+    spark, stream, store, land, job, table
+):
+    def land_runs(minute, runs):
+        calls = (
+            call(minute + at, 400 * at, trip_id=f"T{run}", stop_id=f"S{run}-{at}", arrival_id=run)
+            for run in runs
+            for at in (0, 1)
+        )
+        land(made_up.arrow_table("bus_arrivals", made_up.arrivals(*calls)))
+
+    def rows_by_file():
+        paths = Path(store.path, table).rglob("*.parquet")
+        return Counter({path: pq.read_metadata(path).num_rows for path in paths})
+
+    one_by_one = Stream(spark, stream.source_dir, stream.progress_dir, files_per_batch=1)
+    for batch in range(20):
+        land_runs(30 * batch, range(100 * batch, 100 * batch + 100))
+    job(one_by_one, store).awaitTermination()
+    before = rows_by_file()
+
+    land_runs(30 * 7, [707, 9999])
+    query = job(one_by_one, store)
+    query.awaitTermination()
+
+    assert before.total() >= 2000
+    assert 0 < (rows_by_file() - before).total() < before.total() / 15
+    assert 0 < shuffled_rows(spark, query) < 200
+
+
+def shuffled_rows(spark, query):
+    tracker, statuses = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def test_a_row_between_two_others_withdraws_their_jump(deliver, store):
     deliver(monitors.track_delay_jumps, call(0, 0, stop_id="A"), call(10, 400, stop_id="C"))
     assert column_of(store.table("delay_jumps").read(), "delay_change") == [400]

@@ -19,13 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint import sql as sql_objects
 from timepoint.functions.clock import utc
+from timepoint.operators.local_time import operator_zones
 from timepoint.plans import (
     arrivals,
     compaction,
+    database_sync,
     dimensions,
     end_to_end,
     folders,
     history,
+    maintenance,
+    renumbering,
     report_suite,
     rollups,
 )
@@ -35,9 +39,9 @@ from timepoint.schemas import DIMENSION_FILES, STORED_TABLES
 from timepoint.session import build_session
 from timepoint.sources.database import Database
 from timepoint.sources.feed import Release, open_feed_folders
-from timepoint.sources.published import Batch, ConflictError, Table
+from timepoint.sources.published import Batch, ConflictError
 from timepoint.sources.store import DAY, Store
-from timepoint.sources.tables import read_stored_tables, read_table
+from timepoint.sources.tables import read_stored_tables, read_table, read_tables
 from timepoint.streaming import ingest, monitors
 from timepoint.streaming.rollups import keep_rollups
 from timepoint.streaming.stream import Stream
@@ -170,9 +174,26 @@ def compact(
 ) -> DataFrame:
     """Rewrite the cold days of the history compactly, and show what that saved. Run it daily."""
     table = Store(spark, store_dir).arrivals()
-    before = table.read()
+    before = compaction.day_sizes(table)
     days = compaction.compact_arrivals(table, as_of, older_than_days)
-    return compaction.storage_savings(before.where(before[DAY].isin(days)), table.read(days))
+    savings = compaction.storage_savings(before, compaction.day_sizes(table))
+    return savings.where(savings[DAY].isin(days))
+
+
+def maintain(spark: SparkSession, parquet_path: str, store_dir: str, *, as_of: datetime) -> None:
+    """Append the arrivals that the history lacks, refresh the rollups, and compact cold days."""
+    rows = spark.read.schema(STORED_TABLES["bus_arrivals"]).parquet(parquet_path)
+    maintenance.maintain_store(rows, Store(spark, store_dir), as_of)
+
+
+def carry_history(spark: SparkSession, tables_dir: str, feed_dir: str, store_dir: str) -> DataFrame:
+    """Write a new store whose history has the ids that a release gave the routes and stops."""
+    return renumbering.carry_history(tables_dir, Release(spark, feed_dir), Store(spark, store_dir))
+
+
+def time_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show each operator's time zone, and who falls back to UTC for want of a valid one."""
+    return operator_zones(*read_tables(spark, tables_dir, "routes", "operators"))
 
 
 def publish_reports(spark: SparkSession, tables_dir: str, store_dir: str) -> None:
@@ -180,12 +201,52 @@ def publish_reports(spark: SparkSession, tables_dir: str, store_dir: str) -> Non
     report_suite.publish_reports(tables_dir, Store(spark, store_dir))
 
 
+def serve_reports(
+    spark: SparkSession,
+    store_dir: str,
+    output_dir: str,
+    *,
+    route_id: str = "R1",
+    hour: int = 8,
+    wanted: Sequence[str] = tuple(report_suite.SERVED_REPORTS),
+) -> None:
+    """Write standard reports from a store's rollups, without opening its arrivals."""
+    rollup_queries.serve_reports_from_store(
+        spark, store_dir, store_dir, wanted, route_id, hour, output_dir=output_dir
+    )
+
+
 def publish_database(
-    spark: SparkSession, tables_dir: str, jdbc_url: str, *, properties_file: Path | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    jdbc_url: str,
+    *,
+    properties_file: Path | None = None,
+    connections: int = 8,
 ) -> None:
     """Replace the five tables' rows in a database. The JSON file holds the JDBC properties."""
-    properties = json.loads(properties_file.read_text()) if properties_file else {}
-    Database(spark, jdbc_url, properties).publish(read_stored_tables(spark, tables_dir))
+    database = _database(spark, jdbc_url, properties_file, connections)
+    database.publish(read_stored_tables(spark, tables_dir))
+
+
+def sync_database(
+    spark: SparkSession,
+    tables_dir: str,
+    jdbc_url: str,
+    store_dir: str,
+    *,
+    properties_file: Path | None = None,
+    connections: int = 8,
+) -> None:
+    """Add new rows to a database with enforced keys, and quarantine those that would break one."""
+    database = _database(spark, jdbc_url, properties_file, connections)
+    tables = read_stored_tables(spark, tables_dir)
+    database_sync.sync_database(tables, database, Store(spark, store_dir))
+
+
+def _database(spark: SparkSession, url: str, properties: Path | None, connections: int) -> Database:
+    settings = json.loads(properties.read_text()) if properties else {}
+    return Database(spark, url, settings, connections)
 
 
 def stream(
@@ -225,12 +286,6 @@ def sql(spark: SparkSession, tables_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def unused_folders(spark: SparkSession, table_dir: str) -> None:
-    """List the folders that a published table no longer uses."""
-    for folder in Table(spark, table_dir).unused_folders():
-        print(folder)
-
-
 _COMMANDS = (
     load_dimensions,
     reload,
@@ -245,11 +300,15 @@ _COMMANDS = (
     refresh,
     refresh_recent,
     compact,
+    maintain,
+    carry_history,
+    time_zones,
     publish_reports,
+    serve_reports,
     publish_database,
+    sync_database,
     stream,
     sql,
-    unused_folders,
 )
 
 

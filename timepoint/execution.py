@@ -21,8 +21,6 @@ from timepoint.sources.parquet import write_parquet
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SMALL_INPUT_SETTING = "spark.timepoint.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 16 * 2**20
 
 _scope_folders: ContextVar[list[str]] = ContextVar("scope_folders")
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -67,7 +65,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them from there.
 
-    This cuts the lineage, survives the loss of executors, and gives later joins a true size.
+    This cuts the lineage, survives the loss of executors, and gives later joins a true size. It
+    also suits an aggregate that is joined back on its own key: Spark splits the hot keys of a join
+    only if it shuffles both sides itself.
     """
     return materialize_result(rows.sparkSession, lambda: rows, compression)
 
@@ -97,27 +97,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the sources behind ``rows`` are so small that extra jobs cost more than they save."""
-    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return input_bytes(rows) < int(limit)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """``rows``, materialized unless their sources are small.
-
-    This suits rows that a plan reads several times. It also suits an aggregate that is joined back
-    on its own key: Spark splits the hot keys of a join only if it shuffles both sides itself.
-    """
-    return rows if is_small(rows) else materialize(rows)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several actions. Lost blocks are recomputed."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 HOUR_SECS = 3600
@@ -32,6 +32,24 @@ def hour_of_day(timestamp: str) -> Column:
     return F.expr(f"INT(pmod(unix_seconds({timestamp}), {DAY_SECS}) DIV {HOUR_SECS})")
 
 
+def wall_clock(timestamp: str, time_zone: Column) -> Column:
+    """The timestamp that shows in UTC what clocks in ``time_zone`` show at ``timestamp``."""
+    return F.from_utc_timestamp(timestamp, time_zone)
+
+
+def time_zone_names(spark: SparkSession) -> list[str]:
+    """UTC, and the IANA names of the form Area/Place that Spark has the rules for."""
+    java = spark._jvm.java
+    names = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
+    return ["UTC", *sorted(name for name in names if "/" in name and "SystemV" not in name)]
+
+
+def require_time_zone(spark: SparkSession, name: str) -> None:
+    """Raise unless ``name`` is among the ``time_zone_names``."""
+    if name != "UTC" and name not in time_zone_names(spark):
+        raise ValueError(f"{name!r} is not the IANA name of a time zone, such as Europe/Berlin")
+
+
 def seconds_between(start: str, end: str) -> Column:
     """The seconds from one timestamp to another, rounded down also when negative."""
     micros = f"(unix_micros({end}) - unix_micros({start}))"

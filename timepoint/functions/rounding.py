@@ -18,10 +18,14 @@ def wide(integer: str) -> str:
 def sum_of_products(left: str, right: str) -> str:
     """SQL for the exact sum of the products of two 32-bit integers, with 38 digits.
 
-    Each product is summed as two bigint halves, which is much faster than a decimal sum.
+    Each product is summed as four bigint quarters, which is much faster than a decimal sum and
+    cannot overflow below 2 ** 47 rows.
     """
     product = f"(BIGINT({left}) * {right})"
-    return f"({wide(f'sum(shiftright({product}, 31))')} * {2**31} + sum({product} & {2**31 - 1}))"
+    total = wide(f"sum(shiftright({product}, 48))")
+    for shift in (32, 16, 0):
+        total = f"({total} * {2**16} + sum(shiftright({product}, {shift}) & {2**16 - 1}))"
+    return total
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int = 0) -> Column:

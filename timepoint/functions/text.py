@@ -34,9 +34,14 @@ def parse_integer(text: str) -> Column:
     return _if_written_as(text, _INTEGER).try_cast("int")
 
 
+def parse_position(text: str) -> Column:
+    """A position on a trip, written in ASCII digits alone."""
+    return _if_written_as(text, _UNSIGNED).try_cast("int")
+
+
 def parse_stop_sequence(text: str) -> Column:
-    """A position on a trip written in ASCII digits alone, or 0 where it is unreadable."""
-    return F.coalesce(_if_written_as(text, _UNSIGNED).try_cast("int"), F.lit(0))
+    """A position as the arrivals store it, with 0 where it is unreadable."""
+    return F.coalesce(parse_position(text), F.lit(0))
 
 
 def parse_coordinate(text: str) -> Column:
@@ -60,17 +65,29 @@ def parse_clock(text: str) -> Column:
     parts are ignored. The usual ``HH:MM:SS`` is read without the wide arithmetic the rest needs.
     """
     clock = F.col(text)
+    hours, minutes, seconds = (clock.substr(start, 2).cast("bigint") for start in (1, 4, 7))
+    return F.when(clock.rlike(_PLAIN_CLOCK), hours * HOUR_SECS + minutes * 60 + seconds).when(
+        clock.rlike(_ANY_CLOCK), _clock_of_any_size(clock)
+    )
 
-    def total(hours: Column, minutes: Column, seconds: Column) -> Column:
-        return (hours * HOUR_SECS + minutes * 60 + seconds).try_cast("bigint")
 
-    plain = (clock.substr(start, 2).cast("int") for start in (1, 4, 7))
-    unusual = (
-        F.regexp_extract(clock, _ANY_CLOCK, part).try_cast("decimal(34,0)") for part in (1, 2, 3)
-    )
-    return F.when(clock.rlike(_PLAIN_CLOCK), total(*plain)).when(
-        clock.rlike(_ANY_CLOCK), total(*unusual)
-    )
+def _clock_of_any_size(clock: Column) -> Column:
+    """Add the three parts digit by digit, highest first, so that long ones cancel exactly.
+
+    Lower digits cannot bring back a sum that has outgrown 64 bits, so it is null from then on.
+    """
+    parts = [F.regexp_extract(clock, _ANY_CLOCK, part) for part in (1, 2, 3)]
+
+    def seconds_by_digit(part: Column, unit: int) -> Column:
+        digits = F.split(F.lpad(F.translate(part, "+-", ""), F.length(clock), "0"), "")
+        units = F.array_repeat(F.when(part.startswith("-"), -unit).otherwise(unit), F.length(clock))
+        return F.zip_with(digits, units, lambda digit, signed: digit.cast("int") * signed)
+
+    def add(total: Column, place: Column) -> Column:
+        return F.try_add(F.try_multiply(total, F.lit(10)), place["0"] + place["1"] + place["2"])
+
+    places = F.arrays_zip(*map(seconds_by_digit, parts, (HOUR_SECS, 60, 1)))
+    return F.aggregate(places, F.lit(0).cast("bigint"), add)
 
 
 def time_on(service_date: Column, clock_secs: Column) -> Column:

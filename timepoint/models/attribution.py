@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.execution import materialize
+from timepoint.execution import materialize, release
 from timepoint.functions.rounding import sum_of_products, wide
 from timepoint.operators.runs import observed_hops
 from timepoint.operators.statistics import summarize
@@ -67,13 +67,13 @@ def _fixed_point(
     """
     route = ("route_id", "rows", "weight")
     state = first_move.selectExpr(*route, "effect AS move", "effect AS direction", "0D AS effect")
+    stored = state
     while True:
         echoed = echo(state.selectExpr("route_id", "direction AS effect"))
-        state = materialize(
-            state.join(echoed.selectExpr("route_id", "effect AS echo"), "route_id").withColumn(
-                "response", F.expr("direction - echo")
-            )
-        )
+        state = state.join(echoed.selectExpr("route_id", "effect AS echo"), "route_id")
+        state = materialize(state.withColumn("response", F.expr("direction - echo")))
+        release(stored)
+        stored = state
         sums = state.selectExpr(
             "nvl(max(abs(move)), 0D) AS largest_move",
             "sum(weight * move * move) AS move_move",

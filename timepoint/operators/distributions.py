@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.execution import reusable
+from timepoint.execution import materialize
 from timepoint.functions.clock import seconds_between
 from timepoint.functions.delays import is_delayed
 from timepoint.operators.ordered import OrderedGroups
@@ -22,7 +22,7 @@ def exact_percentiles(
     Each percentile is a value that occurred. They are read off a histogram with one row per
     group and distinct value, so the rows themselves are never sorted.
     """
-    histogram = reusable(rows.dropna(subset=value).groupBy(*keys, value).count())
+    histogram = materialize(rows.dropna(subset=value).groupBy(*keys, value).count())
     by_value = OrderedGroups.of(histogram, keys, [value])
     histogram = by_value.running_sum(histogram, "at_or_below", F.col("count"))
     histogram = by_value.total(histogram, "observations", F.col("count"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,23 @@ def orphans(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame
     return rows.join(parent.select(*key), list(key), "left_anti").select(rows.columns)
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``changes``, and the stored rows of all other keys."""
-    return changes.unionByName(orphans(stored, changes, key))
+def with_key_violation(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``reason``: the first of a row's id columns that its parent lacks, or null."""
+    checked = rows.withColumn("reason", F.lit(None).cast("string"))
+    for column, parent in parents.items():
+        fault = F.when(~F.col("is_known"), f"unknown_{column.removesuffix('_id')}")
+        checked = flag_known(checked, parent, [column], "is_known")
+        checked = checked.select(*rows.columns, F.coalesce("reason", fault).alias("reason"))
+    return checked
+
+
+def with_global_ids(rows: DataFrame) -> DataFrame:
+    """The rows of many feeds with their ``folder`` moved into each id, as in ``north:R1``.
+
+    Operators may then share a route id without being mixed up. Other rows stay as they are.
+    """
+    if "folder" not in rows.columns:
+        return rows
+    prefix = F.expr("replace(replace(folder, '%', '%25'), ':', '%3A') || ':'")
+    ids = (name for name, kind in rows.dtypes if name.endswith("_id") and kind == "string")
+    return rows.withColumns({name: F.concat(prefix, name) for name in ids}).drop("folder")

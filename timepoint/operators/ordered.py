@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from timepoint.execution import is_small, materialize, shuffle_partitions
+from timepoint.execution import materialize, shuffle_partitions
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.timepoint.sliceRows"
@@ -51,16 +51,34 @@ class OrderedGroups:
     cut_count: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Plan for ``rows``, or for anything distributed like them."""
-        if is_small(rows):
-            return cls(keys, order)
-        fixed_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, "0"))
-        rate = min(1.0, _SAMPLES_PER_SLICE / (fixed_rows or _HARMLESS_GROUP_ROWS))
-        sizes = rows.select(*keys).sample(rate, seed=1).groupBy(*keys).count()
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        coarser: DataFrame | None = None,
+    ) -> OrderedGroups:
+        """Plan for ``rows``, or for anything distributed like them, from a sample of their keys.
+
+        ``coarser`` may give some of each row's keys, where those are cheaper to read than all.
+        """
+        rate = min(1.0, _SAMPLES_PER_SLICE / (_fixed_slice_rows(rows) or _HARMLESS_GROUP_ROWS))
+        groups = rows.select(*keys) if coarser is None else coarser
+        sizes = groups.sample(rate, seed=1).groupBy(*groups.columns).count()
         total, largest = sizes.agg(F.sum("count") / rate, F.max("count") / rate).first()
-        if total is None:
-            return cls(keys, order)
+        return cls.sized(rows, keys, order, total or 0, largest or 0)
+
+    @classmethod
+    def sized(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        total: float,
+        largest: float,
+    ) -> OrderedGroups:
+        """Plan for ``rows``, given about how many there are in all and in the largest group."""
+        fixed_rows = _fixed_slice_rows(rows)
         fair_share = max(_HARMLESS_GROUP_ROWS, total / shuffle_partitions(rows.sparkSession))
         if largest <= (fixed_rows or fair_share):
             return cls(keys, order)
@@ -91,6 +109,12 @@ class OrderedGroups:
         cut_count = cuts.select(F.size("cuts")).first()[0]
         return cls(keys, order, cuts, cut_count) if cut_count else cls(keys, order)
 
+    def reordered(self, rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
+        """Plan for the same groups in another order."""
+        if self.cuts is None:
+            return OrderedGroups(self.keys, order)
+        return OrderedGroups.of(rows, self.keys, order)
+
     def prepared(self, rows: DataFrame) -> DataFrame:
         """Costly ``rows``, computed once if cut groups will make the methods read them again."""
         return rows if self.cuts is None else materialize(rows)
@@ -171,5 +195,9 @@ class OrderedGroups:
         return rows.join(F.broadcast(carries), part == F.col("_part"), "left").drop("_part")
 
 
+def _fixed_slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, "0"))
+
+
 def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.execution import reusable
+from timepoint.execution import materialize
 from timepoint.functions.clock import (
     HOUR_SECS,
     MICROS,
@@ -19,8 +19,10 @@ from timepoint.functions.clock import (
 )
 from timepoint.functions.delays import DELAY_BANDS
 from timepoint.functions.rounding import percent, rounded_ratio
+from timepoint.functions.text import parse_position
 from timepoint.operators.keys import flag_known
 from timepoint.operators.ordered import OrderedGroups
+from timepoint.operators.validation import CheckedLines
 from timepoint.schemas import EVENT_KEY, FEED_FILES
 from timepoint.sources.csv_files import CsvFiles
 from timepoint.sources.feed import folder_of_file, in_a_folder, missing_columns
@@ -110,27 +112,28 @@ def release_changes(
     )
 
 
-def timetable_order_faults(accepted: DataFrame) -> DataFrame:
+def timetable_order_faults(checked: CheckedLines) -> DataFrame:
     """One row per valid timetable line and way in which it contradicts the order of its trip.
 
     Such lines load without complaint, but later show up as impossible changes in delay. Lines
     without a readable position have no neighbours to be compared with.
     """
-    placed = accepted.where("stop_sequence > 0")
-    trips = OrderedGroups.of(placed, ["trip_id"], ["stop_sequence", "line_no"])
-    paired = trips.previous(
-        trips.prepared(placed), "previous", ("stop_sequence", "arrival_time", "departure_time")
-    )
-    fault = F.when(F.expr("stop_sequence = previous.stop_sequence"), "repeated_position").when(
-        F.expr("arrival_time < coalesce(previous.departure_time, previous.arrival_time)"),
-        "arrives_before_previous_stop",
-    )
-    lines = paired.withColumn("in_trip", fault).unionByName(
-        accepted.where("stop_sequence = 0"), allowMissingColumns=True
-    )
-    at_stop = F.when(F.expr("departure_time < arrival_time"), "departs_before_arrival")
-    problems = F.explode(F.array("in_trip", at_stop)).alias("problem")
-    return lines.select("line_no", "trip_id", problems).dropna()
+    call = ("position", "arrival_time", "departure_time")
+    valid = checked.lines.where("reason IS NULL")
+    valid = valid.withColumn("position", parse_position("raw.stop_sequence"))
+    lines = materialize(valid.select("line_no", "trip_id", *call))
+    trips = OrderedGroups.of(lines, ["trip_id"], ["position", "line_no"])
+    faults = {
+        "repeated_position": "position = previous.position",
+        "arrives_before_previous_stop": (
+            "previous.position IS NOT NULL "
+            "AND arrival_time < coalesce(previous.departure_time, previous.arrival_time)"
+        ),
+        "departs_before_arrival": "departure_time < arrival_time",
+    }
+    problems = F.array(*(F.when(F.expr(fault), name) for name, fault in faults.items()))
+    paired = trips.previous(lines, "previous", call)
+    return paired.select("line_no", "trip_id", F.explode(problems).alias("problem")).dropna()
 
 
 def arrival_problems(
@@ -154,7 +157,7 @@ def arrival_problems(
     faulty = checked.where(reduce(or_, faults.values()))
     own_problems = faulty.select("arrival_id", problems.alias("problem")).dropna()
 
-    resent_events = reusable(
+    resent_events = materialize(
         arrivals.groupBy(*EVENT_KEY)
         .agg(F.min("arrival_id").alias("first_id"), F.count("*").alias("reports"))
         .where("reports > 1")
@@ -163,18 +166,6 @@ def arrival_problems(
     return own_problems.unionByName(repeats.selectExpr("arrival_id", "'repeated_event' AS problem"))
 
 
-def with_key_violation(
-    arrivals: DataFrame, trips: DataFrame, stops: DataFrame, routes: DataFrame
-) -> DataFrame:
-    """Add ``reason``: the first of an arrival's three ids that is unknown, or null."""
-    checked = arrivals
-    parents = {"trip": trips, "stop": stops, "route": routes}
-    for kind, parent in parents.items():
-        checked = flag_known(checked, parent, [f"{kind}_id"], f"known_{kind}")
-    reasons = (F.when(~F.col(f"known_{kind}"), f"unknown_{kind}") for kind in parents)
-    return checked.select(*arrivals.columns, F.coalesce(*reasons).alias("reason"))
-
-
 def within_lookback() -> Column:
     """Whether an arrival was loaded soon enough for the regular refresh to count it."""
     deadline = F.unix_seconds(time_bucket("scheduled_time")) + LOOKBACK_HOURS * HOUR_SECS

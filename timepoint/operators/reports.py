@@ -15,8 +15,8 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.execution import is_small, materialize, reusable
-from timepoint.functions.clock import hour_of_day
+from timepoint.execution import materialize
+from timepoint.functions.clock import hour_of_day, require_time_zone, wall_clock
 from timepoint.functions.delays import is_delayed, severity
 from timepoint.functions.rounding import rounded_ratio, rounded_stddev
 from timepoint.operators.ordered import OrderedGroups
@@ -129,7 +129,7 @@ def with_severity_quartile(route_means: DataFrame, *periods: str) -> DataFrame:
 
     This is ``ntile(4)``, without sorting all routes in one task.
     """
-    rows = reusable(route_means).withColumn("earliness", -F.col("avg_delay"))
+    rows = materialize(route_means).withColumn("earliness", -F.col("avg_delay"))
     ranking = OrderedGroups.of(rows, periods, ("earliness", "route_id"))
     rows = ranking.running_sum(rows, "place", F.lit(1))
     rows = ranking.total(rows, "routes", F.lit(1))
@@ -153,9 +153,9 @@ def system_summary(
     system rollup; otherwise the network is added up from all routes, unknown ones included.
     """
     per_route = summarize(facts, "route_id")
-    if network_facts is None and not is_small(facts):
+    if network_facts is None:
         network_facts = per_route = materialize(per_route)
-    network = summarize(facts if network_facts is None else network_facts).select(
+    network = summarize(network_facts).select(
         F.struct(
             mean_delay_secs().alias("mean"),
             rounded_stddev("delay_count", "delay_sum", "delay_sum_sq").alias("spread"),
@@ -206,20 +206,36 @@ def route_health_report(facts: DataFrame, routes: DataFrame, route_id: str) -> D
     return report
 
 
-def stops_by_hour_of_day(facts: DataFrame, stops: DataFrame, more_than: int = 3) -> DataFrame:
-    """The delays at each stop in each UTC hour of the day, over all dates."""
-    hour = hour_of_day(time_column(facts)).alias("hour_of_day")
+def stops_by_hour_of_day(
+    facts: DataFrame, stops: DataFrame, more_than: int = 3, time_zone: str = "UTC"
+) -> DataFrame:
+    """The delays at each stop in each hour of the day in a time zone, over all dates."""
+    moment = time_column(facts)
+    if time_zone != "UTC":
+        facts = facts.withColumn(moment, wall_clock(moment, F.lit(time_zone)))
+        if moment == "hour_bucket":
+            is_full_hour = F.expr("unix_seconds(hour_bucket) % 3600 = 0")
+            problem = f"An hourly rollup cannot be split into the hours of {time_zone}"
+            facts = facts.where(F.assert_true(is_full_hour, problem).isNull())
+    hour = hour_of_day(moment).alias("hour_of_day")
     judged = _named(summarize(facts, hour, "stop_id"), stops, "stop_id", more_than)
     return judged.select("hour_of_day", *_stop_figures(places=2))
 
 
 def worst_stops(
-    facts: DataFrame, stops: DataFrame, hour: int | None, limit: int | None = 10, more_than: int = 3
+    facts: DataFrame,
+    stops: DataFrame,
+    hour: int | None,
+    limit: int | None = 10,
+    more_than: int = 3,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """The worst stops in one hour of the day, such as the morning peak. No hour gives no rows."""
     if hour is not None and hour not in range(24):
         raise ValueError(f"The hour of the day must be from 0 to 23, not {hour}")
-    report = stops_by_hour_of_day(facts, stops, more_than).where(F.col("hour_of_day") == hour)
+    require_time_zone(facts.sparkSession, time_zone)
+    hours = stops_by_hour_of_day(facts, stops, more_than, time_zone)
+    report = hours.where(F.col("hour_of_day") == hour)
     worst_first = F.desc_nulls_first("avg_delay_mins")
     return _first(report.drop("hour_of_day"), limit, worst_first, "stop_id")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.execution import materialize
 from timepoint.functions.delays import DELAYED_SECS, is_delayed
 from timepoint.functions.rounding import rounded_ratio, wide
 from timepoint.operators.ordered import OrderedGroups
@@ -35,18 +36,20 @@ def trip_delay_propagation(
     """Every call of the runs with more than so many delayed calls, and the change in delay.
 
     With ``max_runs``, only the first such runs by date and trip are followed, and the result is
-    sorted for reading.
+    sorted for reading. One aggregate chooses the runs and sizes them, so the calls of other runs
+    are never sorted.
     """
     order = ("stop_sequence", "arrival_id")
+    counts = F.count("*").alias("calls"), F.count_if(is_delayed()).alias("late_calls")
+    chosen = arrivals.groupBy(*RUN_KEY).agg(*counts).where(F.col("late_calls") > more_than)
     if max_runs is not None:
-        late_calls = arrivals.where(is_delayed()).groupBy(*RUN_KEY).count()
-        chosen = late_calls.where(F.col("count") > more_than).orderBy(*RUN_KEY).limit(max_runs)
-        arrivals = arrivals.join(chosen, list(RUN_KEY), "left_semi")
-
-    runs = OrderedGroups.of(arrivals, RUN_KEY, order)
-    calls = runs.previous(arrivals, "previous", ["delay_seconds"])
-    calls = runs.total(calls, "late_calls", _one_if(is_delayed()))
-    report = calls.where(F.col("late_calls") > more_than).selectExpr(
+        chosen = chosen.orderBy(*RUN_KEY).limit(max_runs)
+    chosen = materialize(chosen)
+    total, largest = chosen.agg(F.sum("calls"), F.max("calls")).first()
+
+    calls = arrivals.join(chosen, list(RUN_KEY), "left_semi")
+    runs = OrderedGroups.sized(calls, RUN_KEY, order, total or 0, largest or 0)
+    report = runs.previous(calls, "previous", ["delay_seconds"]).selectExpr(
         "arrival_id",
         *RUN_KEY,
         "stop_sequence",

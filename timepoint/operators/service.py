@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from timepoint.execution import materialize
 from timepoint.functions.clock import MICROS, seconds_between, time_bucket
 from timepoint.functions.delays import is_delayed
-from timepoint.functions.rounding import percent, rounded_ratio
+from timepoint.functions.rounding import percent, rounded_ratio, wide
 from timepoint.operators.keys import flag_known, last_per_key
 from timepoint.operators.ordered import OrderedGroups
 from timepoint.operators.timetable import dates_between, on_service_days
@@ -44,18 +45,7 @@ def headway_bunching(arrivals: DataFrame, trips: DataFrame) -> DataFrame:
     Two buses are bunched if their gap shrank below a quarter of the planned one, and the second
     has overtaken the first if it became negative.
     """
-    shapes = trips.select("trip_id", "shape_id")
-    reports = arrivals.dropna(subset="delay_seconds").select(
-        *EVENT_KEY, "arrival_id", "service_date", "route_id", "delay_seconds"
-    )
-    queues = OrderedGroups.of(
-        reports.join(shapes, "trip_id"),
-        ("service_date", "route_id", "shape_id", "stop_id"),
-        ("scheduled_time", "arrival_id"),
-    )
-    calls = queues.prepared(
-        last_per_key(reports, EVENT_KEY, ["arrival_id"]).join(shapes, "trip_id")
-    )
+    queues, calls = _queues_at_stops(arrivals, trips)
     headways = (
         queues.previous(calls, "ahead", ("trip_id", "scheduled_time", "delay_seconds"))
         .withColumn("planned", seconds_between("ahead.scheduled_time", "scheduled_time"))
@@ -72,6 +62,110 @@ def headway_bunching(arrivals: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def excess_wait_time(arrivals: DataFrame, trips: DataFrame, pause_secs: int = 3600) -> DataFrame:
+    """Per route and stop, how much longer riders wait than the timetable implies.
+
+    Riders who come at random wait the sum of the squared gaps over twice their sum. A planned gap
+    over ``pause_secs`` ends a period of service, and nobody waits through it. Within a period the
+    real gaps are those between the buses in the order in which they came.
+    """
+    queues, calls = _queues_at_stops(arrivals, trips)
+    gap = seconds_between("ahead.scheduled_time", "scheduled_time")
+    came_at = F.unix_micros("scheduled_time") + F.col("delay_seconds").cast("bigint") * MICROS
+    calls = queues.previous(calls, "ahead", ["scheduled_time"])
+    calls = queues.running_sum(calls, "period", F.when(gap > pause_secs, 1).otherwise(0)).select(
+        *(*queues.keys, "period", "arrival_id"),
+        F.timestamp_micros(came_at).alias("came_at"),
+        F.when(gap <= pause_secs, gap).alias("planned"),
+    )
+    calls = queues.prepared(calls)
+    as_they_came = queues.reordered(calls, ("period", "came_at", "arrival_id"))
+    actual = F.when(F.expr("ahead.period = period"), seconds_between("ahead.came_at", "came_at"))
+    waits = (
+        rounded_ratio(f"sum({wide(kind)} * {kind})", f"2 * sum({kind})").alias(f"{kind}_wait_secs")
+        for kind in ("planned", "actual")
+    )
+    return (
+        as_they_came.previous(calls, "ahead", ("period", "came_at"))
+        .withColumn("actual", actual)
+        .groupBy("route_id", "stop_id")
+        .agg(F.count("planned").alias("headways"), *waits)
+        .withColumn("excess_wait_secs", F.expr("actual_wait_secs - planned_wait_secs"))
+        .dropna(subset="excess_wait_secs")
+    )
+
+
+def _queues_at_stops(arrivals: DataFrame, trips: DataFrame) -> tuple[OrderedGroups, DataFrame]:
+    """Each observed call once, and the planned order of a day's buses of one line at one stop."""
+    shapes = trips.select("trip_id", "shape_id")
+    reports = arrivals.dropna(subset="delay_seconds").select(
+        *EVENT_KEY, "arrival_id", "service_date", "route_id", "delay_seconds"
+    )
+    queues = OrderedGroups.of(
+        reports.join(shapes, "trip_id"),
+        ("service_date", "route_id", "shape_id", "stop_id"),
+        ("scheduled_time", "arrival_id"),
+        coarser=reports.select("service_date", "route_id", "stop_id"),
+    )
+    calls = last_per_key(reports, EVENT_KEY, ["arrival_id"]).join(shapes, "trip_id")
+    return queues, queues.prepared(calls)
+
+
+def peak_buses(arrivals: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per operator and service date, the most buses on the road at once, planned and actual.
+
+    A run is on the road from its first observed call until its last. A running sum over the
+    moments at which runs begin and end gives the number of buses, so runs are never paired up.
+    """
+    kinds, fleet = ("planned", "actual"), ("agency_id", "service_date")
+    reports = arrivals.dropna(subset="delay_seconds").select(
+        *EVENT_KEY, "arrival_id", "service_date", "delay_seconds"
+    )
+    operators = trips.join(routes, "route_id").select("trip_id", "agency_id")
+    ends = (
+        F.struct(F.lit(kind).alias("kind"), end(kind).alias("moment"), F.lit(step).alias("step"))
+        for kind in kinds
+        for end, step in ((F.min, 1), (F.max, -1))
+    )
+    changes = materialize(
+        last_per_key(reports, EVENT_KEY, ["arrival_id"])
+        .withColumn("planned", F.unix_micros("scheduled_time"))
+        .withColumn("actual", F.expr(f"planned + BIGINT(delay_seconds) * {MICROS}"))
+        .groupBy(*RUN_KEY)
+        .agg(
+            F.array(*ends).alias("ends"),
+            *(F.expr(f"(max({kind}) - min({kind})) DIV {MICROS} AS {kind}") for kind in kinds),
+        )
+        .join(operators, "trip_id")
+        .select("*", F.inline("ends"))
+        .groupBy(*fleet, "kind", "moment")
+        .agg(
+            F.sum("step").alias("step"),
+            F.expr("count_if(step = 1) AS runs"),
+            F.expr("sum(IF(kind = 'planned', planned, actual)) FILTER (WHERE step = 1) AS secs"),
+        )
+    )
+    timeline = OrderedGroups.of(changes, (*fleet, "kind"), ["moment"])
+
+    def figures(kind: str) -> list[Column]:
+        only = f"FILTER (WHERE kind = '{kind}' AND buses > 0)"
+        first_peak = f"timestamp_micros(min_by(moment, struct(-buses, moment)) {only})"
+        return [
+            F.expr(f"nvl(max(buses) {only}, 0) AS {kind}_peak"),
+            F.expr(f"{first_peak} AS {kind}_peak_time"),
+        ]
+
+    return (
+        timeline.running_sum(changes, "buses", F.col("step"))
+        .groupBy(*fleet)
+        .agg(
+            F.expr("sum(runs) FILTER (WHERE kind = 'planned') AS runs"),
+            *(figure for kind in kinds for figure in figures(kind)),
+            *(F.expr(f"sum(IF(kind = '{kind}', secs, 0)) AS {kind}_bus_secs") for kind in kinds),
+        )
+    )
+
+
 def missed_connections(
     arrivals: DataFrame, change_secs: int = 120, max_wait_secs: int = 900
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.execution import materialize, reusable, shuffle_partitions
+from timepoint.execution import materialize, shuffle_partitions
 from timepoint.functions.delays import DELAYED_SECS
 from timepoint.functions.geo import cartesian_position, chord_length, curve_position, is_located
 from timepoint.functions.rounding import rounded_ratio
@@ -80,7 +80,7 @@ def hotspot_clusters(
     means = members.groupBy("component_id").agg(
         rounded_ratio("sum(delay_sum)", "sum(delay_count)").alias("cluster_avg_delay")
     )
-    return members.join(reusable(means), "component_id").selectExpr(
+    return members.join(materialize(means), "component_id").selectExpr(
         "node AS stop_id",
         "component_id AS cluster_id",
         "component_size AS cluster_stops",

@@ -46,6 +46,8 @@ NEEDS_ATTENTION_SCORE = 60
 
 def statistic_aggregates(facts: DataFrame) -> list[Column]:
     """The aggregates that turn ``facts`` into the columns named in ``STATISTICS``."""
+    if "folder" in facts.columns:
+        raise ValueError("These ids match only within a feed folder; read them with read_table")
     formulas = _FROM_STATISTICS if "delay_sum" in facts.columns else _FROM_ARRIVALS
     return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]
 

@@ -14,6 +14,8 @@ from timepoint.functions.text import parse_clock, parse_compact_date, parse_stop
 from timepoint.operators.ordered import OrderedGroups
 from timepoint.schemas import WEEKDAYS
 
+_LINES_PER_RANGE = 2**16
+
 
 def normalize_schedule(lines: DataFrame, service_date: date) -> DataFrame:
     """Every line's clock texts as timestamps, null where unreadable, and its stop position."""
@@ -55,14 +57,13 @@ def first_in_file_order(accepted: DataFrame, max_rows: int) -> DataFrame:
     return within_cap.select(*accepted.columns, "load_position")
 
 
-def _leading_lines(accepted: DataFrame, at_least: int, parts: int = 1000) -> DataFrame:
-    """The first lines, a few more than ``at_least``, found from quantiles instead of by sorting."""
-    shares = ", ".join(str(part / parts) for part in range(parts))
-    sketch = f"percentile_approx(line_no, array({shares}), {parts})"
-    lines, quantiles = accepted.selectExpr("count(*)", sketch).first()
-    # One part for cutting off the fraction, and one for the rank error of the quantiles.
-    enough = (at_least + 1) * parts // max(lines, 1) + 2
-    return accepted.where(F.col("line_no") <= quantiles[enough]) if enough < parts else accepted
+def _leading_lines(accepted: DataFrame, at_least: int) -> DataFrame:
+    """The lines up to the end of the range of numbers in which ``at_least`` of them are reached."""
+    range_end = F.col("line_no").bitwiseOR(_LINES_PER_RANGE - 1).alias("range_end")
+    ranges = materialize(accepted.groupBy(range_end).count())
+    ranges = OrderedGroups.of(ranges, [], ["range_end"]).running_sum(ranges, "seen", F.col("count"))
+    last = ranges.where(F.col("seen") >= at_least).agg(F.min("range_end")).first()[0]
+    return accepted if last is None else accepted.where(F.col("line_no") <= last)
 
 
 def modelled_arrivals(
@@ -70,8 +71,8 @@ def modelled_arrivals(
 ) -> DataFrame:
     """One arrival per dated call, with a delay drawn from ``bands``.
 
-    A feed's ``line_no`` is unique, so it serves as ``arrival_id``. Each arrival counts as loaded
-    the moment it happens. Nothing depends on the clock or on partitioning.
+    ``line_no`` serves as ``arrival_id``, which is thus unique within a feed. Each arrival counts as
+    loaded the moment it happens. Nothing depends on the clock or on partitioning.
     """
     scope = ["folder"] if "folder" in calls.columns else []
     delay = modelled_delay(seed, [*scope, "service_date", "line_no"], bands)

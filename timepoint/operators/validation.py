@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.execution import reusable
+from timepoint.execution import materialize
 from timepoint.functions.text import (
     parse_clock,
     parse_coordinate,
@@ -35,6 +35,11 @@ class CheckedLines:
     feed_file: FeedFile
     lines: DataFrame
 
+    def stored(self) -> CheckedLines:
+        """The same verdicts, worked out once for several uses. Only invalid lines keep ``raw``."""
+        raw = F.when(F.isnotnull("reason"), F.col("raw"))
+        return CheckedLines(self.feed_file, materialize(self.lines.withColumn("raw", raw)))
+
     def accepted(self) -> DataFrame:
         """The valid lines, with their ``line_no``."""
         return self.lines.where("reason IS NULL").drop("reason", "raw")
@@ -59,7 +64,7 @@ class CheckedLines:
         key = [*_scope(self.lines), self.feed_file.key]
         lines = self.lines.withColumn("content", F.struct(*self.feed_file.columns))
         first_valid = F.min(F.struct("line_no", "content")).alias("kept")
-        kept = reusable(lines.where("reason IS NULL").groupBy(key).agg(first_valid))
+        kept = materialize(lines.where("reason IS NULL").groupBy(key).agg(first_valid))
         lost = F.expr("IF(content = kept.content, 'repeated_line', 'conflicting_line')")
         return (
             lines.join(kept, key, "left")

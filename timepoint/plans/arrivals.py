@@ -13,7 +13,7 @@ from timepoint.execution import concurrently
 from timepoint.operators import timetable
 from timepoint.operators.reports import delay_statistics
 from timepoint.operators.validation import check_stop_times
-from timepoint.plans.history import in_stored_form
+from timepoint.plans.history import write_arrivals
 from timepoint.schemas import STOP_TIMES
 from timepoint.sources.feed import Release
 from timepoint.sources.published import Batch, Table
@@ -52,14 +52,14 @@ def load_arrivals(
     if not (table.has_taken(batch) and quarantine.has_taken(batch)):
         trips, stops = read_tables(spark, dimensions_dir or store.path, "trips", "stops")
         checked = check_stop_times(release.lines(STOP_TIMES), trips, stops, F.lit(service_date))
+        checked = checked.stored()
         calls = timetable.calls_on(checked.accepted(), service_date)
         if max_rows is not None:
             calls = timetable.first_in_file_order(calls, max_rows)
-        # A service day spans about two dates, so each task writes its rows without a shuffle.
-        arrivals = in_stored_form(timetable.modelled_arrivals(calls, seed))
+        arrivals = timetable.modelled_arrivals(calls, seed)
         concurrently(
             spark,
-            lambda: table.replace(arrivals, batch=batch),
+            lambda: write_arrivals(arrivals, table, batch=batch),
             lambda: quarantine.replace(checked.rejected(), batch=batch),
         )
     statistics, skipped = concurrently(

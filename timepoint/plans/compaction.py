@@ -9,25 +9,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.execution import materialize
 from timepoint.functions.clock import utc
 from timepoint.functions.rounding import percent
-from timepoint.sources.published import Table, label_of, partition_of
+from timepoint.plans.history import LOOKUP_OPTIONS
+from timepoint.sources.published import Table
 from timepoint.sources.store import DAY
 
 log = logging.getLogger(__name__)
 
-_COMPACT = "compact"
+_LABEL = "compacted-%Y%m%dT%H%M%S%f"
 
 
 class CompactionError(RuntimeError):
     """The rewritten files do not hold the rows they should. Nothing was published."""
 
 
-def compacted_days(table: Table) -> set[str]:
-    """The days that hold only compacted files. A late append takes a day off this list."""
-    folders = table.pointer().folders
-    loose = {partition_of(folder) for folder in folders if label_of(folder) != _COMPACT}
-    return set(map(partition_of, folders)) - loose
+def compacted_days(table: Table) -> dict[str, datetime]:
+    """The ``as_of`` with which each day was compacted. A late append takes a day off this list."""
+    return {day: utc(datetime.strptime(label, _LABEL)) for day, label in table.labels().items()}
 
 
 def compact_arrivals(table: Table, as_of: datetime, older_than_days: int = 7) -> set[str]:
@@ -38,17 +38,17 @@ def compact_arrivals(table: Table, as_of: datetime, older_than_days: int = 7) ->
     files.
     """
     first_warm = (utc(as_of) - timedelta(days=older_than_days)).date()
-    loose = table.partitions() - compacted_days(table)
+    loose = table.partitions().difference(compacted_days(table))
     days = {day for day in loose if date.fromisoformat(day) < first_warm}
     if days:
-        pointer, rows = table.pointer(), table.read(days)
+        read_at, rows = table.data_files(days), table.read(days)
         order = (DAY, "route_id", F.desc("scheduled_time"), "arrival_id")
         table.replace(
             rows.repartitionByRange(*order).sortWithinPartitions(*order),
             days,
-            read_at=pointer,
-            compression="zstd",
-            label=_COMPACT,
+            read_at=read_at,
+            options=LOOKUP_OPTIONS | {"compression": "zstd"},
+            label=utc(as_of).strftime(_LABEL),
             audit=partial(require_same_rows, rows),
         )
     log.info("Compacted %d day(s) of %s", len(days), table.path)
@@ -74,9 +74,17 @@ def require_same_rows(original: DataFrame, rewritten: DataFrame) -> None:
         raise CompactionError(f"The rewritten rows of {changed[DAY]} differ from the stored ones")
 
 
+def day_sizes(table: Table) -> DataFrame:
+    """The ``rows`` of each day and the ``bytes`` of its data files, measured now."""
+    data_files = table.read().groupBy(DAY, "_metadata.file_path", "_metadata.file_size").count()
+    sums = F.sum("count").alias("rows"), F.sum("file_size").alias("bytes")
+    return materialize(data_files.groupBy(DAY).agg(*sums))
+
+
 def storage_savings(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per day, the rows and the bytes of the data files in two states of a table."""
-    sizes = _day_sizes(before, "before").join(_day_sizes(after, "after"), DAY)
+    """Compare the ``day_sizes`` of two states of a table."""
+    before = before.toDF(DAY, "rows_before", "bytes_before")
+    sizes = before.join(after.toDF(DAY, "rows_after", "bytes_after"), DAY)
     return sizes.select(
         DAY,
         "rows_before",
@@ -85,10 +93,3 @@ def storage_savings(before: DataFrame, after: DataFrame) -> DataFrame:
         "bytes_after",
         percent("bytes_before - bytes_after", "bytes_before").alias("saved_pct"),
     )
-
-
-def _day_sizes(stored: DataFrame, state: str) -> DataFrame:
-    data_files = stored.groupBy(DAY, "_metadata.file_path", "_metadata.file_size").count()
-    return data_files.groupBy(DAY).agg(
-        F.sum("count").alias(f"rows_{state}"), F.sum("file_size").alias(f"bytes_{state}")
-    )

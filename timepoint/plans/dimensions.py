@@ -73,7 +73,7 @@ def load_dimension(
                 dependent.truncate()
                 log.info("Emptied %s, which refers to %s", dependent.path, feed_file.table)
     routes = store.table(ROUTES.table).read() if feed_file == TRIPS else None
-    checked = check_dimension(feed_file, lines, routes)
+    checked = check_dimension(feed_file, lines, routes).stored()
 
     def publish(table: Table, rows: DataFrame) -> int:
         table.replace(rows, batch=batch)
@@ -81,7 +81,7 @@ def load_dimension(
 
     lines_read, kept, rejected = concurrently(
         store.spark,
-        lines.count,
+        checked.lines.count,
         partial(publish, store.table(feed_file.table), checked.kept()),
         partial(publish, store.quarantine(feed_file.name), checked.rejected()),
     )
@@ -94,9 +94,10 @@ def load_dimension(
 def merge_new_trips(release: Release, routes: DataFrame, store: Store) -> None:
     """Append the trips that the store lacks. Stored trips never change, whatever the feed says."""
     table = store.table(TRIPS.table)
-    checked = check_trips(release.lines(TRIPS), routes)
+    checked = check_trips(release.lines(TRIPS), routes).stored()
+    read_at = table.data_files()
     concurrently(
         store.spark,
         lambda: store.quarantine(TRIPS.name).replace(checked.rejected()),
-        lambda: table.append(orphans(checked.kept(), table.read(), [TRIPS.key])),
+        lambda: table.append(orphans(checked.kept(), table.read(), [TRIPS.key]), read_at=read_at),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from timepoint.execution import concurrently, materialize
 from timepoint.operators.keys import orphans
+from timepoint.operators.ordered import OrderedGroups
 from timepoint.operators.quality import file_statuses
 from timepoint.operators.timetable import calls_on, modelled_arrivals
 from timepoint.operators.validation import (
@@ -29,11 +30,13 @@ from timepoint.sources.store import Store
 _SHARD_BYTES = 2**30
 _MAX_SHARDS = 4096
 _SHARD = "shard"
+# Each folder's arrivals get a range of ids of this length.
+_IDS_PER_FOLDER = 2**36
 
 
 def load_route_catalogue(source: CsvFiles, store: Store) -> DataFrame:
     """Replace the catalogue of all folders' routes and its quarantine; return the catalogue."""
-    checked = check_routes(materialize(read_folder_lines(source, ROUTES)))
+    checked = check_routes(read_folder_lines(source, ROUTES)).stored()
     catalogue = store.table("route_catalogue")
     concurrently(
         store.spark,
@@ -48,6 +51,7 @@ def load_feed_folders(source: CsvFiles, service_date: date, seed: int, store: St
 
     A folder with a missing file or column is refused as a whole; the table ``folder_status`` says
     why. The rows that a loaded folder had before are replaced, and those of other folders stay.
+    The tables keep each feed's own ids beside ``folder``, and ``read_table`` joins the two.
     """
     spark = store.spark
     folders = _complete_folders(source, store.table("folder_status"))
@@ -80,8 +84,11 @@ def load_feed_folders(source: CsvFiles, service_date: date, seed: int, store: St
         partial(load_dimensions, STOPS),
         partial(load_dimensions, CALENDAR),
     )
-    checked = check_stop_times(lines[STOP_TIMES], trips, stops, F.lit(service_date))
-    publish(checked, modelled_arrivals(calls_on(checked.accepted(), service_date), seed))
+    checked = check_stop_times(lines[STOP_TIMES], trips, stops, F.lit(service_date)).stored()
+    arrivals = modelled_arrivals(calls_on(checked.accepted(), service_date), seed)
+    unique_id = F.col("folder_no") * _IDS_PER_FOLDER + F.col("line_no")
+    numbered = arrivals.join(_folder_numbers(folders, store.table("folder_numbers")), "folder")
+    publish(checked, numbered.withColumn("arrival_id", unique_id).drop("folder_no"))
     accounts = (_account(each, lines[each], folders, store) for each in FEED_FILES)
     return reduce(DataFrame.union, accounts)
 
@@ -92,6 +99,16 @@ def _complete_folders(source: CsvFiles, statuses: Table) -> DataFrame:
     return materialize(verdicts.where("complete").select("folder"))
 
 
+def _folder_numbers(folders: DataFrame, table: Table) -> DataFrame:
+    """Every folder ever loaded, with a ``folder_no`` that it keeps."""
+    read_at, known = table.data_files(), 0
+    if table.exists():
+        folders, known = orphans(folders, table.read(), ["folder"]), table.read().count()
+    numbered = OrderedGroups.of(folders, [], ["folder"]).running_sum(folders, "nth", F.lit(1))
+    table.append(numbered.selectExpr("folder", f"{known} + nth AS folder_no"), read_at=read_at)
+    return table.read()
+
+
 def _tables(store: Store, feed_file: FeedFile) -> tuple[Table, Table]:
     return store.table(feed_file.table, _SHARD), store.quarantine(feed_file.name, _SHARD)
 

@@ -2,33 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.execution import materialize
 from timepoint.functions.clock import in_span, utc, utc_date
 from timepoint.functions.delays import is_delayed
-from timepoint.operators.keys import last_per_key
+from timepoint.operators.keys import last_per_key, orphans
 from timepoint.operators.statistics import time_column
 from timepoint.schemas import EVENT_KEY, REPORT_ORDER
 from timepoint.sources.published import Batch, Table
 from timepoint.sources.store import DAY
 
+# Rows are sorted by route, so a lookup by route skips row groups by their least and greatest id.
+# Lookups by stop or trip skip them by their dictionaries, or by these filters where there is none.
+LOOKUP_OPTIONS = {
+    "parquet.block.size": str(32 * 2**20),
+    "parquet.bloom.filter.enabled#stop_id": "true",
+    "parquet.bloom.filter.enabled#trip_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#stop_id": "10",
+    "parquet.bloom.filter.candidates.number#trip_id": "10",
+}
+
 
 def in_stored_form(arrivals: DataFrame) -> DataFrame:
     """Add the two columns that are derived on write."""
     return arrivals.withColumns({"is_delayed": is_delayed(), DAY: utc_date("scheduled_time")})
 
 
-def write_arrivals(arrivals: DataFrame, table: Table, compression: str = "snappy") -> None:
+def write_arrivals(
+    arrivals: DataFrame, table: Table, compression: str = "snappy", batch: Batch | None = None
+) -> None:
     """Replace the whole history."""
-    table.replace(table.gathered(in_stored_form(arrivals)), compression=compression)
+    options = LOOKUP_OPTIONS | {"compression": compression}
+    table.replace(_laid_out(arrivals, table), batch=batch, options=options)
 
 
-def append_arrivals(arrivals: DataFrame, table: Table, batch: Batch) -> None:
+def append_arrivals(
+    arrivals: DataFrame, table: Table, batch: Batch | None, read_at: Collection[str] | None = None
+) -> None:
     """Add newly loaded rows, each to its own day. A batch is added only once."""
-    table.append(table.gathered(in_stored_form(arrivals)), batch)
+    table.append(_laid_out(arrivals, table), batch, read_at, LOOKUP_OPTIONS)
+
+
+def append_unstored(
+    arrivals: DataFrame,
+    table: Table,
+    key: Sequence[str] = ("arrival_id", *EVENT_KEY),
+    batch: Batch | None = None,
+) -> None:
+    """Add the rows whose ``key``, which includes the scheduled time, the table lacks.
+
+    Only the keys of their days are read, and are narrowed to the new ones before any shuffle.
+    """
+    arrivals = materialize(in_stored_form(arrivals))
+    days = table.partitions_in(arrivals)
+    if read_at := table.data_files(days):
+        stored = table.read(days).select(*key).join(arrivals, list(key), "left_semi")
+        arrivals = orphans(arrivals, stored, key)
+    append_arrivals(arrivals, table, batch, read_at)
+
+
+def _laid_out(arrivals: DataFrame, table: Table) -> DataFrame:
+    by_day = table.gathered(in_stored_form(arrivals))
+    return by_day.sortWithinPartitions(DAY, "route_id", "scheduled_time")
 
 
 def upsert_latest(reports: DataFrame, table: Table) -> None:

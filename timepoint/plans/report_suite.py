@@ -1,14 +1,14 @@
-"""Publishing the eight standard reports together."""
+"""Publishing the standard reports together, from the arrivals or from their stored rollups."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from timepoint.execution import concurrently, reusable
+from timepoint.execution import concurrently, materialize
 from timepoint.operators import reports, runs
 from timepoint.operators.statistics import summarize, summarize_hourly
 from timepoint.sources.published import Batch
@@ -17,6 +17,20 @@ from timepoint.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
+# The reports that hourly statistics allow, with the rollup and the dimensions that each needs.
+SERVED_REPORTS = {
+    "worst_routes": (reports.worst_routes, "route", ["routes"]),
+    "hourly_delay_pattern": (reports.hourly_delay_pattern, "system", []),
+    "route_delay_ranking": (reports.route_delay_ranking, "route", ["routes"]),
+    "stop_hotspots": (reports.stop_hotspots, "stop", ["stops"]),
+    "cumulative_delay": (reports.cumulative_delay, "system", []),
+    "route_severity_quartiles": (reports.route_severity_quartiles, "route", ["routes"]),
+    "system_summary": (reports.system_summary, "route", ["routes"]),
+    "route_health_report": (reports.route_health_report, "route", ["routes"]),
+    "worst_stops": (reports.worst_stops, "stop", ["stops"]),
+    "delay_statistics": (reports.delay_statistics, "system", []),
+}
+
 
 def publish_reports(tables_dir: str, store: Store, batch: Batch | None = None) -> dict[str, int]:
     """Replace each report in ``store``, and return the number of rows read back from each.
@@ -28,8 +42,8 @@ def publish_reports(tables_dir: str, store: Store, batch: Batch | None = None) -
     arrivals, routes, stops = read_tables(spark, tables_dir, "bus_arrivals", "routes", "stops")
     per_route, per_hour = concurrently(
         spark,
-        lambda: reusable(summarize(arrivals, "route_id")),
-        lambda: reusable(summarize_hourly(arrivals)),
+        lambda: materialize(summarize(arrivals, "route_id")),
+        lambda: materialize(summarize_hourly(arrivals)),
     )
     suite = {
         "worst_routes": partial(reports.worst_routes, per_route, routes),
@@ -51,3 +65,29 @@ def publish_reports(tables_dir: str, store: Store, batch: Batch | None = None) -
     row_counts = dict(concurrently(spark, *(partial(publish, *entry) for entry in suite.items())))
     log.info("Published the reports: %s", row_counts)
     return row_counts
+
+
+def serve_reports(
+    rollups: Store,
+    dimensions_dir: str,
+    wanted: Sequence[str],
+    parameters: Mapping[str, Mapping[str, object]],
+    output: Store,
+) -> dict[str, DataFrame]:
+    """Replace the ``wanted`` reports in ``output`` from stored rollups, and return them as written.
+
+    ``parameters`` has the arguments of each report that takes any. The arrivals are never opened
+    and no rollup is changed. If one is missing, nothing is written.
+    """
+    if not wanted or not SERVED_REPORTS.keys() >= set(wanted):
+        raise ValueError(f"Choose the reports from {', '.join(SERVED_REPORTS)}")
+
+    def prepare(name: str) -> Callable[[], None]:
+        report, rollup, dimensions = SERVED_REPORTS[name]
+        facts = rollups.rollup(rollup).read()
+        tables = read_tables(rollups.spark, dimensions_dir, *dimensions)
+        build = partial(report, facts, *tables, **parameters.get(name, {}))
+        return lambda: output.report(name).replace(build())
+
+    concurrently(rollups.spark, *map(prepare, wanted))
+    return {name: output.report(name).read() for name in wanted}

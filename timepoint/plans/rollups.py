@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.execution import concurrently
+from timepoint.execution import concurrently, materialize
 from timepoint.functions.clock import ceil_hour, floor_hour, in_span, utc, utc_date
+from timepoint.operators.keys import with_global_ids
 from timepoint.operators.quality import END_OFFSET_HOURS, LOOKBACK_HOURS
 from timepoint.operators.statistics import summarize_hourly
 from timepoint.plans.history import within
@@ -38,7 +39,8 @@ def rollup_rows(facts: DataFrame, name: str) -> DataFrame:
     """The rows of the named rollup, from arrivals or from a finer rollup."""
     if name not in ROLLUP_KEYS:
         raise ValueError(f"Unknown rollup {name!r}; choose from {', '.join(ROLLUP_KEYS)}")
-    return summarize_hourly(facts, *ROLLUP_KEYS[name]).withColumn(DAY, utc_date("hour_bucket"))
+    hours = summarize_hourly(with_global_ids(facts), *ROLLUP_KEYS[name])
+    return hours.withColumn(DAY, utc_date("hour_bucket"))
 
 
 def build_rollup(
@@ -123,9 +125,10 @@ def refresh_recent(
 def repair_rollup(arrivals: DataFrame, store: Store, name: str) -> DataFrame:
     """Refresh a stored rollup in full, and return the groups whose number of rows was wrong."""
     table = store.rollup(name)
-    before = table.read()
-    refresh_rollup(arrivals, store, name)
     group = ["hour_bucket", *ROLLUP_KEYS[name]]
+    figures = ("total_arrivals", "delayed_count", "delay_sum")
+    before = materialize(table.read().select(*group, *figures))
+    refresh_rollup(arrivals, store, name)
     compared = before.alias("before").join(table.read().alias("after"), group, "full")
     return compared.selectExpr(
         *group,

@@ -98,6 +98,16 @@ def headway_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.headway_bunching(*read_tables(spark, data_dir, "bus_arrivals", "trips"))
 
 
+def excess_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer riders wait at a stop than the timetable implies, as headways are uneven."""
+    return service.excess_wait_time(*read_tables(spark, data_dir, "bus_arrivals", "trips"))
+
+
+def peak_buses_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most buses that each operator had on the road at once on each day, planned and real."""
+    return service.peak_buses(*read_tables(spark, data_dir, "bus_arrivals", "trips", "routes"))
+
+
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned changes between routes that delays broke, per stop."""
     return service.missed_connections(read_table(spark, data_dir, "bus_arrivals"))

@@ -249,3 +249,65 @@ SELECT hour_of_day, hours.band, count(delay_seconds) AS arrivals,
        {MEAN_SECS} AS avg_delay_secs
 FROM hours LEFT JOIN banded USING (hour_of_day, band) GROUP BY ALL
 """
+
+_OBSERVED_CALLS = f"""(
+    SELECT *, epoch_us(scheduled_time) AS planned,
+           epoch_us(scheduled_time) + 1000000::BIGINT * delay_seconds AS actual
+    FROM {ARRIVALS} WHERE delay_seconds IS NOT NULL
+    QUALIFY arrival_id = max(arrival_id) OVER (PARTITION BY trip_id, stop_id, scheduled_time)
+)"""
+
+EXCESS_WAIT_TIME = f"""
+WITH planned_gaps AS (
+    SELECT c.*, shape_id, (planned - lag(planned) OVER (
+        PARTITION BY service_date, c.route_id, shape_id, stop_id ORDER BY planned
+    )) // 1000000 AS gap
+    FROM {_OBSERVED_CALLS} c JOIN trips USING (trip_id)
+), periods AS (
+    SELECT *, if(gap <= 3600, gap, NULL) AS meant, count(*) FILTER (gap > 3600) OVER (
+        PARTITION BY service_date, route_id, shape_id, stop_id ORDER BY planned
+    ) AS period
+    FROM planned_gaps
+), gaps AS (
+    SELECT *, (actual - lag(actual) OVER (
+        PARTITION BY service_date, route_id, shape_id, stop_id, period ORDER BY actual
+    )) // 1000000 AS met
+    FROM periods
+)
+SELECT route_id, stop_id, count(meant) AS headways,
+       {ratio("sum(meant * meant)", "2 * sum(meant)")} AS planned_wait_secs,
+       {ratio("sum(met::HUGEINT * met)", "2 * sum(met)")} AS actual_wait_secs,
+       actual_wait_secs - planned_wait_secs AS excess_wait_secs
+FROM gaps GROUP BY route_id, stop_id HAVING sum(meant) > 0 AND sum(met) > 0
+"""
+
+
+def _peak(kind: str) -> str:
+    """The start of a run at which the most runs of its operator and day are under way."""
+    return f"""(
+        SELECT DISTINCT ON (agency_id, service_date) agency_id, service_date,
+               count(*) AS {kind}_buses, make_timestamp(a.{kind}_from) AS {kind}_peak_time
+        FROM runs a JOIN runs b USING (agency_id, service_date)
+        WHERE b.{kind}_from <= a.{kind}_from AND a.{kind}_from < b.{kind}_to
+        GROUP BY agency_id, service_date, a.trip_id, a.{kind}_from
+        ORDER BY {kind}_buses DESC, {kind}_peak_time
+    )"""
+
+
+PEAK_BUSES = f"""
+WITH runs AS (
+    SELECT agency_id, service_date, trip_id, min(planned) AS planned_from,
+           max(planned) AS planned_to, min(actual) AS actual_from, max(actual) AS actual_to
+    FROM {_OBSERVED_CALLS} JOIN trips t USING (trip_id) JOIN routes r ON r.route_id = t.route_id
+    GROUP BY ALL
+)
+SELECT agency_id, service_date, count(*) AS runs,
+       coalesce(planned_buses, 0) AS planned_peak, planned_peak_time,
+       coalesce(actual_buses, 0) AS actual_peak, actual_peak_time,
+       sum((planned_to - planned_from) // 1000000)::BIGINT AS planned_bus_secs,
+       sum((actual_to - actual_from) // 1000000)::BIGINT AS actual_bus_secs
+FROM runs
+LEFT JOIN {_peak("planned")} USING (agency_id, service_date)
+LEFT JOIN {_peak("actual")} USING (agency_id, service_date)
+GROUP BY ALL
+"""

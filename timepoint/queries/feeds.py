@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.execution import concurrently, reusable
+from timepoint.execution import concurrently, materialize
 from timepoint.operators import quality, timetable
 from timepoint.operators.keys import flag_known
 from timepoint.operators.statistics import row_counts
@@ -19,7 +19,7 @@ from timepoint.operators.validation import (
     check_routes,
     check_stop_times,
 )
-from timepoint.plans import arrivals, dimensions, end_to_end, folders, history
+from timepoint.plans import arrivals, dimensions, end_to_end, folders, history, renumbering
 from timepoint.schemas import CALENDAR, DIMENSION_FILES, ROUTES, STOP_TIMES, STOPS, TRIPS, FeedFile
 from timepoint.sources.feed import Release, open_feed_folders, read_records
 from timepoint.sources.store import DAY, Store
@@ -115,8 +115,7 @@ def timetable_order_faults(
     spark: SparkSession, data_dir: str, service_date: date = SERVICE_DATE
 ) -> DataFrame:
     """The valid timetable lines whose times or positions contradict the order of their trip."""
-    accepted = _check_timetable(spark, data_dir, service_date).accepted()
-    return quality.timetable_order_faults(accepted)
+    return quality.timetable_order_faults(_check_timetable(spark, data_dir, service_date))
 
 
 def dimension_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,6 +174,7 @@ def reload_with_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     originals = read_stored_tables(spark, data_dir)
     concurrently(spark, *(partial(copy, name, rows) for name, rows in originals.items()))
     before = row_counts(read_stored_tables(spark, store.path), "table_name", "rows_before")
+    before = materialize(before)
     dimensions.load_dimension(STOPS, Release(spark, data_dir), store, cascade=True)
     after = row_counts(read_stored_tables(spark, store.path), "table_name", "rows_after")
     return before.join(after, "table_name")
@@ -193,6 +193,14 @@ def feed_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, changes)
 
 
+def carry_history_to_release(
+    spark: SparkSession, data_dir: str, feed_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Move the history of the routes and stops that a release renumbered to their new ids."""
+    release, store = Release(spark, feed_dir or data_dir), Store.at(spark, output_dir)
+    return renumbering.carry_history(data_dir, release, store)
+
+
 def read_timetable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw timetable files of all feed folders as one table of text fields."""
     return read_records(open_feed_folders(spark, data_dir), STOP_TIMES)
@@ -236,7 +244,7 @@ def _check_dimensions(
     spark: SparkSession, data_dir: str, feed_files: Sequence[FeedFile] = DIMENSION_FILES
 ) -> dict[FeedFile, CheckedLines]:
     release = Release(spark, data_dir)
-    routes = reusable(check_routes(release.lines(ROUTES)).kept())
+    routes = materialize(check_routes(release.lines(ROUTES)).kept())
     return {each: check_dimension(each, release.lines(each), routes) for each in feed_files}
 
 

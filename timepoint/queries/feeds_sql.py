@@ -159,18 +159,18 @@ FROM {_JUDGED_LINES} WHERE reason IS NULL
 
 TIMETABLE_ORDER_FAULTS = f"""
 WITH calls AS (
-    SELECT line_no, known_trip AS trip_id, {_STOP_SEQUENCE} AS place,
+    SELECT line_no, known_trip AS trip_id, {_number("stop_sequence", "[0-9]+")} AS place,
            {_seconds("arrival_time")} AS arrives, {_seconds("departure_time")} AS departs
     FROM {_JUDGED_LINES} WHERE reason IS NULL
 )
 SELECT line_no, trip_id, 'departs_before_arrival' AS problem FROM calls WHERE departs < arrives
 UNION ALL
-SELECT line_no, trip_id,
-       CASE WHEN place = lag(place) OVER trip THEN 'repeated_position'
-            WHEN arrives < lag(coalesce(departs, arrives)) OVER trip
-                THEN 'arrives_before_previous_stop' END AS fault
-FROM calls WHERE place > 0 WINDOW trip AS (PARTITION BY trip_id ORDER BY place, line_no)
-QUALIFY fault IS NOT NULL
+SELECT line_no, trip_id, 'repeated_position' FROM calls WHERE place IS NOT NULL
+QUALIFY line_no > min(line_no) OVER (PARTITION BY trip_id, place)
+UNION ALL
+SELECT line_no, trip_id, 'arrives_before_previous_stop' FROM calls WHERE place IS NOT NULL
+WINDOW trip AS (PARTITION BY trip_id ORDER BY place, line_no)
+QUALIFY arrives < lag(coalesce(departs, arrives)) OVER trip
 """
 
 FIRST_ACCEPTED_STOP_TIMES = f"""
@@ -231,3 +231,35 @@ UNION ALL {_changes("stops", "stop_id", LOADED_STOPS,
                     "stop_code", "stop_lat", "stop_lon", "stop_name", "zone_id")}
 UNION ALL {_changes("trips", "trip_id", LOADED_TRIPS, "route_id", "service_id", "shape_id")}
 """
+
+
+def _id_changes(table: str, key: str, loaded: str, match: str) -> str:
+    return f"""(
+    WITH loaded AS ({loaded}),
+    gone AS (FROM {table} ANTI JOIN loaded USING ({key})),
+    new AS (FROM loaded ANTI JOIN {table} USING ({key})),
+    pairs AS (
+        SELECT g.{key} AS old_id, n.{key} AS new_id, count(*) OVER (PARTITION BY n.{key}) AS suitors
+        FROM gone g LEFT JOIN new n ON {match}
+    ), judged AS (
+        SELECT old_id, min(new_id) AS match,
+               CASE WHEN count(new_id) = 0 THEN 'dropped'
+                    WHEN sum(suitors) = 1 THEN 'renumbered' ELSE 'ambiguous' END AS status,
+               (SELECT count(*) FROM bus_arrivals WHERE {key} = old_id) AS uses
+        FROM pairs GROUP BY old_id
+    )
+    SELECT '{table}' AS table_name, old_id, status, if(status = 'renumbered', match, NULL) new_id,
+           if(status = 'renumbered', uses, 0) AS arrivals_moved,
+           if(status = 'renumbered', 0, uses) AS arrivals_left
+    FROM judged
+    )"""
+
+
+_SAME_ROUTE = """g.agency_id = n.agency_id AND g.route_short_name = n.route_short_name
+    AND g.route_long_name = n.route_long_name"""
+_SAME_STOP = "g.stop_code = n.stop_code AND (g.stop_code <> '' OR g.stop_name = n.stop_name)"
+
+RENUMBERED_IDS = f"""
+{_id_changes("routes", "route_id", LOADED_ROUTES, _SAME_ROUTE)}
+UNION ALL {_id_changes("stops", "stop_id", LOADED_STOPS, _SAME_STOP)}
+"""

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint import sql
-from timepoint.operators import reports, runs
+from timepoint.operators import local_time, reports, runs
 from timepoint.operators.statistics import row_counts
 from timepoint.plans.report_suite import publish_reports
 from timepoint.sources.store import Store
 from timepoint.sources.tables import read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 
 def worst_routes(spark: SparkSession, data_dir: str, limit: int | None = 20) -> DataFrame:
     """The most chronically late routes, by mean delay."""
@@ -62,10 +66,33 @@ def route_health_report(spark: SparkSession, data_dir: str, route_id: str = "R1"
 
 
 def worst_stops(
-    spark: SparkSession, data_dir: str, hour: int | None = 8, limit: int | None = 15
+    spark: SparkSession,
+    data_dir: str,
+    hour: int | None = 8,
+    limit: int | None = 15,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """The worst stops in one hour of the day, by default the fifteen of the morning peak."""
-    return reports.worst_stops(*read_tables(spark, data_dir, "bus_arrivals", "stops"), hour, limit)
+    arrivals, stops = read_tables(spark, data_dir, "bus_arrivals", "stops")
+    return reports.worst_stops(arrivals, stops, hour, limit, time_zone=time_zone)
+
+
+def local_time_reports(
+    spark: SparkSession, data_dir: str, time_zone: str | None = None
+) -> DataFrame:
+    """The hourly pattern and the running total of delay, in each operator's own time zone.
+
+    ``time_zone`` replaces every operator's. Those who fall back to UTC are named in a warning.
+    """
+    regular, seasonal, routes, operators = read_tables(
+        spark, data_dir, "bus_arrivals", "season_arrivals", "routes", "operators"
+    )
+    zones = local_time.operator_zones(routes, operators, time_zone)
+    lacking = zones.where("fell_back").orderBy("agency_id")
+    if some := [row.agency_id for row in lacking.take(100)]:
+        log.warning("%d operator(s) have no valid time zone and get UTC: %s", lacking.count(), some)
+    arrivals = regular.unionByName(seasonal, allowMissingColumns=True)
+    return local_time.local_hourly_report(arrivals, routes, zones)
 
 
 def delay_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,3 +165,49 @@ REPORT_ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({report})"
     for name, report in STANDARD_REPORTS.items()
 )
+
+LOCAL_HOURS = f"""
+WITH zoned AS (
+    SELECT agency_id, coalesce(name, 'UTC') AS time_zone, delay_seconds,
+           epoch_us(scheduled_time) AS instant,
+           timezone(time_zone, make_timestamptz(instant)) AS clock
+    FROM (FROM bus_arrivals UNION ALL BY NAME FROM season_arrivals)
+    JOIN routes USING (route_id)
+    LEFT JOIN operators USING (agency_id)
+    LEFT JOIN (FROM pg_timezone_names() WHERE name LIKE '%/%') ON name = agency_timezone
+), hours AS (
+    SELECT agency_id, time_zone, clock::DATE AS local_date, hour(clock)::INT AS local_hour,
+           ((epoch_us(clock) - instant) // 60000000)::INT AS utc_offset_mins,
+           count(*) AS total_arrivals, {DELAYED} AS delayed_count, {DELAYED_PCT} AS delay_pct,
+           {MEAN_SECS} AS avg_delay_secs, {ratio("max(delay_seconds)", "60", 1)} AS max_delay_mins,
+           {ratio("sum(delay_seconds)", "60")} AS total_delay_mins, min(instant) AS first_instant
+    FROM zoned GROUP BY ALL
+)
+SELECT * EXCLUDE first_instant, (
+    sum(total_delay_mins) OVER (PARTITION BY agency_id ORDER BY first_instant)
+)::BIGINT AS cumulative_delay_mins
+FROM hours
+"""
+
+_HOUR_KEY = "strftime(hour_bucket, '%Y-%m-%d %H:%M')"
+_NOT_A_NUMBER = "_id$|_name$|_label$|^hour_bucket$|_vs_system$"
+
+SERVED_NUMBERS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS report_name, * FROM (
+            SELECT {key} AS row_key,
+                   COLUMNS(lambda c: NOT regexp_matches(c, '{_NOT_A_NUMBER}'))::DOUBLE
+            FROM ({report})
+        ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE row_key)))"""
+    for name, report, key in (
+        ("worst_routes", WORST_ROUTES, "route_id"),
+        ("hourly_delay_pattern", HOURLY_DELAY_PATTERN, _HOUR_KEY),
+        ("route_delay_ranking", ROUTE_DELAY_RANKING, "route_id"),
+        ("stop_hotspots", STOP_HOTSPOTS, "stop_id"),
+        ("cumulative_delay", CUMULATIVE_DELAY, _HOUR_KEY),
+        ("route_severity_quartiles", ROUTE_SEVERITY_QUARTILES, "route_id"),
+        ("system_summary", SYSTEM_SUMMARY, "route_id"),
+        ("route_health_report", ROUTE_HEALTH_REPORT, "route_id"),
+        ("worst_stops", WORST_STOPS, "stop_id"),
+        ("delay_statistics", DELAY_STATISTICS, "''"),
+    )
+)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from timepoint.functions.clock import utc
+from timepoint.functions.clock import hour_of_day, utc, utc_date
 from timepoint.operators import reports, trends
 from timepoint.operators.quality import within_lookback
 from timepoint.plans import rollups
+from timepoint.plans.report_suite import SERVED_REPORTS, serve_reports
 from timepoint.sources.store import DAY, Store
 from timepoint.sources.tables import read_table
 
@@ -73,25 +76,80 @@ def repair_stale_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.repair_rollup(arrivals, store, "route")
 
 
-def worst_routes_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The worst-routes report, answered from the stored route rollup."""
-    rollup = _build(data_dir, Store.at(spark), "route")
+def worst_routes_from_rollup(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """The worst-routes report, from the route rollup in ``store_dir`` or else from a new one."""
+    rollup = _with_rollups(spark, data_dir, store_dir, "route").rollup("route").read()
     return reports.worst_routes(rollup, read_table(spark, data_dir, "routes"))
 
 
-def system_summary_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every route against the network's mean and spread, answered from the stored rollups."""
-    store = Store.at(spark)
-    per_route = _build(data_dir, store, "route")
-    network = rollups.build_rollup(per_route, store, "system")
+def system_summary_from_rollup(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Every route against the network, from the rollups in ``store_dir`` or else from new ones."""
+    store = _with_rollups(spark, data_dir, store_dir, "route", "system")
+    per_route, network = store.rollup("route").read(), store.rollup("system").read()
     routes = read_table(spark, data_dir, "routes")
     return reports.system_summary(per_route, routes, limit=None, network_facts=network)
 
 
-def zone_daily_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily punctuality per fare zone, answered from the stored stop rollup."""
-    rollup = _build(data_dir, Store.at(spark), "stop")
-    return trends.zone_daily_punctuality(rollup, read_table(spark, data_dir, "stops"))
+def zone_daily_from_rollup(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Daily punctuality per fare zone, from the stop rollup in ``store_dir`` or from a new one."""
+    rollup = _with_rollups(spark, data_dir, store_dir, "stop").rollup("stop").read()
+    return trends.zone_daily_punctuality(rollup.drop(DAY), read_table(spark, data_dir, "stops"))
+
+
+def serve_reports_from_store(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    wanted: Sequence[str] = tuple(SERVED_REPORTS),
+    route_id: str = "R1",
+    hour: int = 8,
+    stop_limit: int = 15,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write standard reports from the rollups alone, and list every number that they hold.
+
+    The rollups are those in ``store_dir``. Without it, they are built first.
+    """
+    store = _with_rollups(spark, data_dir, store_dir, *rollups.ROLLUP_KEYS)
+    parameters = {
+        "route_health_report": {"route_id": route_id},
+        "worst_stops": {"hour": hour, "limit": stop_limit},
+    }
+    written = serve_reports(store, data_dir, wanted, parameters, Store.at(spark, output_dir))
+    return reduce(DataFrame.union, (_numbers(*report) for report in written.items()))
+
+
+def _numbers(name: str, report: DataFrame) -> DataFrame:
+    """One row for each numeric cell of a report."""
+    if "hour_bucket" in report.columns:
+        day = utc_date("hour_bucket").cast("string")
+        key = F.format_string("%s %02d:00", day, hour_of_day("hour_bucket"))
+    else:
+        key = F.concat_ws("", *{"route_id", "stop_id"}.intersection(report.columns))
+    numeric = (column.name for column in report.schema if isinstance(column.dataType, NumericType))
+    cells = report.select(
+        F.lit(name).alias("report_name"),
+        key.alias("row_key"),
+        *(F.col(column).cast("double") for column in numeric),
+    )
+    return cells.unpivot(["report_name", "row_key"], None, "column_name", "value")
+
+
+def _with_rollups(spark: SparkSession, data_dir: str, store_dir: str | None, *names: str) -> Store:
+    """The store at ``store_dir`` as it is, or else a new one with the named rollups."""
+    store = Store.at(spark, store_dir)
+    for name in () if store_dir else names:
+        if name == "system":
+            rollups.build_rollup(store.rollup("route").read(), store, name)
+        else:
+            _build(data_dir, store, name)
+    return store
 
 
 def _build(data_dir: str, store: Store, name: str) -> DataFrame:

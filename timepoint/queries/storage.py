@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.execution import runs_locally, scratch_folder
-from timepoint.functions.clock import utc
-from timepoint.operators.statistics import statistic_aggregates
-from timepoint.plans import compaction, history
+from timepoint.execution import local_rows, runs_locally, scratch_folder
+from timepoint.functions.clock import in_span, utc
+from timepoint.operators.statistics import row_counts, statistic_aggregates, summarize
+from timepoint.plans import compaction, history, maintenance
+from timepoint.plans.database_sync import sync_database
+from timepoint.plans.rollups import ROLLUP_KEYS
 from timepoint.schemas import EVENT_KEY
+from timepoint.sources import files
 from timepoint.sources.database import Database
 from timepoint.sources.published import Batch, Table
 from timepoint.sources.store import DAY, Store
@@ -114,25 +119,94 @@ def storage_savings(
     """Store the history uncompressed, compact its cold days, and measure each day's files."""
     table = Store.at(spark).arrivals()
     history.write_arrivals(read_table(spark, data_dir, "bus_arrivals"), table, "uncompressed")
-    before = table.read()
+    before = compaction.day_sizes(table)
     compaction.compact_arrivals(table, as_of, older_than_days)
-    savings = compaction.storage_savings(before, table.read())
+    savings = compaction.storage_savings(before, compaction.day_sizes(table))
     return savings.select(DAY, _is_compacted(table), *savings.drop(DAY).columns)
 
 
-def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def maintain_store(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = tuple(utc(f"2024-01-{day} 12:30") for day in (11, 13, 15)),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run a store's upkeep at each of ``run_times``, and account for every day that it then holds.
+
+    Each run is given the arrivals that were loaded since the one before, and the last all the rest.
+    """
+    arrivals, store = read_table(spark, data_dir, "bus_arrivals"), Store.at(spark, output_dir)
+    for as_of, span in zip(run_times, pairwise([None, *run_times[:-1], None]), strict=True):
+        maintenance.maintain_store(arrivals.where(in_span("loaded_at", *span)), store, as_of)
+
+    table = store.arrivals()
+    numbers = {utc(as_of): number for number, as_of in enumerate(run_times, start=1)}
+    runs = {day: numbers.get(as_of) for day, as_of in compaction.compacted_days(table).items()}
+    replaced = {
+        day: files.size_in_bytes(spark, f"{table.replaced_folder}/{DAY}={day}")
+        for day in table.partitions()
+    }
+    days = summarize(table.read(), DAY).select(
+        DAY, "total_arrivals", "delay_sum", _by_day(runs, "int").alias("compacted_in_run")
+    )
+    for name in ROLLUP_KEYS:
+        column = f"{name}_rollup_arrivals"
+        counted = store.rollup(name).read().groupBy(DAY).agg(F.sum("total_arrivals").alias(column))
+        days = days.join(counted, DAY, "left").fillna(0, column)
+    sizes = compaction.day_sizes(table).selectExpr(DAY, "bytes AS live_bytes")
+    return days.join(sizes, DAY).withColumn("replaced_bytes", _by_day(replaced, "bigint"))
+
+
+def publish_to_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, connections: int = 8
+) -> DataFrame:
     """Replace the rows of the five stored tables in a database, and count those it then holds.
 
     The JDBC URL is ``url`` or the setting ``spark.timepoint.databaseUrl``. Without either, an
     embedded Derby database in scratch space is used. Only its own process sees that database,
     so it serves for a trial in local mode and not on a cluster.
     """
-    url = url or spark.conf.get(DATABASE_URL_SETTING, None) or _embedded_database_url(spark)
-    database = Database(spark, url)
+    database = _database(spark, url, connections)
     published = database.publish(read_stored_tables(spark, data_dir))
     return reduce(DataFrame.union, map(database.row_count, published))
 
 
+def sync_keyed_database(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    connections: int = 8,
+    first_until: datetime = utc("2024-01-13"),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Sync a database with enforced keys twice, and account for every row of the stored tables.
+
+    The first sync sees the arrivals loaded before ``first_until``, and the second all of them.
+    The database is chosen as for ``publish_to_database``.
+    """
+    database, store = _database(spark, url, connections), Store.at(spark, output_dir)
+    tables = read_stored_tables(spark, data_dir)
+    earlier = tables["bus_arrivals"].where(F.col("loaded_at") < utc(first_until))
+    first = sync_database(tables | {"bus_arrivals": earlier}, database, store)
+    syncs = (
+        {
+            "table_name": name,
+            "inserted_first": first[name].inserted,
+            "inserted_second": second.inserted,
+            "held_back": second.held_back,
+            "stored_rows": database.row_count(name).first().row_count,
+        }
+        for name, second in sync_database(tables, database, store).items()
+    )
+    sizes = row_counts(tables, "table_name", "source_rows")
+    return sizes.join(local_rows(spark, syncs), "table_name")
+
+
+def _database(spark: SparkSession, url: str | None, connections: int) -> Database:
+    url = url or spark.conf.get(DATABASE_URL_SETTING, None) or _embedded_database_url(spark)
+    return Database(spark, url, connections=connections)
+
+
 def _embedded_database_url(spark: SparkSession) -> str:
     if not runs_locally(spark):
         raise ValueError(f"Set {DATABASE_URL_SETTING} to a database that all executors can reach")
@@ -150,4 +224,10 @@ def _split_by_load_time(
 
 
 def _is_compacted(table: Table) -> Column:
-    return F.col(DAY).cast("string").isin(compaction.compacted_days(table)).alias("compacted")
+    return F.col(DAY).cast("string").isin(*compaction.compacted_days(table)).alias("compacted")
+
+
+def _by_day(values: Mapping[str, int | None], kind: str) -> Column:
+    """A figure that is known for each day's folder."""
+    days = F.lit(list(values)).cast("ARRAY<DATE>")
+    return F.map_from_arrays(days, F.lit(list(values.values())).cast(f"ARRAY<{kind}>"))[F.col(DAY)]

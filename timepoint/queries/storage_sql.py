@@ -35,3 +35,42 @@ TABLE_SIZES = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
     for name in ("routes", "stops", "trips", "service_calendar", "bus_arrivals")
 )
+
+_SYNCABLE_TRIP = "route_id IN (SELECT route_id FROM routes)"
+_SYNCABLE_ARRIVAL = f"""{_SYNCABLE_TRIP} AND stop_id IN (SELECT stop_id FROM stops)
+    AND trip_id IN (SELECT trip_id FROM trips WHERE {_SYNCABLE_TRIP})"""
+
+SYNCED_ROWS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS source_rows,
+               count(*) FILTER (fits AND early) AS inserted_first,
+               count(*) FILTER (fits AND NOT early) AS inserted_second,
+               count(*) FILTER (NOT fits) AS held_back, count(*) FILTER (fits) AS stored_rows
+        FROM (SELECT {fits} AS fits, {early} AS early FROM {rows})"""
+    for name, rows, fits, early in (
+        ("routes", "routes", "true", "true"),
+        ("stops", "stops", "true", "true"),
+        ("trips", "trips", _SYNCABLE_TRIP, "true"),
+        ("service_calendar", "service_calendar", "true", "true"),
+        ("bus_arrivals", ARRIVALS, _SYNCABLE_ARRIVAL, "loaded_at < '2024-01-13'"),
+    )
+)
+
+# All but the size of each day's files, which depends on the writer.
+DAYS_AFTER_UPKEEP = f"""
+SELECT scheduled_date, count(*) AS total_arrivals, sum(delay_seconds)::BIGINT AS delay_sum,
+       CASE WHEN scheduled_date <= '2024-01-03' THEN max(appended_in)
+            WHEN scheduled_date <= '2024-01-05' THEN greatest(max(appended_in), 2)
+            WHEN scheduled_date <= '2024-01-07' THEN 3 END AS compacted_in_run,
+       count(*) FILTER (appended_in <= refreshed_in) AS route_rollup_arrivals,
+       route_rollup_arrivals AS stop_rollup_arrivals,
+       route_rollup_arrivals AS system_rollup_arrivals, 0::BIGINT AS replaced_bytes
+FROM (
+    SELECT *,
+           CASE WHEN loaded_at < '2024-01-11 12:30:00' THEN 1
+                WHEN loaded_at < '2024-01-13 12:30:00' THEN 2 ELSE 3 END AS appended_in,
+           CASE WHEN hour_bucket < '2024-01-10 13:00:00' THEN 1
+                WHEN hour_bucket < '2024-01-12 13:00:00' THEN 2
+                WHEN hour_bucket < '2024-01-15 11:00:00' THEN 3 END AS refreshed_in
+    FROM {ARRIVALS}
+) GROUP BY scheduled_date
+"""

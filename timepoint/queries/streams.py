@@ -14,9 +14,9 @@ from timepoint.plans.rollups import side_by_side
 from timepoint.queries.feeds import SERVICE_DATE
 from timepoint.schemas import EVENT_KEY, RUN_KEY, STOP_TIMES
 from timepoint.sources.store import DAY, Store
-from timepoint.sources.tables import plain_path, read_table
+from timepoint.sources.tables import read_table
 from timepoint.streaming import ingest, monitors, rollups
-from timepoint.streaming.replay import replay_in_any_order, replay_in_order
+from timepoint.streaming.replay import replay_in_order
 
 
 def stream_store_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def stream_store_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three hourly rollups, kept current with the rows that land within three days."""
-    return side_by_side(_replay_as_loaded(spark, data_dir, rollups.keep_rollups))
+    return side_by_side(_replay(spark, data_dir, rollups.keep_rollups))
 
 
 def stream_timetable_load(
@@ -57,7 +57,7 @@ def stream_timetable_load(
 
 def stream_unique_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first report of every arrival event; reports that were sent again are dropped."""
-    store = _replay_as_loaded(spark, data_dir, ingest.pass_unique_arrivals)
+    store = _replay(spark, data_dir, ingest.pass_unique_arrivals)
     events = store.table("unique_arrivals").read()
     return events.select(*EVENT_KEY, "arrival_id", "route_id", "delay_seconds", "loaded_at")
 
@@ -77,13 +77,13 @@ def stream_trip_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours, checked every quarter, in which most of a route's arrivals were delayed."""
-    store = _replay_as_loaded(spark, data_dir, monitors.raise_route_alerts)
+    store = _replay(spark, data_dir, monitors.raise_route_alerts)
     return store.table("route_alerts").read().drop("span_date")
 
 
 def stream_stop_delay_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of two or more delayed arrivals that followed each other closely at a stop."""
-    store = _replay_as_loaded(spark, data_dir, monitors.track_delay_spells)
+    store = _replay(spark, data_dir, monitors.track_delay_spells)
     return store.table("delay_spells").read().where("delayed_count > 1").drop("end_date")
 
 
@@ -92,15 +92,6 @@ def stream_delay_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, monitors.track_delay_jumps).table("delay_jumps").read()
 
 
-def _replay_as_loaded(
-    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]
-) -> Store:
-    store = Store.at(spark)
-    arrivals = read_table(spark, data_dir, "bus_arrivals")
-    replay_in_order(arrivals, "loaded_at", partial(job, store=store))
-    return store
-
-
 def _replay(
     spark: SparkSession,
     data_dir: str,
@@ -109,5 +100,6 @@ def _replay(
 ) -> Store:
     store = Store.at(spark)
     history = read_table(spark, data_dir, table)
-    replay_in_any_order(history, plain_path(data_dir, table), partial(job, store=store))
+    order_by = "loaded_at" if "loaded_at" in history.columns else "line_no"
+    replay_in_order(history, order_by, partial(job, store=store))
     return store

@@ -37,6 +37,12 @@ STORED_TABLES = {
     ),
 }
 
+# The table that each foreign key refers to.
+REFERENCES = {
+    "trips": {"route_id": "routes"},
+    "bus_arrivals": {"trip_id": "trips", "stop_id": "stops", "route_id": "routes"},
+}
+
 # The tables that refer to each dimension, directly or not, children first.
 DEPENDENTS = {
     "routes": ("bus_arrivals", "trips"),
@@ -119,4 +125,6 @@ TABLE_SCHEMAS = {
     **STORED_TABLES,
     **{feed_file.line_table: feed_file.line_schema for feed_file in FEED_FILES},
     "feed_files": "file_path STRING, file_text STRING",
+    "operators": "agency_id STRING, agency_name STRING, agency_timezone STRING",
+    "season_arrivals": STORED_TABLES["bus_arrivals"],
 }

@@ -7,15 +7,14 @@ fields may hold line breaks. The text is therefore split here, with built-in fun
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from timepoint.execution import input_bytes, is_small, materialize, shuffle_partitions
+from timepoint.execution import input_bytes, materialize, shuffle_partitions
 from timepoint.operators.ordered import OrderedGroups
 from timepoint.sources import files
 
@@ -55,7 +54,7 @@ class CsvFiles(Protocol):
 class TextTable:
     """CSV files held whole in the ``file_path`` and ``file_text`` columns of a table.
 
-    One task cuts a text into records. If some text is large, all tasks share the work from there.
+    A text is one value, so one task cuts it into records. All tasks share the work from there.
     """
 
     texts: DataFrame
@@ -73,19 +72,13 @@ class TextTable:
             .select("file_path", "text", *_layout(names))
             .select("file_path", "index", "width", split.alias("record_no", "record"))
         )
-        if self._has_large_file:
-            tasks = shuffle_partitions(records.sparkSession)
-            records = records.repartition(tasks, "file_path", "record_no")
+        tasks = shuffle_partitions(records.sparkSession)
+        records = records.repartition(tasks, "file_path", F.expr("record_no DIV 64"))
         return _bind(records.where("record_no > 0"), names)
 
     def size_in_bytes(self) -> int:
         return input_bytes(self.texts)
 
-    @cached_property
-    def _has_large_file(self) -> bool:
-        large = self.texts.where(F.octet_length("file_text") > _LARGE_TEXT_BYTES)
-        return not is_small(self.texts) and not large.isEmpty()
-
     def _with_header(self, file_name: str) -> DataFrame:
         named = self.texts.where(F.col("file_path").endswith(f"/{file_name}"))
         first = F.regexp_extract("text", _RECORD, 0)
@@ -100,15 +93,18 @@ class Directory:
     def __init__(self, spark: SparkSession, path: str, recursive: bool = True) -> None:
         self._spark = spark
         self._path = path
-        self._recursive = recursive
+        self._trees = [path, *_hidden_paths(spark, path)] if recursive else None
         self._root = files.absolute_path(spark, path).rstrip("/") + "/"
         self._split_files: dict[str, tuple[DataFrame, DataFrame]] = {}
 
     def paths(self) -> DataFrame:
-        # A scan skips files of zero bytes, so the paths come from its file listing instead.
-        listing = [(uri,) for uri in self._read("*").inputFiles()]
-        uris = self._spark.createDataFrame(listing, "uri STRING")
-        return uris.select(self._relative("uri").alias("file_path"))
+        # A scan skips files of zero bytes, so the paths come from Spark's own listing of them.
+        java = self._spark._jvm
+        as_sequence = java.scala.collection.immutable.ArraySeq.unsafeWrapArray
+        listing = as_sequence(self._read("*")._jdf.inputFiles())
+        strings = java.org.apache.spark.sql.Encoders.STRING()
+        uris = self._spark._jsparkSession.createDataset(listing, strings).toDF()
+        return DataFrame(uris, self._spark).select(self._relative("value").alias("file_path"))
 
     def headers(self, file_name: str) -> DataFrame:
         headers, _ = self._split(file_name)
@@ -122,9 +118,9 @@ class Directory:
         return input_bytes(self._read("*"))
 
     def _read(self, name_pattern: str) -> DataFrame:
-        path = self._path if self._recursive else f"{self._path}/{name_pattern}"
+        paths = self._trees or f"{self._path}/{name_pattern}"
         return self._spark.read.text(
-            path, lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True
+            paths, lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True
         )
 
     def _relative(self, uri: str) -> Column:
@@ -143,7 +139,7 @@ class Directory:
                 F.col("value").alias("text"),
             )
             # Blocks and line ids depend on the cluster's size, so several passes need them fixed.
-            records = _assemble(lines) if is_small(lines) else _number(materialize(lines))
+            records = _number(materialize(lines))
             headers = records.where("record_no = 0").select(
                 "file_path", _header_names(F.col("record")).alias("header")
             )
@@ -151,6 +147,14 @@ class Directory:
         return self._split_files[file_name]
 
 
+def _hidden_paths(spark: SparkSession, path: str) -> Iterator[str]:
+    """Globs for the folders that Spark passes over for their names unless it is given them."""
+    while files.count_matches(spark, f"{path}/*/*"):
+        if files.count_matches(spark, f"{path}/[._]*/*"):
+            yield f"{path}/[._]*"
+        path += "/*"
+
+
 def _number(lines: DataFrame) -> DataFrame:
     """Numbered records. A file with one record on every line needs no shuffle for that."""
     filled = lines.withColumn("record", _without_return(F.col("text"))).where("record != ''")

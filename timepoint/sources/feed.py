@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.execution import concurrently, materialize
+from timepoint.execution import concurrently
 from timepoint.schemas import FEED_FILES, FeedFile
 from timepoint.sources import files
 from timepoint.sources.csv_files import CsvFiles, Directory, TextTable
@@ -42,7 +42,7 @@ class Release:
         else:
             directory = Directory(self.spark, self.path, recursive=False)
             records = directory.records(feed_file.file_name, present)
-            lines = materialize(records.selectExpr("record_no AS line_no", *present))
+            lines = records.selectExpr("record_no AS line_no", *present)
         columns = (
             F.col(name) if name in present else _default(feed_file, name).alias(name)
             for name in feed_file.columns

@@ -7,6 +7,9 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Only what this run of the library made has this in its name.
+_RUN_ID = uuid.uuid4().hex
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -31,10 +34,11 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files and folders that match a glob, in ascending order."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match, relative to it and in ascending order."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
@@ -43,18 +47,16 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest path that matches a glob."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file or of all in a folder, and 0 if there is none."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if exists(spark, path) else 0
 
 
 def change_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
     """The size and modification time of a file or folder, to notice that it was replaced."""
     file_system, location = _locate(spark, path)
-    size = file_system.getContentSummary(location).getLength()
-    return size, file_system.getFileStatus(location).getModificationTime()
+    return size_in_bytes(spark, path), file_system.getFileStatus(location).getModificationTime()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -67,15 +69,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is an error."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    file_system, location = _locate(spark, draft)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. An existing file is an error."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
     rename(spark, draft, path)
 
 
@@ -89,6 +96,29 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def move_if_present(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder, unless that was done already."""
+    file_system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    if file_system.exists(location):
+        file_system.mkdirs(new_location.getParent())
+        if not file_system.rename(location, new_location) and file_system.exists(location):
+            raise OSError(f"Could not move {path} to {new_path}")
+
+
+def own_name() -> str:
+    """A new name, by which ``remove_if_own`` knows a file or folder that this run made."""
+    return f"{_RUN_ID}-{uuid.uuid4().hex[-12:]}"
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder only if it has an ``own_name`` of this run, and tell if it has."""
+    file_system, location = _locate(spark, path)
+    if is_own := _RUN_ID in location.getName():
+        file_system.delete(location, True)
+    return is_own
+
+
 def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a uniquely named folder under ``parent``, to be removed when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

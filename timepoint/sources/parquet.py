@@ -17,11 +17,11 @@ _own_timestamp_types: dict[SparkSession, str] = {}
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: str | None = None, compression: str = "snappy"
+    rows: DataFrame, path: str, partition_by: str | list[str] | None = None, **options: str
 ) -> None:
     """Write ``rows`` to a folder that does not exist yet."""
     with _microsecond_timestamps(rows.sparkSession):
-        rows.write.parquet(path, partitionBy=partition_by, compression=compression)
+        rows.write.options(**options).parquet(path, partitionBy=partition_by or None)
 
 
 @contextmanager

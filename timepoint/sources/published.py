@@ -1,85 +1,66 @@
-"""Output tables that change in one step: write to a new folder, then publish a pointer to it.
+"""Output tables of plain Parquet that can be replaced and added to safely.
 
 ::
 
-    bus_arrivals/
-        version=5f0c.../scheduled_date=2024-01-14/part-....parquet
-        version=b81e.../scheduled_date=2024-01-15/part-....parquet
-        _published/0000000002.json      names the folders that make up the table now
+    bus_arrivals/scheduled_date=2024-01-14/part-....parquet    each stored row, once
+    _bus_arrivals.work/staged-.../                             a write that is under way
+    _bus_arrivals.work/replaced/                               replaced files of earlier runs
 
-Spark's overwrite mode deletes before it writes, so a job that stops half-way loses data. Here a
-job that stops has published nothing, readers keep the state they started with, and no stored
-file is ever changed or removed. A job that rewrites partitions fails, rather than lose rows, if
-another job changed them in the meantime.
+Spark's overwrite mode deletes before it writes, so a job that stops half-way loses data. Here new
+files are written beside the table, a note lists which files are to go in and out, and only then
+are they moved. A job that stops before the note has changed nothing, and the moves of one that
+stops after it are finished by whoever uses the table next.
+
+A replaced file is removed if this run wrote it. Any other is kept beside the table for its owner.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+import threading
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass
+from posixpath import basename, dirname, join
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from timepoint.execution import materialize
 from timepoint.sources import files
 from timepoint.sources.parquet import write_parquet
 
+# Rows that differ in this column are written to different files. It is not stored.
+_FILE = "_file"
+_locks: dict[str, threading.RLock] = {}
 
-class Batch(NamedTuple):
-    """Names one change, so that a table takes it only once. A source's numbers must ascend."""
-
-    source: str
-    number: int = 0
 
+class Batch(NamedTuple):
+    """Names one change, so that a table takes it only once. A source's numbers must ascend.
 
-@dataclass(frozen=True)
-class Pointer:
-    """The published state of a table: its folders and the last batch taken from each source."""
+    ``origin`` is where the source gets its rows, if other sources might get them there as well.
+    """
 
+    source: str
     number: int = 0
-    schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+    origin: str = ""
 
-    def folders_of(self, partitions: Collection[str] | None) -> list[str]:
-        """The folders of some partitions, or all folders."""
-        return [
-            each for each in self.folders if partitions is None or partition_of(each) in partitions
-        ]
-
-    def after(
-        self,
-        written: list[str],
-        schema: StructType,
-        replaced: Collection[str] | None,
-        batch: Batch | None,
-    ) -> Pointer:
-        """The next state. While earlier rows remain, their columns and batches remain too."""
-        taken = {batch.source: batch.number} if batch else {}
-        if replaced is None or self.schema is None:
-            return Pointer(self.number + 1, schema.jsonValue(), written, taken)
-        stored = StructType.fromJson(self.schema)
-        columns = StructType([*stored, *(new for new in schema if new.name not in stored.names)])
-        kept = [folder for folder in self.folders if partition_of(folder) not in replaced]
-        return Pointer(self.number + 1, columns.jsonValue(), kept + written, self.batches | taken)
+    @property
+    def prefix(self) -> str:
+        """How the name of the empty file begins that marks the source's last batch."""
+        origin, source = (hashlib.sha256(name.encode()) for name in (self.origin, self.source))
+        return f"_batch.{origin.hexdigest()[:16]}.{source.hexdigest()[:32]}"
 
 
 class ConflictError(RuntimeError):
     """Another job changed the same partitions first. Nothing was published; run this one again."""
 
 
-def partition_of(folder: str) -> str:
-    """The partition value, as text, in the name of a table's folder."""
-    return folder.rpartition("=")[2]
-
-
-def label_of(folder: str) -> str:
-    """The label that a table's folder was written with."""
-    return folder.partition("/")[0].partition("-")[2]
+def partition_of(path: str) -> str:
+    """The partition value, as text, in the path of a table's file."""
+    return dirname(path).rpartition("=")[2]
 
 
 @dataclass(frozen=True)
@@ -90,36 +71,45 @@ class Table:
     path: str
     partition_by: str | None = None
 
-    def pointer(self) -> Pointer:
-        """The state published last."""
-        latest = files.last_match(self.spark, f"{self.path}/_published/*.json")
-        return Pointer(**json.loads(files.read_text(self.spark, latest))) if latest else Pointer()
-
     def exists(self) -> bool:
         """Whether anything was published here, be it an empty table."""
-        return self.pointer().number > 0
+        return bool(self._list("_schema.*.json"))
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether ``batch`` is already part of the table."""
-        return batch is not None and self.pointer().batches.get(batch.source, -1) >= batch.number
+        marks = self._list(f"{batch.prefix}.*") if batch else ()
+        return any(int(mark.split(".")[3]) >= batch.number for mark in marks)
+
+    def shares_origin(self, batch: Batch) -> bool:
+        """Whether another source has brought rows from the origin of ``batch``."""
+        marks = self._list(f"{batch.prefix.rpartition('.')[0]}.*")
+        return not all(mark.startswith(batch.prefix) for mark in marks)
+
+    def data_files(self, partitions: Collection[str] | None = None) -> set[str]:
+        """The files that hold the rows of the table or of some partitions, relative to it."""
+        return self._list_in(partitions, "*.parquet")
 
     def partitions(self) -> set[str]:
         """The partition values that hold rows."""
-        return {partition_of(folder) for folder in self.pointer().folders}
+        return {folder.rpartition("=")[2] for folder in self._list("*=*")}
 
     def partitions_in(self, rows: DataFrame) -> set[str]:
         """The partition values that occur in ``rows``: one short text per folder."""
         values = rows.select(self.partition_by).distinct()
         return {row[0] for row in values.select(F.col(self.partition_by).cast("string")).collect()}
 
+    def labels(self) -> dict[str, str]:
+        """The label of each partition that was written with one and has not changed since."""
+        return {partition_of(mark): mark.split(".")[-2] for mark in self._list("*=*/_label.*")}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as published now. Later writes do not show."""
-        pointer = self.pointer()
-        if pointer.schema is None:
-            raise FileNotFoundError(f"No table is published at {self.path}")
-        return self._read_folders(
-            pointer.folders_of(partitions), StructType.fromJson(pointer.schema)
-        )
+        """The table or some of its partitions, to be used before they are next replaced."""
+        with self._lock:
+            if (schema := self._schema()) is None:
+                raise FileNotFoundError(f"No table is published at {self.path}")
+            if partitions is None:
+                return self._read([""], schema)
+            return self._read(self._list(*(f"*={value}" for value in partitions)), schema)
 
     def replace(
         self,
@@ -127,87 +117,208 @@ class Table:
         partitions: Collection[str] | None = None,
         *,
         batch: Batch | None = None,
-        read_at: Pointer | None = None,
-        compression: str = "snappy",
-        label: str = "rows",
+        read_at: Collection[str] | None = None,
+        options: Mapping[str, str] | None = None,
+        label: str | None = None,
         audit: Callable[[DataFrame], None] | None = None,
+        also_files: Collection[str] = (),
     ) -> None:
-        """Publish ``rows`` in place of the named partitions, or of the whole table.
+        """Publish ``rows`` in place of the whole table, or of some partitions and ``also_files``.
 
-        A named partition without rows disappears, and rows of other partitions are added. If
-        ``rows`` derive from the table, ``read_at`` is its pointer from before they were read.
-        ``label`` becomes part of the new folder's name. ``audit`` sees the rows read back from the
-        new files, and stops the publication by raising.
+        A named partition without rows disappears, and rows of other partitions are added. Rows
+        that join earlier ones get null for columns that they lack, and may not bring new ones.
+        If ``rows`` derive from the table, ``read_at`` is its ``data_files`` from before that.
+        ``audit`` sees the rows read back from the new files, and stops the publication by raising.
         """
         if self.has_taken(batch):
             return
-        written = self._write(rows, f"version={uuid.uuid4().hex}-{label}", compression)
-        if audit:
-            audit(self._read_folders(written, rows.schema))
-
-        now = self.pointer()
-        affected = None if partitions is None else {*partitions, *map(partition_of, written)}
-        if read_at and read_at.folders_of(affected) != now.folders_of(affected):
-            raise ConflictError(f"{self.path} was changed while its rows were being rewritten")
-        self._publish(now.after(written, rows.schema, partitions, batch))
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        schema = None if partitions is None else self._schema()
+        if schema is not None:
+            rows = self._conformed(rows, schema)
+        write_id = files.own_name()
+        staged, note = self._staged_folder(write_id), f"{self.path}/_moves.{write_id}.json"
+        try:
+            incoming = self._stage_rows(rows, write_id, options or {})
+            if audit:
+                audit(self.spark.read.schema(rows.schema).parquet(staged))
+            changed = {*map(partition_of, [*incoming.values(), *also_files])}
+            changed = None if partitions is None else changed.union(partitions)
+            labelled = {dirname(name) for name in incoming.values() if label}
+            marks = {f"{folder}/_label.{label}.{write_id}": "" for folder in labelled}
+            old_marks = ["_batch.*"] if partitions is None else []
+            if batch:
+                marks[f"{batch.prefix}.{batch.number}.{write_id}"] = ""
+                old_marks.append(f"{batch.prefix}.*")
+            if schema is None:
+                marks[f"_schema.{write_id}.json"] = rows.drop(_FILE).schema.json()
+                old_marks.append("_schema.*.json")
+            for name, text in marks.items():
+                files.write_text(self.spark, f"{staged}/{name}", text)
+                incoming[name] = name
+
+            with self._lock:
+                if read_at is not None:
+                    self._require_unchanged(read_at, changed)
+                outgoing = self.data_files(partitions) | self._list_in(changed, "_label.*")
+                outgoing = sorted(outgoing.union(also_files, self._list(*old_marks)))
+                files.create_text(self.spark, note, json.dumps({"out": outgoing, "in": incoming}))
+                self._finish_moves()
+        finally:
+            if not files.exists(self.spark, note):
+                files.remove_if_own(self.spark, staged)
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        read_at: Collection[str] | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> None:
         """Add ``rows``. With a ``batch``, repeating the call adds nothing."""
-        self.replace(rows, partitions=(), batch=batch)
+        self.replace(rows, (), batch=batch, read_at=read_at, options=options)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None = None,
         partitions: Collection[str] | None = None,
     ) -> None:
-        """Rewrite ``partitions`` as ``combine(stored, changes)``.
+        """Rewrite ``partitions`` as ``combine(stored, changes)``, for changes to much of them.
 
         By default they are those that ``changes``, which has the table's columns, has rows for.
         """
+        if partitions is None and self.partition_by:
+            partitions = self.partitions_in(changes) if self.partitions() else ()
+        read_at = self.data_files()
+        stored = self.read(partitions) if read_at else changes.limit(0)
+        self.replace(self.gathered(combine(stored, changes)), partitions, read_at=read_at)
+
+    def update(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        keys: DataFrame,
+        batch: Batch | None = None,
+        matching: Column | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> None:
+        """Replace the rows that match ``keys`` by ``combine(matched, changes)``, for small changes.
+
+        Rows match on all columns of ``keys``, or by ``matching``, and are looked for in the
+        ``partitions`` that the keys name. Only files with a match are rewritten. Their other rows
+        stay apart, so files never grow, and rows that often change end up in small files.
+        """
         if self.has_taken(batch):
             return
-        pointer = self.pointer()
+        keys = materialize(keys.distinct())
         if partitions is None and self.partition_by:
-            partitions = self.partitions_in(changes) if pointer.folders else ()
-        stored = self._read_folders(pointer.folders_of(partitions), changes.schema)
-        rows = self.gathered(combine(stored, changes))
-        self.replace(rows, partitions, batch=batch, read_at=pointer)
+            partitions = self.partitions_in(keys)
+        on = keys.columns if matching is None else matching
+
+        def rows_in(names: Iterable[str], how: str) -> DataFrame:
+            stored = self._read(names, changes.schema, f"_metadata.file_name AS {_FILE}")
+            return stored.join(keys, on, how).select(stored.columns)
+
+        read_at = self.data_files(partitions)
+        found = rows_in(read_at, "left_semi").select(_FILE).distinct().collect() if read_at else ()
+        names = {row[0] for row in found}
+        touched = {name for name in read_at if basename(name) in names}
+        rows = self.gathered(combine(rows_in(touched, "left_semi").drop(_FILE), changes))
+        rows = rows.withColumn(_FILE, F.lit("new")).unionByName(rows_in(touched, "left_anti"))
+        self.replace(rows, (), batch=batch, read_at=read_at, also_files=touched)
 
     def truncate(self) -> None:
         """Publish the table without rows. It keeps its columns and types."""
-        now = self.pointer()
-        self._publish(Pointer(now.number + 1, now.schema))
+        layout = next((folder.partition("=")[0] for folder in self._list("*=*")), None)
+        if self.data_files():
+            Table(self.spark, self.path, layout).replace(self.read().limit(0))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled into few, full files per partition. Large partitions are split."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never published, for the owner's retention policy."""
-        current = set(self.pointer().folders)
-        return [
-            f"{self.path}/{folder}"
-            for version in files.matching_names(self.spark, f"{self.path}/version=*")
-            for folder in self._partition_folders(version) or [version]
-            if folder not in current
-        ]
-
-    def _publish(self, pointer: Pointer) -> None:
-        path = f"{self.path}/_published/{pointer.number:010d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(pointer)))
-
-    def _write(self, rows: DataFrame, version: str, compression: str) -> list[str]:
-        write_parquet(rows, f"{self.path}/{version}", self.partition_by, compression)
-        return self._partition_folders(version) if self.partition_by else [version]
-
-    def _partition_folders(self, version: str) -> list[str]:
-        names = files.matching_names(self.spark, f"{self.path}/{version}/*=*")
-        return [f"{version}/{name}" for name in names]
-
-    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if folders:
+    @property
+    def replaced_folder(self) -> str:
+        """Where replaced files that earlier runs wrote are kept, in their partition folders."""
+        return f"{self._work_folder}/replaced"
+
+    @property
+    def _work_folder(self) -> str:
+        path = self.path.rstrip("/")
+        return join(dirname(path), f"_{basename(path)}.work")
+
+    @property
+    def _lock(self) -> threading.RLock:
+        return _locks.setdefault(self.path, threading.RLock())
+
+    def _list(self, *patterns: str) -> set[str]:
+        with self._lock:
+            self._finish_moves()
+            return {name for each in patterns for name in files.glob(self.spark, self.path, each)}
+
+    def _list_in(self, partitions: Collection[str] | None, pattern: str) -> set[str]:
+        values = ("", "*") if partitions is None else partitions
+        return self._list(*(f"*={value}/{pattern}" if value else pattern for value in values))
+
+    def _schema(self) -> StructType | None:
+        with self._lock:
+            for name in self._list("_schema.*.json"):
+                text = files.read_text(self.spark, f"{self.path}/{name}")
+                return StructType.fromJson(json.loads(text))
+        return None
+
+    def _read(self, names: Iterable[str], schema: StructType, *more: str) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in names]
+        reader = self.spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
+        if paths:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
+        return reader.parquet(*paths).select(*schema.names, *map(F.expr, more))
+
+    def _conformed(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        if unknown := set(rows.columns) - {*schema.names, _FILE}:
+            raise ValueError(f"{self.path} has no column {', '.join(sorted(unknown))}")
+        lacking = (column for column in schema if column.name not in rows.columns)
+        rows = rows.withColumns({each.name: F.lit(None).cast(each.dataType) for each in lacking})
+        return rows.select(*schema.names, *{_FILE}.intersection(rows.columns))
+
+    def _require_unchanged(self, read_at: Iterable[str], partitions: set[str] | None) -> None:
+        seen = {name for name in read_at if partitions is None or partition_of(name) in partitions}
+        if seen != self.data_files(partitions):
+            raise ConflictError(f"{self.path} was changed while its rows were being rewritten")
+
+    def _staged_folder(self, write_id: str) -> str:
+        return f"{self._work_folder}/staged-{write_id}"
+
+    def _stage_rows(
+        self, rows: DataFrame, write_id: str, options: Mapping[str, str]
+    ) -> dict[str, str]:
+        """Write the rows, and give the path that each of their files is to have in the table."""
+        staged = self._staged_folder(write_id)
+        layout = [name for name in (self.partition_by, _FILE) if name in rows.columns]
+        write_parquet(rows, staged, layout, **options)
+        paths = {}
+        for name in files.glob(self.spark, staged, "*/" * len(layout) + "*.parquet"):
+            folder = name.partition("/")[0] if self.partition_by else ""
+            paths[name] = join(folder, f"part-{write_id}-{len(paths):05d}.parquet")
+        return paths
+
+    def _finish_moves(self) -> None:
+        """Carry out the noted moves. Names are never used twice, so doing so again is harmless."""
+        spark = self.spark
+        for note in files.glob(spark, self.path, "_moves.*.json"):
+            write_id = note.split(".")[1]
+            staged = self._staged_folder(write_id)
+            moves = json.loads(files.read_text(spark, f"{self.path}/{note}"))
+            for name in moves["out"]:
+                self._retire(f"{self.path}/{name}", name)
+            for name, new_name in moves["in"].items():
+                files.move_if_present(spark, f"{staged}/{name}", f"{self.path}/{new_name}")
+            for folder in {*map(dirname, moves["out"])} - {"", *map(dirname, moves["in"].values())}:
+                if not files.glob(spark, f"{self.path}/{folder}", "*"):
+                    self._retire(f"{self.path}/{folder}", f"{folder}/_emptied.{write_id}")
+            self._retire(f"{self.path}/{note}", note)
+            self._retire(staged, f"_staged.{write_id}")
+
+    def _retire(self, path: str, kept_as: str) -> None:
+        if not files.remove_if_own(self.spark, path):
+            files.move_if_present(self.spark, path, f"{self.replaced_folder}/{kept_as}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.functions.delays import is_delayed
+from timepoint.operators.keys import with_global_ids
 from timepoint.schemas import STORED_TABLES, TABLE_SCHEMAS
 from timepoint.sources import files
 from timepoint.sources.published import Table
@@ -16,11 +17,14 @@ def plain_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read plain Parquet at ``folder/name.parquet``, or else the table a job published there."""
+    """Read plain Parquet at ``folder/name.parquet``, or else the table a job published there.
+
+    Ids in a table that was loaded from many feed folders come with their folder in front.
+    """
     plain = plain_path(folder, name)
     if files.exists(spark, plain):
         return spark.read.schema(TABLE_SCHEMAS[name]).parquet(plain)
-    return Table(spark, f"{folder}/{name}").read()
+    return with_global_ids(Table(spark, f"{folder}/{name}").read())
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

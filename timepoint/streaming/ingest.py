@@ -8,19 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from timepoint.execution import concurrently
-from timepoint.operators.keys import first_per_key, orphans
-from timepoint.operators.quality import with_key_violation
+from timepoint.execution import concurrently, materialize
+from timepoint.operators.keys import first_per_key, with_key_violation
 from timepoint.operators.timetable import calls_on
 from timepoint.operators.validation import check_stop_times
-from timepoint.plans.history import append_arrivals, in_stored_form
-from timepoint.schemas import EVENT_KEY, REPORT_ORDER, STOP_TIMES
-from timepoint.sources.published import Batch
+from timepoint.plans.history import append_arrivals, append_unstored, in_stored_form
+from timepoint.schemas import EVENT_KEY, REFERENCES, REPORT_ORDER, STOP_TIMES
+from timepoint.sources.published import Batch, Table
 from timepoint.sources.store import DAY, Store
 from timepoint.sources.tables import read_tables
 from timepoint.streaming.stream import Stream
 
 
+def append_landed(arrivals: DataFrame, history: Table, batch: Batch) -> None:
+    """Append a stream's batch, but no row that another stream took from the same folder."""
+    read_at = history.data_files(history.partitions_in(in_stored_form(arrivals)))
+    if history.shares_origin(batch):
+        append_unstored(arrivals, history, batch=batch)
+    else:
+        append_arrivals(arrivals, history, batch, read_at)
+
+
 def store_arrivals(stream: Stream, store: Store, dimensions_dir: str) -> StreamingQuery:
     """Append arrivals with known ids to the history, and the others to its quarantine.
 
@@ -28,13 +36,14 @@ def store_arrivals(stream: Stream, store: Store, dimensions_dir: str) -> Streami
     """
 
     def store_batch(arrivals: DataFrame, batch: Batch) -> None:
-        dimensions = read_tables(store.spark, dimensions_dir, "trips", "stops", "routes")
-        checked = with_key_violation(arrivals, *dimensions)
+        references = REFERENCES["bus_arrivals"]
+        dimensions = read_tables(store.spark, dimensions_dir, *references.values())
+        checked = materialize(with_key_violation(arrivals, dict(zip(references, dimensions))))
         valid = checked.where("reason IS NULL").drop("reason")
         invalid = in_stored_form(checked.where("reason IS NOT NULL"))
         concurrently(
             store.spark,
-            lambda: append_arrivals(valid, store.arrivals(), batch),
+            lambda: append_landed(valid, store.arrivals(), batch),
             lambda: store.quarantine("bus_arrivals").append(invalid, batch),
         )
 
@@ -48,7 +57,7 @@ def load_timetable(
 
     def store_batch(lines: DataFrame, batch: Batch) -> None:
         trips, stops = read_tables(store.spark, dimensions_dir, "trips", "stops")
-        checked = check_stop_times(lines, trips, stops, F.lit(service_date))
+        checked = check_stop_times(lines, trips, stops, F.lit(service_date)).stored()
         calls = calls_on(checked.accepted(), service_date)
         concurrently(
             store.spark,
@@ -63,15 +72,11 @@ def pass_unique_arrivals(stream: Stream, store: Store) -> StreamingQuery:
     """Append the first report of each event to ``unique_arrivals``.
 
     The table itself is the memory. A report may be resent after any time, which no watermark
-    could cover, and only the stored days that a batch touches have to be looked at.
+    could cover, and only the keys of the stored days that a batch touches have to be read.
     """
     table = store.table("unique_arrivals", DAY)
 
     def store_batch(arrivals: DataFrame, batch: Batch) -> None:
-        reports = in_stored_form(arrivals)
-        events = first_per_key(reports, EVENT_KEY, REPORT_ORDER)
-        if table.exists():
-            events = orphans(events, table.read(table.partitions_in(reports)), EVENT_KEY)
-        table.append(table.gathered(events), batch)
+        append_unstored(first_per_key(arrivals, EVENT_KEY, REPORT_ORDER), table, EVENT_KEY, batch)
 
     return stream.start(stream.read(), store_batch)

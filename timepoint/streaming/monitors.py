@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from timepoint.execution import reusable
+from timepoint.execution import materialize
 from timepoint.functions.clock import utc_date
 from timepoint.functions.delays import is_delayed
-from timepoint.operators.keys import orphans, upsert
 from timepoint.operators.quality import END_OFFSET_HOURS, LOOKBACK_HOURS, within_lookback
 from timepoint.operators.reports import route_health
 from timepoint.operators.runs import delay_jumps
@@ -27,9 +26,7 @@ def keep_route_health(stream: Stream, store: Store, dimensions_dir: str) -> Stre
 
     def store_batch(statistics: DataFrame, batch: Batch) -> None:
         scores = route_health(statistics, read_table(store.spark, dimensions_dir, "routes"))
-        store.table("route_health").merge(
-            scores, lambda stored, new: upsert(stored, new, ["route_id"]), batch
-        )
+        store.table("route_health").update(scores, _replace, scores.select("route_id"), batch)
 
     return stream.start_aggregate(summarize(stream.read(), "route_id"), store_batch)
 
@@ -56,14 +53,15 @@ def raise_route_alerts(stream: Stream, store: Store, more_than: int = 10) -> Str
         .agg(F.count("*").alias("total_arrivals"), F.count_if(is_delayed()).alias("delayed_count"))
         .selectExpr("window.start AS span_start", "route_id", "total_arrivals", "delayed_count")
     )
+    alerts = store.table("route_alerts", "span_date")
     alarming = F.expr(f"total_arrivals > {more_than:d} AND 2 * delayed_count > total_arrivals")
 
     def store_batch(changed: DataFrame, batch: Batch) -> None:
-        store.table("route_alerts", "span_date").merge(
-            changed.withColumns({"delay_pct": delayed_pct(), "span_date": utc_date("span_start")}),
-            lambda stored, new: upsert(stored, new, ["span_start", "route_id"]).where(alarming),
-            batch,
+        changed = changed.withColumns(
+            {"delay_pct": delayed_pct(), "span_date": utc_date("span_start")}
         )
+        keys = changed.select("span_date", "span_start", "route_id")
+        alerts.update(changed.where(alarming), _replace, keys, batch)
 
     return stream.start_aggregate(spans, store_batch)
 
@@ -98,27 +96,36 @@ def keep_trip_board(stream: Stream, store: Store) -> StreamingQuery:
         .selectExpr(*RUN_KEY, *current, "1L AS reports", "delay_seconds AS peak_delay")
     )
     board = store.table("trip_board", "service_date")
-    return stream.start(observed, lambda reports, batch: board.merge(reports, advance, batch))
+
+    def store_batch(reports: DataFrame, batch: Batch) -> None:
+        board.update(reports, advance, reports.select(*RUN_KEY), batch)
+
+    return stream.start(observed, store_batch)
 
 
 def track_delay_spells(stream: Stream, store: Store) -> StreamingQuery:
     """Keep ``delay_spells``: delayed arrivals at a stop that follow each other closely.
 
     Session windows would hold back the spells that are still open. Here a batch is united with
-    the stored spells that end late enough to meet it. Spells of one arrival are stored too, since
+    the stored spells that lie near enough to meet it. Spells of one arrival are stored too, since
     they may still grow.
     """
     table = store.table("delay_spells", "end_date")
+    gap = f"INTERVAL {SPELL_GAP_SECS} SECONDS"
     end_date = {"end_date": utc_date("spell_end")}
 
     def unite(stored: DataFrame, pieces: DataFrame) -> DataFrame:
         return unite_spells(stored.union(pieces)).withColumns(end_date)
 
     def store_batch(arrivals: DataFrame, batch: Batch) -> None:
-        reaches_back_to = utc_date(f"min(scheduled_time) - INTERVAL {SPELL_GAP_SECS} SECONDS")
-        first_day = arrivals.agg(reaches_back_to.cast("string")).first()[0]
+        pieces = materialize(spell_pieces(arrivals).withColumns(end_date))
+        reaches = pieces.selectExpr(
+            "stop_id AS stop", f"spell_start - {gap} AS since", f"spell_end + {gap} AS until"
+        )
+        first_day = reaches.agg(utc_date("min(since)").cast("string")).first()[0]
         days = {day for day in table.partitions() if first_day and day >= first_day}
-        table.merge(spell_pieces(arrivals).withColumns(end_date), unite, batch, days)
+        meets = F.expr("stop_id = stop AND spell_end >= since AND spell_start <= until")
+        table.update(pieces, unite, reaches, batch, meets, days)
 
     delayed = stream.read().where(within_lookback() & is_delayed())
     return stream.start(delayed.select("stop_id", "scheduled_time", "delay_seconds"), store_batch)
@@ -135,12 +142,14 @@ def track_delay_jumps(stream: Stream, store: Store) -> StreamingQuery:
 
     def store_batch(new_calls: DataFrame, batch: Batch) -> None:
         calls.append(calls.gathered(new_calls), batch)
-        runs = reusable(new_calls.select(*RUN_KEY).distinct())
+        runs = materialize(new_calls.select(*RUN_KEY).distinct())
         days = calls.partitions_in(runs)
-        found = delay_jumps(calls.read(days).join(runs, list(RUN_KEY), "left_semi"))
-        jumps.merge(
-            found, lambda stored, new: new.union(orphans(stored, runs, RUN_KEY)), batch, days
-        )
+        found = delay_jumps(materialize(calls.read(days).join(runs, list(RUN_KEY), "left_semi")))
+        jumps.update(found, _replace, runs, batch, partitions=days)
 
     landing = stream.read().select(*RUN_KEY, *RUN_ORDER, "stop_id", "delay_seconds")
     return stream.start(landing, store_batch)
+
+
+def _replace(_stored: DataFrame, new: DataFrame) -> DataFrame:
+    return new

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -37,17 +36,3 @@ def replay_in_order(history: DataFrame, order_by: str, job: Job, batches: int =
                 write_parquet(history.limit(0), waiting)
             files.rename(spark, waiting, f"{folder}/landed-{number}")
             job(Stream(spark, f"{folder}/landed-*", f"{folder}/progress")).awaitTermination()
-
-
-def replay_in_any_order(history: DataFrame, path: str, job: Job, batches: int = 3) -> None:
-    """Stream the Parquet files of ``history`` from ``path``, where they lie.
-
-    Only a table with too few files for several batches is copied, split by its first column.
-    """
-    spark = history.sparkSession
-    data_files = files.count_matches(spark, f"{path}/*.parquet")
-    if data_files < batches:
-        replay_in_order(history, history.columns[0], job, batches)
-    else:
-        progress_dir, per_batch = scratch_folder(spark, "replay"), math.ceil(data_files / batches)
-        job(Stream(spark, path, progress_dir, files_per_batch=per_batch)).awaitTermination()

@@ -2,39 +2,68 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from timepoint.execution import concurrently
+from timepoint.execution import concurrently, materialize
+from timepoint.functions.clock import HOUR_SECS, time_bucket
+from timepoint.operators.keys import last_per_key
 from timepoint.operators.quality import within_lookback
-from timepoint.plans.history import append_arrivals
+from timepoint.plans.history import in_stored_form
 from timepoint.plans.rollups import ROLLUP_KEYS, rollup_rows
 from timepoint.sources.published import Batch
-from timepoint.sources.store import Store
+from timepoint.sources.store import DAY, Store
+from timepoint.streaming.ingest import append_landed
 from timepoint.streaming.stream import Stream
 
+# A scan of the history skips all but this many spans of time.
+_MOST_SPANS = 32
+
 
 def keep_rollups(stream: Stream, store: Store) -> StreamingQuery:
-    """Store every arrival, and add those loaded within the lookback to the three rollups.
+    """Store every arrival, and keep the three rollups current with those loaded in the lookback.
 
-    The statistics add up, so a batch's own are merged into the days it touches and no state is
-    held between batches. Rows that come too late stay in the history for a full refresh to count.
+    The groups that a batch touches are counted anew from the history, never added to, so neither
+    a repeated batch nor a refresh in between can count a row twice. Rows that come too late stay
+    in the history for a refresh to count, and a group in which it has done so stays as it is.
     """
+    history = store.arrivals()
 
-    def add_to_rollup(name: str, arrivals: DataFrame, batch: Batch) -> None:
-        store.rollup(name).merge(
-            rollup_rows(arrivals.where(within_lookback()), name),
-            lambda stored, new: rollup_rows(stored.unionByName(new), name),
+    def recount(name: str, landed: DataFrame, known: DataFrame, batch: Batch) -> None:
+        group = [DAY, "hour_bucket", *ROLLUP_KEYS[name]]
+        store.rollup(name).update(
+            rollup_rows(known.join(landed, group, "left_semi"), name),
+            lambda stored, new: last_per_key(stored.unionByName(new), group, ["total_arrivals"]),
+            landed.select(group),
             batch,
         )
 
     def store_batch(arrivals: DataFrame, batch: Batch) -> None:
+        append_landed(arrivals, history, batch)
+        landed = _counted(in_stored_form(arrivals))
+        landed = materialize(landed.select(DAY, "hour_bucket", "route_id", "stop_id").distinct())
+        known = _counted(history.read(history.partitions_in(landed))).where(_in_hours_of(landed))
         concurrently(
-            store.spark,
-            partial(append_arrivals, arrivals, store.arrivals(), batch),
-            *(partial(add_to_rollup, name, arrivals, batch) for name in ROLLUP_KEYS),
+            store.spark, *(partial(recount, name, landed, known, batch) for name in ROLLUP_KEYS)
         )
 
     return stream.start(stream.read(), store_batch)
+
+
+def _counted(arrivals: DataFrame) -> DataFrame:
+    in_time = arrivals.where(within_lookback())
+    return in_time.withColumn("hour_bucket", time_bucket("scheduled_time"))
+
+
+def _in_hours_of(landed: DataFrame) -> Column:
+    """A filter that a Parquet scan can apply, and that all arrivals of these hours pass."""
+    hours = sorted(landed.agg(F.collect_set(F.unix_seconds("hour_bucket"))).first()[0])
+    step = len(hours) // _MOST_SPANS + 1
+    spans = ((some[0], some[-1] + HOUR_SECS) for some in batched(hours, step))
+    ends = (map(F.timestamp_seconds, map(F.lit, span)) for span in spans)
+    return reduce(or_, (F.col("scheduled_time").between(*span) for span in ends), F.lit(False))

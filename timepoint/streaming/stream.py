@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from timepoint.execution import cached, no_rows, scratch_scope
 from timepoint.schemas import TABLE_SCHEMAS
-from timepoint.sources.published import Batch
+from timepoint.sources import files
+from timepoint.sources.published import Batch, ConflictError
 
 BatchWriter = Callable[[DataFrame, Batch], None]
 
+_RETRIES = 5
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -40,16 +44,22 @@ class Stream:
         """Call ``store_batch`` with the new rows of each batch, and the batch's name.
 
         Spark repeats a batch that was interrupted. A table that is given the name ignores the
-        repetition, so each of several tables takes every batch exactly once.
+        repetition, so each of several tables takes every batch exactly once. A batch that another
+        job got in the way of is repeated at once.
         """
+        origin = files.qualified(self.spark, self.source_dir)
 
         def on_batch(batch_rows: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             # A stream's own session may turn adaptive execution off, and with it the splitting
             # of hot keys. The union moves the batch to the main session.
             batch_rows = no_rows(self.spark, batch_rows.schema).union(batch_rows)
+            batch = Batch(f"stream-{query_id}", number, origin)
             with scratch_scope(self.spark):
-                store_batch(batch_rows, Batch(f"stream-{query_id}", number))
+                for _ in range(_RETRIES):
+                    with suppress(ConflictError):
+                        return store_batch(batch_rows, batch)
+                return store_batch(batch_rows, batch)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
