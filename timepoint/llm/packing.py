@@ -9,16 +9,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from timepoint.execution import materialize
 from timepoint.llm.arrays import bounded_batches, byte_strings, offsets_of, unfold
 from timepoint.llm.frames import with_weight_before
 from timepoint.llm.packing_plan import Slot, plan_slots
-from timepoint.llm.tokens import encode_texts, read_vocabulary
+from timepoint.llm.tokens import BatchEncoder, read_vocabulary
 
 ID_BYTES = 4
-_BATCH_BYTES = 2**24
+_BATCH_BYTES = 2**25
 _PIECE_SCHEMA = (
     "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT, "
     "task BIGINT, whole_before BIGINT"
@@ -85,12 +84,9 @@ def _cut_at_windows(docs: DataFrame, definition: str, window: int, separator_id:
     """The pieces, with their ``task`` and the number of whole windows that it made before them."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        whole_so_far = 0
+        encoder, whole_so_far = BatchEncoder(definition), 0
         for batch in bounded_batches(batches, _BATCH_BYTES):
-            ids, offsets = encode_texts(tokenizer, batch["text"])
+            ids, offsets = encoder.encode(batch["text"])
             ids = np.insert(ids, offsets[1:], separator_id).astype("<u4", copy=False)
             doc_tokens = np.diff(offsets) + 1
             row, nth = unfold(-(-doc_tokens // window))
@@ -109,7 +105,8 @@ def _cut_at_windows(docs: DataFrame, definition: str, window: int, separator_id:
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _PIECE_SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(cut, _PIECE_SCHEMA)
 
 
 def _place_whole(pieces: DataFrame, first_window: int, window: int) -> DataFrame:

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import os
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from timepoint.llm.arrays import bounded_slices, byte_strings, offsets_of, text_bytes
+from timepoint.llm.arrays import byte_strings, offsets_of, run_starts, text_bytes
 
-_BYTES_PER_CALL = 2**16
-# The bytes with which no white-space character ends. The last of those characters is U+3000.
-_ENDS_NO_SPACE = ~np.isin(
-    np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-)
+_BYTES_PER_CALL = 2**10
+# The last white-space character is U+3000.
+_SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
+_BREAKS, _MARKS = b" \n", b",."
 
 
 def read_vocabulary(path: str | None, default_name: str) -> str:
@@ -23,42 +24,74 @@ def read_vocabulary(path: str | None, default_name: str) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], default_name)).read_text("utf-8")
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, without added special tokens, and the offsets between them.
+class BatchEncoder:
+    """The ids that a tokenizer gives to many whole texts, without adding special tokens.
 
-    A byte-level tokenizer never merges across the space before a word, so each distinct word is
-    encoded once and its ids are copied to wherever it occurs. Any other gets each text whole.
+    A byte-level tokenizer never merges across the end of a word, so each distinct word is encoded
+    once and its ids are copied to wherever it occurs. Any other tokenizer gets each text whole.
     """
-    data, offsets = text_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if _keeps_words_apart(tokenizer):
-        is_cut[1:-1] = (data[1:] == ord(" ")) & _ENDS_NO_SPACE[data[:-1]]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = byte_strings(data, cuts).dictionary_encode()
-    ids = _encode_each(tokenizer, words.dictionary).take(words.indices)
-    return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-
-
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    return (
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._token_bytes = _token_bytes(self._tokenizer)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets between the texts."""
+        data, offsets = text_bytes(texts)
+        if self._token_bytes is None:
+            ids = self._ids_between(data, offsets)
+            return np.concatenate(ids), offsets_of([len(each) for each in ids])
+        is_cut = _word_ends(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = byte_strings(data, cuts).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Encode words in runs wherever they stay apart by themselves, which is much faster."""
+        data, offsets = text_bytes(words)
+        ends_run = ~_word_ends(data)[offsets] | run_starts(offsets // _BYTES_PER_CALL)
+        ids = np.concatenate([np.empty(0, np.uint32), *self._ids_between(data, offsets[ends_run])])
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.LargeListArray.from_arrays(firsts, ids)
+
+    def _ids_between(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        texts = (data[start:end].tobytes().decode() for start, end in pairwise(offsets))
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [np.array(encode([text])[0].ids, np.uint32) for text in texts]
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether white space begins there, or a mark after a small letter."""
+    is_end = np.zeros((256, 256), bool)
+    is_end[:, list(_BREAKS)] = True
+    is_end[_SPACE_ENDINGS] = False
+    is_end[ord("a") : ord("z") + 1, list(_MARKS)] = True
+    byte_pairs = np.ndarray(len(data) + 1, ">u2", np.pad(data, 1), strides=(1,))
+    return is_end.ravel()[byte_pairs]
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id stands for, if the tokenizer keeps all bytes and splits as usual."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+    vocabulary = tokenizer.get_vocab()
+    is_usual = (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and vocabulary.keys() >= set(splitter.alphabet())
         and not any(
-            token.lstrip or token.rstrip or " " in token.content
-            for token in tokenizer.get_added_tokens_decoder().values()
+            token.lstrip or token.rstrip or set(token.content.encode()) & set(_BREAKS + _MARKS)
+            for token in added.values()
         )
     )
-
-
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
-    ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for rows in bounded_slices(words, _BYTES_PER_CALL):
-        some = [word.decode(errors="replace") for word in words[rows].to_numpy(False)]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return pa.LargeListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))
+    if not is_usual:
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return sizes
