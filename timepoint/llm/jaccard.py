@@ -3,7 +3,7 @@
 After Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (2018), applied
 to the rarest shingles of each set. Small sets meet on the pairs of shingles that they enumerate,
 which few others share. Large sets would have too many pairs, and scan the inverted lists of single
-shingles instead. The size between the two is the one with the least estimated cost.
+shingles instead. The size between the two is the one with the least cost.
 
 No list is expanded into pairs of documents. Equal sets have one representative, the sets on a
 crowded list form a family that lists name only once, and a set visits whole families, whose
@@ -125,11 +125,7 @@ def _candidates(docs: DataFrame, width: int, ratio: Fraction) -> _Candidates:
         raise ValueError("A shingle holds at least one word")
     sets = materialize(rarest_shingles(docs, width, ratio))
     classes = materialize(with_group_heads(sets.where(F.size("tokens") > 0), ["digest"]))
-    heads = classes.where("doc_id = head_id")
-    signatures = materialize(_signatures(heads, _size_boundary(heads), ratio))
-    listed = signatures.where(_suffices(F.col("reach"), F.col("size"), F.col("size"), ratio))
-    families = _families(listed)
-    visits = _visits(signatures.where("looks_up"), listed.join(families, "doc_id"), ratio)
+    families, visits = _heavy_light_join(classes.where("doc_id = head_id"), ratio)
     families = materialize(families.join(visits, "family", "left_semi"))
 
     @F.arrow_udf("BINARY")
@@ -150,30 +146,55 @@ def _candidates(docs: DataFrame, width: int, ratio: Fraction) -> _Candidates:
     )
 
 
-def _size_boundary(sets: DataFrame) -> int:
-    """The size up to which enumerating subsets saves the most over scanning lists."""
-    tokens = F.size("tokens").cast("double")
-    saving = F.col("scan_cost") - _SUBSET_COST * tokens * (tokens - 1) / 2
-    by_size = sets.groupBy(F.floor(4 * F.log2("size"))).agg(F.max("size"), F.sum(saving))
-    sizes, savings = zip((0, 0), *sorted(row[1:] for row in by_size.collect()), strict=True)
-    return sizes[np.argmax(np.cumsum(savings))]
+def _heavy_light_join(sets: DataFrame, ratio: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The stored families, and the visits to them.
+
+    A ``signature`` is a token or a pair of tokens. Its ``reach`` is the most shingles that the set
+    can share with one that has none of its rarer signatures. Similar sets lie in the same ``band``
+    of sizes, or in adjacent ones.
+    """
+    band = F.floor(F.log("size") / math.log(1.01 / ratio)).alias("band")
+    tokens = sets.select("*", band, F.posexplode("tokens").alias("nth", "token"))
+    own = ("doc_id", "size", "band", "nth")
+    singles = tokens.selectExpr(*own, "token AS signature", "shared - nth AS reach")
+    families = _families(_listed(singles, ratio))
+    lists = materialize(_inverted_lists(_listed(singles, ratio), families))
+
+    is_light = F.col("size") <= _size_boundary(singles, lists)
+    pairs = tokens.where(is_light).withColumn("rarer", F.expr("explode(slice(tokens, 1, nth))"))
+    pairs = pairs.selectExpr(
+        *own, "xxhash64(rarer, token) AS signature", "shared - nth + 1 AS reach"
+    )
+    lists = lists.unionByName(_inverted_lists(_listed(pairs, ratio), families))
+    return families, _visits(singles.where(~is_light).unionByName(pairs), lists, ratio)
+
+
+def _listed(signatures: DataFrame, ratio: Fraction) -> DataFrame:
+    """The signatures by which a set can first meet a similar one that is no smaller."""
+    return signatures.where(_suffices(F.col("reach"), F.col("size"), F.col("size"), ratio))
 
 
-def _signatures(sets: DataFrame, boundary: int, ratio: Fraction) -> DataFrame:
-    """The single tokens of all sets and the pairs of tokens of the small ones.
+def _inverted_lists(listed: DataFrame, families: DataFrame) -> DataFrame:
+    """By signature and visitors' band, the families with their least set and most reach."""
+    return (
+        listed.join(families, "doc_id")
+        .groupBy("signature", "band", "family")
+        .agg(F.min(F.struct("size", "doc_id")).alias("least"), F.max("reach").alias("their_reach"))
+        .withColumn("band", F.expr("explode(array(band, band + 1))"))
+    )
+
+
+def _size_boundary(singles: DataFrame, lists: DataFrame) -> int:
+    """The size up to which enumerating subsets saves the most over scanning lists.
 
-    A small set ``looks_up`` its pairs, and a large one its tokens. ``reach`` is the most shingles
-    that the set can share with one that has none of its rarer signatures. Similar sets lie in the
-    same ``band`` of sizes, or in adjacent ones.
+    A token is either looked up, and its list read, or paired with the ``nth`` rarer ones.
     """
-    singles = f"""transform(tokens, (token, nth) -> named_struct(
-        'signature', token, 'reach', shared - nth, 'looks_up', size > {boundary}))"""
-    pairs = """flatten(transform(tokens, (token, nth) -> transform(slice(tokens, 1, nth), rarer ->
-        named_struct('signature', xxhash64(rarer, token), 'reach', shared - nth + 1,
-        'looks_up', true))))"""
-    band = F.floor(F.log("size") / math.log(1.01 / ratio)).alias("band")
-    both = F.expr(f"concat({singles}, if(size <= {boundary}, {pairs}, array()))")
-    return sets.select("doc_id", "size", band, F.inline(both))
+    lengths = lists.groupBy("signature", "band").count()
+    saving = 1 + F.coalesce("count", F.lit(0)) - _SUBSET_COST * F.col("nth")
+    by_band = singles.join(lengths, ["signature", "band"], "left").groupBy("band")
+    bands = sorted(row[1:] for row in by_band.agg(F.max("size"), F.sum(saving)).collect())
+    sizes, savings = zip((0, 0), *bands, strict=True)
+    return sizes[np.argmax(np.cumsum(savings))]
 
 
 def _families(listed: DataFrame) -> DataFrame:
@@ -190,15 +211,11 @@ def _families(listed: DataFrame) -> DataFrame:
     return materialize(on_lists.groupBy("doc_id").agg(longest))
 
 
-def _visits(probes: DataFrame, listed: DataFrame, ratio: Fraction) -> DataFrame:
+def _visits(probes: DataFrame, lists: DataFrame, ratio: Fraction) -> DataFrame:
     """Each ``doc_id`` with each ``family`` on its lists that may have a lesser, similar set."""
-    lists = listed.groupBy("signature", "band", "family").agg(
-        F.min(F.struct("size", "doc_id")).alias("least"), F.max("reach").alias("their_reach")
-    )
     reach = F.least("reach", "their_reach")
     return materialize(
-        probes.withColumn("band", F.expr("explode(array(band - 1, band))"))
-        .join(lists, ["signature", "band"])
+        probes.join(lists, ["signature", "band"])
         .where(F.struct("size", "doc_id") > F.col("least"))
         .where(_suffices(reach, F.col("size"), F.col("least.size"), ratio))
         .select("doc_id", "family")

@@ -34,7 +34,7 @@ _SHARED = np.dtype([("doc_id", "<i8"), ("token", "<i8"), ("log_count", "u1")])
 
 _RESULT_SCHEMA = (
     "doc_id BIGINT, size BIGINT, digest STRUCT<sum: BIGINT, other_sum: BIGINT>, "
-    "shared BIGINT, tokens ARRAY<BIGINT>, scan_cost DOUBLE"
+    "shared BIGINT, tokens ARRAY<BIGINT>"
 )
 
 
@@ -42,8 +42,8 @@ def rarest_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
     """Describe the shingle set of each ``doc_id``, which must be unique.
 
     Returns its ``size``; a 128-bit ``digest``; how many of its shingles are ``shared`` with other
-    documents; ``tokens`` for the rarest of those, as many as it takes to meet every set that is
-    similar by ``threshold``; and ``scan_cost``, about how often these occur in the corpus.
+    documents; and ``tokens`` for the rarest of those, as many as it takes to meet every set that
+    is similar by ``threshold``.
     """
     buckets = plan_buckets(docs, _BUCKET_BYTES, lambda texts: shingle_sets(texts, width)[0])
 
@@ -119,7 +119,6 @@ def _select(blocks: pa.Table, threshold: Fraction) -> pa.Table:
     order = np.lexsort((entries["token"], entries["log_count"], owner))
     owner, nth = unfold(wanted)
     rarest = order[offsets_of(shared * (wanted > 0))[owner] + nth]
-    counts = np.ldexp(1.0, entries["log_count"][rarest].astype(np.int32), dtype=float)
     sums = ["sum", "other_sum"]
     return pa.table(
         {
@@ -128,6 +127,5 @@ def _select(blocks: pa.Table, threshold: Fraction) -> pa.Table:
             "digest": pa.StructArray.from_arrays([sets[name] for name in sums], sums),
             "shared": shared,
             "tokens": pa.ListArray.from_arrays(offsets_of(wanted), entries["token"][rarest]),
-            "scan_cost": np.bincount(owner, counts, len(wanted)).astype(float),
         }
     )
