@@ -150,5 +150,5 @@ def with_weight_before(
 
 
 def _in_lanes(rows: DataFrame) -> DataFrame:
-    lanes = 4 * shuffle_partitions(rows.sparkSession)
+    lanes = shuffle_partitions(rows.sparkSession)
     return rows.withColumn("_lane", F.pmod(F.xxhash64("doc_id"), F.lit(lanes)))
