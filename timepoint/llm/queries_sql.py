@@ -31,17 +31,35 @@ WINDOW same AS (PARTITION BY text)
 _LOWER_TEXT = """translate(coalesce(text, ''),
     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
 
+
+def _words(table: str, key: str, word: str) -> str:
+    """One row for each word of each row's text, numbered from 1 in ``nth``."""
+    return f"""(
+        SELECT {key}, row_no, len(words) AS n_words, unnest(words) AS word,
+            generate_subscripts(words, 1) AS nth
+        FROM (
+            SELECT *, row_number() OVER () AS row_no,
+                regexp_extract_all({_LOWER_TEXT}, '{word}') AS words
+            FROM {table}
+        )
+    )"""
+
+
+def _runs(words: str, width: int) -> str:
+    """Each word with the ``run`` of up to so many words that starts with it."""
+    ahead = ", ".join(f"lead(word, {steps}) OVER text" for steps in range(width))
+    return f"""(
+        SELECT *, concat_ws(' ', {ahead}) AS run
+        FROM {words} WINDOW text AS (PARTITION BY row_no ORDER BY nth)
+    )"""
+
+
 SIMILARITY_COMPONENTS = rf"""
-WITH RECURSIVE texts AS (
-    SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
-), sets AS MATERIALIZED (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[nth:nth + 2], ' ')
-        FOR nth IN range(1, greatest(len(words) - 2, least(len(words), 1)) + 1)
-    ]) AS shingles
-    FROM texts
-), members AS MATERIALIZED (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+WITH RECURSIVE members AS MATERIALIZED (
+    SELECT doc_id, run AS shingle, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM {_runs(_words("documents", "doc_id", r"[^\x20\x09-\x0D]+"), 3)}
+    WHERE nth = 1 OR nth + 2 <= n_words
+    GROUP BY doc_id, run
 ), links AS MATERIALIZED (
     SELECT a.doc_id AS src, b.doc_id AS dst
     FROM members a JOIN members b USING (shingle)
@@ -49,40 +67,37 @@ WITH RECURSIVE texts AS (
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
 ), reached(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM sets
+    SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, dst FROM reached JOIN links ON src = other
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY 1) USING (doc_id)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(other) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM members) USING (doc_id)
+GROUP BY doc_id
 """
 
-_PLAIN_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 BENCHMARK_HITS = f"""
-WITH texts AS MATERIALIZED (
-    SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents
+WITH runs AS MATERIALIZED (
+    FROM {_runs(_words("documents", "doc_id", _PLAIN_WORD), 10)}
 ), windows AS MATERIALIZED (
-    SELECT item_id, least(len(words), 10) AS width, unnest([
-        array_to_string(words[nth:nth + 9], ' ') FOR nth IN range(1, greatest(len(words) - 8, 2))
-    ]) AS run
-    FROM (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark)
-    WHERE len(words) > 0
-), runs AS (
-    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS start, unnest([
-        array_to_string(words[nth:nth + width - 1], ' ') FOR nth IN range(1, len(words) - width + 2)
-    ]) AS run
-    FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width FROM texts)
+    SELECT item_id::VARCHAR AS item, word, run, least(n_words, 10) AS width
+    FROM {_runs(_words("benchmark", "item_id", _PLAIN_WORD), 10)}
+    WHERE nth = 1 OR nth + 9 <= n_words
 ), hits AS (
-    SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+    SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
         string_agg(DISTINCT item, ',' ORDER BY item) AS items
     FROM (
-        SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + width)) AS word
-        FROM runs JOIN windows USING (width, run)
+        SELECT doc_id, item, unnest(range(nth, nth + width)) AS place
+        FROM runs r JOIN windows w ON r.word = w.word AND starts_with(r.run || ' ', w.run || ' ')
     )
     GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
-    sha256(coalesce(items, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
-FROM texts LEFT JOIN hits USING (doc_id)
+SELECT doc_id, coalesce(n_words, 0) AS n_words, coalesce(n_hit, 0) AS n_hit,
+    coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
+    hits.n_hit IS NOT NULL AS contaminated
+FROM documents
+LEFT JOIN (SELECT DISTINCT doc_id, n_words FROM runs) USING (doc_id)
+LEFT JOIN hits USING (doc_id)
 """
