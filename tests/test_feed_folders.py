@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests import made_up, plain_feed
 from tests.compare import bag, column_of, rows_of, sql_rows
@@ -14,6 +15,7 @@ from timepoint.plans.folders import load_feed_folders
 from timepoint.plans.rollups import build_rollup
 from timepoint.queries import feeds, reports
 from timepoint.schemas import CALENDAR, FEED_FILES, ROUTES, STOP_TIMES, STOPS, TRIPS
+from timepoint.sources import csv_files
 from timepoint.sources.csv_files import Directory, TextTable
 
 
@@ -197,7 +199,14 @@ def test_large_files_are_read_in_blocks_even_if_quotes_span_them(spark, configur
     assert bag(records, "file_path", "record_no", *STOP_TIMES.columns) == plain_records(texts)
 
 
-@pytest.mark.usefixtures("as_if_large")
+def test_an_unclosed_quote_does_not_swallow_a_large_file(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 1024, "spark.sql.files.openCostInBytes": 0})
+    monkeypatch.setattr(csv_files, "_LONGEST_RECORD_BYTES", 2048)
+    location = write_files(tmp_path, {"a/stop_times.txt": 'trip_id\n"T1\n' + "T2\n" * 2000})
+    with pytest.raises(PySparkException, match="not closed in a/stop_times.txt"):
+        feeds.read_timetable_files(spark, location).collect()
+
+
 def test_the_records_of_a_large_text_are_spread_over_tasks(frame):
     long_field = 'a""\n' * 300_000
     text = f'trip_id\n"{long_field}"\n' + "".join(f"{number:030d}\n" for number in range(120_000))

@@ -55,7 +55,7 @@ def release(spark):
 
 def editions(store):
     """A file for each table of a store, whose name changes whenever the table is replaced."""
-    return set(Path(store.path).rglob("_schema.*.json"))
+    return set(Path(store.path).rglob("_schema.*"))
 
 
 def sizes(store):

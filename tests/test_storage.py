@@ -20,6 +20,7 @@ from timepoint.queries import reports_sql, storage, storage_sql
 from timepoint.queries.rollups import worst_routes_from_rollup
 from timepoint.sources import files
 from timepoint.sources.published import Batch, ConflictError
+from timepoint.sources.staging import replaced_folder
 from timepoint.sources.tables import read_table
 
 AS_OF = utc("2024-01-15 12:30")
@@ -37,7 +38,7 @@ def assert_is_plain_parquet(table):
     assert anywhere == stored.count()
     folders = {path.name for path in Path(table.path).iterdir() if path.is_dir()}
     assert folders == {f"scheduled_date={day}" for (day,) in bag(stored, "scheduled_date")}
-    assert not list(Path(table.replaced_folder).parent.rglob("*.parquet"))
+    assert not list(Path(replaced_folder(table.path)).parent.rglob("*.parquet"))
 
 
 @pytest.fixture
@@ -76,7 +77,7 @@ class TestPublishedTable:
         table.replace(spark.range(5))
 
         assert table.read().count() == 5
-        assert spark.read.parquet(table.replaced_folder).count() == 3
+        assert spark.read.parquet(replaced_folder(table.path)).count() == 3
         assert notes.exists()
 
     @pytest.mark.parametrize("moves_done", [0, 1, 3, 5, 7])

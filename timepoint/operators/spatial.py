@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.execution import materialize, shuffle_partitions
+from timepoint.execution import materialize, materialize_result, shuffle_partitions
 from timepoint.functions.delays import DELAYED_SECS
 from timepoint.functions.geo import cartesian_position, chord_length, curve_position, is_located
 from timepoint.functions.rounding import rounded_ratio
@@ -40,10 +40,10 @@ def neighbourhood_delays(
     )
     sites = materialize(_sites(own, totals))
     # An area includes its own site, so a stop's share is taken out again below.
-    areas = (
-        _sites_in_reach(sites, radius_m, totals)
-        .groupBy("site")
-        .agg(*(F.sum(name).alias(f"area_{name}") for name in totals))
+    sums = [F.sum(name).alias(f"area_{name}") for name in totals]
+    areas = materialize_result(
+        sites.sparkSession,
+        lambda: _sites_in_reach(sites, radius_m, totals).groupBy("site").agg(*sums),
     )
     around = own.join(sites.select("site", *_POINT).join(areas, "site"), _POINT)
     nearby_mean = rounded_ratio("area_delay_sum - delay_sum", "area_delay_count - delay_count")
@@ -69,10 +69,9 @@ def hotspot_clusters(
     )
     sites = materialize(_sites(hot))
     to_own_site = hot.join(sites, _POINT).selectExpr("stop_id AS src", "site AS dst", "place")
-    to_nearby_sites = (
-        _sites_in_reach(sites, radius_m)
-        .join(hot.selectExpr("stop_id AS site", "place"), "site")
-        .selectExpr("site AS src", "other AS dst", "place")
+    nearby = materialize_result(sites.sparkSession, lambda: _sites_in_reach(sites, radius_m))
+    to_nearby_sites = nearby.join(hot.selectExpr("stop_id AS site", "place"), "site").selectExpr(
+        "site AS src", "other AS dst", "place"
     )
     members = connected_components(
         hot.withColumnRenamed("stop_id", "node"), to_own_site.unionByName(to_nearby_sites)

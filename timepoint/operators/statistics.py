@@ -37,7 +37,6 @@ _FROM_STATISTICS = {
     "delay_min": "min(delay_min)",
     "delay_max": "max(delay_max)",
 }
-STATISTICS = tuple(_FROM_ARRIVALS)
 
 # The least health score of each label; anything lower is critical.
 HEALTHY_SCORE = 80
@@ -45,7 +44,7 @@ NEEDS_ATTENTION_SCORE = 60
 
 
 def statistic_aggregates(facts: DataFrame) -> list[Column]:
-    """The aggregates that turn ``facts`` into the columns named in ``STATISTICS``."""
+    """The aggregates that turn ``facts`` into their counts, sums and extremes."""
     if "folder" in facts.columns:
         raise ValueError("These ids match only within a feed folder; read them with read_table")
     formulas = _FROM_STATISTICS if "delay_sum" in facts.columns else _FROM_ARRIVALS

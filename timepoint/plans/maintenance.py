@@ -14,6 +14,7 @@ from timepoint.plans.compaction import compact_arrivals
 from timepoint.plans.history import append_unstored
 from timepoint.plans.rollups import ROLLUP_KEYS, refresh_all
 from timepoint.sources import files
+from timepoint.sources.staging import replaced_folder
 from timepoint.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ def maintain_store(
         sorted(days),
         bytes_before,
         files.size_in_bytes(store.spark, history.path),
-        files.size_in_bytes(store.spark, history.replaced_folder),
+        files.size_in_bytes(store.spark, replaced_folder(history.path)),
     )
     log.info("Maintained %s: %s", store.path, upkeep)
     return upkeep

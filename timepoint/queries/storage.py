@@ -21,6 +21,7 @@ from timepoint.schemas import EVENT_KEY
 from timepoint.sources import files
 from timepoint.sources.database import Database
 from timepoint.sources.published import Batch, Table
+from timepoint.sources.staging import replaced_folder
 from timepoint.sources.store import DAY, Store
 from timepoint.sources.tables import read_stored_tables, read_table
 
@@ -143,7 +144,7 @@ def maintain_store(
     numbers = {utc(as_of): number for number, as_of in enumerate(run_times, start=1)}
     runs = {day: numbers.get(as_of) for day, as_of in compaction.compacted_days(table).items()}
     replaced = {
-        day: files.size_in_bytes(spark, f"{table.replaced_folder}/{DAY}={day}")
+        day: files.size_in_bytes(spark, f"{replaced_folder(table.path)}/{DAY}={day}")
         for day in table.partitions()
     }
     days = summarize(table.read(), DAY).select(

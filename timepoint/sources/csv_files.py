@@ -26,7 +26,8 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
-_LARGE_TEXT_BYTES = 4 * 2**20
+# A quote that is still open so far on is broken, and would make one value of the rest of its file.
+_LONGEST_RECORD_BYTES = 2**28
 
 
 class CsvFiles(Protocol):
@@ -203,6 +204,10 @@ def _assemble(lines: DataFrame) -> DataFrame:
     lines = in_file.running_sum(lines, "flips", flips)
     lines = in_file.nearest_before(lines, "state_set", sets_state).where(~is_empty)
     lines = in_file.running_sum(lines, "records_begun", begins_outside.cast("int"))
+    lines = in_file.nearest_before(lines, "begun_in", F.when(begins_outside, F.col("block")))
+    is_bounded = begins_outside | (F.col("block") - F.col("begun_in") <= _LONGEST_RECORD_BYTES)
+    unclosed = F.concat(F.lit("A quote is not closed in "), "file_path")
+    lines = lines.where(F.assert_true(is_bounded, unclosed).isNull())
     parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
     return lines.groupBy("file_path", F.expr("records_begun - 1 AS record_no")).agg(
         _without_return(F.array_join(parts, "\n")).alias("record")

@@ -2,16 +2,10 @@
 
 ::
 
-    bus_arrivals/scheduled_date=2024-01-14/part-....parquet    each stored row, once
-    _bus_arrivals.work/staged-.../                             a write that is under way
-    _bus_arrivals.work/replaced/                               replaced files of earlier runs
-
-Spark's overwrite mode deletes before it writes, so a job that stops half-way loses data. Here new
-files are written beside the table, a note lists which files are to go in and out, and only then
-are they moved. A job that stops before the note has changed nothing, and the moves of one that
-stops after it are finished by whoever uses the table next.
-
-A replaced file is removed if this run wrote it. Any other is kept beside the table for its owner.
+    bus_arrivals/
+        scheduled_date=2024-01-14/part-....parquet    each stored row, once
+        _schema....                                   the columns, which an empty table needs
+        _batch....                                    the last batch taken from a source
 """
 
 from __future__ import annotations
@@ -29,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timepoint.execution import materialize
-from timepoint.sources import files
+from timepoint.sources import files, staging
 from timepoint.sources.parquet import write_parquet
 
 # Rows that differ in this column are written to different files. It is not stored.
@@ -73,7 +67,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was published here, be it an empty table."""
-        return bool(self._list("_schema.*.json"))
+        return bool(self._list("_schema.*"))
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether ``batch`` is already part of the table."""
@@ -135,37 +129,28 @@ class Table:
         schema = None if partitions is None else self._schema()
         if schema is not None:
             rows = self._conformed(rows, schema)
-        write_id = files.own_name()
-        staged, note = self._staged_folder(write_id), f"{self.path}/_moves.{write_id}.json"
-        try:
-            incoming = self._stage_rows(rows, write_id, options or {})
+        with staging.changing(self.spark, self.path) as change:
+            self._stage(rows, change, options or {})
             if audit:
-                audit(self.spark.read.schema(rows.schema).parquet(staged))
-            changed = {*map(partition_of, [*incoming.values(), *also_files])}
+                audit(self.spark.read.schema(rows.schema).parquet(change.staged))
+            changed = {*map(partition_of, [*change.incoming.values(), *also_files])}
             changed = None if partitions is None else changed.union(partitions)
-            labelled = {dirname(name) for name in incoming.values() if label}
-            marks = {f"{folder}/_label.{label}.{write_id}": "" for folder in labelled}
-            old_marks = ["_batch.*"] if partitions is None else []
+
+            outdated = ["_batch.*"] if partitions is None else []
+            for folder in {dirname(path) for path in change.incoming.values() if label}:
+                change.add_marker(f"{folder}/_label.{label}")
             if batch:
-                marks[f"{batch.prefix}.{batch.number}.{write_id}"] = ""
-                old_marks.append(f"{batch.prefix}.*")
+                change.add_marker(f"{batch.prefix}.{batch.number}")
+                outdated.append(f"{batch.prefix}.*")
             if schema is None:
-                marks[f"_schema.{write_id}.json"] = rows.drop(_FILE).schema.json()
-                old_marks.append("_schema.*.json")
-            for name, text in marks.items():
-                files.write_text(self.spark, f"{staged}/{name}", text)
-                incoming[name] = name
+                change.add_marker("_schema", rows.drop(_FILE).schema.json())
+                outdated.append("_schema.*")
 
             with self._lock:
                 if read_at is not None:
                     self._require_unchanged(read_at, changed)
-                outgoing = self.data_files(partitions) | self._list_in(changed, "_label.*")
-                outgoing = sorted(outgoing.union(also_files, self._list(*old_marks)))
-                files.create_text(self.spark, note, json.dumps({"out": outgoing, "in": incoming}))
-                self._finish_moves()
-        finally:
-            if not files.exists(self.spark, note):
-                files.remove_if_own(self.spark, staged)
+                markers = self._list(*outdated) | self._list_in(changed, "_label.*")
+                change.commit(self.data_files(partitions).union(also_files, markers))
 
     def append(
         self,
@@ -237,23 +222,13 @@ class Table:
         """``rows`` shuffled into few, full files per partition. Large partitions are split."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    @property
-    def replaced_folder(self) -> str:
-        """Where replaced files that earlier runs wrote are kept, in their partition folders."""
-        return f"{self._work_folder}/replaced"
-
-    @property
-    def _work_folder(self) -> str:
-        path = self.path.rstrip("/")
-        return join(dirname(path), f"_{basename(path)}.work")
-
     @property
     def _lock(self) -> threading.RLock:
         return _locks.setdefault(self.path, threading.RLock())
 
     def _list(self, *patterns: str) -> set[str]:
         with self._lock:
-            self._finish_moves()
+            staging.finish_changes(self.spark, self.path)
             return {name for each in patterns for name in files.glob(self.spark, self.path, each)}
 
     def _list_in(self, partitions: Collection[str] | None, pattern: str) -> set[str]:
@@ -262,7 +237,7 @@ class Table:
 
     def _schema(self) -> StructType | None:
         with self._lock:
-            for name in self._list("_schema.*.json"):
+            for name in self._list("_schema.*"):
                 text = files.read_text(self.spark, f"{self.path}/{name}")
                 return StructType.fromJson(json.loads(text))
         return None
@@ -286,39 +261,10 @@ class Table:
         if seen != self.data_files(partitions):
             raise ConflictError(f"{self.path} was changed while its rows were being rewritten")
 
-    def _staged_folder(self, write_id: str) -> str:
-        return f"{self._work_folder}/staged-{write_id}"
-
-    def _stage_rows(
-        self, rows: DataFrame, write_id: str, options: Mapping[str, str]
-    ) -> dict[str, str]:
-        """Write the rows, and give the path that each of their files is to have in the table."""
-        staged = self._staged_folder(write_id)
+    def _stage(self, rows: DataFrame, change: staging.Change, options: Mapping[str, str]) -> None:
         layout = [name for name in (self.partition_by, _FILE) if name in rows.columns]
-        write_parquet(rows, staged, layout, **options)
-        paths = {}
-        for name in files.glob(self.spark, staged, "*/" * len(layout) + "*.parquet"):
-            folder = name.partition("/")[0] if self.partition_by else ""
-            paths[name] = join(folder, f"part-{write_id}-{len(paths):05d}.parquet")
-        return paths
-
-    def _finish_moves(self) -> None:
-        """Carry out the noted moves. Names are never used twice, so doing so again is harmless."""
-        spark = self.spark
-        for note in files.glob(spark, self.path, "_moves.*.json"):
-            write_id = note.split(".")[1]
-            staged = self._staged_folder(write_id)
-            moves = json.loads(files.read_text(spark, f"{self.path}/{note}"))
-            for name in moves["out"]:
-                self._retire(f"{self.path}/{name}", name)
-            for name, new_name in moves["in"].items():
-                files.move_if_present(spark, f"{staged}/{name}", f"{self.path}/{new_name}")
-            for folder in {*map(dirname, moves["out"])} - {"", *map(dirname, moves["in"].values())}:
-                if not files.glob(spark, f"{self.path}/{folder}", "*"):
-                    self._retire(f"{self.path}/{folder}", f"{folder}/_emptied.{write_id}")
-            self._retire(f"{self.path}/{note}", note)
-            self._retire(staged, f"_staged.{write_id}")
-
-    def _retire(self, path: str, kept_as: str) -> None:
-        if not files.remove_if_own(self.spark, path):
-            files.move_if_present(self.spark, path, f"{self.replaced_folder}/{kept_as}")
+        write_parquet(rows, change.staged, layout, **options)
+        written = files.glob(self.spark, change.staged, "*/" * len(layout) + "*.parquet")
+        for nth, path in enumerate(written):
+            folder = path.partition("/")[0] if self.partition_by else ""
+            change.incoming[path] = join(folder, f"part-{change.name}-{nth:05d}.parquet")
