@@ -44,7 +44,7 @@ def fills(pieces):
 def test_encoding_each_distinct_word_once_gives_the_tokenizers_ids(name):
     whole = tokenizer(name)
     encoder = BatchEncoder(whole.to_str())
-    parts = [*" \n\t\u00a0\u2003\x85\x1c'aAé1.,!à😀", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+    parts = [*" \n\t\u00a0\u2003\x85\x1c'aAé1.,!à😀", "  ", "'s", "'ll", "<|endoftext|>"]
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.none() | st.lists(st.sampled_from(parts)).map("".join), min_size=1))

@@ -41,7 +41,6 @@ KNOWN_FORMS = {
     "access": Form(r"AKIA[A-Z0-9]+", group=0, least=16),
     "hex": Form(r"[0-9a-f]{32,}", group=0, least=32),
 }
-KINDS = [*KNOWN_FORMS, "random"]
 
 # What is random but public, or only looks random.
 _DIGEST_OR_IDENTIFIER = re.compile(
@@ -77,7 +76,7 @@ def find_secrets(
     The known forms always count. Beyond them, a run of ``min_length`` or more key characters is
     ``random`` if it gets fewer than ``max_chars_per_token`` under the tiktoken ranks, unless it is
     a digest or an identifier, or lies within a finding already. Positions are code points with the
-    end excluded. Findings are sorted by start and then as in ``KINDS``, and may overlap.
+    end excluded. Findings may overlap. They come by start, and then as in ``KNOWN_FORMS``.
 
     A null or empty text has none. All rows stay, repeated ones too, and so do all columns but an
     earlier ``secrets``. Nothing is shuffled.

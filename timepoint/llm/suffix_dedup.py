@@ -77,7 +77,7 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         avoided = avoidance_table(buckets.hot_keys)
         for batch in bounded_batches(batches, _BATCH_BYTES):
-            for segments, hashes in _segments(batch.sort_by("doc_id"), window, gram, avoided):
+            for segments, hashes in _segments(batch, window, gram, avoided):
                 firsts, copies = _first_copies(segments)
                 yield pack("segment", segments.take(firsts), buckets.of(hashes[firsts]))
                 yield pack("span", copies, buckets.of(copies["doc_id"]))
@@ -92,7 +92,8 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
             yield _as_rows(np.concatenate([copies, unpack("span", _SPAN, blocks)]))
         yield _as_rows(_later_windows(segments, window, gram))
 
-    blocks = docs.mapInArrow(deal, BLOCK_SCHEMA).groupBy("bucket")
+    # In this order, a task that is run again also forms the same batches and sends the same blocks.
+    blocks = docs.sortWithinPartitions("doc_id").mapInArrow(deal, BLOCK_SCHEMA).groupBy("bucket")
     return blocks.applyInArrow(sort_bucket, "doc_id BIGINT, start INT, end INT")
 
 
