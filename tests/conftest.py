@@ -29,10 +29,13 @@ def spark() -> SparkSession:
     """A session whose zone is half an hour off the full hour, which must not show in any result."""
     settings = {
         "spark.driver.memory": "4g",
-        # Many tiny jobs run faster with the quick compiler and without checksum files.
+        # Many tiny jobs run faster with the quick compiler, small pages and no checksum files.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            "-Xms2g -XX:MetaspaceSize=512m"
         ),
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",

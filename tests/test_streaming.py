@@ -180,7 +180,7 @@ def test_two_streams_on_one_folder_store_each_row_once(spark, tiny, stream, stor
     ("job", "table"),
     [
         (keep_rollups, "stop_performance_hourly"),
-        (monitors.keep_trip_board, "trip_board"),
+        pytest.param(monitors.keep_trip_board, "trip_board", marks=pytest.mark.slow),
         pytest.param(monitors.track_delay_spells, "delay_spells", marks=pytest.mark.slow),
         pytest.param(monitors.track_delay_jumps, "delay_jumps", marks=pytest.mark.slow),
         pytest.param(ingest.pass_unique_arrivals, "unique_arrivals", marks=pytest.mark.slow),
