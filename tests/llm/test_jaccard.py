@@ -4,11 +4,13 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import column_of, rows_of
 from tests.llm import made_up
 from timepoint.llm import jaccard
+from timepoint.llm.shingles import shingle_sets
 
 
 def shingles(text, width):
@@ -31,6 +33,14 @@ def all_pairs(rows, width, threshold):
     return members, links
 
 
+def test_a_text_has_the_same_shingles_wherever_it_lies_in_its_batch():
+    texts = pa.array(made_up.ODD_TEXTS)
+    for row, text in enumerate(made_up.ODD_TEXTS):
+        hashes, (size,) = shingle_sets(texts[row : row + 1], 2)
+        assert size == len(shingles(text or "", 2))
+        assert hashes.tolist() == shingle_sets(pa.array([text], pa.string()), 2)[0].tolist()
+
+
 @pytest.mark.parametrize(
     ("width", "threshold", "boundary"),
     [(5, "0.8", None), (3, "0.9", 1000), (1, "0.6", 0)],

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from timepoint.llm.arrays import offsets_of, run_starts, scramble, text_bytes, unfold
+from timepoint.llm.arrays import byte_strings, offsets_of, run_starts, scramble, text_bytes, unfold
 
 _CELLS_AT_ONCE = 2**22
 
@@ -36,7 +36,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    texts = texts.cast(pa.large_binary()).fill_null(b"").view(pa.large_string())
+    # Arrow lower-cases the wrong bytes of an array that was cast from a slice, so start afresh.
+    texts = byte_strings(*text_bytes(texts)).view(pa.large_string())
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words = split.values.view(pa.large_binary()).dictionary_encode()
     distinct = words.dictionary.to_numpy(zero_copy_only=False)
