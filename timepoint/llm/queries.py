@@ -15,7 +15,7 @@ from timepoint.execution import local_rows, materialize
 from timepoint.llm.chat import maximal_conversations, render_conversations
 from timepoint.llm.decontamination import find_contamination
 from timepoint.llm.exact_dedup import find_exact_copies
-from timepoint.llm.frames import identified_texts
+from timepoint.llm.frames import identified_texts, read_corpus_table
 from timepoint.llm.jaccard import near_duplicate_groups
 from timepoint.llm.language import fit_language_model, identify_languages
 from timepoint.llm.packing import pack_documents
@@ -33,11 +33,6 @@ URL_RULES = (
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
     return pack_documents(read_corpus_table(spark, data_dir, "documents")).select(
