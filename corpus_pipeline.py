@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from timepoint.execution import materialize_result, release
 from timepoint.llm.decontamination import drop_contaminated
 from timepoint.llm.exact_dedup import drop_exact_copies
+from timepoint.llm.frames import read_corpus_table
 from timepoint.llm.jaccard import drop_near_duplicates
 from timepoint.llm.language import fit_language_model, keep_identified
 from timepoint.llm.packing import pack_documents
-from timepoint.llm.queries import read_corpus_table
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
