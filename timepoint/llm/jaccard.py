@@ -189,9 +189,12 @@ def _size_boundary(singles: DataFrame, lists: DataFrame) -> int:
 
     A token is either looked up, and its list read, or paired with the ``nth`` rarer ones.
     """
-    lengths = lists.groupBy("signature", "band").count()
-    saving = 1 + F.coalesce("count", F.lit(0)) - _SUBSET_COST * F.col("nth")
-    by_band = singles.join(lengths, ["signature", "band"], "left").groupBy("band")
+    key = ["signature", "band"]
+    probes = singles.groupBy(key).agg(
+        F.count("*").alias("sets"), F.sum("nth").alias("subsets"), F.max("size").alias("size")
+    )
+    saving = F.expr(f"sets * (1 + nvl(count, 0)) - {_SUBSET_COST} * subsets")
+    by_band = probes.join(lists.groupBy(key).count(), key, "left").groupBy("band")
     bands = sorted(row[1:] for row in by_band.agg(F.max("size"), F.sum(saving)).collect())
     sizes, savings = zip((0, 0), *bands, strict=True)
     return sizes[np.argmax(np.cumsum(savings))]
