@@ -13,6 +13,9 @@ import pyarrow as pa
 Batches = typing.Iterator[pa.RecordBatch]
 Arrays = typing.Iterator[pa.Array]
 
+# The work on some text takes up to twenty times its size in memory.
+_BATCH_BYTES = 2**22
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and the offsets between them. Null is empty."""
@@ -29,18 +32,19 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def bounded_slices(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
-    """Consecutive rows that hold at most so many bytes, plus the one text that crosses the line."""
+def bounded_slices(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive rows that hold a bounded number of bytes, and the text that crosses the bound."""
     starts = text_bytes(texts)[1][:-1]
-    edges = [*np.flatnonzero(run_starts(starts // most_bytes)).tolist(), len(texts)]
+    edges = [*np.flatnonzero(run_starts(starts // _BATCH_BYTES)).tolist(), len(texts)]
     return (slice(start, end) for start, end in pairwise(edges))
 
 
-def bounded_batches(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that are bounded by the size of their ``text``."""
     for batch in batches:
-        for rows in bounded_slices(batch["text"], most_bytes):
+        for rows in bounded_slices(batch["text"]):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -30,7 +30,6 @@ from timepoint.llm.rare_shingles import rarest_shingles
 from timepoint.llm.shingles import overlaps, shingle_sets
 from timepoint.operators.graph import connected_components
 
-_BATCH_BYTES = 2**23
 # One side of a tile holds about this many shingles, counting so many more for each set.
 _TILE_SHINGLES = 2**19
 _SHINGLES_PER_SET = 2**9
@@ -130,7 +129,7 @@ def _candidates(docs: DataFrame, width: int, ratio: Fraction) -> _Candidates:
 
     @F.arrow_udf("BINARY")
     def shingles(texts: pa.Array) -> pa.Array:
-        parts = (shingle_sets(texts[rows], width) for rows in bounded_slices(texts, _BATCH_BYTES))
+        parts = (shingle_sets(texts[rows], width) for rows in bounded_slices(texts))
         parts = [byte_strings(hashes, offsets_of(sizes)) for hashes, sizes in parts]
         return pa.concat_arrays(parts).cast(pa.binary())
 

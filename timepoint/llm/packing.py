@@ -17,7 +17,6 @@ from timepoint.llm.packing_plan import Slot, plan_slots
 from timepoint.llm.tokens import BatchEncoder, read_vocabulary
 
 ID_BYTES = 4
-_BATCH_BYTES = 2**25
 _PIECE_SCHEMA = (
     "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT, "
     "task BIGINT, whole_before BIGINT"
@@ -85,7 +84,7 @@ def _cut_at_windows(docs: DataFrame, definition: str, window: int, separator_id:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, whole_so_far = BatchEncoder(definition), 0
-        for batch in bounded_batches(batches, _BATCH_BYTES):
+        for batch in bounded_batches(batches):
             ids, offsets = encoder.encode(batch["text"])
             ids = np.insert(ids, offsets[1:], separator_id).astype("<u4", copy=False)
             doc_tokens = np.diff(offsets) + 1

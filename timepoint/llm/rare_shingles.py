@@ -23,7 +23,6 @@ from timepoint.llm.shingles import shingle_sets
 # Similar sets are found by this many shingles that they share, at most.
 _SUBSET_SIZE = 2
 
-_BATCH_BYTES = 2**23
 _BUCKET_BYTES = 2**23
 
 _SET = np.dtype([("doc_id", "<i8"), ("size", "<i4"), ("sum", "<i8"), ("other_sum", "<i8")])
@@ -48,7 +47,7 @@ def rarest_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
     buckets = plan_buckets(docs, _BUCKET_BYTES, lambda texts: shingle_sets(texts, width)[0])
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, _BATCH_BYTES):
+        for batch in bounded_batches(batches):
             shingles, sizes = shingle_sets(batch["text"], width)
             yield from _deal(batch["doc_id"].to_numpy(), shingles, sizes, buckets)
 

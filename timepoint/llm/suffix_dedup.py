@@ -33,9 +33,8 @@ from timepoint.llm.suffix_sort import anchor_runs, avoidance_table, equal_groups
 LONGEST_WINDOW = 2**15
 
 _LONGEST_ANCHOR = 24
-_BATCH_BYTES = 2**23
 _BUCKET_BYTES = 2**22
-_SEGMENT_BYTES_AT_ONCE = 48 * 2**20
+_SEGMENT_BYTES_AT_ONCE = 24 * 2**20
 _SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
 
@@ -76,7 +75,7 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         avoided = avoidance_table(buckets.hot_keys)
-        for batch in bounded_batches(batches, _BATCH_BYTES):
+        for batch in bounded_batches(batches):
             for segments, hashes in _segments(batch, window, gram, avoided):
                 firsts, copies = _first_copies(segments)
                 yield pack("segment", segments.take(firsts), buckets.of(hashes[firsts]))

@@ -9,11 +9,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from timepoint.llm.arrays import byte_strings, offsets_of, run_starts, text_bytes
 
 _BYTES_PER_CALL = 2**10
+_REMEMBERED_BYTES = 2**24
 # The last white-space character is U+3000.
 _SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 _BREAKS, _MARKS = b" \n", b",."
@@ -36,6 +38,7 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
@@ -47,9 +50,26 @@ class BatchEncoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = byte_strings(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
+    def _forget_words(self) -> None:
+        self._words = pa.array([], pa.large_binary())
+        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
+
+    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words, of which only those that are not remembered are encoded."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget_words()
+        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        place = np.full(len(words), -1)
+        place[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = words.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
+        return self._word_ids.take(place)
+
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode words in runs wherever they stay apart by themselves, which is much faster."""
         data, offsets = text_bytes(words)
