@@ -1,4 +1,4 @@
-"""Data folders for the corpus queries."""
+"""Data folders for the corpus queries, and the batch size of all tests."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm import made_up
+from timepoint.llm import arrays
 
 ODD_URLS = [
     None,
@@ -33,6 +34,12 @@ ODD_URLS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def small_batches(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make every task cut its rows into many batches, as it does with a real corpus."""
+    monkeypatch.setattr(arrays, "_BATCH_BYTES", 3000)
+
+
 def _write(folder: Path, docs: list, items: list, urls: list) -> str:
     languages = pa.array([None if nth % 9 == 0 else "xx" for nth in range(len(docs))], pa.string())
     tables = {
