@@ -4,12 +4,14 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from timepoint import execution
 from timepoint.execution import (
     CHECKPOINT_SETTING,
     concurrently,
     materialize,
+    materialize_measured,
     release,
     scratch_folder,
     scratch_scope,
@@ -67,3 +69,11 @@ def test_a_folder_that_the_library_did_not_make_is_never_removed(spark, tmp_path
     files.remove_temporary_folder(spark, str(tmp_path))
     assert not files.remove_if_own(spark, str(tmp_path))
     assert tmp_path.exists()
+
+
+@pytest.mark.parametrize(("limit", "groups", "largest"), [(100, 7, 15), (-1, 0, 0)])
+def test_rows_are_measured_while_they_are_stored(spark, limit, groups, largest):
+    rows = spark.range(100).where(f"id < {limit}").groupBy(F.expr("id % 7 AS key")).count()
+    stored, sizes = materialize_measured(rows, groups=F.count("*"), largest=F.max("count"))
+    assert sizes == {"groups": groups, "largest": largest}
+    assert sorted(stored.collect()) == sorted(rows.collect())

@@ -11,7 +11,7 @@ from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,6 +72,16 @@ def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     return materialize_result(rows.sparkSession, lambda: rows, compression)
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize ``rows``, and take the named aggregates during the write instead of in a new job.
+
+    An aggregate of no rows is 0. The figures are for planning how to divide work, not for results.
+    """
+    observation = Observation()
+    named = (F.coalesce(measure, F.lit(0)).alias(name) for name, measure in measures.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 def materialize_result(
     spark: SparkSession, compute: Callable[[], DataFrame], compression: str = "snappy"
 ) -> DataFrame:

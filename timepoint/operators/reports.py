@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.execution import materialize
+from timepoint.execution import materialize, materialize_measured
 from timepoint.functions.clock import hour_of_day, require_time_zone, wall_clock
 from timepoint.functions.delays import is_delayed, severity
 from timepoint.functions.rounding import rounded_ratio, rounded_stddev
@@ -129,8 +129,10 @@ def with_severity_quartile(route_means: DataFrame, *periods: str) -> DataFrame:
 
     This is ``ntile(4)``, without sorting all routes in one task.
     """
-    rows = materialize(route_means).withColumn("earliness", -F.col("avg_delay"))
-    ranking = OrderedGroups.of(rows, periods, ("earliness", "route_id"))
+    rows, sizes = materialize_measured(route_means, total=F.count("*"))
+    rows = rows.withColumn("earliness", -F.col("avg_delay"))
+    order = ("earliness", "route_id")
+    ranking = OrderedGroups.sized(rows, periods, order, sizes["total"], largest=sizes["total"])
     rows = ranking.running_sum(rows, "place", F.lit(1))
     rows = ranking.total(rows, "routes", F.lit(1))
     quartiles_passed = " + ".join(

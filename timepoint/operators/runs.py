@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.execution import materialize
+from timepoint.execution import materialize_measured
 from timepoint.functions.delays import DELAYED_SECS, is_delayed
 from timepoint.functions.rounding import rounded_ratio, wide
 from timepoint.operators.ordered import OrderedGroups
@@ -44,11 +44,10 @@ def trip_delay_propagation(
     chosen = arrivals.groupBy(*RUN_KEY).agg(*counts).where(F.col("late_calls") > more_than)
     if max_runs is not None:
         chosen = chosen.orderBy(*RUN_KEY).limit(max_runs)
-    chosen = materialize(chosen)
-    total, largest = chosen.agg(F.sum("calls"), F.max("calls")).first()
+    chosen, sizes = materialize_measured(chosen, total=F.sum("calls"), largest=F.max("calls"))
 
     calls = arrivals.join(chosen, list(RUN_KEY), "left_semi")
-    runs = OrderedGroups.sized(calls, RUN_KEY, order, total or 0, largest or 0)
+    runs = OrderedGroups.sized(calls, RUN_KEY, order, sizes["total"], sizes["largest"])
     report = runs.previous(calls, "previous", ["delay_seconds"]).selectExpr(
         "arrival_id",
         *RUN_KEY,
