@@ -12,6 +12,8 @@ from timepoint.execution import materialize, shuffle_partitions
 
 # A sieve has at most this many words of 64 bits, however many keys it stands for.
 _SIEVE_WORDS = 2**20
+# Lanes are hashed to tasks, and with fewer than this a few collisions give one task a large share.
+_LEAST_LANES = 32
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -155,5 +157,5 @@ def with_weight_before(
 
 
 def _in_lanes(rows: DataFrame) -> DataFrame:
-    lanes = shuffle_partitions(rows.sparkSession)
+    lanes = max(_LEAST_LANES, shuffle_partitions(rows.sparkSession))
     return rows.withColumn("_lane", F.pmod(F.xxhash64("doc_id"), F.lit(lanes)))
