@@ -24,7 +24,7 @@ def known_forms(text):
         ("hex", re.compile("([0-9a-f]+)"), 32),
     ]
     spans = [
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, least) in enumerate(forms)
         for match in pattern.finditer(text or "")
         if len(match[1]) >= least
@@ -54,6 +54,16 @@ def test_known_forms_are_found_as_a_plain_search_finds_them(spark, tmp_path):
         assert [span for span in spans.split(",") if span[:1] not in ("", "r")] == expected
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = ["é Token = 'abcdefgh'", f"secret:{'ab12' * 8}", "password = 1234567"]
+    pq.write_table(made_up.table(enumerate(texts)), tmp_path / "documents.parquet")
+    found = queries.secret_scan(spark, str(tmp_path)).orderBy("doc_id")
+    assert rows_of(found, "spans", "base_sha256") == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest())
+        for spans in ("assign:2:19", "assign:0:39,hex:7:39", "")
+    ]
+
+
 def test_random_strings_are_exposed_by_their_tokens(spark):
     dice, alphabet = random.Random(5), string.ascii_letters + string.digits + "+/"
     keys = ["".join(dice.choices(alphabet, k=dice.randint(20, 64))) for _ in range(300)]
