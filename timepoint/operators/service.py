@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.execution import materialize
-from timepoint.functions.clock import MICROS, seconds_between, time_bucket
+from timepoint.execution import materialize, materialize_measured, shuffle_partitions
+from timepoint.functions.clock import HOUR_SECS, MICROS, seconds_between, time_bucket
 from timepoint.functions.delays import is_delayed
 from timepoint.functions.rounding import percent, rounded_ratio, wide
 from timepoint.operators.keys import flag_known, last_per_key
@@ -18,6 +18,10 @@ from timepoint.schemas import EVENT_KEY, RUN_KEY
 
 SPELL_GAP_SECS = 30 * 60
 
+# A stop's timeline is cut into periods this long, and a task sorts about this many of the calls.
+_PERIOD_SECS = 4 * HOUR_SECS
+_CALLS_PER_TASK = 500_000
+
 
 def missed_trips(
     arrivals: DataFrame, trips: DataFrame, calendar: DataFrame, first: date, last: date
@@ -175,21 +179,30 @@ def missed_connections(
     to ``max_wait_secs`` after it. Riders and departures go on one timeline per stop instead of
     being paired: the connection is the next departure or, if that is on the rider's own route,
     the first departure after the route changes.
+
+    Nobody waits beyond ``max_wait_secs``, so a timeline falls into periods that share only the
+    departures at their edges. A busy stop then costs no more per call than a quiet one.
     """
     reports = arrivals.dropna(subset="delay_seconds").select(
         *EVENT_KEY, "arrival_id", "route_id", "departure_time", "delay_seconds"
     )
+    latest = last_per_key(reports, EVENT_KEY, ["arrival_id"]).drop("trip_id")
+    latest, sizes = materialize_measured(latest, calls=F.count("*"))
+    slack_micros = (max_wait_secs - change_secs) * MICROS
+    calls = _in_periods(latest, change_secs, slack_micros)
     stops = OrderedGroups.of(
-        _stop_timeline(reports, change_secs), ["stop_id"], ("planned", "departs", "arrival_id")
+        _stop_timeline(calls), ("stop_id", "period"), ("planned", "departs", "arrival_id")
     )
-    calls = stops.prepared(last_per_key(reports, EVENT_KEY, ["arrival_id"]).drop("trip_id"))
-    timeline = _stop_timeline(calls, change_secs)
+    if stops.cuts is None:
+        # A call is shuffled as one row, and only then becomes two moments.
+        tasks = max(shuffle_partitions(calls.sparkSession), sizes["calls"] // _CALLS_PER_TASK)
+        calls = calls.repartition(tasks, *stops.keys)
+    timeline = _stop_timeline(calls)
     departure = F.when(F.col("departs"), F.struct("route_id", "planned", "actual"))
     timeline = stops.nearest_after(timeline, "next", departure)
     other_route = F.when(F.col("next.route_id") != F.col("route_id"), F.col("next"))
     timeline = stops.nearest_after(timeline, "after_change", F.when(F.col("departs"), other_route))
 
-    slack_micros = (max_wait_secs - change_secs) * MICROS
     connections = (
         timeline.where("NOT departs")
         .withColumn("onward", F.coalesce(other_route, "after_change"))
@@ -202,15 +215,35 @@ def missed_connections(
     return report.withColumn("missed_pct", percent("missed", "connections"))
 
 
-def _stop_timeline(calls: DataFrame, change_secs: int) -> DataFrame:
+def _in_periods(calls: DataFrame, change_secs: int, slack_micros: int) -> DataFrame:
+    """Each call in the period of its own riders, and in those whose riders it could take on.
+
+    ``ready`` is when its riders can change, in microseconds, and is null outside their period.
+    """
+    length = max(_PERIOD_SECS * MICROS, slack_micros)
+    moments = ("ready", "leaves", f"leaves - {slack_micros}")
+    own, *served = (F.expr(f"BIGINT({moment}) DIV BIGINT({length})") for moment in moments)
+    return (
+        calls.select(
+            *("stop_id", "route_id", "arrival_id", "delay_seconds"),
+            (F.unix_micros("scheduled_time") + change_secs * MICROS).alias("ready"),
+            F.unix_micros("departure_time").alias("leaves"),
+        )
+        .withColumn("period", F.explode(F.array_distinct(F.array(own, *served))))
+        .dropna(subset="period")
+        .withColumn("ready", F.when(F.col("period") == own, F.col("ready")))
+    )
+
+
+def _stop_timeline(calls: DataFrame) -> DataFrame:
     """Two moments per call, in microseconds: its riders are ready to change, and it departs."""
-    ready = F.unix_micros("scheduled_time") + change_secs * MICROS
     moments = F.array(
-        F.struct(ready.alias("planned"), F.lit(False).alias("departs")),
-        F.struct(F.unix_micros("departure_time").alias("planned"), F.lit(True).alias("departs")),
+        F.struct(F.col("ready").alias("planned"), F.lit(False).alias("departs")),
+        F.struct(F.col("leaves").alias("planned"), F.lit(True).alias("departs")),
     )
     return (
-        calls.select("stop_id", "route_id", "arrival_id", "delay_seconds", F.inline(moments))
+        calls.select("*", F.inline(moments))
+        .drop("ready", "leaves")
         .dropna(subset="planned")
         .withColumn("actual", F.col("planned") + F.col("delay_seconds").cast("bigint") * MICROS)
     )
