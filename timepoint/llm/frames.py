@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timepoint.execution import materialize, shuffle_partitions
+from timepoint.operators.keys import flag_possible
 
 # A sieve has at most this many words of 64 bits, however many keys it stands for.
 _SIEVE_WORDS = 2**20
@@ -57,15 +58,7 @@ def sieve(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     This is a Bloom filter with one hash, of bounded size. It spares most other rows a shuffle,
     and lets more of them through as the keys grow into the tens of millions.
     """
-    code = F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(64 * _SIEVE_WORDS))
-    words = keys.select(code.alias("_code")).groupBy(F.expr("_code DIV 64 AS _word"))
-    words = words.agg(F.expr("bit_or(shiftleft(1L, INT(_code % 64))) AS _bits"))
-    return (
-        rows.withColumn("_code", code)
-        .join(F.broadcast(words), F.expr("_code DIV 64 = _word"), "left")
-        .withColumn("may_match", F.expr("getbit(nvl(_bits, 0L), INT(_code % 64)) = 1"))
-        .drop("_code", "_word", "_bits")
-    )
+    return flag_possible(rows, keys, key, _SIEVE_WORDS)
 
 
 def join_few(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from timepoint.execution import materialize
 from timepoint.functions.clock import in_span, utc, utc_date
 from timepoint.functions.delays import is_delayed
-from timepoint.operators.keys import last_per_key, orphans
+from timepoint.operators.keys import first_per_key, flag_possible, last_per_key, orphans
 from timepoint.operators.statistics import time_column
 from timepoint.schemas import EVENT_KEY, REPORT_ORDER
 from timepoint.sources.published import Batch, Table
@@ -54,16 +54,36 @@ def append_unstored(
     table: Table,
     key: Sequence[str] = ("arrival_id", *EVENT_KEY),
     batch: Batch | None = None,
+    first_by: Sequence[str] = (),
 ) -> None:
     """Add the rows whose ``key``, which includes the scheduled time, the table lacks.
 
-    Only the keys of their days are read, and are narrowed to the new ones before any shuffle.
+    With ``first_by``, only the first in that order is added of the rows that share a key.
+
+    Only the keys of their days are read. Hashes of the keys tell which rows might be repeats, and
+    those are compared by the keys themselves. All others are shuffled just once, into their days.
     """
-    arrivals = materialize(in_stored_form(arrivals))
-    days = table.partitions_in(arrivals)
-    if read_at := table.data_files(days):
-        stored = table.read(days).select(*key).join(arrivals, list(key), "left_semi")
-        arrivals = orphans(arrivals, stored, key)
+    arrivals = in_stored_form(arrivals)
+    hashed = {"_hash": F.xxhash64(*(column for column in EVENT_KEY if column in key))}
+    landed = materialize(arrivals.withColumns(hashed).select(DAY, "_hash"))
+    days = table.partitions_in(landed)
+    read_at = table.data_files(days)
+    if read_at or first_by:
+        stored = table.read(days) if read_at else arrivals.limit(0)
+        stored = stored.select(*key).withColumns(hashed)
+        repeated = stored.select("_hash").join(landed, "_hash", "left_semi")
+        if first_by:
+            twice = landed.groupBy("_hash").count().where("count > 1")
+            repeated = repeated.union(twice.select("_hash"))
+        repeated = materialize(repeated)
+
+        flagged = flag_possible(arrivals.withColumns(hashed), repeated, "_hash")
+        doubtful = flagged.where("may_match").select(arrivals.columns)
+        if first_by:
+            doubtful = first_per_key(doubtful, key, first_by)
+        stored = flag_possible(stored, repeated, "_hash").where("may_match")
+        surely_new = flagged.where("NOT may_match").select(arrivals.columns)
+        arrivals = surely_new.union(orphans(doubtful, stored, key))
     append_arrivals(arrivals, table, batch, read_at)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timepoint.execution import concurrently, materialize
-from timepoint.operators.keys import first_per_key, with_key_violation
+from timepoint.operators.keys import with_key_violation
 from timepoint.operators.timetable import calls_on
 from timepoint.operators.validation import check_stop_times
 from timepoint.plans.history import append_arrivals, append_unstored, in_stored_form
@@ -77,6 +77,6 @@ def pass_unique_arrivals(stream: Stream, store: Store) -> StreamingQuery:
     table = store.table("unique_arrivals", DAY)
 
     def store_batch(arrivals: DataFrame, batch: Batch) -> None:
-        append_unstored(first_per_key(arrivals, EVENT_KEY, REPORT_ORDER), table, EVENT_KEY, batch)
+        append_unstored(arrivals, table, EVENT_KEY, batch, first_by=REPORT_ORDER)
 
     return stream.start(stream.read(), store_batch)

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timepoint.execution import scratch_folder, scratch_scope
-from timepoint.sources import files
 from timepoint.sources.parquet import write_parquet
 from timepoint.streaming.stream import Stream
 
 Job = Callable[[Stream], StreamingQuery]
 
+# This version of Parquet stores ids and times as differences, which keeps the deliveries small.
+_DELIVERY_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def replay_in_order(history: DataFrame, order_by: str, job: Job, batches: int = 3) -> None:
     """Deliver all of ``history``, unchanged, in consecutive ranges of the column ``order_by``.
@@ -26,13 +28,13 @@ def replay_in_order(history: DataFrame, order_by: str, job: Job, batches: int =
     position = F.col(order_by)
     shares = [number / batches for number in range(1, batches + 1)]
     ends = history.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-    delivery = sum((F.when(position > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+    waiting = history
     with scratch_scope(spark):
         folder = scratch_folder(spark, "replay")
-        write_parquet(history.withColumn("delivery", delivery), f"{folder}/waiting", "delivery")
         for number in range(batches):
-            waiting = f"{folder}/waiting/delivery={number}"
-            if not files.exists(spark, waiting):
-                write_parquet(history.limit(0), waiting)
-            files.rename(spark, waiting, f"{folder}/landed-{number}")
+            # Each delivery is filtered out on its own, as a partitioned write would sort all rows.
+            is_later = position > ends[number] if number < len(ends) - 1 else F.lit(False)
+            delivery = waiting.where(~is_later | position.isNull())
+            waiting = waiting.where(is_later)
+            write_parquet(delivery, f"{folder}/landed-{number}", **_DELIVERY_OPTIONS)
             job(Stream(spark, f"{folder}/landed-*", f"{folder}/progress")).awaitTermination()
