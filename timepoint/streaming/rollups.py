@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 from itertools import batched
 from operator import or_
@@ -31,25 +32,42 @@ def keep_rollups(stream: Stream, store: Store) -> StreamingQuery:
     The groups that a batch touches are counted anew from the history, never added to, so neither
     a repeated batch nor a refresh in between can count a row twice. Rows that come too late stay
     in the history for a refresh to count, and a group in which it has done so stays as it is.
+
+    An hour that a rollup lacks is counted whole and appended. So the bulk of a large batch is never
+    joined with anything; only its rows for hours already begun are matched with stored groups.
     """
     history = store.arrivals()
 
-    def recount(name: str, landed: DataFrame, known: DataFrame, batch: Batch) -> None:
-        group = [DAY, "hour_bucket", *ROLLUP_KEYS[name]]
-        store.rollup(name).update(
-            rollup_rows(known.join(landed, group, "left_semi"), name),
-            lambda stored, new: last_per_key(stored.unionByName(new), group, ["total_arrivals"]),
-            landed.select(group),
-            batch,
-        )
+    def recount(name: str, landed: DataFrame, days: Mapping[int, str], batch: Batch) -> None:
+        table, group = store.rollup(name), ["hour_bucket", *ROLLUP_KEYS[name]]
+        if table.has_taken(batch):
+            return
+
+        def counts_of(hours: set[int]) -> DataFrame:
+            known = _counted(history.read({days[hour] for hour in hours}))
+            return rollup_rows(known.where(_in_hours(hours)), name)
+
+        def fuller(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return last_per_key(stored.unionByName(new), group, ["total_arrivals"])
+
+        partitions = set(days.values())
+        read_at = table.data_files(partitions)
+        begun = days.keys() & (_days_by_hour(table.read(partitions)) if read_at else ())
+        lacking = days.keys() - begun
+        if lacking or not begun:
+            table.append(table.gathered(counts_of(lacking)), None if begun else batch, read_at)
+        if begun:
+            touched = materialize(landed.where(_in_hours(begun)).select(DAY, *group).distinct())
+            # Joining after the count shuffles groups instead of arrivals. Where few groups are
+            # touched, Spark broadcasts them and moves the join before the count.
+            table.update(counts_of(begun).join(touched, group, "left_semi"), fuller, touched, batch)
 
     def store_batch(arrivals: DataFrame, batch: Batch) -> None:
         append_landed(arrivals, history, batch)
         landed = _counted(in_stored_form(arrivals))
-        landed = materialize(landed.select(DAY, "hour_bucket", "route_id", "stop_id").distinct())
-        known = _counted(history.read(history.partitions_in(landed))).where(_in_hours_of(landed))
+        days = _days_by_hour(landed)
         concurrently(
-            store.spark, *(partial(recount, name, landed, known, batch) for name in ROLLUP_KEYS)
+            store.spark, *(partial(recount, name, landed, days, batch) for name in ROLLUP_KEYS)
         )
 
     return stream.start(stream.read(), store_batch)
@@ -60,10 +78,18 @@ def _counted(arrivals: DataFrame) -> DataFrame:
     return in_time.withColumn("hour_bucket", time_bucket("scheduled_time"))
 
 
-def _in_hours_of(landed: DataFrame) -> Column:
-    """A filter that a Parquet scan can apply, and that all arrivals of these hours pass."""
-    hours = sorted(landed.agg(F.collect_set(F.unix_seconds("hour_bucket"))).first()[0])
+def _days_by_hour(rows: DataFrame) -> dict[int, str]:
+    """Each hour that occurs in ``rows``, in seconds, with the partition that it belongs to."""
+    hours = rows.select("hour_bucket", DAY).distinct()
+    return dict(hours.select(F.unix_seconds("hour_bucket"), F.col(DAY).cast("string")).collect())
+
+
+def _in_hours(hours: Collection[int]) -> Column:
+    """Whether an arrival belongs to these hours, with spans that a Parquet scan can apply."""
+    if not hours:
+        return F.lit(False)
     step = len(hours) // _MOST_SPANS + 1
-    spans = ((some[0], some[-1] + HOUR_SECS) for some in batched(hours, step))
+    spans = ((some[0], some[-1] + HOUR_SECS) for some in batched(sorted(hours), step))
     ends = (map(F.timestamp_seconds, map(F.lit, span)) for span in spans)
-    return reduce(or_, (F.col("scheduled_time").between(*span) for span in ends), F.lit(False))
+    in_spans = reduce(or_, (F.col("scheduled_time").between(*span) for span in ends))
+    return in_spans & F.unix_seconds("hour_bucket").isin(*hours)
