@@ -1,4 +1,4 @@
-"""Measuring what Spark jobs shuffle."""
+"""Measuring what Spark jobs read and shuffle."""
 
 from __future__ import annotations
 
@@ -16,12 +16,21 @@ class Shuffled(NamedTuple):
 
 def shuffled_by(spark: SparkSession, job_group: object) -> Shuffled:
     """The total of a group of finished jobs. A stream's group is its run id."""
-    context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(job_group)))
-    ids = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    stages = [context.statusStore().lastStageAttempt(stage) for stage in ids]
+    stages = _stages_of(spark, job_group)
     return Shuffled(
         sum(stage.shuffleWriteRecords() for stage in stages),
         sum(stage.shuffleWriteBytes() for stage in stages),
     )
+
+
+def rows_read_by(spark: SparkSession, job_group: object) -> int:
+    """The rows that a group of finished jobs read from files, scratch files included."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job_group))
+
+
+def _stages_of(spark: SparkSession, job_group: object) -> list:
+    context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(job_group)))
+    ids = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return [context.statusStore().lastStageAttempt(stage) for stage in ids]

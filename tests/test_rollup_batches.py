@@ -1,15 +1,43 @@
-"""Batches that are too large to broadcast reach the rollups with little shuffling."""
+"""Batches that are too large to broadcast reach the rollups with few reads and shuffles."""
+
+from datetime import timedelta
+from itertools import count
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests import made_up
-from tests.compare import assert_matches_sql
-from tests.shuffles import shuffled_by
-from timepoint.plans.rollups import side_by_side
+from tests.compare import assert_matches_sql, rows_of
+from tests.shuffles import rows_read_by, shuffled_by
+from timepoint.plans.rollups import refresh_rollup, side_by_side
 from timepoint.queries.streams_sql import ROLLUPS_WITHIN_LOOKBACK
 from timepoint.streaming.rollups import keep_rollups
 from timepoint.streaming.stream import Stream
 
+EIGHT = made_up.START + timedelta(hours=8)
+TOO_LATE = {"loaded_at": EIGHT + timedelta(days=9)}
+
+
+@pytest.fixture
+def deliver(spark, tmp_path, store):
+    """Let the stream take made-up calls, which are at eight o'clock unless they say otherwise."""
+    (tmp_path / "landing").mkdir()
+    stream, numbers = Stream(spark, f"{tmp_path}/landing", f"{tmp_path}/progress"), count()
+
+    def run(*calls):
+        rows = made_up.arrivals(*({"scheduled_time": EIGHT, "stop_id": "A", **c} for c in calls))
+        table = made_up.arrow_table("bus_arrivals", rows)
+        pq.write_table(table, f"{stream.source_dir}/{next(numbers)}")
+        query = keep_rollups(stream, store)
+        query.awaitTermination()
+        return query
+
+    return run
+
+
+def totals(store):
+    return dict(rows_of(side_by_side(store).groupBy("group_id").sum("total_arrivals")))
+
 
 def test_new_hours_are_counted_without_a_join(spark, tmp_path, store, configure):
     rows = made_up.arrivals(*({"delay_seconds": delay} for delay in range(2000)))
@@ -25,3 +53,36 @@ def test_new_hours_are_counted_without_a_join(spark, tmp_path, store, configure)
 
     folder = made_up.write_tables(tmp_path / "whole", {"bus_arrivals": rows})
     assert_matches_sql(side_by_side(store), folder, ROLLUPS_WITHIN_LOOKBACK)
+
+
+def test_the_rollups_share_their_passes_over_the_batch_and_the_history(spark, store, deliver):
+    size = 1000
+    first, second = (deliver(*[{}] * size) for _ in range(2))
+    # The history is read twice, and a batch twice or, for hours already begun, three times.
+    assert size < rows_read_by(spark, first.runId) < 4.5 * size
+    assert size < rows_read_by(spark, second.runId) < 7.5 * size
+    assert totals(store) == dict.fromkeys(["R1", "A", ""], 2 * size)
+
+
+def test_empty_batches_and_rows_without_ids_or_load_time_are_taken(store, deliver):
+    deliver()
+    deliver(TOO_LATE, {"loaded_at": None})
+    deliver(TOO_LATE)
+    assert totals(store) == {}
+
+    deliver({"delay_seconds": None}, {"route_id": None, "stop_id": None, "delay_seconds": None})
+    assert store.arrivals().read().count() == 5
+    routes = rows_of(store.rollup("route").read(), "route_id", "total_arrivals")
+    assert dict(routes) == {"R1": 1, None: 1}
+    assert rows_of(store.rollup("system").read(), "total_arrivals", "delay_sum") == [(2, None)]
+
+
+def test_late_rows_count_only_in_the_rollup_that_was_refreshed(store, deliver):
+    deliver({}, {"scheduled_time": EIGHT + timedelta(hours=1)}, *[TOO_LATE] * 3)
+    refresh_rollup(store.arrivals().read(), store, "route")
+    deliver({})
+    assert totals(store) == {"R1": 5, "A": 3, "": 3}
+
+    refresh_rollup(store.arrivals().read(), store, "system")
+    deliver({"route_id": "R2"})
+    assert totals(store) == {"R1": 5, "R2": 1, "A": 4, "": 6}

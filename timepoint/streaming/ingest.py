stream_hourly_rollups: let the three rollups share their scans

Symptom: A batch was read up to six times, and its hours in the history three times.
Evidence: Each rollup searched the batch and recounted the history on its own; 3.9 million arrivals took 51.3 million rows read, 89 scans and 153 stages.
Fix: One pass finds a batch's days and hours, one finds its routes and stops in hours already begun, and the network's hours are added up from the fresh counts per route.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1329 -> 1167 s, shuffle 3.58 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 4.77 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5206 -> 4698 s, shuffle 21.90 -> 22.10 GB, spill 0.31 -> 0.00 GB, read 41.84 -> 29.08 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 1533 -> 1097 s, shuffle 3.61 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.77 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,16 @@ from timepoint.sources.tables import read_tables
 from timepoint.streaming.stream import Stream
 
 
-def append_landed(arrivals: DataFrame, history: Table, batch: Batch) -> None:
-    """Append a stream's batch, but no row that another stream took from the same folder."""
-    read_at = history.data_files(history.partitions_in(in_stored_form(arrivals)))
+def append_landed(
+    arrivals: DataFrame, history: Table, batch: Batch, days: Collection[str] | None = None
+) -> None:
+    """Append a stream's batch, but no row that another stream took from the same folder.
+
+    A caller that already knows all ``days`` of the batch saves a pass over it by naming them.
+    """
+    if days is None:
+        days = history.partitions_in(in_stored_form(arrivals))
+    read_at = history.data_files(days)
     if history.shares_origin(batch):
         append_unstored(arrivals, history, batch=batch)
     else:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
 from itertools import batched
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,41 +36,74 @@ def keep_rollups(stream: Stream, store: Store) -> StreamingQuery:
     An hour that a rollup lacks is counted whole and appended. So the bulk of a large batch is never
     joined with anything; only its rows for hours already begun are matched with stored groups.
     """
-    history = store.arrivals()
 
-    def recount(name: str, landed: DataFrame, days: Mapping[int, str], batch: Batch) -> None:
-        table, group = store.rollup(name), ["hour_bucket", *ROLLUP_KEYS[name]]
-        if table.has_taken(batch):
-            return
+    def store_batch(arrivals: DataFrame, batch: Batch) -> None:
+        landed = in_stored_form(arrivals)
+        hours = _landed_hours(landed)
+        append_landed(arrivals, store.arrivals(), batch, {day for _, day, _ in hours})
+        days = {hour: day for hour, day, in_time in hours if in_time}
+        _recount(store, _counted(landed), days, batch)
+
+    return stream.start(stream.read(), store_batch)
 
-        def counts_of(hours: set[int]) -> DataFrame:
-            known = _counted(history.read({days[hour] for hour in hours}))
-            return rollup_rows(known.where(_in_hours(hours)), name)
 
-        def fuller(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return last_per_key(stored.unionByName(new), group, ["total_arrivals"])
+def _recount(store: Store, landed: DataFrame, days: Mapping[int, str], batch: Batch) -> None:
+    """Count the groups of ``landed`` anew, in each rollup that has not taken ``batch`` yet.
 
-        partitions = set(days.values())
-        read_at = table.data_files(partitions)
-        begun = days.keys() & (_days_by_hour(table.read(partitions)) if read_at else ())
+    The rollups share one pass over the batch, and the network's hours are added up from the counts
+    per route. The stored route rollup would not do for that, as it may hold rows that came late.
+    """
+    tables = {name: store.rollup(name) for name in ROLLUP_KEYS}
+    tables = {name: table for name, table in tables.items() if not table.has_taken(batch)}
+    if not tables:
+        return
+    partitions = set(days.values())
+    read_at = {name: table.data_files(partitions) for name, table in tables.items()}
+    begun_hours = {
+        name: days.keys() & _days_by_hour(table.read(partitions))
+        for name, table in tables.items()
+        if read_at[name] and name != "system"
+    }
+    any_begun = set().union(*begun_hours.values())
+    ids = materialize(_ids_by_hour(landed.where(_in_hours(any_begun)))) if any_begun else None
+
+    def from_history(name: str, hours: Collection[int]) -> DataFrame:
+        known = _counted(store.arrivals().read({days[hour] for hour in hours}))
+        return rollup_rows(known.where(_in_hours(hours)), name)
+
+    routes = materialize(from_history("route", days.keys()))
+
+    def counts_of(name: str, hours: Collection[int]) -> DataFrame:
+        return routes.where(_has_hour(hours)) if name == "route" else from_history(name, hours)
+
+    def update_groups(name: str) -> None:
+        table, [key] = tables[name], ROLLUP_KEYS[name]
+        group, begun = ["hour_bucket", key], begun_hours.get(name, set())
         lacking = days.keys() - begun
         if lacking or not begun:
-            table.append(table.gathered(counts_of(lacking)), None if begun else batch, read_at)
+            new_hours = table.gathered(counts_of(name, lacking))
+            table.append(new_hours, None if begun else batch, read_at[name])
         if begun:
-            touched = materialize(landed.where(_in_hours(begun)).select(DAY, *group).distinct())
+            touched = ids.where((F.col("key") == key) & _has_hour(begun))
+            touched = touched.withColumnRenamed("id", key).select(DAY, *group)
             # Joining after the count shuffles groups instead of arrivals. Where few groups are
             # touched, Spark broadcasts them and moves the join before the count.
-            table.update(counts_of(begun).join(touched, group, "left_semi"), fuller, touched, batch)
+            counts = counts_of(name, begun).join(touched, group, "left_semi")
+            table.update(counts, partial(_fuller, group), touched, batch)
 
-    def store_batch(arrivals: DataFrame, batch: Batch) -> None:
-        append_landed(arrivals, history, batch)
-        landed = _counted(in_stored_form(arrivals))
-        days = _days_by_hour(landed)
-        concurrently(
-            store.spark, *(partial(recount, name, landed, days, batch) for name in ROLLUP_KEYS)
-        )
+    def rewrite_days(name: str) -> None:
+        # With one row an hour, rewriting a day costs less than finding the rows to replace.
+        table, counts = tables[name], rollup_rows(routes, name)
+        if read_at[name]:
+            counts = _fuller(["hour_bucket"], table.read(partitions), counts)
+        table.replace(table.gathered(counts), partitions, batch=batch, read_at=read_at[name])
+
+    steps = {"route": update_groups, "stop": update_groups, "system": rewrite_days}
+    concurrently(store.spark, *(partial(steps[name], name) for name in tables))
 
-    return stream.start(stream.read(), store_batch)
+
+def _fuller(group: Sequence[str], stored: DataFrame, new: DataFrame) -> DataFrame:
+    return last_per_key(stored.unionByName(new), group, ["total_arrivals"])
 
 
 def _counted(arrivals: DataFrame) -> DataFrame:
@@ -78,6 +111,18 @@ def _counted(arrivals: DataFrame) -> DataFrame:
     return in_time.withColumn("hour_bucket", time_bucket("scheduled_time"))
 
 
+def _landed_hours(arrivals: DataFrame) -> list[Row]:
+    """Each hour of a batch, in seconds, with its partition and whether the rows came in time."""
+    hour, in_time = time_bucket("scheduled_time").alias("hour"), within_lookback().alias("in_time")
+    hours = arrivals.select(hour, DAY, in_time).distinct()
+    return hours.select(F.unix_seconds("hour"), F.col(DAY).cast("string"), "in_time").collect()
+
+
+def _ids_by_hour(arrivals: DataFrame) -> DataFrame:
+    """Each route and each stop once per hour, as an ``id`` with its column's name as ``key``."""
+    return arrivals.unpivot([DAY, "hour_bucket"], ["route_id", "stop_id"], "key", "id").distinct()
+
+
 def _days_by_hour(rows: DataFrame) -> dict[int, str]:
     """Each hour that occurs in ``rows``, in seconds, with the partition that it belongs to."""
     hours = rows.select("hour_bucket", DAY).distinct()
@@ -92,4 +137,8 @@ def _in_hours(hours: Collection[int]) -> Column:
     spans = ((some[0], some[-1] + HOUR_SECS) for some in batched(sorted(hours), step))
     ends = (map(F.timestamp_seconds, map(F.lit, span)) for span in spans)
     in_spans = reduce(or_, (F.col("scheduled_time").between(*span) for span in ends))
-    return in_spans & F.unix_seconds("hour_bucket").isin(*hours)
+    return in_spans & _has_hour(hours)
+
+
+def _has_hour(hours: Collection[int]) -> Column:
+    return F.unix_seconds("hour_bucket").isin(*hours)
