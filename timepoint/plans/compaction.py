@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from timepoint.execution import materialize
 from timepoint.functions.clock import utc
 from timepoint.functions.rounding import percent
+from timepoint.operators.statistics import statistic_aggregates, summarize
 from timepoint.plans.history import LOOKUP_OPTIONS
 from timepoint.sources.published import Table
 from timepoint.sources.store import DAY
@@ -74,11 +75,15 @@ def require_same_rows(original: DataFrame, rewritten: DataFrame) -> None:
         raise CompactionError(f"The rewritten rows of {changed[DAY]} differ from the stored ones")
 
 
-def day_sizes(table: Table) -> DataFrame:
-    """The ``rows`` of each day and the ``bytes`` of its data files, measured now."""
-    data_files = table.read().groupBy(DAY, "_metadata.file_path", "_metadata.file_size").count()
-    sums = F.sum("count").alias("rows"), F.sum("file_size").alias("bytes")
-    return materialize(data_files.groupBy(DAY).agg(*sums))
+def day_sizes(table: Table, *statistics: str) -> DataFrame:
+    """The ``rows`` of each day and the ``bytes`` of its data files, measured now.
+
+    The named ``statistics`` of ``summarize`` are taken in the same scan.
+    """
+    data_files = summarize(table.read(), DAY, "_metadata.file_path", "_metadata.file_size")
+    size = F.sum("file_size").alias("bytes")
+    days = data_files.groupBy(DAY).agg(*statistic_aggregates(data_files), size)
+    return materialize(days.selectExpr(DAY, "total_arrivals AS rows", "bytes", *statistics))
 
 
 def storage_savings(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -62,21 +62,29 @@ def append_unstored(
 
     Only the keys of their days are read. Hashes of the keys tell which rows might be repeats, and
     those are compared by the keys themselves. All others are shuffled just once, into their days.
+    Nothing is looked up for days that the table lacks, and nothing compared if no hash repeats.
     """
-    arrivals = in_stored_form(arrivals)
-    hashed = {"_hash": F.xxhash64(*(column for column in EVENT_KEY if column in key))}
-    landed = materialize(arrivals.withColumns(hashed).select(DAY, "_hash"))
-    days = table.partitions_in(landed)
+    arrivals, hashed = in_stored_form(arrivals), {"_hash": _hash_of(key)}
+    stored_days = table.partitions()
+    if not (stored_days or first_by):
+        return append_arrivals(arrivals, table, batch, read_at=())
+
+    landed = arrivals.withColumns(hashed).select(DAY, "_hash")
+    landed = materialize(landed if first_by else landed.where(_on_days(stored_days)))
+    days = table.partitions_in(landed) & stored_days
     read_at = table.data_files(days)
-    if read_at or first_by:
-        stored = table.read(days) if read_at else arrivals.limit(0)
-        stored = stored.select(*key).withColumns(hashed)
-        repeated = stored.select("_hash").join(landed, "_hash", "left_semi")
-        if first_by:
-            twice = landed.groupBy("_hash").count().where("count > 1")
-            repeated = repeated.union(twice.select("_hash"))
-        repeated = materialize(repeated)
-
+    if not (read_at or first_by):
+        return append_arrivals(arrivals, table, batch, read_at)
+
+    stored = table.read(days) if read_at else arrivals.limit(0)
+    stored = stored.select(*key).withColumns(hashed)
+    repeated = stored.select("_hash").join(landed, "_hash", "left_semi")
+    if first_by:
+        twice = landed.groupBy("_hash").count().where("count > 1")
+        repeated = repeated.union(twice.select("_hash"))
+    repeated = materialize(repeated)
+
+    if not repeated.isEmpty():
         flagged = flag_possible(arrivals.withColumns(hashed), repeated, "_hash")
         doubtful = flagged.where("may_match").select(arrivals.columns)
         if first_by:
@@ -84,7 +92,18 @@ def append_unstored(
         stored = flag_possible(stored, repeated, "_hash").where("may_match")
         surely_new = flagged.where("NOT may_match").select(arrivals.columns)
         arrivals = surely_new.union(orphans(doubtful, stored, key))
-    append_arrivals(arrivals, table, batch, read_at)
+    return append_arrivals(arrivals, table, batch, read_at)
+
+
+def _hash_of(key: Sequence[str]) -> Column:
+    # Equal numbers hash alike only if they have the same type.
+    columns = (F.col(name).cast("bigint") if name == "arrival_id" else name for name in key)
+    return F.xxhash64(*columns)
+
+
+def _on_days(partitions: Collection[str]) -> Column:
+    # The partition of rows without a time is not named after a date.
+    return F.col(DAY).isin([F.lit(day).try_cast("date") for day in sorted(partitions)])
 
 
 def _laid_out(arrivals: DataFrame, table: Table) -> DataFrame:
