@@ -1,13 +1,14 @@
-"""Large batches are cleared of repeated reports exactly, and with little shuffling."""
+"""Large batches are cleared of repeated reports exactly, and with few reads and shuffles."""
 
 import random
+from datetime import timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
 
 from tests import made_up
 from tests.compare import column_of
-from tests.shuffles import shuffled_by
+from tests.shuffles import rows_read_by, shuffled_by
 from timepoint.operators.keys import flag_possible
 from timepoint.plans import history
 from timepoint.schemas import EVENT_KEY, REPORT_ORDER
@@ -42,3 +43,36 @@ def test_a_crowded_filter_drops_only_true_repeats(frame, store, monkeypatch):
         reports = frame("bus_arrivals", batch)
         history.append_unstored(reports, store.arrivals(), EVENT_KEY, first_by=REPORT_ORDER)
     assert sorted(column_of(store.arrivals().read(), "arrival_id")) == list(range(1, 201))
+
+
+def test_a_batch_for_a_new_day_is_read_three_times(spark, tmp_path, store):
+    (tmp_path / "landing").mkdir()
+    stream = Stream(spark, f"{tmp_path}/landing", f"{tmp_path}/progress")
+    times = [made_up.START + timedelta(days=day) for day in (0, 1) for _ in range(1000)]
+    rows = made_up.arrivals(*({"scheduled_time": time} for time in times))
+
+    for nth, batch in enumerate([rows[:1000], rows[1000:]]):
+        batch.append(batch[0] | {"arrival_id": 5000 + nth})
+        pq.write_table(made_up.arrow_table("bus_arrivals", batch), f"{stream.source_dir}/{nth}")
+        query = pass_unique_arrivals(stream, store)
+        query.awaitTermination()
+        assert len(batch) <= rows_read_by(spark, query.runId) < 3.1 * len(batch)
+
+    stored = column_of(store.table("unique_arrivals").read(), "arrival_id")
+    assert sorted(stored) == [row["arrival_id"] for row in rows]
+
+
+def test_first_reports_are_found_among_copies_nulls_and_empty_batches(frame, store):
+    next_day = {"scheduled_time": made_up.START + timedelta(days=1)}
+    plain, no_trip, later = made_up.arrivals({"delay_seconds": None}, {"trip_id": None}, next_day)
+
+    def resent(row):
+        return [row | {"arrival_id": number, "delay_seconds": 7} for number in range(10, 60)]
+
+    first = [*resent(plain), plain, plain, *resent(no_trip), no_trip]
+    second = [*resent(plain), no_trip, *resent(later), later]
+    for batch in ([], first, [], second):
+        reports = frame("bus_arrivals", batch)
+        history.append_unstored(reports, store.arrivals(), EVENT_KEY, first_by=REPORT_ORDER)
+    # A key with a null is one event within a batch, but never equals a stored key.
+    assert sorted(column_of(store.arrivals().read(), "arrival_id")) == [1, 2, 2, 3]

@@ -62,29 +62,33 @@ def append_unstored(
 
     Only the keys of their days are read. Hashes of the keys tell which rows might be repeats, and
     those are compared by the keys themselves. All others are shuffled just once, into their days.
-    Nothing is looked up for days that the table lacks, and nothing compared if no hash repeats.
+    Nothing is looked up for days that the table lacks.
     """
     arrivals, hashed = in_stored_form(arrivals), {"_hash": _hash_of(key)}
     stored_days = table.partitions()
     if not (stored_days or first_by):
         return append_arrivals(arrivals, table, batch, read_at=())
 
-    landed = arrivals.withColumns(hashed).select(DAY, "_hash")
-    landed = materialize(landed if first_by else landed.where(_on_days(stored_days)))
-    days = table.partitions_in(landed) & stored_days
+    suspects = arrivals.withColumns(hashed).select(DAY, "_hash")
+    may_repeat = _on_days(stored_days)
+    if first_by:
+        suspects = suspects.groupBy(DAY, "_hash").count()
+        may_repeat |= F.col("count") > 1
+    suspects = materialize(suspects.where(may_repeat))
+    days = table.partitions_in(suspects) & stored_days if stored_days else set()
     read_at = table.data_files(days)
-    if not (read_at or first_by):
-        return append_arrivals(arrivals, table, batch, read_at)
 
     stored = table.read(days) if read_at else arrivals.limit(0)
     stored = stored.select(*key).withColumns(hashed)
-    repeated = stored.select("_hash").join(landed, "_hash", "left_semi")
-    if first_by:
-        twice = landed.groupBy("_hash").count().where("count > 1")
-        repeated = repeated.union(twice.select("_hash"))
-    repeated = materialize(repeated)
+    repeated = suspects
+    if read_at:
+        repeated = stored.select("_hash").join(suspects, "_hash", "left_semi")
+        if first_by:
+            repeated = repeated.union(suspects.where("count > 1").select("_hash"))
+        repeated = materialize(repeated)
 
-    if not repeated.isEmpty():
+    # A caller that asks for first rows expects repeats, so no job is spent on ruling them out.
+    if first_by or (read_at and not repeated.isEmpty()):
         flagged = flag_possible(arrivals.withColumns(hashed), repeated, "_hash")
         doubtful = flagged.where("may_match").select(arrivals.columns)
         if first_by:
